@@ -45,8 +45,8 @@ def window_counts(
     per_run = rows.withColumn(
         "run_unixtime", instants[0] if len(runs) == 1 else F.explode(F.array(*instants))
     ).where(F.col("request_unixtime").between(instant - WEEK, instant))
-    counts = count_impressions(per_run, ("run_unixtime", *COUNT_KEYS))
-    return with_device_ttl(counts, instant, keys=("run_unixtime", "ifa"))
+    counts = count_impressions(per_run, (*COUNT_KEYS, "run_unixtime"))
+    return with_device_ttl(counts, instant, keys=("ifa", "run_unixtime"))
 
 
 def changed_devices(history: DataFrame, earlier: RunInstant, later: RunInstant) -> DataFrame:

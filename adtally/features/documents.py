@@ -24,7 +24,7 @@ def device_documents(counts: DataFrame, run: RunInstant | None = None) -> DataFr
     ``run_unixtime`` column. Counts with a null ``app_id`` have no place in a document, but they
     do keep its parents present and the device alive.
     """
-    keys = ["ifa"] if run else ["run_unixtime", "ifa"]
+    keys = ["ifa"] if run else ["ifa", "run_unixtime"]
     instant = F.lit(run.unixtime) if run else F.col("run_unixtime")
     nested = nest_json(counts, keys, LEVELS, ["impressions"], {"max_request_unixtime": F.max})
     return nested.select(

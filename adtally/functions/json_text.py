@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import as_column, using
+from adtally.functions.columns import as_column, quoted, using
 
 # Unless told otherwise, Spark's reader accepts two extensions of JSON and hides its errors.
 _STRICT = {
@@ -29,24 +31,35 @@ def json_value(value: Column) -> Column:
     return in_brackets.substr(F.lit(2), F.length(in_brackets) - 2)
 
 
-def parse_object(text: Column | str, object_type: str) -> Column:
-    """Parse one standard JSON object as a struct or map type; null for any other text.
+def parse_struct(text: Column | str, members: Mapping[str, str]) -> Column:
+    """The named members, with their SQL types, of one valid JSON object; null for other text."""
+    fields = "".join(f"{quoted(name)}: {kind}, " for name, kind in members.items())
+    return _parse_object(as_column(text), f"struct<{fields}_seal: string>")
 
-    ``from_json`` alone stops at the end of the first value and ignores whatever follows. So the
-    text is read inside an envelope whose two members are named after the text's own hash: exactly
-    those two come back only if the text is one value and nothing more.
-    """
-    text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    names = [seal, F.concat(seal, F.lit(" end"))]
-    sealed = F.concat(
-        F.lit('{"envelope":{"'), names[0], F.lit('":'), text, F.lit(',"'), names[1], F.lit('":null}}')
-    )
-    parsed = F.from_json(sealed, f"envelope map<string, {object_type}>, error string", _STRICT)
+
+def parse_map(text: Column | str, value_type: str) -> Column:
+    """All members of one valid JSON object, repeated keys included; null for other text."""
+    return _parse_object(as_column(text), f"map<string, {value_type}>")
+
+
+def _parse_object(text: Column, object_type: str) -> Column:
+    # from_json stops at the end of the first value and ignores whatever follows. So the text is
+    # read between two seals that hold its own hash, which it cannot forge. They come back as its
+    # direct neighbours only if it is one value and nothing more.
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(sealed, f"parts array<{object_type}>, error string", _STRICT)
 
     def content(result: Column) -> Column:
-        intact = result["error"].isNull() & (F.map_keys(result["envelope"]) == F.array(*names))
-        return F.when(intact, F.get(F.map_values(result["envelope"]), 0))
+        first, middle, last = (F.get(result["parts"], position) for position in range(3))
+        is_intact = (
+            result["error"].isNull()
+            & (F.size(result["parts"]) == 3)
+            & (first["_seal"].try_cast("string") == digest)
+            & (last["_seal"].try_cast("string") == digest)
+        )
+        return F.when(is_intact, middle)
 
     return using(parsed, content)
 

@@ -11,7 +11,7 @@ from adtally.schedule import RunInstant
 from adtally.sinks.arrival_table import ArrivalTable
 from adtally.sinks.scratch import materialize
 from adtally.sources.exchange_lines import OK, parse_lines, require_request_id
-from adtally.sources.tables import CORE_IMPRESSION_COLUMNS, SCHEMAS, require_columns
+from adtally.sources.tables import CORE_IMPRESSION_COLUMNS, SCHEMAS, on_all_cores, require_columns
 
 STAGED_COLUMNS = (
     "ifa",
@@ -39,12 +39,14 @@ def quarantine_table(spark: SparkSession, location: str) -> ArrivalTable:
 
 def load_lines(lines: DataFrame, impressions: ArrivalTable, quarantine: ArrivalTable) -> None:
     """Add every good message to ``impressions``. Lines that were loaded before are skipped."""
-    impressions.append_new(_set_bad_lines_aside(parse_lines(lines), quarantine), "line_id")
+    parsed = parse_lines(on_all_cores(lines))
+    impressions.append_new(_set_bad_lines_aside(parsed, quarantine), "line_id")
 
 
 def merge_late_lines(lines: DataFrame, impressions: ArrivalTable, quarantine: ArrivalTable) -> None:
     """Add the first message of each request that ``impressions`` does not hold on any day."""
-    candidates = _set_bad_lines_aside(require_request_id(parse_lines(lines)), quarantine)
+    parsed = require_request_id(parse_lines(on_all_cores(lines)))
+    candidates = _set_bad_lines_aside(parsed, quarantine)
     by_arrival = [F.col("received_unixtime"), F.col("line_id")]
     first = top_per_group(candidates, ["request_id"], by_arrival, 1)
     impressions.append_new(first, "request_id")

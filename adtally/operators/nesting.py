@@ -36,23 +36,25 @@ def nest_json(
     """
     if not levels:
         raise ValueError("nesting needs at least one level")
-    nested = rows.withColumns({name: _leaf_text(rows.schema[name]) for name in leaves})
     carried = [merge(as_column(name)).alias(name) for name, merge in (carry or {}).items()]
-    path = [as_column(name) for name in (*keys, *levels)]
-    branch_levels = min(_BRANCH_LEVELS, len(levels) - 1)
-
-    for depth in (len(keys) + branch_levels, len(keys)):
-        if len(path) - depth > 1:
-            # One shuffle on the common prefix serves all the levels below it.
-            nested = nested.repartition(*path[:depth])
-        while len(path) > depth:
-            member = path.pop().cast("string")
+    branch_depth = min(_BRANCH_LEVELS, len(levels) - 1)
+
+    def fold(nested: DataFrame, start: int, stop: int) -> DataFrame:
+        """Fold ``levels[start:stop]``, innermost first, with one shuffle for them all."""
+        if stop - start > 1:
+            nested = nested.repartition(*map(as_column, [*keys, *levels[:start]]))
+        for depth in reversed(range(start, stop)):
+            member = as_column(levels[depth]).cast("string")
+            render = _checked_object if depth == len(levels) - 1 else _object
             nested = (
                 nested.withColumns({name: _member(member, as_column(name)) for name in leaves})
-                .groupBy(*path)
-                .agg(*(_object(as_column(name)).alias(name) for name in leaves), *carried)
+                .groupBy(*map(as_column, [*keys, *levels[:depth]]))
+                .agg(*(render(F.collect_list(as_column(n))).alias(n) for n in leaves), *carried)
             )
-    return nested
+        return nested
+
+    texts = rows.withColumns({name: _leaf_text(rows.schema[name]) for name in leaves})
+    return fold(fold(texts, branch_depth, len(levels)), 0, branch_depth)
 
 
 def _leaf_text(field: StructField) -> Column:
@@ -71,9 +73,12 @@ def _member(name: Column, text: Column) -> Column:
     return F.when(name.isNotNull(), F.struct(name.alias("name"), rendered.alias("text")))
 
 
-def _object(member: Column) -> Column:
-    """Aggregate: the group's members as one JSON object."""
-    members = F.collect_list(member)
-    repeats = (F.size(members) > 1) & (F.size(F.array_distinct(members["name"])) < F.size(members))
-    text = F.concat(F.lit("{"), F.array_join(F.sort_array(members)["text"], ","), F.lit("}"))
-    return F.when(repeats, F.raise_error("cannot nest rows that repeat a key")).otherwise(text)
+def _object(members: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(F.sort_array(members)["text"], ","), F.lit("}"))
+
+
+def _checked_object(members: Column) -> Column:
+    size = F.size(members)
+    repeats = (size > 1) & (F.size(F.array_distinct(members["name"])) < size)
+    refusal = F.raise_error("cannot nest rows that repeat a key")
+    return F.when(repeats, refusal).otherwise(_object(members))

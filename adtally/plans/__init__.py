@@ -5,3 +5,15 @@ time also take a ``run``. What a plan writes goes to a fresh workspace in the sh
 
 Beside each module, ``*_sql.py`` states the same results as DuckDB SQL, for the tests to compare.
 """
+
+AREAS = (
+    "publishing",
+    "metrics",
+    "store",
+    "loading",
+    "quality",
+    "devices",
+    "audience",
+    "learning",
+    "streams",
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.features import exposure, identity
 from adtally.features.frequency import with_prior_exposure
@@ -64,3 +65,12 @@ def profile_level_features(
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped by the profiles that they share, over any number of hops."""
     return identity.device_clusters(read_table(spark, data_dir, "profile_links"))
+
+
+def cluster_level_features(
+    spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
+) -> DataFrame:
+    """The week's counts per cluster of linked devices, for frequency caps across devices."""
+    links = read_table(spark, data_dir, "profile_links")
+    clusters = identity.device_clusters(links.where(F.col("seen_unixtime") <= run.unixtime))
+    return identity.owner_features(read_week(spark, data_dir, run), clusters, "cluster_id", run)

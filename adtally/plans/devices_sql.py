@@ -76,16 +76,23 @@ PROFILE_FEATURES = _owner_features(
     "profile_id",
 )
 
-DEVICE_CLUSTERS = f"""
-    WITH RECURSIVE links AS (
-        SELECT DISTINCT profile_id, ifa FROM profile_links
-        WHERE profile_id IS NOT NULL AND {VALID_DEVICE}
-    ), neighbours AS (
-        SELECT DISTINCT one.ifa AS device, other.ifa AS next_device
-        FROM links one JOIN links other USING (profile_id)
-    ), reachable(source, device) AS (
-        SELECT ifa, ifa FROM links
-        UNION SELECT source, next_device FROM reachable JOIN neighbours USING (device))
-    SELECT source AS ifa, min(profile_id) AS cluster_id, count(DISTINCT device) AS cluster_devices,
-        count(DISTINCT profile_id) AS cluster_profiles
-    FROM reachable JOIN links ON links.ifa = device GROUP BY source"""
+
+def _clusters(condition: str) -> str:
+    return f"""
+        WITH RECURSIVE links AS (
+            SELECT DISTINCT profile_id, ifa FROM profile_links
+            WHERE profile_id IS NOT NULL AND {VALID_DEVICE} AND {condition}
+        ), neighbours AS (
+            SELECT DISTINCT one.ifa AS device, other.ifa AS next_device
+            FROM links one JOIN links other USING (profile_id)
+        ), reachable(source, device) AS (
+            SELECT ifa, ifa FROM links
+            UNION SELECT source, next_device FROM reachable JOIN neighbours USING (device))
+        SELECT source AS ifa, min(profile_id) AS cluster_id,
+            count(DISTINCT device) AS cluster_devices, count(DISTINCT profile_id) AS cluster_profiles
+        FROM reachable JOIN links ON links.ifa = device GROUP BY source"""
+
+
+DEVICE_CLUSTERS = _clusters("true")
+
+CLUSTER_FEATURES = _owner_features(_clusters(f"seen_unixtime <= {RUN}"), "cluster_id")

@@ -14,7 +14,7 @@ from adtally.plans.inputs import DEFAULT_LOAD, DEFAULT_RUN, read_device_traffic,
 from adtally.schedule import DAY, MINUTE, RunInstant
 from adtally.sinks.scratch import Workspace, materialize
 from adtally.sources.stored_documents import decode_documents, flat_counts
-from adtally.sources.tables import read_table
+from adtally.sources.tables import on_all_cores, read_table
 
 
 def ttl_keep_existing(
@@ -72,7 +72,7 @@ def unescape_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_documents_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents read back into flat counts, with the unusable ones quarantined."""
-    decoded = decode_documents(read_table(spark, data_dir, "store_records"))
+    decoded = decode_documents(on_all_cores(read_table(spark, data_dir, "store_records")))
     unusable = F.col("leaves").isNull()
     decoded = materialize(decoded.withColumn("imp_data", F.when(unusable, F.col("imp_data"))))
     Workspace(spark, "store").save(decoded.where(unusable).select("ifa", "imp_data"), "quarantine")

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the stored tables in several deliveries with a stop after each."""
+"""The streaming jobs, run over the stored tables in several batches."""
 
 from __future__ import annotations
 
@@ -20,19 +20,19 @@ def stream_window_counts(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
 ) -> DataFrame:
     """The flat seven-day counts, kept up to date as impression files arrive."""
-    return replay(WindowCounts(spark, _folder(spark), run), data_dir, ["impressions"])
+    return replay(WindowCounts(spark, _folder(spark), run), data_dir)
 
 
 def stream_document_upserts(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
 ) -> DataFrame:
     """Documents and lifetimes, refreshed for just the devices that each batch touches."""
-    return replay(DocumentUpserts(spark, _folder(spark), run), data_dir, ["impressions"])
+    return replay(DocumentUpserts(spark, _folder(spark), run), data_dir)
 
 
 def stream_device_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each device's store record comes alive, is prolonged and expires."""
-    return replay(DeviceLifetimes(spark, _folder(spark)), data_dir, ["impressions"])
+    return replay(DeviceLifetimes(spark, _folder(spark)), data_dir)
 
 
 def stream_sliding_exchange_counts(
@@ -43,22 +43,22 @@ def stream_sliding_exchange_counts(
 ) -> DataFrame:
     """Each exchange's seven-day volume and spend at every quarter-hourly run instant."""
     job = SlidingExchangeCounts(spark, _folder(spark), first_run, last_run)
-    return replay(job, data_dir, ["impressions"])
+    return replay(job, data_dir)
 
 
 def stream_closed_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's daily counts, appended once the two days allowed for lateness are over."""
-    return replay(ClosedDayCounts(spark, _folder(spark)), data_dir, ["impressions"])
+    return replay(ClosedDayCounts(spark, _folder(spark)), data_dir)
 
 
 def stream_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression of the exchange feed once, however often it is delivered."""
-    return replay(UniqueLines(spark, _folder(spark)), data_dir, ["exchange_lines"])
+    return replay(UniqueLines(spark, _folder(spark)), data_dir)
 
 
 def stream_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of clicks matched to the stream of impressions they answer within an hour."""
-    return replay(ClickMatches(spark, _folder(spark)), data_dir, ["impressions", "ad_responses"])
+    return replay(ClickMatches(spark, _folder(spark)), data_dir)
 
 
 def _folder(spark: SparkSession) -> str:

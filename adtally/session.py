@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Session settings. Results never depend on them."""
 
 from __future__ import annotations
 
@@ -6,16 +6,40 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they keep hot keys and long streams affordable.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column doubles the time spent building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Streaming state that grows with the traffic belongs on the executors' disks, not in their heaps.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# The local file system keeps checksums itself, and its default rename starts a process per file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str = "adtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and metastore are left to ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, with one shuffle partition per core."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**sizing, **_LOCAL_SETTINGS, **(settings or {})})

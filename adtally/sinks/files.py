@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """Bytes in a file that ``DataFrame.inputFiles`` named."""
+    file_system, hadoop_path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The paths that match a glob, each with its modification time in milliseconds."""
     file_system, hadoop_path = _resolve(spark, pattern)
@@ -43,10 +51,3 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     make_folder(spark, path)
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, hadoop_path = _resolve(spark, source)
-    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")

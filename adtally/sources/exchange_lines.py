@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_text import as_integer, is_unset, parse_object
+from adtally.functions.json_text import as_integer, is_unset, parse_struct
 from adtally.functions.times import utc_date
 from adtally.sources.tables import IMPRESSION_COLUMNS
 
@@ -33,7 +33,7 @@ def parse_lines(lines: DataFrame, members: Sequence[str] = MESSAGE_MEMBERS) -> D
     """
     # Numbers are read as variants, which remember whether the line said 7, 7.0 or "7".
     numeric = [name for name in members if IMPRESSION_COLUMNS[name] == "bigint"]
-    fields = ", ".join(f"{name}: {'variant' if name in numeric else 'string'}" for name in members)
+    types = {name: "variant" if name in numeric else "string" for name in members}
     message = F.col("_message")
     values = {
         name: as_integer(message[name]) if name in numeric else message[name] for name in members
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, members: Sequence[str] = MESSAGE_MEMBERS) -> D
         .otherwise(OK)
     )
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    parsed_once = F.explode(F.array(parse_object("line", f"struct<{fields}>")))
+    parsed_once = F.explode(F.array(parse_struct("line", types)))
     return (
         lines.withColumn("_message", parsed_once)
         .withColumns({"status": status, "partition_date": utc_date("received_unixtime")})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.features.documents import LEVELS, METRIC_NAME
 from adtally.functions.columns import using
-from adtally.functions.json_text import as_integer, parse_object
+from adtally.functions.json_text import as_integer, parse_map, parse_struct
+
+_DAY_DEPTH = len(LEVELS) - 1
 
 
 def decode_documents(records: DataFrame) -> DataFrame:
@@ -17,18 +21,18 @@ def decode_documents(records: DataFrame) -> DataFrame:
     the object's text. ``leaves`` is an array of flat counts, and null if any part of the document
     is not valid JSON or does not nest five deep down to integers.
     """
-    top = parse_object("imp_data", f"struct<{METRIC_NAME}: string, updated_at: variant>")
+
+    def decode(document: Column) -> Column:
+        text = document[METRIC_NAME]
+        # Most documents are objects throughout and take one parse. The others take one per
+        # object: read as a string, a member gives its object's text whichever way it was written.
+        whole = parse_map(text, "map<string, " * _DAY_DEPTH + "variant" + ">" * _DAY_DEPTH)
+        leaves = F.coalesce(_leaves(whole, [], lambda level, _: level), _leaves(text, [], parse_map))
+        return F.struct(leaves.alias("leaves"), as_integer(document["updated_at"]).alias("updated_at"))
+
+    top = parse_struct("imp_data", {METRIC_NAME: "string", "updated_at": "variant"})
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    decoded = F.inline(
-        F.transform(
-            F.array(top),
-            lambda document: F.struct(
-                _leaves(document[METRIC_NAME], []).alias("leaves"),
-                as_integer(document["updated_at"]).alias("updated_at"),
-            ),
-        )
-    )
-    return records.select("*", decoded)
+    return records.select("*", F.inline(F.transform(F.array(top), decode)))
 
 
 def flat_counts(decoded: DataFrame) -> DataFrame:
@@ -36,27 +40,26 @@ def flat_counts(decoded: DataFrame) -> DataFrame:
     return decoded.select("ifa", F.inline("leaves"), "updated_at")
 
 
-def _leaves(text: Column, path: list[Column]) -> Column:
-    """The leaves below the object at ``path``. A null from any depth makes the whole null."""
-    if len(path) < len(LEVELS) - 1:
-        # Read as a string, a member gives an object's text whichever way it was written.
-        members = _members(text, "string")
-        return F.flatten(F.transform(members, lambda m: _leaves(m["value"], [*path, m["key"]])))
+def _leaves(level: Column, path: list[Column], as_map: Callable[[Column, str], Column]) -> Column:
+    """The leaves below the level at ``path``. A null from any depth makes the whole null."""
+    if len(path) < _DAY_DEPTH:
+        below = F.transform(
+            _members(as_map(level, "string")),
+            lambda member: _leaves(member["value"], [*path, member["key"]], as_map),
+        )
+        return F.flatten(below)
 
     def leaf(member: Column) -> Column:
-        day = F.when(member["key"].rlike(r"\A-?\d+\z"), member["key"].try_cast("long"))
-        keys = [key.alias(level) for key, level in zip([*path, day], LEVELS)]
-        return F.struct(*keys, as_integer(member["value"]).alias("impressions"))
-
-    def if_all_valid(leaves: Column) -> Column:
-        invalid = F.exists(leaves, lambda one: one["day_start"].isNull() | one["impressions"].isNull())
-        return F.when(~invalid, leaves)
+        day, count = member["key"].try_cast("long"), as_integer(member["value"])
+        is_valid = member["key"].rlike(r"\A-?\d+\z") & day.isNotNull() & count.isNotNull()
+        keys = [key.alias(name) for key, name in zip([*path, day], LEVELS)]
+        return F.when(is_valid, F.array(F.struct(*keys, count.alias("impressions"))))
 
-    return using(F.transform(_members(text, "variant"), leaf), if_all_valid)
+    return F.flatten(F.transform(_members(as_map(level, "variant")), leaf))
 
 
-def _members(text: Column, value_type: str) -> Column:
-    """An object's (key, value) entries; of those that repeat a key, the last."""
+def _members(level: Column) -> Column:
+    """A map's (key, value) entries; of those that repeat a key, the last."""
 
     def last_per_key(entries: Column) -> Column:
         keys, size = entries["key"], F.size(entries)
@@ -65,4 +68,4 @@ def _members(text: Column, value_type: str) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(unique)
 
-    return using(F.map_entries(parse_object(text, f"map<string, {value_type}>")), last_per_key)
+    return using(F.map_entries(level), last_per_key)

@@ -24,6 +24,9 @@ CORE_IMPRESSION_COLUMNS = {
 }
 IMPRESSION_COLUMNS = CORE_IMPRESSION_COLUMNS | {"request_id": "bigint", "price_micros": "bigint"}
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from column names and SQL types."""
@@ -68,6 +71,15 @@ def register_table(spark: SparkSession, data_dir: str, table: str, catalog_name:
     spark.catalog.createTable(catalog_name, path=location, source="parquet")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan of a few small files before costly per-row work; leave others unshuffled."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) > cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` naming every column that ``rows`` lacks."""
     missing = [name for name in names if name not in rows.columns]

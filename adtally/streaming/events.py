@@ -27,6 +27,8 @@ class UniqueLines(StreamJob):
     ``remember_for``, such as ``"7 days"`` of receiving time, bounds it.
     """
 
+    inputs = ("exchange_lines",)
+
     remember_for: str | None = None
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
@@ -61,6 +63,8 @@ class ClickMatches(StreamJob):
     includes a slot of time, which splits a request id that is reused without end.
     """
 
+    inputs = ("impressions", "ad_responses")
+
     within: int = CLICK_WINDOW
 
     def start(self, impressions: DataFrame, responses: DataFrame) -> list[StreamingQuery]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,10 +14,12 @@ from adtally.sinks.versioned_table import VersionedTable
 from adtally.sources.tables import SCHEMAS
 
 
-def arriving_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream of ``table`` rows."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return reader.parquet(folder)
+def arriving_files(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in ``folder`` or its partitions, as a stream of ``table``."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 @dataclass
@@ -27,6 +30,10 @@ class StreamJob(ABC):
     off the files that have arrived and ends, which suits a scheduler.
     """
 
+    # The input tables, in the order in which ``start`` takes their streams.
+    inputs: ClassVar[tuple[str, ...]] = ("impressions",)
+    needs_arrival_order: ClassVar[bool] = False
+
     spark: SparkSession
     folder: str
     _: KW_ONLY

@@ -1,45 +1,50 @@
-"""Feed stored tables to a streaming job in order of arrival, to build its state from history."""
+"""Feed stored tables to a streaming job, to build its state from history."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.times import day_number
 from adtally.sinks import files
 from adtally.sinks.scratch import Workspace
-from adtally.sources.tables import read_table
+from adtally.sources.tables import read_table, table_path
 from adtally.streaming.job import StreamJob, arriving_files
 
-DELIVERIES = 3
+BATCHES = 3
 
 
-def replay(
-    job: StreamJob, data_dir: str, tables: Sequence[str], deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run ``job`` over all rows of ``tables`` and return its result.
+def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Run a new ``job`` over all rows of its input tables, in batches, and return its result.
 
-    The rows arrive unchanged in ``deliveries`` sets of files. The job ends after each set and
-    resumes from its checkpoint for the next, just as it does under a scheduler.
+    Tables of many files are read where they lie. If there are too few files, or the job needs
+    its rows in order, they are delivered unchanged to a landing folder in order of arrival. The
+    job then ends after each delivery and resumes from its checkpoint, as under a scheduler.
     """
     spark = job.spark
-    work = Workspace(spark, "replay")
-    files.make_temporary_folder(spark, work.root)
-    for table in tables:
-        _split(read_table(spark, data_dir, table), _arrival(table), deliveries, work.path(table))
-        files.make_folder(spark, work.path(f"landing/{table}"))
-
-    streams = [arriving_files(spark, work.path(f"landing/{table}"), table) for table in tables]
-    for number in range(deliveries):
-        for table in tables:
-            delivery = work.path(f"{table}/delivery={number}")
-            files.move(spark, delivery, work.path(f"landing/{table}/{number}"))
+    tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
+    files_per_batch = {name: len(rows.inputFiles()) // batches for name, rows in tables.items()}
+    if all(files_per_batch.values()) and not job.needs_arrival_order:
+        streams = [
+            arriving_files(spark, table_path(data_dir, name), name, count)
+            for name, count in files_per_batch.items()
+        ]
         job.process(*streams)
+    else:
+        _deliver_in_order(job, tables, batches)
     return job.read()
 
 
+def _deliver_in_order(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
+    landing = Workspace(job.spark, "landing")
+    files.make_temporary_folder(job.spark, landing.root)
+    deliveries = {name: _split(rows, _arrival(name), count) for name, rows in tables.items()}
+    for number in range(count):
+        for name in tables:
+            deliveries[name][number].write.parquet(landing.path(name), mode="append")
+        job.process(*(arriving_files(job.spark, landing.path(name), name) for name in tables))
+
+
 def _arrival(table: str) -> Column:
     """A number that rises with the time at which a row of the table arrived."""
     return {
@@ -49,12 +54,9 @@ def _arrival(table: str) -> Column:
     }[table]
 
 
-def _split(rows: DataFrame, arrival: Column, deliveries: int, folder: str) -> None:
-    """Write the rows into consecutive deliveries of about equal size."""
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
+def _split(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+    """Consecutive parts of about equal size. Rows of unknown arrival are in the first."""
+    shares = [(number + 1) / count for number in range(count)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
-    for number in range(deliveries):
-        if not files.exists(rows.sparkSession, f"{folder}/delivery={number}"):
-            rows.limit(0).write.parquet(f"{folder}/delivery={number}")
+    part = sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    return [rows.where(part == number) for number in range(count)]

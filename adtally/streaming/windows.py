@@ -74,6 +74,8 @@ class ClosedDayCounts(StreamJob):
     a clock that runs ahead from moving the watermark. State is held for open days only.
     """
 
+    needs_arrival_order = True
+
     lateness_days: int = 2
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
