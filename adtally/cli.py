@@ -95,7 +95,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Load exchange messages into an impression table, setting bad lines aside."""
     load = ingest.merge_late_lines if args.new_requests_only else ingest.load_lines
     impressions = ingest.impression_table(spark, args.impressions)
-    load(spark.read.parquet(args.lines), impressions, ingest.quarantine_table(spark, args.quarantine))
+    quarantine = ingest.quarantine_table(spark, args.quarantine)
+    load(spark.read.parquet(args.lines), impressions, quarantine)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

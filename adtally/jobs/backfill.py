@@ -33,7 +33,8 @@ def triage_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("run_id") == F.col("newest_id"), "published")
         .otherwise("replaced")
     )
-    return named.join(newest, "run_partition", "left").withColumn("status", status).drop("newest_id")
+    compared = named.join(newest, "run_partition", "left")
+    return compared.withColumn("status", status).drop("newest_id")
 
 
 def backfill(outputs: FeatureOutputs, impressions: DataFrame, requests: DataFrame) -> DataFrame:

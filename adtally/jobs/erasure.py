@@ -31,13 +31,13 @@ def erase_devices(outputs: FeatureOutputs, opt_outs: DataFrame) -> int:
 
 
 def _erase(table: RunTable, runs: list[RunInstant], erased: DataFrame) -> int:
-    def rows(of_runs: list[RunInstant], how: str) -> DataFrame:
-        stored = table.read_files(of_runs).withColumn("device", canonical_device())
-        return lookup(stored, erased, ["device"], how)
+    def match(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.withColumn("device", canonical_device()), erased, ["device"], how)
 
-    hits = rows(runs, "left_semi").select("run_unixtime").distinct().collect()
+    devices = table.read_files(runs).select("ifa", "run_unixtime").distinct()
+    hits = match(devices, "inner").select("run_unixtime").distinct().collect()
     affected = [RunInstant(unixtime) for (unixtime,) in hits]
     if affected:
-        table.write(rows(affected, "left_anti"), affected)
+        table.write(match(table.read_files(affected), "left_anti"), affected)
         logger.info("erased devices from %d partitions of %s", len(affected), table.name)
     return len(affected)

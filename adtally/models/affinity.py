@@ -52,7 +52,7 @@ def recommend_apps(usage: DataFrame, model_folder: str, count: int = 5) -> DataF
     places = (
         _contexts(usage)
         .withColumn("context", F.explode("contexts"))
-        .select("ifa", "context", F.explode(F.sequence(F.lit(1), F.col("apps") + count)).alias("rank"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("apps") + count)))
     )
     candidates = (
         lookup(places, lists, ["context", "rank"])

@@ -100,5 +100,7 @@ def _fit(profiles: DataFrame) -> tuple[list[float], list[list[float]]]:
 
 def _distance(mean: list[float], whitening: list[list[float]]) -> Column:
     centred = [F.log1p(name) - centre for name, centre in zip(SIGNALS, mean)]
-    axes = [sum(weight * value for weight, value in zip(row, centred) if weight) for row in whitening]
+    axes = [
+        sum(weight * value for weight, value in zip(row, centred) if weight) for row in whitening
+    ]
     return F.sqrt(sum(axis**2 for axis in axes))

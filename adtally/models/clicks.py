@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from adtally.features.frequency import frequency_bucket, with_prior_exposure
 from adtally.features.responses import CLICK_WINDOW, with_clicked
+from adtally.functions.times import period_number
 from adtally.models.logistic import fit_logistic, with_probability
 from adtally.schedule import WEEK, RunInstant
 
-FEATURES = ["exchange", "adunit", "activity", "app_id", "frequency"]
+# "weeks_ago" gives each past week a level of its own. Scoring uses that of the latest, so neither
+# drift nor the first week of a history, whose frequencies are too low, shifts the probabilities.
+FEATURES = ["exchange", "adunit", "activity", "app_id", "frequency", "weeks_ago"]
 
 
 def train_click_model(
@@ -29,7 +32,8 @@ def train_click_model(
     settled = history.where(F.col("request_unixtime") <= run.unixtime - CLICK_WINDOW)
     known_responses = responses.where(F.col("response_unixtime") <= run.unixtime)
     examples = (
-        with_clicked(_with_features(settled), known_responses)
+        with_clicked(_requests(settled), known_responses)
+        .withColumn("weeks_ago", period_number(run.unixtime - F.col("request_unixtime"), WEEK))
         .groupBy(*FEATURES, F.col("is_clicked").cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
     )
@@ -39,9 +43,7 @@ def train_click_model(
         outputCol="features",
         numFeatures=hashed_features,
     )
-    # Without standardisation, the penalty pulls rare apps to the average more than common ones.
-    model = fit_logistic(examples, hasher, regParam=3e-5, standardization=False, maxIter=40, tol=1e-4)
-    model.save(model_folder)
+    fit_logistic(examples, hasher).save(model_folder)
 
 
 def score_requests(history: DataFrame, after: int, until: int, model_folder: str) -> DataFrame:
@@ -51,17 +53,16 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     still to come when the request was made.
     """
     time = F.col("request_unixtime")
-    requests = _with_features(history.where(time.between(after - WEEK, until))).where(
-        (time > after) & F.col("request_id").isNotNull()
-    )
+    requests = _requests(history.where(time.between(after - WEEK, until))).where(time > after)
     first_showing = F.min(F.struct("request_unixtime", "probability"))
     return (
-        with_probability(requests, model_folder)
+        with_probability(requests.withColumn("weeks_ago", F.lit(0)), model_folder)
         .groupBy("request_id")
         .agg(first_showing["probability"].alias("probability"))
     )
 
 
-def _with_features(history: DataFrame) -> DataFrame:
-    exposed = with_prior_exposure(history, {"frequency": WEEK})
+def _requests(history: DataFrame) -> DataFrame:
+    """The impressions that a click can name, with the device's ``frequency`` among them all."""
+    exposed = with_prior_exposure(history, {"frequency": WEEK}).dropna(subset="request_id")
     return exposed.withColumn("frequency", frequency_bucket(F.col("frequency")))

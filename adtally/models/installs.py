@@ -35,7 +35,7 @@ def train_install_model(
         F.lit(1.0).alias("weight"),
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    fit_logistic(labelled, assembler, regParam=1e-3, maxIter=30, tol=1e-4).save(model_folder)
+    fit_logistic(labelled, assembler).save(model_folder)
 
 
 def score_installs(

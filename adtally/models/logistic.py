@@ -13,17 +13,27 @@ from adtally.sinks.scratch import materialize
 _MARGIN = 1e-9
 
 
-def fit_logistic(examples: DataFrame, encoder: Transformer, **options) -> PipelineModel:
+def fit_logistic(
+    examples: DataFrame, encoder: Transformer, shrinkage: float = 5.0, iterations: int = 25
+) -> PipelineModel:
     """Fit on rows with ``label`` and ``weight``; ``encoder`` turns the rest into ``features``.
 
-    Half an observation of each outcome is added as a prior, so that a period without traffic or
-    without a single response still gives a model.
+    ``shrinkage`` is the precision of a Gaussian prior on each coefficient. It pulls rare
+    categories to the average and fades as evidence grows. Half an observation of each outcome is
+    added too, so that a period without traffic or without a single response still gives a model.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
-    training = materialize(examples).unionByName(prior, allowMissingColumns=True).fillna(0)
-    regression = LogisticRegression(family="binomial", weightCol="weight", **options)
+    training = materialize(examples.unionByName(prior, allowMissingColumns=True).fillna(0))
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=shrinkage / training.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        maxIter=iterations,
+        tol=1e-4,
+    )
     return Pipeline(stages=[encoder, regression]).fit(training)
 
 

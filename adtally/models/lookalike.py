@@ -24,27 +24,37 @@ def lookalike_devices(
     their apps and apps pass it back, in proportion to impressions; ``damping`` of the result is
     kept and the rest returns to the installers.
 
-    Only one number per app is carried from step to step. While that table fits a broadcast, the
-    edges stay where they are; otherwise they are shuffled to it, with large apps split.
+    Only one number per app is carried from step to step. If the apps fit a broadcast, which also
+    bounds the edges of any one device, the edges are laid out by device once and never move.
+    Otherwise they are shuffled in each step, with large apps and devices split.
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
-    edges = _edges(usage, responses, run).repartition("ifa").persist()
+    apps_fit = fits_broadcast(usage.select("app_id").distinct())
+    edges = _edges(usage, responses, run)
+    edges = (edges.repartition("ifa").sortWithinPartitions("ifa") if apps_fit else edges).persist()
+
+    def with_offers(offers: DataFrame) -> DataFrame:
+        return lookup(edges, F.broadcast(offers) if apps_fit else offers, ["app_id"])
+
+    def with_scores(scores: DataFrame) -> DataFrame:
+        if apps_fit:
+            return edges.join(scores.hint("merge"), "ifa")
+        return lookup(edges, scores, ["ifa"])
+
     try:
-        seeds = edges.where("is_installer").select("ifa").distinct().count()
-        base = F.col("is_installer").cast("double") / max(seeds, 1)
-        apps_fit = fits_broadcast(edges.select("app_id").distinct())
+        installers = edges.where("is_installer").select("ifa").distinct().count()
+        base = F.col("is_installer").cast("double") / max(installers, 1)
+        sent = F.sum(F.col("score") * F.col("impressions") / F.col("device_impressions"))
+        offer = (sent / F.sum("impressions")).alias("offer")
+        received = F.sum(F.col("impressions") * F.col("offer"))
+        score = ((1 - damping) * base + damping * received).alias("score")
 
         scored_edges = edges.withColumn("score", base)
         for _ in range(steps):
-            offers = materialize(_offers_per_impression(scored_edges))
-            received = F.sum(F.col("impressions") * F.col("offer"))
-            devices = (
-                lookup(edges, F.broadcast(offers) if apps_fit else offers, ["app_id"])
-                .groupBy("ifa", "is_installer")
-                .agg(((1 - damping) * base + damping * received).alias("score"))
-            )
-            scored_edges = edges.join(devices.drop("is_installer").hint("merge"), "ifa")
+            offers = materialize(scored_edges.groupBy("app_id").agg(offer))
+            devices = with_offers(offers).groupBy("ifa", "is_installer").agg(score)
+            scored_edges = with_scores(devices.drop("is_installer"))
         return materialize(devices)
     finally:
         edges.unpersist()
@@ -55,9 +65,3 @@ def _edges(usage: DataFrame, responses: DataFrame, run: RunInstant) -> DataFrame
     totalled = with_group_summary(usage, ["ifa"], {"device_impressions": F.sum("impressions")})
     marked = lookup(totalled, installers.withColumn("is_installer", F.lit(True)), ["ifa"], "left")
     return marked.fillna(False)
-
-
-def _offers_per_impression(scored_edges: DataFrame) -> DataFrame:
-    """What each app received from its devices, divided by its impressions."""
-    sent = F.col("score") * F.col("impressions") / F.col("device_impressions")
-    return scored_edges.groupBy("app_id").agg((F.sum(sent) / F.sum("impressions")).alias("offer"))

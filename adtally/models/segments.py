@@ -26,7 +26,8 @@ def segment_devices(
     """
     spark = week.sparkSession
     counts = materialize(week.groupBy("ifa", "adunit").count())
-    adunits = sorted(row.adunit for row in counts.select("adunit").distinct().take(MAX_AD_UNITS + 1))
+    found = counts.select("adunit").distinct().take(MAX_AD_UNITS + 1)
+    adunits = sorted(row.adunit for row in found)
     if len(adunits) > MAX_AD_UNITS:
         raise ValueError(f"more than {MAX_AD_UNITS} distinct ad units")
     if not adunits:
@@ -49,7 +50,8 @@ def segment_devices(
 
 def _mixes(counts: DataFrame, adunits: list[str]) -> DataFrame:
     """Per device, the share of its impressions in each of ``adunits``."""
-    mix = F.transform(F.lit(adunits), lambda unit: or_zero(F.col("seen")[unit]) / F.col("impressions"))
+    seen, impressions = F.col("seen"), F.col("impressions")
+    mix = F.transform(F.lit(adunits), lambda adunit: or_zero(seen[adunit]) / impressions)
     return (
         counts.groupBy("ifa")
         .agg(
@@ -64,5 +66,7 @@ def _cluster(devices: DataFrame, segments: int, seed: int) -> DataFrame:
     # Light devices share a few mixes, so distinct mixes with weights are far fewer to iterate on.
     features = array_to_vector("mix").alias("features")
     mixes = materialize(devices.groupBy("mix").count()).select(features, "count")
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3).fit(mixes)
-    return model.setPredictionCol("segment").transform(devices.select("*", features)).drop("features")
+    kmeans = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=1e-3
+    )
+    return kmeans.fit(mixes).transform(devices.select("*", features)).drop("features")

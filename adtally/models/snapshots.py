@@ -17,7 +17,9 @@ def training_instants(run: RunInstant, horizon: int, count: int) -> list[RunInst
     return [run.shifted(-horizon * step) for step in range(1, count + 1)]
 
 
-def seen_from(rows: DataFrame, time: str, instants: Sequence[RunInstant], horizon: int) -> DataFrame:
+def seen_from(
+    rows: DataFrame, time: str, instants: Sequence[RunInstant], horizon: int
+) -> DataFrame:
     """Each row once per instant ``as_of`` whose week, or whose ``horizon`` after it, holds the row.
 
     ``age`` is in seconds, and negative in the horizon. Features must use only rows with an age

@@ -71,11 +71,9 @@ def similar_sets(
     # The smallest hashes of the union are a uniform sample of it, and both sketches are complete
     # up to the last of them.
     sample = F.slice(F.sort_array(F.array_union("hashes_a", "hashes_b")), 1, sketch_size)
+    shared = F.array_intersect(F.array_intersect("hashes_a", "hashes_b"), "sample")
     measured = pairs.withColumn("sample", sample).select(
-        "a",
-        "b",
-        F.size(F.array_intersect(F.array_intersect("hashes_a", "hashes_b"), "sample")).alias("both"),
-        F.size("sample").alias("either"),
+        "a", "b", F.size(shared).alias("both"), F.size("sample").alias("either")
     )
     return measured.where(F.col("both") >= overlap.for_union(F.col("either"))).select(
         F.least("a", "b").alias("a"),

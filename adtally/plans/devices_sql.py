@@ -22,7 +22,8 @@ PRIOR_EXPOSURE = f"""
         count(*) OVER (device RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING) AS prior_1d,
         count(*) OVER (device RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING) AS prior_7d,
         request_unixtime - max(request_unixtime)
-            OVER (device RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seconds_since_previous
+            OVER (device RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS seconds_since_previous
     FROM {HISTORY} WINDOW device AS (PARTITION BY ifa ORDER BY request_unixtime)"""
 
 DECAYED_COUNTS = f"""
@@ -49,7 +50,8 @@ TOP_APPS = f"""
     SELECT ifa,
         row_number() OVER (PARTITION BY ifa ORDER BY impressions DESC, last_seen DESC, app_id)::INT
             AS app_rank,
-        app_id, impressions, last_seen, impressions / sum(impressions) OVER (PARTITION BY ifa) AS share
+        app_id, impressions, last_seen,
+        impressions / sum(impressions) OVER (PARTITION BY ifa) AS share
     FROM (
         SELECT ifa, app_id, count(*) AS impressions, max(request_unixtime) AS last_seen
         FROM {WEEK} WHERE app_id IS NOT NULL GROUP BY ALL)
@@ -89,7 +91,8 @@ def _clusters(condition: str) -> str:
             SELECT ifa, ifa FROM links
             UNION SELECT source, next_device FROM reachable JOIN neighbours USING (device))
         SELECT source AS ifa, min(profile_id) AS cluster_id,
-            count(DISTINCT device) AS cluster_devices, count(DISTINCT profile_id) AS cluster_profiles
+            count(DISTINCT device) AS cluster_devices,
+            count(DISTINCT profile_id) AS cluster_profiles
         FROM reachable JOIN links ON links.ifa = device GROUP BY source"""
 
 

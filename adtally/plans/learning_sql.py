@@ -7,7 +7,8 @@ _STEPS = "".join(
         SELECT app_id, sum(score * to_app) AS score
         FROM edges JOIN devices_{step} USING (ifa) GROUP BY app_id
     ), devices_{step + 1} AS MATERIALIZED (
-        SELECT ifa, is_installer, 0.15 * max(base.score) + 0.85 * sum(app.score * to_device) AS score
+        SELECT ifa, is_installer,
+            0.15 * max(base.score) + 0.85 * sum(app.score * to_device) AS score
         FROM edges JOIN apps_{step} app USING (app_id) JOIN devices_0 base USING (ifa) GROUP BY ALL
     )"""
     for step in range(10)

@@ -37,7 +37,11 @@ METRICS_ACROSS_SOURCES = """
         ON l.ifa IS NOT DISTINCT FROM devices.ifa"""
 
 NESTED_SPEND = "SELECT * FROM " + nested(
-    "impressions", "ifa", ["exchange", "app_id"], "sum(price_micros)::BIGINT", "spend_per_exchange_app"
+    "impressions",
+    "ifa",
+    ["exchange", "app_id"],
+    "sum(price_micros)::BIGINT",
+    "spend_per_exchange_app",
 )
 
 NESTED_DISTINCT_SLOTS = "SELECT * FROM " + nested(
@@ -57,7 +61,11 @@ NESTED_LAST_APP = "SELECT * FROM " + nested(
 )
 
 NESTED_FIRST_DEVICE = "SELECT * FROM " + nested(
-    "profile_links", "profile_id", ["origin"], _picked("ifa", "seen_unixtime", "ASC"), "first_device"
+    "profile_links",
+    "profile_id",
+    ["origin"],
+    _picked("ifa", "seen_unixtime", "ASC"),
+    "first_device",
 )
 
 NESTED_APP_STATS = "SELECT * FROM " + nested(

@@ -18,15 +18,16 @@ from adtally.jobs.publish import FeatureOutputs, run_features
 from adtally.jobs.reconcile import reconcile
 from adtally.plans.inputs import DEFAULT_RUN, read_history, read_week
 from adtally.schedule import DAY, RunInstant, Schedule
-from adtally.sinks.run_table import run_partition
+from adtally.sinks.run_table import DEFAULT_MAX_FILES, run_partition
 from adtally.sinks.scratch import Workspace
 from adtally.sources.tables import read_table, register_table
 
 
-def fresh_outputs(spark: SparkSession) -> FeatureOutputs:
-    """Both outputs, empty, in a workspace of their own."""
+def fresh_outputs(spark: SparkSession, max_files: int | None = None) -> FeatureOutputs:
+    """Both outputs, empty, in a workspace of their own. Files are sized by volume by default."""
     work = Workspace(spark, "features")
-    return FeatureOutputs(spark, work.root, work.table("counts"), work.table("documents"))
+    tables = work.table("counts"), work.table("documents")
+    return FeatureOutputs(spark, work.root, *tables, max_files=max_files)
 
 
 def feature_run(spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN) -> DataFrame:
@@ -54,7 +55,7 @@ def device_feature_documents(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
 ) -> DataFrame:
     """The documents of a run, published alone, exactly as readers of their table see them."""
-    documents = fresh_outputs(spark).documents
+    documents = fresh_outputs(spark, DEFAULT_MAX_FILES).documents
     rows = device_documents(count_impressions(read_week(spark, data_dir, run)), run)
     documents.publish(rows.withColumn("run_unixtime", F.lit(run.unixtime)), [run])
     return spark.table(documents.name)

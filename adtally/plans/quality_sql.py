@@ -102,7 +102,8 @@ SERVED_STALENESS = f"""
         FROM (SELECT DISTINCT ifa, run FROM requests) runs
         LEFT JOIN requests ON requests.ifa = runs.ifa AND {in_window("runs.run")}
         GROUP BY ALL)
-    SELECT day_start, exchange, count(*) AS impressions, count(*) FILTER (served <> actual) AS stale,
+    SELECT day_start, exchange, count(*) AS impressions,
+        count(*) FILTER (served <> actual) AS stale,
         count(*) FILTER (served = 0 AND actual > 0) AS unknown_device,
         sum(abs(served - actual))::BIGINT AS total_error
     FROM requests JOIN loaded USING (ifa, run) GROUP BY ALL"""

@@ -81,7 +81,8 @@ def integer_member(name: str) -> str:
 
 
 MESSAGES = """(
-    SELECT *, (DATE '1970-01-01' + floor(received_unixtime / 86400)::INT)::VARCHAR AS partition_date,
+    SELECT *,
+        (DATE '1970-01-01' + floor(received_unixtime / 86400)::INT)::VARCHAR AS partition_date,
         CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END
             AS message
     FROM exchange_lines)"""

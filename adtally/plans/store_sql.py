@@ -41,8 +41,8 @@ LIFETIMES_PER_EXCHANGE = _lifetimes(
 
 CAPPED_DOCUMENTS = f"""
     WITH leaves AS (
-        SELECT *, row_number() OVER (PARTITION BY ifa
-            ORDER BY day_start DESC, impressions DESC, exchange, adunit, activity, app_id) > 50 AS cut
+        SELECT *, row_number() OVER (PARTITION BY ifa ORDER BY
+            day_start DESC, impressions DESC, exchange, adunit, activity, app_id) > 50 AS cut
         FROM {counts(WEEK)} WHERE app_id IS NOT NULL
     ), kept AS (SELECT * FROM leaves WHERE NOT cut)
     SELECT ifa, {IMP_DATA} AS imp_data, dropped_leaves, dropped_impressions

@@ -25,12 +25,14 @@ SLIDING_EXCHANGE_COUNTS = f"""
     GROUP BY ALL"""
 
 CLOSED_DAY_COUNTS = f"""
-    WITH on_time AS (
-        SELECT * FROM {HISTORY}
+    WITH kept AS (
+        SELECT *, (epoch(try_cast(partition_date AS DATE)) - day_start) / 86400 AS days_late
+        FROM {HISTORY}
         WHERE regexp_full_match(partition_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-            AND epoch(try_cast(partition_date AS DATE)) - day_start BETWEEN 0 AND 2 * 86400)
-    SELECT ifa, exchange, day_start, count(*) AS impressions FROM on_time
-    WHERE day_start + 3 * 86400 <= (SELECT max(request_unixtime) FROM on_time) GROUP BY ALL"""
+            AND days_late >= 0)
+    SELECT ifa, exchange, day_start, count(*) AS impressions FROM kept
+    WHERE days_late <= 2 AND day_start + 3 * 86400 <= (SELECT max(request_unixtime) FROM kept)
+    GROUP BY ALL"""
 
 UNIQUE_LINES = f"""
     SELECT DISTINCT * FROM (

@@ -98,12 +98,14 @@ def suspicious_devices(
 ) -> DataFrame:
     """Devices with too many apps, too many ads in one minute or too much of all traffic."""
     in_a_minute = F.when(F.col("minute").isNotNull(), F.col("count"))
-    all_traffic = week.select(F.count("*")).scalar()
-    return (
+    per_minute_and_per_app = (
         week.withColumn("minute", period_number("request_unixtime", MINUTE))
         .groupingSets([["ifa", "minute"], ["ifa", "app_id"]], "ifa", "minute", "app_id")
         .count()
-        .groupBy("ifa")
+    )
+    all_traffic = per_minute_and_per_app.select(F.sum(in_a_minute)).scalar()
+    return (
+        per_minute_and_per_app.groupBy("ifa")
         .agg(
             F.sum(in_a_minute).alias("impressions"),
             F.count("app_id").alias("apps"),
@@ -124,16 +126,17 @@ def weekly_drift(
     """Per dimension, the total variation distance between this week's mix and the last one's."""
 
     def one_row_each(values: Sequence[Column]) -> Column:
-        pairs = [F.struct(F.lit(name), value.cast("string")) for name, value in zip(dimensions, values)]
-        return F.inline(F.array(*pairs)).alias("dimension", "value")
+        by_name = F.map_from_arrays(F.lit(list(dimensions)), F.array(*values))
+        return F.explode(by_name).alias("dimension", "value")
 
     two_weeks = F.col("request_unixtime").between(run.window_start - WEEK, run.unixtime)
     seen = history.where(two_weeks).select(
-        one_row_each([F.col(name) for name in dimensions]), run.covers().alias("is_current")
+        one_row_each([F.col(name).cast("string") for name in dimensions]),
+        run.covers().alias("is_current"),
     )
     # A row in neither week keeps each dimension in the report when there is no traffic at all.
     placeholders = history.sparkSession.range(1, numPartitions=1).select(
-        one_row_each([F.lit(None)] * len(dimensions))
+        one_row_each([F.lit(None).cast("string")] * len(dimensions))
     )
     counts = (
         seen.unionByName(placeholders, allowMissingColumns=True)

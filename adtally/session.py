@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column doubles the time spent building a plan.
+    # Recording the Python call site of every column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -23,8 +23,14 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The local file system keeps checksums itself, and its default rename starts a process per file.
 _LOCAL_SETTINGS = {
+    # Small inputs: split them over the cores, and do not clear 64 MB of memory for every sort.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
+    # Let later queries and restarted streams reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The local file system keeps checksums itself, and its default rename starts a process.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.sinks import files
 
@@ -27,10 +28,9 @@ class ArrivalTable:
         return rows.withColumn("partition_date", F.coalesce("partition_date", F.lit("")))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Small days get one file each, and large days are split over many tasks."""
-        typed = rows.to(self.spark.createDataFrame([], self.schema).schema)
-        balanced = typed.hint("rebalance", "partition_date")
-        balanced.write.parquet(self.location, mode="append", partitionBy="partition_date")
+        """Add rows as they are partitioned, so that copying a history needs no shuffle."""
+        typed = rows.to(StructType.fromDDL(self.schema))
+        typed.write.parquet(self.location, mode="append", partitionBy="partition_date")
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose unique ``key`` is not stored yet, so that a load can be repeated.
@@ -40,4 +40,5 @@ class ArrivalTable:
         """
         low, high = rows.agg(F.min(key), F.max(key)).first()
         stored = self.read().where(F.col(key).between(low, high)).select(key).distinct()
-        self.append(rows.join(stored, key, "left_anti"))
+        # The join scatters the days. Rebalancing gathers small ones and splits large ones.
+        self.append(rows.join(stored, key, "left_anti").hint("rebalance", "partition_date"))

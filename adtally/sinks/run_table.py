@@ -188,12 +188,17 @@ class RunTable:
         )
 
     def _spread_over_files(self, rows: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
-        if not self.max_files:
-            return rows.hint("rebalance", "run_unixtime")
-        first_task = _by_run({run: F.lit(index * self.max_files) for index, run in enumerate(runs)})
-        # Hashing whole rows keeps the files even when one device has a large share of them.
-        file_number = F.pmod(F.hash(*map(as_column, self._types)), F.lit(self.max_files))
-        return rows.repartitionById(len(runs) * self.max_files, first_task + file_number)
+        if not self.max_files and len(runs) == 1:
+            return rows
+        slices = self.max_files or DEFAULT_MAX_FILES
+        first_slice = _by_run({run: F.lit(index * slices) for index, run in enumerate(runs)})
+        # Hashing whole rows keeps the slices even when one device has a large share of them.
+        row_hash = F.hash(*map(as_column, self._types))
+        sliced = rows.withColumn("_slice", first_slice + F.pmod(row_hash, F.lit(slices)))
+        if self.max_files:
+            return sliced.repartitionById(len(runs) * slices, "_slice")
+        # Each task gets few runs, and adaptive execution splits large slices further.
+        return sliced.hint("rebalance", "_slice")
 
     def _restore(self, stored: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
         minutes = F.lit(["".join(run.partition_values.values()) for run in runs])

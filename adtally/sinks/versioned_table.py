@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,6 @@ from adtally.sinks import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_COMPLETE = re.compile(r"/version=(\d+)/content=(\w+)/_SUCCESS$")
 
 
 class VersionedTable:
@@ -74,15 +73,15 @@ class VersionedTable:
 
     def _live_folders(self) -> dict[int, str]:
         """The latest snapshot and the changes after it."""
-        markers = files.matching(self.spark, f"{self.location}/version=*/content=*/_SUCCESS")
-        complete = {int(found[1]): found[2] for found in map(_COMPLETE.search, markers)}
-        base = max((number for number, kind in complete.items() if kind == _SNAPSHOT), default=0)
-        return {
-            number: self._folder(number, kind) for number, kind in complete.items() if number >= base
-        }
-
-    def _folder(self, version: int, content: str) -> str:
-        return f"{self.location}/version={version}/content={content}"
+        started = files.matching(self.spark, f"{self.location}/version=*")
+        folders = {}
+        for version in sorted((int(path.rpartition("=")[2]) for path in started), reverse=True):
+            markers = files.matching(self.spark, f"{self.location}/version={version}/*/_SUCCESS")
+            if markers:
+                folders[version] = min(markers).removesuffix("/_SUCCESS")
+                if folders[version].rpartition("=")[2].startswith(_SNAPSHOT):
+                    break
+        return folders
 
     def _read(self, folders: dict[int, str]) -> DataFrame:
         rows = self.spark.read.option("basePath", self.location).parquet(*folders.values())
@@ -93,6 +92,7 @@ class VersionedTable:
         ranked = rows.withColumn("_age", F.rank().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age", "version")
 
-    def _write(self, rows: DataFrame, version: int, content: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        # Every attempt has a folder of its own, so none can mix with the remains of another.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version, content), mode="overwrite")
+        writer.parquet(f"{self.location}/version={version}/content={kind}-{uuid.uuid4().hex}")

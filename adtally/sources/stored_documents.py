@@ -27,8 +27,11 @@ def decode_documents(records: DataFrame) -> DataFrame:
         # Most documents are objects throughout and take one parse. The others take one per
         # object: read as a string, a member gives its object's text whichever way it was written.
         whole = parse_map(text, "map<string, " * _DAY_DEPTH + "variant" + ">" * _DAY_DEPTH)
-        leaves = F.coalesce(_leaves(whole, [], lambda level, _: level), _leaves(text, [], parse_map))
-        return F.struct(leaves.alias("leaves"), as_integer(document["updated_at"]).alias("updated_at"))
+        in_one_parse = _leaves(whole, [], lambda parsed, _: parsed)
+        return F.struct(
+            F.coalesce(in_one_parse, _leaves(text, [], parse_map)).alias("leaves"),
+            as_integer(document["updated_at"]).alias("updated_at"),
+        )
 
     top = parse_struct("imp_data", {METRIC_NAME: "string", "updated_at": "variant"})
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.

@@ -1,9 +1,16 @@
-"""Streams that emit each event once: parsed messages, and clicks matched to impressions."""
+"""Streams that emit each event once: parsed messages, and clicks matched to impressions.
+
+By default no row is too late, so the state grows with the input. ``remember_for``, such as
+``"7 days"``, bounds it. That span is measured on the clock of the job and not on the times in the
+rows, some of which lie years ahead and would flush everything.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +28,7 @@ IDENTITY = ("request_id", "request_unixtime", "ifa", "exchange", "app_id")
 
 @dataclass
 class UniqueLines(StreamJob):
-    """Each impression of the message feed once, with unusable lines set aside.
-
-    By default a repeat is recognised however late it comes, so the state grows with the feed.
-    ``remember_for``, such as ``"7 days"`` of receiving time, bounds it.
-    """
+    """Each impression of the message feed once, with unusable lines set aside."""
 
     inputs = ("exchange_lines",)
 
@@ -33,16 +36,8 @@ class UniqueLines(StreamJob):
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         parsed = require_request_id(parse_lines(lines, IDENTITY))
-        accepted = parsed.where(F.col("status") == OK)
-        if self.remember_for:
-            unique = (
-                accepted.select(*IDENTITY, F.timestamp_seconds("received_unixtime").alias("at"))
-                .withWatermark("at", self.remember_for)
-                .dropDuplicatesWithinWatermark(list(IDENTITY))
-                .drop("at")
-            )
-        else:
-            unique = accepted.select(*IDENTITY).dropDuplicates()
+        accepted = parsed.where(F.col("status") == OK).select(*IDENTITY)
+        unique = _first_deliveries(accepted, self.remember_for, "read_at").select(*IDENTITY)
         refused = parsed.where(F.col("status") != OK).select(*lines.columns, "status")
         return [self._append(unique, "impressions"), self._append(refused, "quarantine")]
 
@@ -65,6 +60,7 @@ class ClickMatches(StreamJob):
 
     inputs = ("impressions", "ad_responses")
 
+    remember_for: str | None = None
     within: int = CLICK_WINDOW
 
     def start(self, impressions: DataFrame, responses: DataFrame) -> list[StreamingQuery]:
@@ -72,23 +68,23 @@ class ClickMatches(StreamJob):
             keep_eligible(impressions)
             .where(F.col("request_id").isNotNull())
             .select("request_id", "request_unixtime", "ifa", "exchange")
-            .dropDuplicates()
+            .transform(_first_deliveries, self.remember_for, "shown_read_at")
             .withColumn("slot", period_number("request_unixtime", self.within))
         )
         click_slot = period_number("response_unixtime", self.within)
         clicked = (
             clicks(responses)
             .select("response_id", "request_id", "response_unixtime")
-            .dropDuplicates()
+            .transform(_first_deliveries, self.remember_for, "click_read_at")
             .withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
         )
         delay = F.col("response_unixtime") - F.col("request_unixtime")
-        matches = (
-            shown.join(clicked, ["request_id", "slot"])
-            .where(delay.between(0, self.within))
-            .select("response_id", "request_id", "ifa", "exchange", delay.alias("delay_seconds"))
-        )
-        return [self._append(matches, "matches")]
+        matches = shown.join(clicked, ["request_id", "slot"]).where(delay.between(0, self.within))
+        if self.remember_for:
+            span, read_at = F.expr(f"INTERVAL {self.remember_for}"), F.col("shown_read_at")
+            matches = matches.where(F.col("click_read_at").between(read_at - span, read_at + span))
+        columns = ["response_id", "request_id", "ifa", "exchange", delay.alias("delay_seconds")]
+        return [self._append(matches.select(*columns), "matches")]
 
     def read(self) -> DataFrame:
         return self._appended(
@@ -96,3 +92,22 @@ class ClickMatches(StreamJob):
             "response_id bigint, request_id bigint, ifa string, exchange string, "
             "delay_seconds bigint",
         )
+
+
+def _first_deliveries(rows: DataFrame, remember_for: str | None, clock: str) -> DataFrame:
+    """Each distinct row once. With ``remember_for``, column ``clock`` tells when it was read.
+
+    On a stream, ``dropDuplicates`` has no map-side step, so a message resent in a loop would bring
+    all its copies to one task. Repeats within each Arrow batch are therefore dropped first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if not remember_for:
+        return thinned.dropDuplicates()
+    timed = thinned.withColumn(clock, F.current_timestamp()).withWatermark(clock, remember_for)
+    return timed.dropDuplicatesWithinWatermark(rows.columns)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
@@ -22,6 +23,22 @@ def arriving_files(
     return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give a starting query no more state stores than there are cores.
+
+    Each store writes files in every batch, and adaptive execution cannot merge idle ones.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    configured = int(spark.conf.get(setting))
+    if context.master.startswith("local"):
+        spark.conf.set(setting, min(configured, context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 @dataclass
 class StreamJob(ABC):
     """A job that continues where it stopped when it is started again on the same ``folder``.
@@ -63,7 +80,8 @@ class StreamJob(ABC):
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _state_partitions(self.spark):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append to a Parquet table whose commit log makes each row appear exactly once."""

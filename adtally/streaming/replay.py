@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.times import day_number
@@ -18,8 +18,8 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run a new ``job`` over all rows of its input tables, in batches, and return its result.
 
     Tables of many files are read where they lie. If there are too few files, or the job needs
-    its rows in order, they are delivered unchanged to a landing folder in order of arrival. The
-    job then ends after each delivery and resumes from its checkpoint, as under a scheduler.
+    its rows in order of arrival, they are delivered unchanged to a landing folder. The job then
+    ends after each delivery and resumes from its checkpoint, as it does under a scheduler.
     """
     spark = job.spark
     tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
@@ -31,32 +31,31 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
         ]
         job.process(*streams)
     else:
-        _deliver_in_order(job, tables, batches)
+        _deliver(job, tables, batches)
     return job.read()
 
 
-def _deliver_in_order(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
+def _deliver(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
     landing = Workspace(job.spark, "landing")
     files.make_temporary_folder(job.spark, landing.root)
-    deliveries = {name: _split(rows, _arrival(name), count) for name, rows in tables.items()}
+    split = _split_by_arrival if job.needs_arrival_order else _split_evenly
+    deliveries = {name: split(rows, count) for name, rows in tables.items()}
     for number in range(count):
         for name in tables:
             deliveries[name][number].write.parquet(landing.path(name), mode="append")
         job.process(*(arriving_files(job.spark, landing.path(name), name) for name in tables))
 
 
-def _arrival(table: str) -> Column:
-    """A number that rises with the time at which a row of the table arrived."""
-    return {
-        "impressions": day_number("partition_date"),
-        "exchange_lines": F.col("received_unixtime"),
-        "ad_responses": F.col("response_id"),
-    }[table]
+def _split_evenly(rows: DataFrame, count: int) -> list[DataFrame]:
+    part = F.pmod(F.hash(*rows.columns), F.lit(count))
+    return [rows.where(part == number) for number in range(count)]
 
 
-def _split(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Consecutive parts of about equal size. Rows of unknown arrival are in the first."""
+def _split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Consecutive spans of arrival days. Rows without a real one are in the first."""
+    day = day_number("partition_date")
     shares = [(number + 1) / count for number in range(count)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    part = sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    days = rows.select("partition_date").distinct()
+    ends = days.agg(F.percentile_approx(day, shares)).first()[0] or []
+    part = sum((F.when(day > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
     return [rows.where(part == number) for number in range(count)]

@@ -69,9 +69,9 @@ class SlidingExchangeCounts(StreamJob):
 class ClosedDayCounts(StreamJob):
     """Impressions per device, exchange and day, appended once when the day has closed.
 
-    Files must arrive in order of ``partition_date``. Only rows that arrive 0 to ``lateness_days``
-    days after their request count. That makes the counts independent of the batching, and keeps
-    a clock that runs ahead from moving the watermark. State is held for open days only.
+    Files must arrive in order of ``partition_date``. Rows timed after their arrival are dropped, so
+    a clock that runs ahead cannot move the watermark. Rows more than ``lateness_days`` late never
+    count, so the counts do not depend on the batching. State is held for open days only.
     """
 
     needs_arrival_order = True
@@ -81,11 +81,14 @@ class ClosedDayCounts(StreamJob):
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
         counts = (
             keep_eligible(impressions)
-            .where(arrival_delay_days().between(0, self.lateness_days))
-            .select("ifa", "exchange", F.timestamp_seconds("request_unixtime").alias("requested"))
+            .withColumn("days_late", arrival_delay_days())
+            .where((F.col("days_late") >= 0) & (F.col("request_unixtime") >= 0))
+            .withColumn("requested", F.timestamp_seconds("request_unixtime"))
+            .select("ifa", "exchange", "requested", "days_late")
             .withWatermark("requested", f"{self.lateness_days} days")
             .groupBy("ifa", "exchange", F.window("requested", "1 day"))
-            .agg(F.count("*").alias("impressions"))
+            .agg(F.count_if(F.col("days_late") <= self.lateness_days).alias("impressions"))
+            .where(F.col("impressions") > 0)
             .withColumn("day_start", F.unix_seconds("window.start"))
         )
         return [self._append(counts.select("ifa", "exchange", "day_start", "impressions"), "days")]

@@ -16,11 +16,13 @@ BUSY = device("busy")
 DEVICES = [
     *map(device, range(12)),
     *(None, "", "0" * 32, "é" * 32, "🎲" * 32, "🎲" * 16, "x" * 32),
-    *(device(1).upper(), f" {device(2)}", f"{device(3)[:8]}-{device(3)[8:]}", device(4)[:31] + "\n"),
+    *(device(1).upper(), f" {device(2)}", f"{device(3)[:8]}-{device(3)[8:]}"),
+    device(4)[:31] + "\n",
 ]
 APPS = [None, "", "a", "A", "b", 'q"t', "b\\s", "{open", "close}", "t\tn\n", "é", "é", "ｚ", "🎲"]
-ANCHORS = [NOW, NOW - 900, NOW - DAY, NOW - WEEK, NOW - WEEK - 900, NOW - WEEK - DAY, NOW - 2 * WEEK]
-ANCHORS += [NOW // DAY * DAY, LOAD - 2, LOAD - DAY, LOAD - 8 * HOUR, LOAD - 605820, LOAD - 633720]
+ANCHORS = [NOW, NOW - 900, NOW - DAY, NOW - WEEK, NOW - WEEK - 900, NOW - WEEK - DAY]
+ANCHORS += [NOW - 2 * WEEK, NOW // DAY * DAY]
+ANCHORS += [LOAD - 2, LOAD - DAY, LOAD - 8 * HOUR, LOAD - 605820, LOAD - 633720]
 OFFSETS = [0, 0, 1, -1, 119, 120, 121, -1800, -1801, -HOUR, -605820, -605821]
 
 

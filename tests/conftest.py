@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "2",
-        "spark.buffer.pageSize": "1m",
         # Far from UTC and with clock changes, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -20,11 +20,13 @@ def test_the_life_of_two_outputs(spark, tmp_path, capsys):
 
     def command(line):
         outputs = f"--counts-table {work.table('counts')} --documents-table {work.table('docs')}"
-        main([*f"{line} {outputs} --exchanges unity other".split(), "--target", str(tmp_path)], spark)
+        words = f"{line} {outputs} --exchanges unity other".split()
+        main([*words, "--target", str(tmp_path)], spark)
         return capsys.readouterr().out
 
     command(f"run --instant {RUN} --source-table impressions --slack-days 1 --resume")
-    assert "2\trejected" in command("backfill --source-table impressions --requests-table run_requests")
+    report = command("backfill --source-table impressions --requests-table run_requests")
+    assert "2\trejected" in report
     assert command("erase --opt-outs-table opt_outs") == "4 partitions rewritten\n"
     assert command("repair").count("kept") == 4
     assert "lost_impressions" in command(f"reconcile --instant {RUN}")

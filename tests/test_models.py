@@ -121,7 +121,8 @@ def test_segments_are_tight_and_their_centres_are_saved(spark, tables, request,
     result = result.set_index("ifa").loc[mixes.index]
 
     means = mixes.groupby(result.segment).mean()
-    saved = pq.read_table(folder).to_pandas().pivot(index="segment", columns="adunit", values="share")
+    centres = pq.read_table(folder).to_pandas()
+    saved = centres.pivot(index="segment", columns="adunit", values="share")
     assert list(means.index) == list(range(6)) and np.allclose(saved, means)
     distances = np.linalg.norm(mixes.to_numpy()[:, None] - means.to_numpy(), axis=2)
     own = distances[np.arange(len(mixes)), result.segment]
@@ -161,7 +162,11 @@ def test_lookalike_scores_do_not_depend_on_the_broadcast(spark, monkeypatch):
     assert scores == pytest.approx({"a": 0.15 + 0.85 / 4, "b": 0.85 * 3 / 4, "c": 0})
 
 
-PREDICTIONS = [learning.click_model, learning.install_propensity, learning.next_day_exposure_forecast]
+PREDICTIONS = [
+    learning.click_model,
+    learning.install_propensity,
+    learning.next_day_exposure_forecast,
+]
 
 
 @pytest.mark.parametrize("plan", PREDICTIONS, ids=lambda plan: plan.__name__)

@@ -43,18 +43,17 @@ def test_top_rows_come_with_the_totals_of_the_whole_group(spark, skewed):
         group = sorted((row for row in skewed if row[0] == key), key=lambda row: (-row[2], row[1]))
         total = sum(amount for _, _, amount in group)
         expected += [(key, row[1], rank, total) for rank, row in enumerate(group[:3], start=1)]
-    order = [F.desc("amount"), F.asc("item")]
-    result = top_with_totals(frame(spark, SKEWED, skewed), ["key"], order, 3, {"sum": F.col("amount")})
+    order, totals = [F.desc("amount"), F.asc("item")], {"sum": F.col("amount")}
+    result = top_with_totals(frame(spark, SKEWED, skewed), ["key"], order, 3, totals)
     assert rows_of(result, "key", "item", "rank", "sum") == in_order(expected)
 
 
 def test_ranks_have_no_gaps_and_follow_the_count(spark, skewed):
     ranked = rank_by_count(frame(spark, SKEWED, skewed), ["key"], "amount", "item")
-    expected = [
-        (key, rank, amount)
-        for key in {row[0] for row in skewed}
-        for rank, amount in enumerate(sorted((a for k, _, a in skewed if k == key), reverse=True), 1)
-    ]
+    expected = []
+    for key in {row[0] for row in skewed}:
+        amounts = sorted((row[2] for row in skewed if row[0] == key), reverse=True)
+        expected += [(key, rank, amount) for rank, amount in enumerate(amounts, start=1)]
     assert rows_of(ranked, "key", "rank", "amount") == in_order(expected)
 
 
@@ -134,7 +133,8 @@ def test_ttl_needs_an_interval_that_has_started(spark):
 
 def test_trailing_totals_cross_block_boundaries(spark):
     chance = random.Random(2)
-    ticks = [(key, t, chance.randrange(5)) for key in "ab" for t in chance.sample(range(-90, 90), 50)]
+    times = {key: chance.sample(range(-90, 90), 50) for key in "ab"}
+    ticks = [(key, time, chance.randrange(5)) for key in times for time in times[key]]
     lookback = Lookback("key", "time", reach=10)
     table = frame(spark, "key string, time bigint, amount bigint", ticks)
     result = lookback.apply(

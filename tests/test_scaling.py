@@ -97,7 +97,8 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark, how):
 
 
 @pytest.mark.parametrize(
-    "plan", [audience.over_cap_spend, devices.latest_device_per_profile, metrics.nested_latest_metric]
+    "plan",
+    [audience.over_cap_spend, devices.latest_device_per_profile, metrics.nested_latest_metric],
 )
 def test_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, small_tables, plan):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(plan(spark, small_tables)))

@@ -70,4 +70,9 @@ def test_the_schedule_finds_the_runs_on_both_sides(spark):
     runs = frame(spark, "t bigint", zip([-601, 299, 300, 301])).select(
         "t", schedule.latest_run(time), schedule.next_run(time)
     )
-    assert rows_of(runs) == [(-601, -1500, -600), (299, -600, 300), (300, 300, 300), (301, 300, 1200)]
+    assert rows_of(runs) == [
+        (-601, -1500, -600),
+        (299, -600, 300),
+        (300, 300, 300),
+        (301, 300, 1200),
+    ]

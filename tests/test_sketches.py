@@ -50,7 +50,8 @@ def test_reach_summaries_of_separate_loads_combine(spark):
 def test_percentiles_have_the_right_rank(spark, tables):
     sql = f"""
         SELECT exchange, adunit, list(seen ORDER BY seen)
-        FROM (SELECT exchange, adunit, ifa, count(*) AS seen FROM {WEEK} GROUP BY ALL) GROUP BY ALL"""
+        FROM (SELECT exchange, adunit, ifa, count(*) AS seen FROM {WEEK} GROUP BY ALL)
+        GROUP BY ALL"""
     truth = {(exchange, adunit): counts for exchange, adunit, counts in exactly(tables, sql)}
     estimates = audience.approx_frequency_quantiles(spark, tables).collect()
     assert len(estimates) == 3 * len(truth)

@@ -49,12 +49,13 @@ def test_merging_inserts_each_unknown_request_once(spark, loaded, quarantine):
         ingest.merge_late_lines(frame(spark, "exchange_lines", LINES), loaded, quarantine)
     merged = rows_of(loaded.read(), "request_id", "os")
     assert merged == [(7, "first"), (8, "ios"), (8, "ios"), (None, "ios")]
-    assert rows_of(quarantine.read(), "line_id", "status") == [(4, "no_request_id"), (5, "malformed")]
+    refused = rows_of(quarantine.read(), "line_id", "status")
+    assert refused == [(4, "no_request_id"), (5, "malformed")]
 
 
 def test_staging_quarantines_the_rejects_of_the_window(spark, tmp_path):
-    changes = [{}, {"publisher_type": ""}, {"ifa": None}, {"exchange": None}, {"request_unixtime": 0}]
-    rows = frame(spark, "impressions", [impression(**change) for change in changes])
+    faults = [{"publisher_type": ""}, {"ifa": None}, {"exchange": None}, {"request_unixtime": 0}]
+    rows = frame(spark, "impressions", [impression(), *(impression(**fault) for fault in faults)])
     folders = str(tmp_path / "staged"), str(tmp_path / "rejected")
     assert ingest.stage_eligible(rows, RUN, *folders).count() == 1
     rejected = spark.read.parquet(folders[1])
@@ -111,7 +112,7 @@ def test_an_unfinished_version_is_invisible_and_is_written_again(spark, tmp_path
     table.upsert(frame(spark, PAIRS, [("a", 1)]), 0)
     unfinished = frame(spark, PAIRS, [("half", 0)]).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{tmp_path}/version=1/content=changes"
+        f"{tmp_path}/version=1/content=changes-0"
     )
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(frame(spark, PAIRS, [("a", 2)]), 1)

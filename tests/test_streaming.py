@@ -104,14 +104,30 @@ def test_a_message_is_emitted_once_however_it_is_spelled(spark, tmp_path, rememb
     deliver(job, [(1, NOW, first), (2, NOW, '{"request_unixtime":2}')])
     deliver(job, [(3, NOW + HOUR, again), (4, NOW + HOUR, "{")])
     assert rows_of(job.read()) == [(1, 2, "a", None, None)]
-    assert rows_of(job.quarantined(), "line_id", "status") == [(2, "no_request_id"), (4, "malformed")]
+    refused = rows_of(job.quarantined(), "line_id", "status")
+    assert refused == [(2, "no_request_id"), (4, "malformed")]
 
 
-def test_a_click_may_arrive_before_its_impression_and_both_may_repeat(spark, tmp_path):
-    job = ClickMatches(spark, str(tmp_path))
+@pytest.mark.parametrize("remember_for", [None, "1 day"])
+def test_a_click_may_come_before_its_impression_and_both_may_repeat(spark, tmp_path, remember_for):
+    job = ClickMatches(spark, str(tmp_path), remember_for)
     shown = impression(request_unixtime=NOW)
     clicks = [(delay, 1, None, "click", NOW + delay) for delay in (-1, 0, HOUR, HOUR + 1)]
     deliver(job, [], clicks)
     deliver(job, [shown], [])
     deliver(job, [shown], clicks)
     assert rows_of(job.read(), "response_id", "delay_seconds") == [(0, 0), (HOUR, HOUR)]
+
+
+def test_the_state_of_the_click_join_can_be_bounded(spark, tmp_path):
+    job = ClickMatches(spark, str(tmp_path), remember_for="1 millisecond")
+
+    def traffic(requests):
+        shown = [impression(request_id=request) for request in requests]
+        return shown, [(request, request, None, "click", NOW) for request in requests]
+
+    deliver(job, *traffic(range(50)))
+    (query,) = job.start(*streams_with(job, *traffic([50])))
+    query.awaitTermination()
+    assert job.read().count() == 51
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 10
