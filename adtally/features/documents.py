@@ -50,7 +50,7 @@ def capped_documents(counts: DataFrame, run: RunInstant, max_leaves: int) -> Dat
         "all_leaves": F.max,
         "all_impressions": F.max,
     }
-    return nest_json(kept, ["ifa"], LEVELS, ["impressions"], sizes).select(
+    return nest_json(kept, ["ifa"], LEVELS, ["impressions"], sizes, small=True).select(
         "ifa",
         _document(F.col("impressions"), F.lit(run.unixtime)).alias("imp_data"),
         (F.col("all_leaves") - F.col("rank")).alias("dropped_leaves"),

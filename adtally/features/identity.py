@@ -47,7 +47,8 @@ def owner_features(week: DataFrame, owners: DataFrame, owner: str, run: RunInsta
         )
     )
     totals = {"devices": F.sum, "impressions": F.sum, "last_seen": F.max}
-    return nest_json(per_owner, [owner], levels, ["count_per_exchange_day"], totals).select(
+    nested = nest_json(per_owner, [owner], levels, ["count_per_exchange_day"], totals, small=True)
+    return nested.select(
         owner,
         "devices",
         "impressions",

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.devices import canonical_device
 from adtally.jobs.publish import FeatureOutputs
-from adtally.operators.joins import lookup
+from adtally.operators.joins import fits_broadcast, lookup
 from adtally.schedule import RunInstant
 from adtally.sinks.run_table import RunTable, in_passes
 
@@ -20,8 +21,11 @@ def erase_devices(outputs: FeatureOutputs, opt_outs: DataFrame) -> int:
 
     Partitions are found in storage, so those that never reached the catalog are cleaned too. Only
     their id column is read at first, and those without an erased device are left untouched.
+    Stray folders, which belong to no run, are logged for an operator to deal with.
     """
     erased = opt_outs.select(canonical_device().alias("device")).dropna().distinct()
+    if fits_broadcast(erased):
+        erased = F.broadcast(erased)
     rewritten = 0
     for table in (outputs.counts, outputs.documents):
         stored_runs, _ = table.list_storage()

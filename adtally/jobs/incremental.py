@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.features.counts import COUNT_KEYS, count_impressions, with_device_ttl
 from adtally.features.eligibility import exposures
 from adtally.operators.joins import union_all
-from adtally.schedule import RunInstant
+from adtally.schedule import DAY, RunInstant
 from adtally.sinks.versioned_table import VersionedTable
 
 
@@ -34,7 +34,7 @@ def advance_window(impressions: DataFrame, run: RunInstant, state_folder: str) -
 
 
 def _closed(run: RunInstant) -> Column:
-    return F.col("partition_date") < run.date
+    return F.col("partition_date") <= run.shifted(-DAY).date
 
 
 def _advance(counts: DataFrame, history: DataFrame, old: RunInstant, new: RunInstant) -> DataFrame:

@@ -77,9 +77,14 @@ class FeatureOutputs:
         self.counts.register(runs)
         logger.info("published the counts of %s", ", ".join(map(str, runs)))
 
+    def build_documents(self, runs: Sequence[RunInstant]) -> DataFrame:
+        """The documents that the stored counts of these runs give."""
+        # A single run is named, because a constant among the keys would cost a shuffle per level.
+        return device_documents(self.counts.read_files(runs), runs[0] if len(runs) == 1 else None)
+
     def publish_documents(self, runs: Sequence[RunInstant]) -> None:
         """The second half of a run."""
-        self.documents.publish(device_documents(self.counts.read_files(runs)), runs)
+        self.documents.publish(self.build_documents(runs), runs)
         logger.info("published the documents of %s", ", ".join(map(str, runs)))
 
     def resume(self, impressions: DataFrame, run: RunInstant) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
-from adtally.sinks.scratch import materialize, materialize_counted
+from adtally.sinks.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a minimum, never collected, so a hub with millions of links costs no more than its rows.
     """
     merges = []
-    edges, remaining = materialize_counted(_simple(edges))
-    while remaining:
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
         parents = materialize(_choose_parents(edges, seed=len(merges)))
         merges.append(parents)
         contracted = _relabel(_relabel(edges, "a", parents), "b", parents)
-        edges, remaining = materialize_counted(_simple(contracted))
+        edges = materialize(_simple(contracted))
 
     # Resolve from the last, smallest step back to the first, so that each table is joined once.
     labels = merges.pop() if merges else edges.toDF("node", "parent")

@@ -17,8 +17,8 @@ class Lookback:
 
     The input is *ticks*: rows already aggregated to one, or a few, per key and second. Timelines
     are cut into blocks of ``reach`` seconds, and each block also gets a copy of the one before.
-    A task thus sees two blocks' worth of seconds per key, whatever the key's traffic and however
-    long the history.
+    A window thus spans two blocks' worth of seconds, 1.2 million for a week, whatever the key's
+    traffic and however long the history.
     """
 
     key: str

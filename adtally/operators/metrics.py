@@ -114,66 +114,63 @@ def parse_metrics(configuration: Mapping[str, Mapping[str, Any]]) -> list[Metric
 
 def compute_metrics(rows: DataFrame, metrics: Sequence[Metric], key: str = "ifa") -> DataFrame:
     """One row per ``key`` with one column per metric."""
-    merged = merge_by_key(_metric_tables(rows, metrics, key), key)
-    return merged.select(as_column(key), *(as_column(metric.name) for metric in metrics))
+    names = [key, *(metric.name for metric in metrics)]
+    for name in names:
+        if names.count(name) > 1:
+            raise MetricError(name, "the name is already in use")
+    slots = _slots(metrics, rows.columns, key)
+    merged = merge_by_key([_compute(rows, batch) for batch in _passes(slots)], key)
+    return merged.select(as_column(key), *slots).toDF(*names)
 
 
 def stack_metrics(rows: DataFrame, metrics: Sequence[Metric], key: str = "ifa") -> DataFrame:
     """One row per metric and ``key``: ``metric_name``, the key, and the ``value`` as text."""
     stacked = []
-    for table in _metric_tables(rows, metrics, key):
-        values = [
-            F.struct(
-                F.lit(name).alias("metric_name"), as_column(name).cast("string").alias("value")
-            )
-            for name in table.columns[1:]
-        ]
-        stacked.append(table.select(as_column(key), F.inline(F.array(*values))))
+    for batch in _passes(_slots(metrics, rows.columns, key)):
+        names = F.lit([metric.name for metric in batch.values()])
+        values = F.array(*(F.col(slot).cast("string") for slot in batch))
+        one_row_each = F.explode(F.map_from_arrays(names, values)).alias("metric_name", "value")
+        stacked.append(_compute(rows, batch).select(as_column(key), one_row_each))
     return union_all(stacked).select("metric_name", as_column(key), "value")
 
 
-def _metric_tables(rows: DataFrame, metrics: Sequence[Metric], key: str) -> list[DataFrame]:
-    """Compute the metrics in as few passes as possible: one for all that share a grouping."""
-    _check(metrics, rows.columns, key)
-    passes = defaultdict(list)
-    for metric in metrics:
-        shares_a_pass = metric.function is not None and not metric.picks_a_row
-        passes[tuple(metric.group_cols) if shares_a_pass else metric.name].append(metric)
-    return [_compute_pass(rows, batch) for batch in passes.values()]
-
-
-def _check(metrics: Sequence[Metric], columns: Sequence[str], key: str) -> None:
+def _slots(metrics: Sequence[Metric], columns: Sequence[str], key: str) -> dict[str, Metric]:
+    """Check the metrics against their input, and give each a column name that cannot clash."""
     if not metrics:
         raise ValueError("no metrics are configured")
-    taken = {key}
     for metric in metrics:
         unknown = sorted({*metric.group_cols, *metric.metric_cols}.difference(columns))
         if unknown:
             raise MetricError(metric.name, f"unknown columns {unknown}")
         if metric.group_cols[0] != key:
             raise MetricError(metric.name, f"the first group column must be {key!r}")
-        if metric.name in taken:
-            raise MetricError(metric.name, "the name is already in use")
-        taken.add(metric.name)
+    return {f"_metric_{position}": metric for position, metric in enumerate(metrics)}
 
 
-def _compute_pass(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    first = metrics[0]
-    groups = [as_column(name) for name in first.group_cols]
-    # Working names, so that a metric may be called like one of its own group columns.
-    slots = [f"_metric_{position}" for position in range(len(metrics))]
+def _passes(slots: Mapping[str, Metric]) -> list[dict[str, Metric]]:
+    """Group the metrics into as few passes as possible: one for all aggregates of a grouping."""
+    passes = defaultdict(dict)
+    for slot, metric in slots.items():
+        aggregates = metric.function is not None and not metric.picks_a_row
+        passes[tuple(metric.group_cols) if aggregates else slot][slot] = metric
+    return list(passes.values())
 
+
+def _compute(rows: DataFrame, batch: Mapping[str, Metric]) -> DataFrame:
+    """One pass: the key, and a column for each slot."""
+    first_slot, first = next(iter(batch.items()))
+    groups = [as_column(name) for name in first.group_cols]
     if first.picks_a_row or first.function is None:
         value, *order = first.metric_cols
         if first.picks_a_row:
             latest = first.function is F.max_by
             rows = pick_per_group(rows, first.group_cols, value, order[::-1], latest=latest)
-        table = rows.select(*groups, as_column(value).alias(slots[0]))
+        table = rows.select(*groups, as_column(value).alias(first_slot))
     else:
-        values = [metric.function(*map(as_column, metric.metric_cols)) for metric in metrics]
-        table = rows.groupBy(*groups).agg(*(v.alias(slot) for v, slot in zip(values, slots)))
-
+        aggregates = [
+            metric.function(*map(as_column, metric.metric_cols)).alias(slot)
+            for slot, metric in batch.items()
+        ]
+        table = rows.groupBy(*groups).agg(*aggregates)
     key, *levels = first.group_cols
-    if levels:
-        table = nest_json(table, [key], levels, slots)
-    return table.toDF(key, *(metric.name for metric in metrics))
+    return nest_json(table, [key], levels, list(batch)) if levels else table

@@ -21,6 +21,8 @@ def nest_json(
     levels: Sequence[str],
     leaves: Sequence[str],
     carry: Mapping[str, Callable[[Column], Column]] | None = None,
+    *,
+    small: bool = False,
 ) -> DataFrame:
     """Replace each ``leaves`` column by a JSON object nested along ``levels``, per ``keys``.
 
@@ -32,12 +34,13 @@ def nest_json(
     its own results, such as ``F.max`` or ``F.sum``.
 
     The inner levels of a large document are rendered branch by branch in different tasks, so the
-    task that owns a key only puts finished text together.
+    task that owns a key only puts finished text together. Documents that are known to be
+    ``small`` can do without that, which saves a shuffle.
     """
     if not levels:
         raise ValueError("nesting needs at least one level")
     carried = [merge(as_column(name)).alias(name) for name, merge in (carry or {}).items()]
-    branch_depth = min(_BRANCH_LEVELS, len(levels) - 1)
+    branch_depth = 0 if small else min(_BRANCH_LEVELS, len(levels) - 1)
 
     def fold(nested: DataFrame, start: int, stop: int) -> DataFrame:
         """Fold ``levels[start:stop]``, innermost first, with one shuffle for them all."""

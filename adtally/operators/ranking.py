@@ -36,21 +36,17 @@ def top_with_totals(
     Sums need every row, so groups are first ranked and summed in salted slices. Only the leaders
     of each slice meet in the second step, and the first of them brings the slice's sums.
     """
-    slices = Window.partitionBy(*keys, "_salt")
-    leaders = (
-        rows.withColumn("_salt", row_salt(rows))
-        .withColumn("_slice_rank", F.row_number().over(slices.orderBy(*order)))
-        .withColumns({name: F.sum(value).over(slices) for name, value in totals.items()})
-        .where(F.col("_slice_rank") <= count)
-    )
-    group = Window.partitionBy(*keys)
-    brings_sums = F.col("_slice_rank") == 1
-    return (
-        leaders.withColumn(rank, F.row_number().over(group.orderBy(*order)))
-        .withColumns({name: F.sum(F.when(brings_sums, F.col(name))).over(group) for name in totals})
-        .where(F.col(rank) <= count)
-        .drop("_salt", "_slice_rank")
-    )
+
+    def lead(table: DataFrame, group: Sequence[str], addends: Mapping[str, Column]) -> DataFrame:
+        ranking = Window.partitionBy(*group).orderBy(*order)
+        whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {name: F.sum(addend).over(whole) for name, addend in addends.items()}
+        ranked = table.withColumns({rank: F.row_number().over(ranking), **sums})
+        return ranked.where(F.col(rank) <= count)
+
+    leaders = lead(rows.withColumn("_salt", row_salt(rows)), [*keys, "_salt"], totals)
+    slice_sums = {name: F.when(F.col(rank) == 1, F.col(name)) for name in totals}
+    return lead(leaders, keys, slice_sums).drop("_salt")
 
 
 def pick_per_group(

@@ -84,16 +84,21 @@ def _clusters(condition: str) -> str:
         WITH RECURSIVE links AS (
             SELECT DISTINCT profile_id, ifa FROM profile_links
             WHERE profile_id IS NOT NULL AND {VALID_DEVICE} AND {condition}
-        ), neighbours AS (
-            SELECT DISTINCT one.ifa AS device, other.ifa AS next_device
-            FROM links one JOIN links other USING (profile_id)
-        ), reachable(source, device) AS (
-            SELECT ifa, ifa FROM links
-            UNION SELECT source, next_device FROM reachable JOIN neighbours USING (device))
-        SELECT source AS ifa, min(profile_id) AS cluster_id,
-            count(DISTINCT device) AS cluster_devices,
-            count(DISTINCT profile_id) AS cluster_profiles
-        FROM reachable JOIN links ON links.ifa = device GROUP BY source"""
+        ), ties AS (
+            SELECT DISTINCT profile_id AS high, min(profile_id) OVER (PARTITION BY ifa) AS low
+            FROM links
+        ), reachable(root, profile_id) AS (
+            SELECT high, high FROM ties GROUP BY high HAVING min(low) = high
+            UNION SELECT root, low FROM reachable
+            JOIN (SELECT high, low FROM ties UNION SELECT low, high FROM ties) ON high = profile_id
+        ), members AS (
+            SELECT * FROM links
+            JOIN (SELECT profile_id, min(root) AS cluster_id FROM reachable GROUP BY profile_id)
+                USING (profile_id))
+        SELECT DISTINCT ifa, sizes.* FROM members JOIN (
+            SELECT cluster_id, count(DISTINCT ifa) AS cluster_devices,
+                count(DISTINCT profile_id) AS cluster_profiles
+            FROM members GROUP BY cluster_id) sizes USING (cluster_id)"""
 
 
 DEVICE_CLUSTERS = _clusters("true")

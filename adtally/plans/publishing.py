@@ -56,8 +56,8 @@ def device_feature_documents(
 ) -> DataFrame:
     """The documents of a run, published alone, exactly as readers of their table see them."""
     documents = fresh_outputs(spark, DEFAULT_MAX_FILES).documents
-    rows = device_documents(count_impressions(read_week(spark, data_dir, run)), run)
-    documents.publish(rows.withColumn("run_unixtime", F.lit(run.unixtime)), [run])
+    counts = count_impressions(read_week(spark, data_dir, run))
+    documents.publish(device_documents(counts, run), [run])
     return spark.table(documents.name)
 
 

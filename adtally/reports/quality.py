@@ -20,6 +20,7 @@ from adtally.operators.joins import with_group_summary
 from adtally.operators.lookback import Lookback
 from adtally.operators.ttl import LOAD_DELAY_MINUTES
 from adtally.schedule import MINUTE, WEEK, RunInstant, Schedule
+from adtally.sources.tables import IMPRESSION_COLUMNS
 
 DRIFT_DIMENSIONS = ("exchange", "adunit", "activity", "app_id")
 
@@ -64,7 +65,7 @@ def device_spellings(impressions: DataFrame) -> DataFrame:
 
 def redeliveries(impressions: DataFrame, run: RunInstant) -> DataFrame:
     """Eligible rows beside distinct impressions. A repeat differs in its arrival day at most."""
-    identity = [name for name in impressions.columns if name != "partition_date"]
+    identity = [name for name in IMPRESSION_COLUMNS if name != "partition_date"]
     return (
         keep_eligible(impressions, run)
         .groupBy(*identity)

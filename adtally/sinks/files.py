@@ -30,24 +30,16 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
-def matching(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The paths that match a glob, each with its modification time in milliseconds."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or []
-    return {status.getPath().toString(): status.getModificationTime() for status in found}
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.mkdirs(hadoop_path):
-        raise OSError(f"cannot create {path}")
+def children(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Name and modification time, in milliseconds, of what a folder holds, if it exists."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    found = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return {status.getPath().getName(): status.getModificationTime() for status in found}
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
-    if exists(spark, path):
-        raise FileExistsError(path)
-    make_folder(spark, path)
     file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path) or not file_system.mkdirs(hadoop_path):
+        raise OSError(f"cannot create {path} as a new folder")
     file_system.deleteOnExit(hadoop_path)

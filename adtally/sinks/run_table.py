@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.columns import as_column, quoted
@@ -35,19 +36,26 @@ def in_passes(runs: Sequence[RunInstant]) -> Iterator[list[RunInstant]]:
 
 def run_partition(runs: Sequence[RunInstant]) -> Column:
     """The partition path of each row's ``run_unixtime``, which must be one of ``runs``."""
-    return _by_run({run: F.lit(run.partition) for run in runs})
+    return _by_run({run: F.lit(run.partition) for run in runs}).cast("string")
 
 
 def _by_run(values: Mapping[RunInstant, Column]) -> Column:
-    instants = F.array(*(F.lit(run.unixtime) for run in values)).cast("array<long>")
-    return F.map_from_arrays(instants, F.array(*values.values()))[F.col("run_unixtime")]
+    return _choose(F.col("run_unixtime"), {run.unixtime: value for run, value in values.items()})
+
+
+def _choose(selector: Column, cases: Mapping[int | str, Column]) -> Column:
+    """The case that ``selector`` names. A single case is a constant, which costs nothing."""
+    if len(cases) <= 1:
+        return next(iter(cases.values()), F.lit(None))
+    return F.get(F.array(*cases.values()), F.array_position(F.lit(list(cases)), selector) - 1)
 
 
 class RunTable:
     """Output partitioned by the year, month, day, hour and minute of the run that wrote it.
 
-    In DataFrames, the run of a row is the column ``run_unixtime``. Writing and registering are
-    separate steps, and readers of the catalog table see a partition only after the second.
+    In DataFrames, the run of a row is the column ``run_unixtime``; the rows of a single run may
+    be written without it. Writing and registering are separate steps, and readers of the catalog
+    table see a new partition only after the second.
 
     Args:
         name: catalog name, optionally qualified; the table is created if it does not exist.
@@ -87,22 +95,19 @@ class RunTable:
         if len({run.partition for run in runs}) < len(runs):
             raise ValueError("two runs in the same minute cannot be written together")
         partition = _by_run({run: F.lit(list(run.partition_values.values())) for run in runs})
-        written = Observation()
-        stored = (
-            self._spread_over_files(rows, runs)
-            .observe(written, F.collect_set("run_unixtime").alias("runs"))
-            .select(
-                *(as_column(column).alias(name) for column, name in self._stored.items()),
-                *(partition[index].alias(key) for index, key in enumerate(PARTITION_KEYS)),
-            )
+        stored = self._spread_over_files(rows, runs).select(
+            *(as_column(column).alias(name) for column, name in self._stored.items()),
+            *(partition[index].alias(key) for index, key in enumerate(PARTITION_KEYS)),
         )
+        before = {run: self._files(run).keys() for run in runs}
         stored.write.options(partitionOverwriteMode="dynamic", **_DATA_FILES_ONLY).parquet(
             self.location, mode="overwrite", partitionBy=list(PARTITION_KEYS)
         )
-        # A dynamic overwrite skips partitions without rows, which would keep their old content.
+        # A dynamic overwrite skips runs without rows, which would keep their old content. Every
+        # write names its files anew, so those are the runs whose listing has not changed.
+        nothing = stored.drop(*PARTITION_KEYS).limit(0)
         for run in runs:
-            if run.unixtime not in written.get["runs"]:
-                nothing = stored.drop(*PARTITION_KEYS).limit(0)
+            if self._files(run).keys() == before[run]:
                 nothing.write.options(**_DATA_FILES_ONLY).parquet(self.folder(run), "overwrite")
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.refreshTable(self.name)
@@ -142,7 +147,7 @@ class RunTable:
 
     def written_at(self, run: RunInstant) -> int:
         """When a run's newest file was written, in epoch milliseconds; 0 if it has none."""
-        return max(files.matching(self.spark, f"{self.folder(run)}/*").values(), default=0)
+        return max(self._files(run).values(), default=0)
 
     def list_storage(self) -> tuple[list[RunInstant], list[str]]:
         """The runs that have data files, and the other folders that have some."""
@@ -150,9 +155,9 @@ class RunTable:
             return [], []
         # Spark lists in parallel and passes over the hidden folders of unfinished writes.
         reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", "true")
-        depth = self.location.split("://", 1)[-1].count("/") + 1
+        root = urlsplit(self.location).path
         folders = {
-            "/".join(unquote(urlsplit(uri).path).split("/")[depth:-1])
+            str(PurePosixPath(unquote(urlsplit(uri).path)).parent.relative_to(root))
             for uri in reader.parquet(self.location).inputFiles()
         }
         runs, strays = [], []
@@ -176,6 +181,9 @@ class RunTable:
         actions = {run.partition: "kept" if run.partition in known else "added" for run in runs}
         return actions | dict.fromkeys(strays, "refused")
 
+    def _files(self, run: RunInstant) -> dict[str, int]:
+        return files.children(self.spark, self.folder(run))
+
     def _schema(self) -> str:
         data = [f"{quoted(self._stored[column])} {kind}" for column, kind in self._types.items()]
         return ", ".join([*data, *(f"{quoted(key)} string" for key in PARTITION_KEYS)])
@@ -201,11 +209,9 @@ class RunTable:
         return sliced.hint("rebalance", "_slice")
 
     def _restore(self, stored: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
-        minutes = F.lit(["".join(run.partition_values.values()) for run in runs])
-        instants = F.lit([run.unixtime for run in runs]).cast("array<long>")
-        instant = F.map_from_arrays(minutes.cast("array<string>"), instants)
+        instants = {"".join(run.partition_values.values()): F.lit(run.unixtime) for run in runs}
         return stored.select(
-            instant[F.concat(*PARTITION_KEYS)].alias("run_unixtime"),
+            _choose(F.concat(*PARTITION_KEYS), instants).cast("long").alias("run_unixtime"),
             *(as_column(name).alias(column) for column, name in self._stored.items()),
         )
 

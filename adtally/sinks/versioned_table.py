@@ -73,14 +73,16 @@ class VersionedTable:
 
     def _live_folders(self) -> dict[int, str]:
         """The latest snapshot and the changes after it."""
-        started = files.matching(self.spark, f"{self.location}/version=*")
+        names = files.children(self.spark, self.location)
+        started = [int(name.split("=")[1]) for name in names if name.startswith("version=")]
         folders = {}
-        for version in sorted((int(path.rpartition("=")[2]) for path in started), reverse=True):
-            markers = files.matching(self.spark, f"{self.location}/version={version}/*/_SUCCESS")
-            if markers:
-                folders[version] = min(markers).removesuffix("/_SUCCESS")
-                if folders[version].rpartition("=")[2].startswith(_SNAPSHOT):
-                    break
+        for version in sorted(started, reverse=True):
+            attempts = f"{self.location}/version={version}"
+            for attempt in files.children(self.spark, attempts):
+                if files.exists(self.spark, f"{attempts}/{attempt}/_SUCCESS"):
+                    folders[version] = f"{attempts}/{attempt}"
+                    if attempt.startswith(f"content={_SNAPSHOT}"):
+                        return folders
         return folders
 
     def _read(self, folders: dict[int, str]) -> DataFrame:

@@ -29,8 +29,10 @@ OFFSETS = [0, 0, 1, -1, 119, 120, 121, -1800, -1801, -HOUR, -605820, -605821]
 def write_awkward_tables(sample_dir, folder):
     chance = random.Random(7)
     impressions = [_impression(chance) for _ in range(1500)]
+    between_days = impression(request_unixtime=NOW - 2 * DAY, partition_date="2025-01-03 ")
+    repeats = impressions[:100] + [impression(ifa=BUSY)] * 40
     extra = {
-        "impressions": impressions + impressions[:100] + [impression(ifa=BUSY)] * 40,
+        "impressions": [*impressions, *repeats, between_days],
         "ad_responses": _responses(chance, impressions),
         "profile_links": _links(chance),
         "exchange_lines": [

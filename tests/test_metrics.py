@@ -101,6 +101,14 @@ def test_each_unusable_row_of_the_table_is_reported(spark):
     assert (nothing.columns, nothing.count()) == (["metric_name", "ifa", "value"], 0)
 
 
+def test_a_row_of_the_table_may_have_any_name(spark):
+    names = ["", "SPEND", "ifa", "spend", "value"]
+    rows = [(name, COLUMNAR, "sum", ["ifa"], ["price_micros"]) for name in names]
+    definitions = read_definitions(frame(spark, "metric_configs", rows))
+    values = defined_metrics(frame(spark, "impressions", [impression()]), definitions)
+    assert rows_of(values, "metric_name", "value") == [(name, "100") for name in names]
+
+
 def test_the_usable_rows_of_the_table_are_computed(spark, awkward_tables):
     usable = {
         "first_seen": ("min(request_unixtime)", []),

@@ -7,12 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.features import eligibility
-from adtally.features.counts import count_impressions, window_counts
-from adtally.features.documents import device_documents
+from adtally.features.counts import window_counts
 from adtally.jobs.ingest import impression_table
 from adtally.operators.joins import lookup, with_group_summary
-from adtally.plans import audience, devices, metrics, quality, store
-from adtally.plans.inputs import read_week
+from adtally.plans import audience, devices, metrics, publishing, quality, store
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
 from tests.support import NOW, RUN, rows_of
@@ -54,9 +52,11 @@ def test_counts_and_ttl_take_one_filtered_scan(spark, small_tables, runs):
     assert "price_micros" not in columns and "os:" not in columns
 
 
-def test_five_levels_of_nesting_take_two_shuffles_after_the_count(spark, small_tables):
-    documents = device_documents(count_impressions(read_week(spark, small_tables, RUN)), RUN)
-    assert final_plan(documents).count("Exchange hashpartitioning") == 3
+@pytest.mark.parametrize("runs", [[RUN], [RUN.shifted(-900), RUN]])
+def test_five_levels_of_nesting_take_two_shuffles(spark, small_tables, runs):
+    outputs = publishing.fresh_outputs(spark)
+    outputs.write_counts(read_table(spark, small_tables, "impressions"), runs)
+    assert final_plan(outputs.build_documents(runs)).count("Exchange") == 2
 
 
 def test_distant_arrival_days_are_not_read(spark, small_tables, tmp_path):
