@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 from importlib import import_module
 
@@ -43,7 +44,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
     settings = LARGE_STATE_SETTINGS if args.command == "stream" else {}
-    args.action(spark or build_session(f"adtally {args.command}", settings), args)
+    with nullcontext(spark) if spark else build_session(settings=settings) as session:
+        args.action(session, args)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -133,8 +135,15 @@ def _output_options(args: Namespace) -> dict:
     }
 
 
+def _instant(text: str) -> RunInstant:
+    try:
+        return RunInstant.parse(text)
+    except ValueError as problem:
+        raise ArgumentTypeError(str(problem)) from None
+
+
 def _parser() -> ArgumentParser:
-    instant = {"type": RunInstant.parse, "metavar": "YYYY-MM-DDTHH:MM:SS", "help": "in UTC"}
+    instant = {"type": _instant, "metavar": "YYYY-MM-DDTHH:MM:SS", "help": "in UTC"}
     outputs = ArgumentParser(add_help=False)
     outputs.add_argument("--target", required=True, help="folder that holds both outputs")
     outputs.add_argument("--counts-table", required=True)
