@@ -11,18 +11,18 @@ from adtally.features.responses import CLICK_WINDOW, with_clicked
 from adtally.functions.times import period_number
 from adtally.models.logistic import fit_logistic, with_probability
 from adtally.schedule import WEEK, RunInstant
+from adtally.sinks.scratch import materialize
 
 # "weeks_ago" gives each past week a level of its own. Scoring uses that of the latest, so neither
 # drift nor the first week of a history, whose frequencies are too low, shifts the probabilities.
 FEATURES = ["exchange", "adunit", "activity", "app_id", "frequency", "weeks_ago"]
 
+# Bounds the size of the model, which every task holds.
+MAX_HASH_SLOTS = 2**22
+
 
 def train_click_model(
-    history: DataFrame,
-    responses: DataFrame,
-    run: RunInstant,
-    model_folder: str,
-    hashed_features: int = 2**16,
+    history: DataFrame, responses: DataFrame, run: RunInstant, model_folder: str
 ) -> None:
     """Learn from the impressions whose time to be clicked was over by ``run``, and save the model.
 
@@ -31,7 +31,7 @@ def train_click_model(
     """
     settled = history.where(F.col("request_unixtime") <= run.unixtime - CLICK_WINDOW)
     known_responses = responses.where(F.col("response_unixtime") <= run.unixtime)
-    examples = (
+    examples = materialize(
         with_clicked(_requests(settled), known_responses)
         .withColumn("weeks_ago", period_number(run.unixtime - F.col("request_unixtime"), WEEK))
         .groupBy(*FEATURES, F.col("is_clicked").cast("double").alias("label"))
@@ -41,7 +41,7 @@ def train_click_model(
         inputCols=FEATURES,
         categoricalCols=FEATURES,
         outputCol="features",
-        numFeatures=hashed_features,
+        numFeatures=_hash_slots(examples),
     )
     fit_logistic(examples, hasher).save(model_folder)
 
@@ -62,6 +62,12 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     )
 
 
+def _hash_slots(examples: DataFrame) -> int:
+    """A power of two that is many times the number of categories, so that few share a slot."""
+    categories = sum(examples.agg(*map(F.approx_count_distinct, FEATURES)).first())
+    return min(16 << categories.bit_length(), MAX_HASH_SLOTS)
+
+
 def _requests(history: DataFrame) -> DataFrame:
     """The impressions that a click can name, with the device's ``frequency`` among them all."""
     exposed = with_prior_exposure(history, {"frequency": WEEK}).dropna(subset="request_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.models.logistic import fit_logistic, with_probability
 from adtally.models.snapshots import device_snapshots, seen_from, training_instants
 from adtally.schedule import DAY, RunInstant
+from adtally.sinks.scratch import materialize
 
 HORIZON = 2 * DAY
 
@@ -35,7 +36,7 @@ def train_install_model(
         F.lit(1.0).alias("weight"),
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    fit_logistic(labelled, assembler).save(model_folder)
+    fit_logistic(materialize(labelled), assembler).save(model_folder)
 
 
 def score_installs(

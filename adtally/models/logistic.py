@@ -8,8 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.sinks.scratch import materialize
-
 _MARGIN = 1e-9
 
 
@@ -21,11 +19,12 @@ def fit_logistic(
     ``shrinkage`` is the precision of a Gaussian prior on each coefficient. It pulls rare
     categories to the average and fades as evidence grows. Half an observation of each outcome is
     added too, so that a period without traffic or without a single response still gives a model.
+    ``examples`` is read more than once and should be materialized.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
-    training = materialize(examples.unionByName(prior, allowMissingColumns=True).fillna(0))
+    training = examples.unionByName(prior, allowMissingColumns=True).fillna(0)
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",

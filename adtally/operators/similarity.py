@@ -65,7 +65,7 @@ def similar_sets(
     overlap = _Overlap(threshold, sketch_size)
     sketches = materialize(_sketches(memberships, set_id, member, min_size, sketch_size))
 
-    pairs = _candidates(sketches, overlap)
+    pairs = _candidates(sketches, overlap, min_size)
     for side in ("a", "b"):
         pairs = lookup(pairs, sketches.toDF(side, f"hashes_{side}"), [side])
     # The smallest hashes of the union are a uniform sample of it, and both sketches are complete
@@ -94,7 +94,7 @@ def _sketches(
     return sketches.where(F.size("hashes") >= min_size)
 
 
-def _candidates(sketches: DataFrame, overlap: _Overlap) -> DataFrame:
+def _candidates(sketches: DataFrame, overlap: _Overlap, min_size: int) -> DataFrame:
     """Every pair of sketches that can reach the required overlap, and few others.
 
     A sketch that must share n hashes with a partner can withhold up to n - 1 and still meet it.
@@ -104,7 +104,8 @@ def _candidates(sketches: DataFrame, overlap: _Overlap) -> DataFrame:
     size = F.size("hashes")
     # Side a is the smaller sketch of a pair, which must share more of itself than the larger.
     smaller = _prefixes(sketches, "a", overlap.for_sizes(size, size), overlap)
-    larger = _prefixes(sketches, "b", overlap.for_union(size), overlap)
+    with_any_partner = F.greatest(overlap.for_union(size), overlap.for_sizes(F.lit(min_size), size))
+    larger = _prefixes(sketches, "b", with_any_partner, overlap)
 
     tiles = smaller.groupBy("hash").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
     own_tile = F.pmod(F.xxhash64("a"), "tiles")

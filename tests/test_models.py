@@ -1,6 +1,7 @@
 """Models against what happened after their run, and their independence from it."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.compute as pc
@@ -16,7 +17,17 @@ from adtally.plans.inputs import read_week
 from adtally.plans.shared_sql import HISTORY, WEEK
 from adtally.reports.quality import suspicious_devices
 from adtally.schedule import DAY, HOUR
-from tests.support import NOW, RUN, arrow_table, device, frame, impression, rows_of, sql_over
+from tests.support import (
+    NOW,
+    RUN,
+    arrow_table,
+    assert_same_rows,
+    device,
+    frame,
+    impression,
+    rows_of,
+    sql_over,
+)
 
 NEXT_TWO_DAYS = f"BETWEEN {NOW + 1} AND {NOW + 2 * DAY}"
 
@@ -99,6 +110,33 @@ def test_recommended_apps_beat_the_most_popular_ones(spark, large_tables):
     assert hits(named) > 2 * hits(baseline)
 
 
+def test_recommendations_equal_scoring_every_app_for_every_device(spark, awkward_tables):
+    usage = defaultdict(Counter)
+    rows = truth(awkward_tables, f"SELECT ifa, app_id FROM {WEEK} WHERE app_id NOTNULL")
+    for ifa, app in rows.itertuples(index=False):
+        usage[ifa][app] += 1
+    contexts = {
+        ifa: [None, *sorted(sorted(apps), key=apps.get, reverse=True)[:3]]
+        for ifa, apps in usage.items()
+    }
+    lists = defaultdict(Counter)
+    for ifa, apps in usage.items():
+        for context in contexts[ifa]:
+            lists[context].update(apps.keys())
+    audience = {context: apps[context] for context, apps in lists.items()}
+    audience[None] = lists[None].total()
+
+    expected = []
+    for ifa, apps in usage.items():
+        scores = [
+            max(lists[context][app] / (audience[context] + 20) for context in contexts[ifa])
+            for app in lists[None].keys() - apps.keys()
+        ]
+        expected += [(ifa, *ranked) for ranked in enumerate(sorted(scores, reverse=True)[:5], 1)]
+    named = learning.app_affinity(spark, awkward_tables)
+    assert_same_rows(named.drop("app_id").collect(), expected)
+
+
 def test_recommendations_last_until_the_apps_run_out(spark, tmp_path):
     apps = {"all": range(40), "nearly all": range(38), "one": [0], "another": [1]}
     rows = [impression(ifa=device(who), app_id=str(app)) for who in apps for app in apps[who]]
@@ -153,6 +191,19 @@ def test_a_slow_robot_that_passes_every_threshold_scores_highest(spark, tmp_path
     assert len(scored) == 401 and sum(row.is_unusual for row in scored) <= 5
 
 
+def test_anomaly_signals_equal_their_sql(spark, awkward_tables):
+    expected = truth(
+        awkward_tables,
+        f"""SELECT ifa, count(*), count(DISTINCT app_id), count(DISTINCT exchange), max(in_minute),
+            count(DISTINCT t // 60), count(DISTINCT t // 3600 % 24), count(DISTINCT t % 60)
+        FROM (SELECT *, request_unixtime AS t,
+            count(*) OVER (PARTITION BY ifa, request_unixtime // 60) AS in_minute FROM {WEEK})
+        GROUP BY ifa""",
+    )
+    scored = learning.invalid_traffic_scores(spark, awkward_tables)
+    assert_same_rows(rows_of(scored, "ifa", *anomalies.SIGNALS), expected.itertuples(index=False))
+
+
 def test_lookalike_scores_do_not_depend_on_the_broadcast(spark, monkeypatch):
     edges = [("a", "x", 1), ("b", "x", 3), ("b", "y", 1), ("c", "z", 1)]
     usage = frame(spark, "ifa string, app_id string, impressions bigint", edges)
@@ -170,16 +221,16 @@ PREDICTIONS = [
 
 
 @pytest.mark.parametrize("plan", PREDICTIONS, ids=lambda plan: plan.__name__)
-def test_later_rows_do_not_influence_a_prediction(spark, small_tables, tmp_path, plan):
+def test_later_rows_do_not_influence_a_prediction(spark, awkward_tables, tmp_path, plan):
     last_request = NOW + DAY if plan is learning.click_model else NOW
     for table, known in [
         ("impressions", pc.field("request_unixtime") <= last_request),
         ("ad_responses", pc.field("response_unixtime") <= NOW),
     ]:
-        rows = pq.read_table(f"{small_tables}/{table}.parquet", filters=known)
+        rows = pq.read_table(f"{awkward_tables}/{table}.parquet", filters=known)
         pq.write_table(rows, tmp_path / f"{table}.parquet")
     blind = {row[0]: row[-1] for row in plan(spark, str(tmp_path)).collect()}
-    informed = {row[0]: row[-1] for row in plan(spark, small_tables).collect()}
+    informed = {row[0]: row[-1] for row in plan(spark, awkward_tables).collect()}
     assert blind and blind == pytest.approx({key: informed[key] for key in blind})
 
 

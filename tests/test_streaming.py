@@ -91,8 +91,9 @@ def test_days_close_once_and_not_because_of_a_time_in_the_future(spark, tmp_path
     assert rows_of(job.read(), "day_start", "impressions") == [(TODAY, 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
-    deliver(job, [shown(0, arrives=4)])
-    assert rows_of(job.read(), "day_start", "impressions") == [(TODAY, 2)]
+    # Rows that are too late are never counted, but they do show that time has passed.
+    deliver(job, [shown(0, arrives=4), shown(5, arrives=9)])
+    assert rows_of(job.read(), "day_start", "impressions") == [(TODAY, 2), (TODAY + 2 * DAY, 1)]
 
 
 @pytest.mark.parametrize("remember_for", [None, "1 day"])
