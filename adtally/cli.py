@@ -16,8 +16,10 @@ from adtally.features.eligibility import ALLOWED_EXCHANGES
 from adtally.jobs import ingest
 from adtally.jobs.backfill import backfill
 from adtally.jobs.erasure import erase_devices
-from adtally.jobs.publish import FeatureOutputs, run_features
+from adtally.jobs.incremental import publish_advance
+from adtally.jobs.publish import FeatureOutputs, read_source, run_features
 from adtally.jobs.reconcile import reconcile
+from adtally.jobs.store import FeatureStore
 from adtally.plans import AREAS
 from adtally.schedule import RunInstant
 from adtally.session import LARGE_STATE_SETTINGS, build_session
@@ -62,14 +64,37 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Publish the flat counts and the device documents of one instant."""
-    options = {"slack_days": args.slack_days, "resume": args.resume, **_output_options(args)}
-    run_features(spark, str(args.instant), args.source_table, **options)
+    run_features(
+        spark,
+        str(args.instant),
+        slack_days=args.slack_days,
+        resume=args.resume,
+        exchanges=args.exchanges,
+        **_source_options(args),
+        **_output_options(args),
+    )
+
+
+def _advance(spark: SparkSession, args: Namespace) -> None:
+    """Like run, but from the state of the previous run instead of the whole week."""
+    outputs = FeatureOutputs(spark, exchanges=args.exchanges, **_output_options(args))
+    publish_advance(outputs, spark.table(args.source_table), args.instant, args.state)
+
+
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Apply the published documents of a run to the table of store records."""
+    documents = FeatureOutputs(spark, **_output_options(args)).documents
+    if args.instant.partition not in documents.registered_partitions():
+        raise SystemExit(f"the documents of {args.instant} are not published")
+    FeatureStore(spark, args.store).apply(documents.read([args.instant]), args.instant)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish every valid instant in a table of run requests."""
-    outputs = FeatureOutputs(spark, **_output_options(args))
-    report = backfill(outputs, spark.table(args.source_table), spark.table(args.requests_table))
+    exchanges = None if args.rules_table else args.exchanges
+    outputs = FeatureOutputs(spark, exchanges=exchanges, **_output_options(args))
+    impressions = read_source(spark, **_source_options(args))
+    report = backfill(outputs, impressions, spark.table(args.requests_table))
     for request in report.orderBy("run_id").collect():
         print(*request, sep="\t")
 
@@ -124,12 +149,15 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
     plan(spark, args.data_dir, **options).write.parquet(args.output)
 
 
+def _source_options(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("source_table", "rules_table", "opt_outs_table")}
+
+
 def _output_options(args: Namespace) -> dict:
     return {
         "target": args.target,
         "counts_table": args.counts_table,
         "documents_table": args.documents_table,
-        "exchanges": args.exchanges,
         "max_files": args.max_files,
         "stored_names": dict(args.stored_name),
     }
@@ -142,13 +170,21 @@ def _instant(text: str) -> RunInstant:
         raise ArgumentTypeError(str(problem)) from None
 
 
-def _parser() -> ArgumentParser:
-    instant = {"type": _instant, "metavar": "YYYY-MM-DDTHH:MM:SS", "help": "in UTC"}
+def _source_arguments() -> ArgumentParser:
+    source = ArgumentParser(add_help=False)
+    source.add_argument("--source-table", required=True, help="catalog table of impressions")
+    source.add_argument("--opt-outs-table", help="devices to leave out")
+    allowed = source.add_mutually_exclusive_group()
+    allowed.add_argument("--exchanges", nargs="+", default=ALLOWED_EXCHANGES, help="allow-list")
+    allowed.add_argument("--rules-table", help="dated rules in place of the allow-list")
+    return source
+
+
+def _output_arguments() -> ArgumentParser:
     outputs = ArgumentParser(add_help=False)
     outputs.add_argument("--target", required=True, help="folder that holds both outputs")
     outputs.add_argument("--counts-table", required=True)
     outputs.add_argument("--documents-table", required=True)
-    outputs.add_argument("--exchanges", nargs="+", default=ALLOWED_EXCHANGES)
     outputs.add_argument(
         "--max-files",
         type=int,
@@ -163,7 +199,12 @@ def _parser() -> ArgumentParser:
         metavar=("COLUMN", "NAME"),
         help="what a column is called in existing tables",
     )
+    return outputs
+
 
+def _parser() -> ArgumentParser:
+    instant = {"type": _instant, "metavar": "YYYY-MM-DDTHH:MM:SS", "help": "in UTC"}
+    source, outputs = _source_arguments(), _output_arguments()
     parser = ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -173,14 +214,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run, outputs)
+    run = command("run", _run, source, outputs)
     run.add_argument("--instant", required=True, **instant)
-    run.add_argument("--source-table", required=True)
     run.add_argument("--slack-days", type=int, help="read only arrival days this near the window")
     run.add_argument("--resume", action="store_true", help="keep what an earlier attempt finished")
 
-    requests = command("backfill", _backfill, outputs)
-    requests.add_argument("--source-table", required=True)
+    advance = command("advance", _advance, outputs)
+    advance.add_argument("--instant", required=True, **instant)
+    advance.add_argument("--source-table", required=True, help="catalog table of impressions")
+    advance.add_argument("--exchanges", nargs="+", default=ALLOWED_EXCHANGES, help="allow-list")
+    advance.add_argument("--state", required=True, metavar="FOLDER")
+
+    store = command("store", _store, outputs)
+    store.add_argument("--instant", required=True, **instant)
+    store.add_argument("--store", required=True, metavar="FOLDER")
+
+    requests = command("backfill", _backfill, source, outputs)
     requests.add_argument("--requests-table", required=True)
 
     command("repair", _repair, outputs)

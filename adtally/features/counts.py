@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.features.eligibility import ALLOWED_EXCHANGES, exposures
+from adtally.features.eligibility import ALLOWED_EXCHANGES, AllowList, exposures
 from adtally.operators.joins import with_group_summary
 from adtally.operators.ttl import remaining_lifetime
 from adtally.schedule import WEEK, RunInstant
@@ -35,7 +35,7 @@ def with_device_ttl(
 def window_counts(
     impressions: DataFrame,
     runs: Sequence[RunInstant],
-    exchanges: Sequence[str] = ALLOWED_EXCHANGES,
+    exchanges: AllowList = ALLOWED_EXCHANGES,
 ) -> DataFrame:
     """Counts and ``ttl`` of one or more runs, told apart by ``run_unixtime``, from one scan."""
     in_any_window = reduce(operator.or_, (run.covers() for run in runs))

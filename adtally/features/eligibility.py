@@ -10,14 +10,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.devices import is_valid_device
+from adtally.functions.devices import canonical_device, is_valid_device
 from adtally.functions.times import day_start
-from adtally.operators.joins import fits_broadcast
+from adtally.operators.joins import fits_broadcast, lookup
 from adtally.schedule import DAY, WEEK, RunInstant
 
 # The exchanges whose traffic counts, spelled exactly as they must appear.
 ALLOWED_EXCHANGES = ("adx", "applovin", "chartboost", "fyber", "ironsource", "unity", "vungle")
 
+# Names of exchanges, or None where dated rules have already decided.
+AllowList = Sequence[str] | None
+
 KEY_SEPARATOR = "__"
 
 # "app" in every mix of cases. Unlike lower(), a list of values is pushed down to the file scan.
@@ -29,13 +32,13 @@ def is_in_app() -> Column:
     return F.col("publisher_type").isNull() | F.col("publisher_type").isin(_IN_APP)
 
 
-def is_allowed_exchange(exchanges: Sequence[str] = ALLOWED_EXCHANGES) -> Column:
+def is_allowed_exchange(exchanges: AllowList = ALLOWED_EXCHANGES) -> Column:
     """Whether the ad was bought on one of ``exchanges``."""
-    return F.col("exchange").isin(list(exchanges))
+    return F.lit(True) if exchanges is None else F.col("exchange").isin(list(exchanges))
 
 
 def eligibility_rules(
-    run: RunInstant | None, exchanges: Sequence[str] = ALLOWED_EXCHANGES
+    run: RunInstant | None, exchanges: AllowList = ALLOWED_EXCHANGES
 ) -> dict[str, Column]:
     """The conditions an impression must meet, by name. Without a run, any known time will do."""
     return {
@@ -46,7 +49,7 @@ def eligibility_rules(
     }
 
 
-def failed_rule(run: RunInstant, exchanges: Sequence[str] = ALLOWED_EXCHANGES) -> Column:
+def failed_rule(run: RunInstant, exchanges: AllowList = ALLOWED_EXCHANGES) -> Column:
     """Name of the first rule that an impression fails; null if it is eligible."""
     rules = eligibility_rules(run, exchanges)
     return F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in rules.items()))
@@ -66,7 +69,7 @@ def with_feature_keys(impressions: DataFrame) -> DataFrame:
 def keep_eligible(
     impressions: DataFrame,
     run: RunInstant | None = None,
-    exchanges: Sequence[str] = ALLOWED_EXCHANGES,
+    exchanges: AllowList = ALLOWED_EXCHANGES,
 ) -> DataFrame:
     """The impressions that meet every rule, unchanged."""
     return impressions.where(reduce(operator.and_, eligibility_rules(run, exchanges).values()))
@@ -75,7 +78,7 @@ def keep_eligible(
 def exposures(
     impressions: DataFrame,
     run: RunInstant | None = None,
-    exchanges: Sequence[str] = ALLOWED_EXCHANGES,
+    exchanges: AllowList = ALLOWED_EXCHANGES,
 ) -> DataFrame:
     """Eligible impressions with their feature keys: the input of most features and reports.
 
@@ -131,3 +134,23 @@ def with_exchange_ruling(impressions: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("is_allowed", F.col("_exchange").isNotNull())
         .drop("_exchange", "_from", "_until")
     )
+
+
+class OptOuts:
+    """The devices whose owners opted out, matched however either side spells the id."""
+
+    def __init__(self, requests: DataFrame) -> None:
+        devices = requests.select(canonical_device().alias("_device")).dropna().distinct()
+        self._devices = F.broadcast(devices) if fits_broadcast(devices) else devices
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows of these devices."""
+        return self._match(rows, "left_semi")
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other devices."""
+        return self._match(rows, "left_anti")
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumn("_device", canonical_device())
+        return lookup(keyed, self._devices, ["_device"], how).drop("_device")

@@ -5,11 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adtally.functions.devices import canonical_device
+from adtally.features.eligibility import OptOuts
 from adtally.jobs.publish import FeatureOutputs
-from adtally.operators.joins import fits_broadcast, lookup
 from adtally.schedule import RunInstant
 from adtally.sinks.run_table import RunTable, in_passes
 
@@ -23,9 +21,7 @@ def erase_devices(outputs: FeatureOutputs, opt_outs: DataFrame) -> int:
     their id column is read at first, and those without an erased device are left untouched.
     Stray folders, which belong to no run, are logged for an operator to deal with.
     """
-    erased = opt_outs.select(canonical_device().alias("device")).dropna().distinct()
-    if fits_broadcast(erased):
-        erased = F.broadcast(erased)
+    erased = OptOuts(opt_outs)
     rewritten = 0
     for table in (outputs.counts, outputs.documents):
         stored_runs, _ = table.list_storage()
@@ -34,14 +30,11 @@ def erase_devices(outputs: FeatureOutputs, opt_outs: DataFrame) -> int:
     return rewritten
 
 
-def _erase(table: RunTable, runs: list[RunInstant], erased: DataFrame) -> int:
-    def match(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows.withColumn("device", canonical_device()), erased, ["device"], how)
-
-    devices = table.read_files(runs).select("ifa", "run_unixtime").distinct()
-    hits = match(devices, "inner").select("run_unixtime").distinct().collect()
+def _erase(table: RunTable, runs: list[RunInstant], erased: OptOuts) -> int:
+    devices = table.read_files(runs).select("ifa", "run_unixtime")
+    hits = erased.among(devices).select("run_unixtime").distinct().collect()
     affected = [RunInstant(unixtime) for (unixtime,) in hits]
     if affected:
-        table.write(match(table.read_files(affected), "left_anti"), affected)
+        table.write(erased.remove_from(table.read_files(affected)), affected)
         logger.info("erased devices from %d partitions of %s", len(affected), table.name)
     return len(affected)

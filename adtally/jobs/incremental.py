@@ -6,22 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.features.counts import COUNT_KEYS, count_impressions, with_device_ttl
-from adtally.features.eligibility import exposures
+from adtally.features.eligibility import ALLOWED_EXCHANGES, AllowList, exposures
+from adtally.jobs.publish import FeatureOutputs
 from adtally.operators.joins import union_all
 from adtally.schedule import DAY, RunInstant
 from adtally.sinks.versioned_table import VersionedTable
 
 
-def advance_window(impressions: DataFrame, run: RunInstant, state_folder: str) -> DataFrame:
+def advance_window(
+    impressions: DataFrame,
+    run: RunInstant,
+    state_folder: str,
+    exchanges: AllowList = ALLOWED_EXCHANGES,
+) -> DataFrame:
     """The flat counts and ``ttl`` of ``run``, equal to a full count, saving state for the next.
 
     The state of a run holds the counts of its window from *closed* arrival days, those before the
     run's own date; rows of days that are still open are added to the result only. An advance
     reads the previous state, the days closed since, and the two thin slices of time at which the
-    window moved. Closed days must not change: after loading rows into one, use a new folder.
+    window moved. What was counted must not change: use a new folder after loading rows into a
+    closed day or changing ``exchanges``.
     """
     state = VersionedTable(impressions.sparkSession, state_folder, COUNT_KEYS)
-    history = exposures(impressions)
+    history = exposures(impressions, exchanges=exchanges)
     saved = state.latest_version()
     if saved is None:
         state.replace(count_impressions(history.where(run.covers() & _closed(run))), run.unixtime)
@@ -33,6 +40,14 @@ def advance_window(impressions: DataFrame, run: RunInstant, state_folder: str) -
     return with_device_ttl(_add_up(state.read(), still_open), run.unixtime)
 
 
+def publish_advance(
+    outputs: FeatureOutputs, impressions: DataFrame, run: RunInstant, state_folder: str
+) -> None:
+    """Publish both outputs of ``run`` like the full job does, at the cost of an advance."""
+    outputs.counts.publish(advance_window(impressions, run, state_folder, outputs.exchanges), [run])
+    outputs.publish_documents([run])
+
+
 def _closed(run: RunInstant) -> Column:
     return F.col("partition_date") <= run.shifted(-DAY).date
 

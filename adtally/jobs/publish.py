@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.features.counts import window_counts
 from adtally.features.documents import device_documents
-from adtally.features.eligibility import ALLOWED_EXCHANGES, arrived_near
+from adtally.features.eligibility import (
+    ALLOWED_EXCHANGES,
+    AllowList,
+    OptOuts,
+    arrived_near,
+    with_exchange_ruling,
+)
 from adtally.schedule import RunInstant
 from adtally.sinks.run_table import DEFAULT_MAX_FILES, RunTable, in_passes
 from adtally.sources.tables import CORE_IMPRESSION_COLUMNS, require_columns
@@ -49,7 +55,7 @@ class FeatureOutputs:
         counts_table: str,
         documents_table: str,
         *,
-        exchanges: Sequence[str] = ALLOWED_EXCHANGES,
+        exchanges: AllowList = ALLOWED_EXCHANGES,
         max_files: int | None = DEFAULT_MAX_FILES,
         stored_names: Mapping[str, str] | None = None,
     ) -> None:
@@ -102,6 +108,26 @@ class FeatureOutputs:
             self.publish_documents([run])
 
 
+def read_source(
+    spark: SparkSession,
+    source_table: str,
+    rules_table: str | None = None,
+    opt_outs_table: str | None = None,
+) -> DataFrame:
+    """The impressions of a catalog table, less what two optional tables exclude.
+
+    The dated rules of ``rules_table`` take the place of the fixed allow-list of exchanges. The
+    devices in ``opt_outs_table`` are left out, so that an erased device is not published again.
+    """
+    impressions = spark.table(source_table)
+    if rules_table:
+        ruled = with_exchange_ruling(impressions, spark.table(rules_table))
+        impressions = ruled.where("is_allowed").drop("is_allowed")
+    if opt_outs_table:
+        impressions = OptOuts(spark.table(opt_outs_table)).remove_from(impressions)
+    return impressions
+
+
 def run_features(
     spark: SparkSession,
     instant: str,
@@ -111,6 +137,8 @@ def run_features(
     documents_table: str,
     *,
     slack_days: int | None = None,
+    rules_table: str | None = None,
+    opt_outs_table: str | None = None,
     resume: bool = False,
     **output_options,
 ) -> FeatureOutputs:
@@ -118,11 +146,14 @@ def run_features(
 
     Args:
         slack_days: read only the arrival days this close to the window, instead of all.
+        rules_table, opt_outs_table: see ``read_source``.
         resume: keep what an earlier attempt has finished, instead of replacing it.
         output_options: passed on to ``FeatureOutputs``.
     """
     run = RunInstant.parse(instant)
-    impressions = spark.table(source_table)
+    impressions = read_source(spark, source_table, rules_table, opt_outs_table)
+    if rules_table:
+        output_options["exchanges"] = None
     if slack_days is not None:
         impressions = arrived_near(impressions, run, slack_days)
     outputs = FeatureOutputs(spark, target, counts_table, documents_table, **output_options)

@@ -10,6 +10,7 @@ from adtally.functions.times import period_number
 from adtally.operators.ttl import LOAD_INTERVAL_MINUTES, full_lifetime
 from adtally.schedule import HOUR, MINUTE, RunInstant
 from adtally.sinks.versioned_table import VersionedTable
+from adtally.sources.tables import SCHEMAS
 
 
 class FeatureStore:
@@ -20,6 +21,8 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The records as of the last change that was written to its end."""
+        if self._table.latest_version() is None:
+            return self._table.spark.createDataFrame([], SCHEMAS["store_records"])
         return self._table.read()
 
     def load(self, records: DataFrame) -> None:

@@ -53,7 +53,9 @@ def with_group_summary(
     """Add aggregates of its group to every row, without bringing the group into one task.
 
     The groups are aggregated with map-side combining and joined back on key and salt. A summary
-    is copied only to the salts that its group uses, so small groups are not multiplied.
+    is copied only to the salts that its group uses, so small groups are not multiplied. ``rows``
+    is used twice and must be deterministic. As the salt makes both uses read the same columns,
+    Spark runs the scan and shuffle behind an aggregated ``rows`` only once.
 
     ``refine`` transforms the summaries, one row per group, before the join. It must keep the
     columns it does not know; rows whose summary it removes are removed too.

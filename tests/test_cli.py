@@ -3,6 +3,7 @@
 import pytest
 
 from adtally.cli import main
+from adtally.jobs.store import FeatureStore
 from adtally.sinks.scratch import Workspace
 from adtally.streaming.devices import WindowCounts
 from tests.support import RUN, device, frame, impression, rows_of
@@ -20,18 +21,23 @@ def test_the_life_of_two_outputs(spark, tmp_path, capsys):
 
     def command(line):
         outputs = f"--counts-table {work.table('counts')} --documents-table {work.table('docs')}"
-        words = f"{line} {outputs} --exchanges unity other".split()
-        main([*words, "--target", str(tmp_path)], spark)
+        main(f"{line} {outputs} --target {tmp_path}".split(), spark)
         return capsys.readouterr().out
 
-    command(f"run --instant {RUN} --source-table impressions --slack-days 1 --resume")
-    report = command("backfill --source-table impressions --requests-table run_requests")
-    assert "2\trejected" in report
-    assert command("erase --opt-outs-table opt_outs") == "4 partitions rewritten\n"
-    assert command("repair").count("kept") == 4
+    source = "--source-table impressions --exchanges unity other"
+    command(f"run --instant {RUN} {source} --slack-days 1 --resume")
+    assert "2\trejected" in command(f"backfill {source} --requests-table run_requests")
+    command(f"advance --instant 2025-01-05T08:20:00 {source} --state {tmp_path}/state")
+    assert command("erase --opt-outs-table opt_outs") == "6 partitions rewritten\n"
+    assert command("repair").count("kept") == 6
     assert "lost_impressions" in command(f"reconcile --instant {RUN}")
-    documents = spark.table(work.table("docs"))
-    assert rows_of(documents, "minute", "ifa") == [("05", device(2)), ("50", device(2))]
+    published = rows_of(spark.table(work.table("docs")), "minute", "ifa")
+    assert published == [(minute, device(2)) for minute in ("05", "20", "50")]
+
+    command(f"store --instant {RUN} --store {tmp_path}/store")
+    assert rows_of(FeatureStore(spark, f"{tmp_path}/store").read(), "ifa") == [(device(2),)]
+    with pytest.raises(SystemExit, match="not published"):
+        command(f"store --instant {RUN.shifted(60)} --store {tmp_path}/store")
 
 
 def test_loaded_lines_can_be_streamed(spark, small_tables, tmp_path):

@@ -56,6 +56,24 @@ def test_a_run_leaves_only_a_few_data_files_in_registered_partitions(spark, traf
         assert spark.table(table.name).count() == 31
 
 
+def test_a_run_can_follow_dated_rules_and_leave_out_opted_out_devices(spark, names):
+    tables = {
+        "impressions": [
+            impression(ifa=device("too early"), exchange="new", request_unixtime=NOW - 11),
+            impression(ifa=device("kept"), exchange="new", request_unixtime=NOW - 10),
+            impression(ifa=device("opted out"), exchange="new", request_unixtime=NOW),
+            impression(ifa=device("no rule"), exchange="unity"),
+        ],
+        "exchange_rules": [(1, "new", True, NOW - 10)],
+        "opt_outs": [(device("opted out").upper(), None)],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).createOrReplaceTempView(name)
+    exclusions = {"rules_table": "exchange_rules", "opt_outs_table": "opt_outs"}
+    outputs = run_features(spark, str(RUN), "impressions", *names, **exclusions)
+    assert rows_of(outputs.documents.read([RUN]), "ifa") == [(device("kept"),)]
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(spark, traffic, names, outputs):
     with pytest.raises(ValueError, match="run instant"):
         run_features(spark, "2025-01-05", "unused", *names)
