@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.features.counts import COUNT_KEYS
-from adtally.operators.nesting import nest_json
+from adtally.operators.nesting import nest_json, nested_size
 from adtally.operators.ranking import top_with_totals
 from adtally.operators.ttl import remaining_lifetime
 from adtally.schedule import RunInstant
@@ -34,6 +34,13 @@ def device_documents(counts: DataFrame, run: RunInstant | None = None) -> DataFr
     )
 
 
+def document_bytes(counts: DataFrame, run: RunInstant) -> DataFrame:
+    """The exact size of each device's document, even of one that is too large to be built."""
+    envelope = F.octet_length(_document(F.lit(""), F.lit(run.unixtime)))
+    sizes = nested_size(counts, ["ifa"], LEVELS, "impressions")
+    return sizes.select("ifa", (F.col("bytes") + envelope).alias("document_bytes"))
+
+
 def capped_documents(counts: DataFrame, run: RunInstant, max_leaves: int) -> DataFrame:
     """Documents that hold only each device's most recent counts, with the size of what is cut."""
     newest_first = [F.desc("day_start"), F.desc("impressions"), *map(F.asc, LEVELS[:-1])]

@@ -21,8 +21,8 @@ UNESCAPE_PASSES = (("\\", ""), ('"{', "{"), ('}"', "}"))
 
 
 def json_string(text: Column) -> Column:
-    """``text`` as a quoted, minimally escaped JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    """``text`` as a quoted, minimally escaped JSON string; null for a null."""
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
 
 
 def json_value(value: Column) -> Column:

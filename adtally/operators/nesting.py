@@ -37,27 +37,58 @@ def nest_json(
     task that owns a key only puts finished text together. Documents that are known to be
     ``small`` can do without that, which saves a shuffle.
     """
+    carried = [merge(as_column(name)).alias(name) for name, merge in (carry or {}).items()]
+
+    def close_level(table: DataFrame, parents: list[Column], level: str) -> DataFrame:
+        members = {leaf: _member(_name(level), as_column(leaf)) for leaf in leaves}
+        render = _checked_object if level == levels[-1] else _object
+        objects = [render(F.collect_list(as_column(leaf))).alias(leaf) for leaf in leaves]
+        return table.withColumns(members).groupBy(*parents).agg(*objects, *carried)
+
+    texts = rows.withColumns({leaf: _leaf_text(rows.schema[leaf]) for leaf in leaves})
+    return _fold(texts, keys, levels, close_level, small)
+
+
+def nested_size(
+    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], leaf: str
+) -> DataFrame:
+    """Per key, the UTF-8 ``bytes`` of what ``nest_json`` would give, from sums alone."""
+
+    def close_level(table: DataFrame, parents: list[Column], level: str) -> DataFrame:
+        # A member is its name, a colon, its value, and a comma or the closing brace.
+        members = F.sum(F.octet_length(json_string(_name(level))) + F.col("bytes") + 2)
+        return table.groupBy(*parents).agg(F.coalesce(members + 1, F.lit(2)).alias("bytes"))
+
+    sized = rows.withColumn("bytes", F.octet_length(_leaf_text(rows.schema[leaf])))
+    return _fold(sized, keys, levels, close_level, small=False)
+
+
+def _fold(
+    table: DataFrame,
+    keys: Sequence[str],
+    levels: Sequence[str],
+    close_level: Callable[[DataFrame, list[Column], str], DataFrame],
+    small: bool,
+) -> DataFrame:
+    """Close the levels from the innermost outwards: first within branches, then per key."""
     if not levels:
         raise ValueError("nesting needs at least one level")
-    carried = [merge(as_column(name)).alias(name) for name, merge in (carry or {}).items()]
+
+    def parents(depth: int) -> list[Column]:
+        return [as_column(name) for name in (*keys, *levels[:depth])]
+
     branch_depth = 0 if small else min(_BRANCH_LEVELS, len(levels) - 1)
+    for depths in (range(branch_depth, len(levels)), range(branch_depth)):
+        if len(depths) > 1:
+            # One shuffle on the common parents serves all these levels.
+            table = table.repartition(*parents(depths.start))
+        for depth in reversed(depths):
+            table = close_level(table, parents(depth), levels[depth])
+    return table
+
 
-    def fold(nested: DataFrame, start: int, stop: int) -> DataFrame:
-        """Fold ``levels[start:stop]``, innermost first, with one shuffle for them all."""
-        if stop - start > 1:
-            nested = nested.repartition(*map(as_column, [*keys, *levels[:start]]))
-        for depth in reversed(range(start, stop)):
-            member = as_column(levels[depth]).cast("string")
-            render = _checked_object if depth == len(levels) - 1 else _object
-            nested = (
-                nested.withColumns({name: _member(member, as_column(name)) for name in leaves})
-                .groupBy(*map(as_column, [*keys, *levels[:depth]]))
-                .agg(*(render(F.collect_list(as_column(n))).alias(n) for n in leaves), *carried)
-            )
-        return nested
-
-    texts = rows.withColumns({name: _leaf_text(rows.schema[name]) for name in leaves})
-    return fold(fold(texts, branch_depth, len(levels)), 0, branch_depth)
+def _name(level: str) -> Column:
+    return as_column(level).cast("string")
 
 
 def _leaf_text(field: StructField) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.features.counts import count_impressions
-from adtally.features.documents import capped_documents, device_documents
+from adtally.features.documents import capped_documents, device_documents, document_bytes
 from adtally.functions.json_text import unescape_nested_json
 from adtally.jobs.store import FeatureStore, expiry_forecast
 from adtally.operators.ttl import assign_ttl
@@ -55,6 +55,11 @@ def ttl_by_device_and_exchange(
     )
 
 
+def document_sizes(spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN) -> DataFrame:
+    """The bytes that each device's document will have, to find oversized ones before a run."""
+    return document_bytes(count_impressions(read_week(spark, data_dir, run)), run)
+
+
 def size_capped_documents(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN, max_leaves: int = 50
 ) -> DataFrame:

@@ -39,6 +39,8 @@ LIFETIMES_PER_EXCHANGE = _lifetimes(
     "ifa, exchange, app_id", "PARTITION BY ifa, exchange", 28800, 633720, "-2"
 )
 
+DOCUMENT_SIZES = f"SELECT ifa, strlen(imp_data) AS document_bytes FROM ({DOCUMENTS})"
+
 CAPPED_DOCUMENTS = f"""
     WITH leaves AS (
         SELECT *, row_number() OVER (PARTITION BY ifa ORDER BY

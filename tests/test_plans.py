@@ -48,6 +48,7 @@ STATEMENTS = {
     store.ttl_full_window: store_sql.FULL_LIFETIMES,
     store.ttl_running: store_sql.RUNNING_LIFETIMES,
     store.ttl_by_device_and_exchange: store_sql.LIFETIMES_PER_EXCHANGE,
+    store.document_sizes: store_sql.DOCUMENT_SIZES,
     store.size_capped_documents: store_sql.CAPPED_DOCUMENTS,
     store.unescape_stored_documents: store_sql.UNESCAPED_DOCUMENTS,
     store.store_upsert: store_sql.STORE_AFTER_RUN,
