@@ -108,10 +108,15 @@ def _candidates(sketches: DataFrame, overlap: _Overlap, min_size: int) -> DataFr
     larger = _prefixes(sketches, "b", with_any_partner, overlap)
 
     tiles = smaller.groupBy("hash").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
-    own_tile = F.pmod(F.xxhash64("a"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    smaller = lookup(smaller, tiles, ["hash"]).withColumn("tile", own_tile).drop("tiles")
-    larger = lookup(larger, tiles, ["hash"]).withColumn("tile", every_tile).drop("tiles")
+    # The join gives more rows than it reads, so its tasks must not be merged by their input size.
+    tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(prefixes: DataFrame, tile: Column) -> DataFrame:
+        placed = lookup(prefixes, tiles, ["hash"]).withColumn("tile", tile).drop("tiles")
+        return placed.repartition(tasks, "hash", "tile")
+
+    smaller = tiled(smaller, F.pmod(F.xxhash64("a"), "tiles"))
+    larger = tiled(larger, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.times import day_number
@@ -36,26 +36,33 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 
 
 def _deliver(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
-    landing = Workspace(job.spark, "landing")
-    files.make_temporary_folder(job.spark, landing.root)
-    split = _split_by_arrival if job.needs_arrival_order else _split_evenly
-    deliveries = {name: split(rows, count) for name, rows in tables.items()}
+    spark = job.spark
+    landing = Workspace(spark, "landing")
+    files.make_temporary_folder(spark, landing.root)
+    split = _by_arrival if job.needs_arrival_order else _evenly
+    for name, rows in tables.items():
+        numbered = rows.withColumn("waiting", split(rows, count))
+        numbered.write.parquet(landing.path(name), partitionBy="waiting")
+
     for number in range(count):
-        for name in tables:
-            deliveries[name][number].write.parquet(landing.path(name), mode="append")
-        job.process(*(arriving_files(job.spark, landing.path(name), name) for name in tables))
+        for name, rows in tables.items():
+            waiting = landing.path(f"{name}/waiting={number}")
+            if not files.exists(spark, waiting):
+                rows.limit(0).write.parquet(waiting)
+            files.move(spark, waiting, landing.path(f"{name}/arrived-{number}"))
+        folders = {name: landing.path(f"{name}/arrived-*") for name in tables}
+        job.process(*(arriving_files(spark, folder, name) for name, folder in folders.items()))
 
 
-def _split_evenly(rows: DataFrame, count: int) -> list[DataFrame]:
-    part = F.pmod(F.hash(*rows.columns), F.lit(count))
-    return [rows.where(part == number) for number in range(count)]
+def _evenly(rows: DataFrame, count: int) -> Column:
+    """Each row's delivery, such that all deliveries are about the same size."""
+    return F.pmod(F.hash(*rows.columns), F.lit(count))
 
 
-def _split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Consecutive spans of arrival days. Rows without a real one are in the first."""
+def _by_arrival(rows: DataFrame, count: int) -> Column:
+    """Each row's delivery by consecutive spans of arrival days; the first if it has no real day."""
     day = day_number("partition_date")
     shares = [(number + 1) / count for number in range(count)]
     days = rows.select("partition_date").distinct()
     ends = days.agg(F.percentile_approx(day, shares)).first()[0] or []
-    part = sum((F.when(day > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    return [rows.where(part == number) for number in range(count)]
+    return sum((F.when(day > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
