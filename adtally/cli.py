@@ -22,7 +22,7 @@ from adtally.jobs.reconcile import reconcile
 from adtally.jobs.store import FeatureStore
 from adtally.plans import AREAS
 from adtally.schedule import RunInstant
-from adtally.session import LARGE_STATE_SETTINGS, build_session
+from adtally.session import build_session
 from adtally.sinks.run_table import DEFAULT_MAX_FILES
 from adtally.streaming.devices import DeviceLifetimes, DocumentUpserts, WindowCounts
 from adtally.streaming.events import ClickMatches, UniqueLines
@@ -45,8 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
-    settings = LARGE_STATE_SETTINGS if args.command == "stream" else {}
-    with nullcontext(spark) if spark else build_session(settings=settings) as session:
+    with nullcontext(spark) if spark else build_session() as session:
         args.action(session, args)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ def repair_counts(counts: RunTable) -> DataFrame:
         .groupBy(run_partition(runs).alias("folder"))
         .agg(F.count_distinct("ifa").alias("devices"), F.sum("impressions").alias("impressions"))
     )
+    folders = pa.table({"folder": list(actions), "action": list(actions.values())})
     is_readable = F.col("action") != "refused"
     return (
-        counts.spark.createDataFrame(list(actions.items()), "folder string, action string")
+        counts.spark.createDataFrame(folders, "folder string, action string")
         .join(sizes, "folder", "left")
         .withColumns({size: F.when(is_readable, or_zero(size)) for size in sizes.columns[1:]})
     )

@@ -16,8 +16,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group, numbered from 1 in column ``rank``.
 
-    Spark applies such a limit before the shuffle as well as after it, so each input task sends at
-    most ``count`` rows of a group, however many it holds.
+    Spark applies a limit of up to 1,000 before the shuffle as well as after it, so each input task
+    sends at most ``count`` rows of a group, however many it holds.
     """
     ranking = Window.partitionBy(*map(as_column, keys)).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= count)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,7 @@ SETTINGS = {
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Streaming state that grows with the traffic belongs on the executors' disks, not in their heaps.
-LARGE_STATE_SETTINGS = {
+DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -49,3 +49,37 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Start a session on this machine, with one shuffle partition per core."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(settings={**sizing, **_LOCAL_SETTINGS, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a streaming query to start with.
+
+    On a cluster, state that grows with the traffic goes to the executors' disks instead of their
+    heaps, unless the session says otherwise. On one machine there are no more state stores than
+    cores, because each writes files in every batch and idle ones cannot be merged.
+    """
+    if is_local(spark):
+        key = "spark.sql.shuffle.partitions"
+        return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+    return {key: spark.conf.get(key, value) for key, value in DISK_STATE_SETTINGS.items()}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adtally.session import overridden, state_settings
 from adtally.sinks.versioned_table import VersionedTable
 from adtally.sources.tables import SCHEMAS
 
@@ -18,25 +18,12 @@ from adtally.sources.tables import SCHEMAS
 def arriving_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder`` or its partitions, as a stream of ``table``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
-
+    """The Parquet files that appear in ``folder``, as a stream of rows of ``table``.
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give a starting query no more state stores than there are cores.
-
-    Each store writes files in every batch, and adaptive execution cannot merge idle ones.
+    If the folder is partitioned, at least one partition must exist when the stream is defined.
     """
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    configured = int(spark.conf.get(setting))
-    if context.master.startswith("local"):
-        spark.conf.set(setting, min(configured, context.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 @dataclass
@@ -80,7 +67,7 @@ class StreamJob(ABC):
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
-        with _state_partitions(self.spark):
+        with overridden(self.spark, state_settings(self.spark)):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:

@@ -140,6 +140,7 @@ def test_a_registration_failure_fails_the_run(spark, traffic, outputs):
 
 def test_repair_registers_run_folders_once_and_touches_no_file(traffic, outputs):
     counts, empty_run = outputs.counts, RUN.shifted(-4 * WEEK)
+    assert rows_of(repair_counts(counts)) == []
     outputs.write_counts(traffic, [empty_run, YESTERDAY, RUN])
     counts.register([YESTERDAY])
     for stray in ("year=2025/month=02", f".spark-staging-1/{RUN.shifted(60).partition}"):

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether jobs hold up on large, skewed data."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from adtally.features.counts import window_counts
 from adtally.jobs.ingest import impression_table
 from adtally.operators.joins import lookup, with_group_summary
 from adtally.plans import audience, devices, metrics, publishing, quality, store
+from adtally.session import overridden
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
 from tests.support import NOW, RUN, rows_of
@@ -18,20 +18,9 @@ from tests.support import NOW, RUN, rows_of
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def final_plan(rows):
     """The plan as it ran, after adaptive execution."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
         rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
@@ -43,7 +32,7 @@ def one_hot_key(spark):
 
 @pytest.mark.parametrize("runs", [[RUN], [RUN.shifted(-900), RUN]])
 def test_counts_and_ttl_take_one_filtered_scan(spark, small_tables, runs):
-    with settings(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST):
         plan = final_plan(window_counts(read_table(spark, small_tables, "impressions"), runs))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
     pushed, columns = scan.split("PushedFilters")[1].split("ReadSchema")
@@ -75,7 +64,7 @@ def test_a_group_summary_spreads_a_hot_key_over_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     }
-    with settings(spark, NO_BROADCAST | eight_tasks):
+    with overridden(spark, NO_BROADCAST | eight_tasks):
         rows = with_group_summary(one_hot_key(spark), ["key"], {"size": F.count("*")})
         tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("size") == 30_000))
         hot_rows = [count for _, count in tasks.collect()]
@@ -89,7 +78,7 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, NO_BROADCAST | small_thresholds):
+    with overridden(spark, NO_BROADCAST | small_thresholds):
         rows = one_hot_key(spark)
         sizes = rows.groupBy("key").count().where("key < 500")
         joined = lookup(rows, sizes, ["key"], how).agg(F.max(F.hash("*")))
@@ -125,7 +114,7 @@ def test_a_filter_on_the_status_does_not_parse_lines_again(spark, small_tables):
 
 
 def test_rules_too_large_to_broadcast_give_the_same_rulings(spark, small_tables, monkeypatch):
-    with settings(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST):
         broadcast = quality.exchange_rules_filter(spark, small_tables)
         monkeypatch.setattr(eligibility, "fits_broadcast", lambda _: False)
         shuffled = quality.exchange_rules_filter(spark, small_tables)

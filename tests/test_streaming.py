@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally import session
 from adtally.schedule import DAY, HOUR, RunInstant
 from adtally.streaming.devices import DeviceLifetimes, DocumentUpserts, WindowCounts
 from adtally.streaming.events import ClickMatches, UniqueLines
@@ -69,6 +70,16 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert rows_of(history, "version", "impressions") == [(0, 1), (1, 2), (2, 3)]
 
 
+def test_state_is_kept_on_disk_on_a_cluster(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    job, settings = WindowCounts(spark, str(tmp_path), RUN), spark.conf.getAll
+    deliver(job, [impression()])
+    deliver(job, [impression()])
+    assert rows_of(job.read(), "impressions") == [(2,)]
+    assert any(path.suffix == ".changelog" for path in files_in(tmp_path / "checkpoints"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_row_joins_two_lifetimes(spark, tmp_path):
     job = DeviceLifetimes(spark, str(tmp_path), lifetime=100)
     deliver(job, [impression(request_unixtime=0), impression(request_unixtime=200)])
