@@ -64,11 +64,20 @@ def _leaves(level: Column, path: list[Column], as_map: Callable[[Column, str], C
 def _members(level: Column) -> Column:
     """A map's (key, value) entries; of those that repeat a key, the last."""
 
-    def last_per_key(entries: Column) -> Column:
-        keys, size = entries["key"], F.size(entries)
-        unique = F.filter(
-            entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, size), entry["key"])
+    def last_of_each_key(places: Column) -> Column:
+        return F.filter(
+            places, lambda place, at: ~place["key"].eqNullSafe(F.get(places, at + 1)["key"])
         )
-        return F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(unique)
 
-    return using(F.map_entries(level), last_per_key)
+    def without_repeats(entries: Column) -> Column:
+        size = F.size(entries)
+        is_unique = (size < 2) | (F.size(F.array_distinct(entries["key"])) == size)
+        places = F.transform(
+            entries, lambda entry, at: F.struct(entry["key"].alias("key"), at.alias("at"))
+        )
+        kept = using(F.sort_array(places), last_of_each_key)
+        return F.when(is_unique, entries).otherwise(
+            F.transform(kept, lambda place: F.get(entries, place["at"]))
+        )
+
+    return using(F.map_entries(level), without_repeats)

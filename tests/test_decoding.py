@@ -131,6 +131,13 @@ def test_documents_are_usable_whole_or_not_at_all(spark):
         assert (leaves and in_order(leaves)) == _expected_leaves(text), text
 
 
+def test_a_repeated_key_in_a_very_large_object_is_resolved(spark):
+    days = ",".join(f'"{day}":1' for day in range(50_000))
+    records = frame(spark, "ifa string, imp_data string", [("a", _document(f'{{{days},"7":9}}'))])
+    counts = dict(rows_of(flat_counts(decode_documents(records)), "day_start", "impressions"))
+    assert counts == dict.fromkeys(range(50_000), 1) | {7: 9}
+
+
 def test_the_sample_store_is_flattened(spark, small_tables):
     expected = [
         (record["ifa"], *leaf, json.loads(record["imp_data"])["updated_at"])
