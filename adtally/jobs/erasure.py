@@ -35,6 +35,6 @@ def _erase(table: RunTable, runs: list[RunInstant], erased: OptOuts) -> int:
     hits = erased.among(devices).select("run_unixtime").distinct().collect()
     affected = [RunInstant(unixtime) for (unixtime,) in hits]
     if affected:
-        table.write(erased.remove_from(table.read_files(affected)), affected)
+        table.rewrite(affected, erased.remove_from)
         logger.info("erased devices from %d partitions of %s", len(affected), table.name)
     return len(affected)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
@@ -94,6 +94,9 @@ class RunTable:
         """
         if len({run.partition for run in runs}) < len(runs):
             raise ValueError("two runs in the same minute cannot be written together")
+        in_catalog = self.spark.catalog.tableExists(self.name)
+        if in_catalog:
+            self._require_own_columns(self.spark.table(self.name), self.name)
         partition = _by_run({run: F.lit(list(run.partition_values.values())) for run in runs})
         stored = self._spread_over_files(rows, runs).select(
             *(as_column(column).alias(name) for column, name in self._stored.items()),
@@ -109,9 +112,15 @@ class RunTable:
         for run in runs:
             if self._files(run).keys() == before[run]:
                 nothing.write.options(**_DATA_FILES_ONLY).parquet(self.folder(run), "overwrite")
-        if self.spark.catalog.tableExists(self.name):
+        if in_catalog:
             self.spark.catalog.refreshTable(self.name)
 
+    def rewrite(self, runs: Sequence[RunInstant], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace stored runs by ``change`` of their rows, unless that would lose a column."""
+        reader = self.spark.read.options(basePath=self.location, mergeSchema="true")
+        self._require_own_columns(reader.parquet(*map(self.folder, runs)), self.location)
+        self.write(change(self.read_files(runs)), runs)
+
     def register(self, runs: Sequence[RunInstant]) -> None:
         """Add the partitions to the catalog. Known ones are skipped; other failures are raised."""
         self._create()
@@ -181,6 +190,11 @@ class RunTable:
         actions = {run.partition: "kept" if run.partition in known else "added" for run in runs}
         return actions | dict.fromkeys(strays, "refused")
 
+    def _require_own_columns(self, stored: DataFrame, where: str) -> None:
+        differing = sorted(set(stored.columns) ^ {*self._stored.values(), *PARTITION_KEYS})
+        if differing:
+            raise ValueError(f"{where} differs from this output in the columns {differing}")
+
     def _files(self, run: RunInstant) -> dict[str, int]:
         return files.children(self.spark, self.folder(run))
 

@@ -12,12 +12,12 @@ from adtally.features.eligibility import arrived_by
 from adtally.jobs.backfill import backfill
 from adtally.jobs.erasure import erase_devices
 from adtally.jobs.incremental import advance_window
-from adtally.jobs.publish import FeatureOutputs, run_features
+from adtally.jobs.publish import COUNTS_COLUMNS, FeatureOutputs, run_features
 from adtally.jobs.reconcile import OutputsDisagree, reconcile
 from adtally.jobs.repair import repair_counts
-from adtally.schedule import DAY, WEEK
+from adtally.schedule import DAY, PARTITION_KEYS, WEEK
 from adtally.sinks.scratch import Workspace
-from adtally.sources.tables import read_table
+from adtally.sources.tables import ddl, read_table
 from tests.support import NOW, RUN, device, files_in, frame, impression, rows_of
 
 YESTERDAY = RUN.shifted(-DAY)
@@ -92,6 +92,16 @@ def test_column_names_and_file_counts_can_be_chosen(spark, traffic, names):
     assert outputs.documents.read([RUN]).count() == 31
 
 
+def test_tables_with_other_columns_are_neither_written_nor_rewritten(spark, traffic, names):
+    FeatureOutputs(spark, *names, stored_names={"ttl": "life"}).publish_counts(traffic, [RUN])
+    before, unaware = files_in(names[0]), FeatureOutputs(spark, *names)
+    with pytest.raises(ValueError, match="life"):
+        unaware.publish(traffic, [RUN])
+    with pytest.raises(ValueError, match="life"):
+        erase_devices(unaware, frame(spark, "opt_outs", [(device(1), None)]))
+    assert files_in(names[0]) == before
+
+
 def test_a_rerun_replaces_only_its_own_partition_even_by_nothing(traffic, outputs):
     outputs.publish_counts(traffic, [YESTERDAY, RUN])
     untouched = files_in(outputs.counts.folder(YESTERDAY))
@@ -132,7 +142,8 @@ def test_resuming_builds_missing_or_outdated_documents_from_the_counts(traffic,
 
 
 def test_a_registration_failure_fails_the_run(spark, traffic, outputs):
-    spark.sql(f"CREATE TABLE {outputs.counts.name} (unpartitioned int) USING parquet")
+    unpartitioned = ddl(COUNTS_COLUMNS | dict.fromkeys(PARTITION_KEYS, "string"))
+    spark.sql(f"CREATE TABLE {outputs.counts.name} ({unpartitioned}) USING parquet")
     with pytest.raises(AnalysisException):
         outputs.publish(traffic, [RUN])
     assert not files_in(outputs.documents.location)
