@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adtally.functions.columns import as_column, quoted, using
 
-# Unless told otherwise, Spark's reader accepts two extensions of JSON and hides its errors.
+# Unless told otherwise, Spark's reader accepts two extensions of JSON, hides its errors, and
+# refuses deep or long values.
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
+# Labels what is added to a text for parsing. No input can know it, and no result contains it.
+_MARK = f"#{uuid.uuid4().hex[-15:]}"
+
+# JSON's tokens, and the length beyond which the reader refuses a member's name.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_MAX_NAME_LENGTH = 50_000
+
 # (text, replacement) pairs that flatten JSON-inside-JSON, in the order in which they apply.
 UNESCAPE_PASSES = (("\\", ""), ('"{', "{"), ('}"', "}"))
 
@@ -31,47 +43,63 @@ def json_value(value: Column) -> Column:
     return in_brackets.substr(F.lit(2), F.length(in_brackets) - 2)
 
 
-def parse_struct(text: Column | str, members: Mapping[str, str]) -> Column:
-    """The named members, with their SQL types, of one valid JSON object; null for other text."""
-    fields = "".join(f"{quoted(name)}: {kind}, " for name, kind in members.items())
-    return _parse_object(as_column(text), f"struct<{fields}_seal: string>")
+def parse_struct(text: Column | str, members: Sequence[str]) -> Column:
+    """The named members of one valid JSON object; null for other text.
+
+    A member is null if it is absent or null. Read it with ``as_integer`` or ``as_text``, or parse
+    it in turn if it is an object or a string that holds one. Other members may have any size, but
+    Spark cannot give a named one that is nested over 1,000 deep, and the result is then null.
+    """
+    fields = ", ".join(f"{quoted(name)}: string" for name in (*members, _MARK))
+    return _parse_object(_shorten_names(as_column(text)), f"struct<{fields}>")
+
+
+def parse_map(text: Column | str, depth: int = 1) -> Column:
+    """All members of JSON objects nested ``depth`` deep, repeated keys included; else null.
+
+    The innermost values are like the members of ``parse_struct``.
+    """
+    return _parse_object(as_column(text), "map<string, " * depth + "string" + ">" * depth)
+
+
+def as_integer(member: Column) -> Column:
+    """The value of a member that is a 64-bit integer literal; null for any other."""
+    return F.regexp_extract(member, rf"\A{_MARK}(-?\d+)\z", 1).try_cast("long")
 
 
-def parse_map(text: Column | str, value_type: str) -> Column:
-    """All members of one valid JSON object, repeated keys included; null for other text."""
-    return _parse_object(as_column(text), f"map<string, {value_type}>")
+def as_text(member: Column) -> Column:
+    """A string member decoded, or any other as compact JSON with its numbers as written."""
+    additions = rf'\A{_MARK}|"{_MARK}name":|,"{_MARK}value"|"{_MARK}([^"]+)"'
+    restored = F.regexp_replace(member, additions, "$1")
+    return F.when(member.contains(_MARK), restored).otherwise(member)
 
 
 def _parse_object(text: Column, object_type: str) -> Column:
     # from_json stops at the end of the first value and ignores whatever follows. So the text is
-    # read between two seals that hold its own hash, which it cannot forge. They come back as its
-    # direct neighbours only if it is one value and nothing more.
-    digest = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
-    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    # followed by a seal, which comes back as its direct neighbour only if the text is one value.
+    sealed = F.concat(F.lit('{"parts":['), _mark_numbers(text), F.lit(f',{{"{_MARK}":{{}}}}]}}'))
     parsed = F.from_json(sealed, f"parts array<{object_type}>, error string", _STRICT)
 
     def content(result: Column) -> Column:
-        first, middle, last = (F.get(result["parts"], position) for position in range(3))
-        is_intact = (
-            result["error"].isNull()
-            & (F.size(result["parts"]) == 3)
-            & (first["_seal"].try_cast("string") == digest)
-            & (last["_seal"].try_cast("string") == digest)
-        )
-        return F.when(is_intact, middle)
+        value, seal = (F.get(result["parts"], position) for position in range(2))
+        is_whole = result["error"].isNull() & (F.size(result["parts"]) == 2)
+        return F.when(is_whole & seal[_MARK].isNotNull(), value)
 
     return using(parsed, content)
 
 
-def as_integer(member: Column) -> Column:
-    """The value of a variant that holds a 64-bit integer literal; null for any other variant."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("long"))
+def _mark_numbers(text: Column) -> Column:
+    """Turn numbers into marked strings, which keep every digit and tell 7 from 7.0 and "7"."""
+    next_number = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
+    return F.regexp_replace(text, next_number, f'$1"{_MARK}$2"')
 
 
-def is_unset(member: Column) -> Column:
-    """Whether a variant stands for an absent member or a JSON null."""
-    return member.isNull() | F.is_variant_null(member)
+def _shorten_names(text: Column) -> Column:
+    """Turn a member whose name is too long for the reader into two: its name and its value."""
+    long_name = rf'(?="(?:[^"]|(?<=\\)"){{{_MAX_NAME_LENGTH}}}+){_STRING}(?=\s*+:)'
+    next_name = rf'\G((?:(?!{long_name}){_STRING}|[^"]++)*+)({long_name})'
+    shortened = F.regexp_replace(text, next_name, f'$1"{_MARK}name":$2,"{_MARK}value"')
+    return F.when(F.octet_length(text) > _MAX_NAME_LENGTH, shortened).otherwise(text)
 
 
 def unescape_nested_json(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_text import as_integer, is_unset, parse_struct
+from adtally.functions.json_text import as_integer, as_text, parse_struct
 from adtally.functions.times import utc_date
 from adtally.sources.tables import IMPRESSION_COLUMNS
 
@@ -28,25 +28,21 @@ def parse_lines(lines: DataFrame, members: Sequence[str] = MESSAGE_MEMBERS) -> D
     * ``no_time``: ``request_unixtime``, which ``members`` must include, is null or absent;
     * ``ok``. Only these rows have values in the member columns.
 
-    A text member that is not a string keeps its compact JSON text. Of repeated members the last
-    counts, and members that were not asked for are ignored.
+    A text member that is not a string keeps its compact JSON text, with numbers as they were
+    written. Of repeated members the last counts, and members that were not asked for are ignored.
     """
-    # Numbers are read as variants, which remember whether the line said 7, 7.0 or "7".
     numeric = [name for name in members if IMPRESSION_COLUMNS[name] == "bigint"]
-    types = {name: "variant" if name in numeric else "string" for name in members}
     message = F.col("_message")
-    values = {
-        name: as_integer(message[name]) if name in numeric else message[name] for name in members
-    }
-    mistyped = [values[name].isNull() & ~is_unset(message[name]) for name in numeric]
+    values = {name: (as_integer if name in numeric else as_text)(message[name]) for name in members}
+    mistyped = [values[name].isNull() & message[name].isNotNull() for name in numeric]
     status = (
         F.when(message.isNull(), "malformed")
         .when(reduce(operator.or_, mistyped), "bad_type")
-        .when(is_unset(message["request_unixtime"]), "no_time")
+        .when(message["request_unixtime"].isNull(), "no_time")
         .otherwise(OK)
     )
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    parsed_once = F.explode(F.array(parse_struct("line", types)))
+    parsed_once = F.explode(F.array(parse_struct("line", members)))
     return (
         lines.withColumn("_message", parsed_once)
         .withColumns({"status": status, "partition_date": utc_date("received_unixtime")})

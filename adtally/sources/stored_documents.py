@@ -19,21 +19,21 @@ def decode_documents(records: DataFrame) -> DataFrame:
 
     Each level of a document may be an object or, as earlier loaders wrote it, a string holding
     the object's text. ``leaves`` is an array of flat counts, and null if any part of the document
-    is not valid JSON or does not nest five deep down to integers.
+    is not valid JSON or does not nest five deep down to integers. Of repeated keys the last
+    counts, and so does the last of several spellings of one day.
     """
 
     def decode(document: Column) -> Column:
         text = document[METRIC_NAME]
         # Most documents are objects throughout and take one parse. The others take one per
         # object: read as a string, a member gives its object's text whichever way it was written.
-        whole = parse_map(text, "map<string, " * _DAY_DEPTH + "variant" + ">" * _DAY_DEPTH)
-        in_one_parse = _leaves(whole, [], lambda parsed, _: parsed)
+        in_one_parse = _leaves(parse_map(text, len(LEVELS)), [], lambda parsed: parsed)
         return F.struct(
             F.coalesce(in_one_parse, _leaves(text, [], parse_map)).alias("leaves"),
             as_integer(document["updated_at"]).alias("updated_at"),
         )
 
-    top = parse_struct("imp_data", {METRIC_NAME: "string", "updated_at": "variant"})
+    top = parse_struct("imp_data", [METRIC_NAME, "updated_at"])
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
     return records.select("*", F.inline(F.transform(F.array(top), decode)))
 
@@ -43,12 +43,12 @@ def flat_counts(decoded: DataFrame) -> DataFrame:
     return decoded.select("ifa", F.inline("leaves"), "updated_at")
 
 
-def _leaves(level: Column, path: list[Column], as_map: Callable[[Column, str], Column]) -> Column:
+def _leaves(level: Column, path: list[Column], as_map: Callable[[Column], Column]) -> Column:
     """The leaves below the level at ``path``. A null from any depth makes the whole null."""
+    members = _last_of_each(F.map_entries(as_map(level)), "key")
     if len(path) < _DAY_DEPTH:
         below = F.transform(
-            _members(as_map(level, "string")),
-            lambda member: _leaves(member["value"], [*path, member["key"]], as_map),
+            members, lambda member: _leaves(member["value"], [*path, member["key"]], as_map)
         )
         return F.flatten(below)
 
@@ -58,26 +58,25 @@ def _leaves(level: Column, path: list[Column], as_map: Callable[[Column, str], C
         keys = [key.alias(name) for key, name in zip([*path, day], LEVELS)]
         return F.when(is_valid, F.array(F.struct(*keys, count.alias("impressions"))))
 
-    return F.flatten(F.transform(_members(as_map(level, "variant")), leaf))
+    return _last_of_each(F.flatten(F.transform(members, leaf)), LEVELS[-1])
 
 
-def _members(level: Column) -> Column:
-    """A map's (key, value) entries; of those that repeat a key, the last."""
+def _last_of_each(structs: Column, key: str) -> Column:
+    """An array of structs in its order, with only the last of those that agree in ``key``."""
 
-    def last_of_each_key(places: Column) -> Column:
+    def last_places(places: Column) -> Column:
         return F.filter(
             places, lambda place, at: ~place["key"].eqNullSafe(F.get(places, at + 1)["key"])
-        )
+        )["at"]
 
     def without_repeats(entries: Column) -> Column:
         size = F.size(entries)
-        is_unique = (size < 2) | (F.size(F.array_distinct(entries["key"])) == size)
+        is_unique = (size < 2) | (F.size(F.array_distinct(entries[key])) == size)
         places = F.transform(
-            entries, lambda entry, at: F.struct(entry["key"].alias("key"), at.alias("at"))
-        )
-        kept = using(F.sort_array(places), last_of_each_key)
-        return F.when(is_unique, entries).otherwise(
-            F.transform(kept, lambda place: F.get(entries, place["at"]))
+            entries, lambda entry, at: F.struct(entry[key].alias("key"), at.alias("at"))
         )
+        kept = F.sort_array(using(F.sort_array(places), last_places))
+        chosen = F.transform(kept, lambda at: F.get(entries, at))
+        return F.when(is_unique, entries).otherwise(chosen)
 
-    return using(F.map_entries(level), without_repeats)
+    return using(structs, without_repeats)

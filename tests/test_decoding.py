@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from adtally.features.counts import COUNT_KEYS, count_impressions
 from adtally.features.documents import METRIC_NAME, device_documents
 from adtally.plans.inputs import read_week
+from adtally.plans.loading import exchange_lines_ingest, late_lines_merge
 from adtally.plans.store import store_documents_flatten
+from adtally.plans.streams import stream_lines_dedup
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.stored_documents import decode_documents, flat_counts
-from tests.support import RUN, frame, in_order, rows_of
+from tests.support import RUN, arrow_table, frame, in_order, rows_of
 
 LINES = [
     None,
@@ -96,7 +98,8 @@ def _expected_leaves(text):
         return [leaf for key, below in members.items() for leaf in walk(below, (*path, key))]
 
     try:
-        return sorted(walk(_object(text).get(METRIC_NAME), ()))
+        leaves = walk(_object(text).get(METRIC_NAME), ())
+        return sorted({leaf[:-1]: leaf for leaf in leaves}.values())
     except ValueError:
         return None
 
@@ -118,6 +121,50 @@ def test_lines_are_judged_like_a_strict_parser_does(spark):
         assert tuple(parsed) == _expected_message(line), line
 
 
+def test_repeats_sizes_and_numbers_do_not_spoil_a_valid_line(spark, tmp_path):
+    deep, long_name = "[" * 1200 + "]" * 1200, 'n\\"' * 30_000
+    apps = {
+        "12345678.5": "12345678.5",
+        "1e999": "1e999",
+        "0.12345678901234567890123": "0.12345678901234567890123",
+        "9" * 2000: "9" * 2000,
+        '{"a": [1.50, -0, "2"], "a": 2E+3}': '{"a":[1.50,-0,"2"],"a":2E+3}',
+        deep[300:-300]: deep[300:-300],
+        f'{{"{long_name}" : 1}}': f'{{"{long_name}":1}}',
+        f'"x","ext":{deep},"{long_name}":1': "x",
+        '"y","price_micros":{"a":1,"a":2},"price_micros":7': "y",
+    }
+    start = '{"request_unixtime":1,"request_id":{"a":1,"a":2}'
+    lines = [f'{start},"request_id":{number},"app_id":{app}}}' for number, app in enumerate(apps)]
+    # The second of these is valid, but too deep for Spark to give its text.
+    lines += [start + "}", f'{{"request_unixtime":1,"app_id":{deep}}}']
+    rows = [(number, 0, line) for number, line in enumerate(lines)]
+    pq.write_table(arrow_table("exchange_lines", rows), tmp_path / "exchange_lines.parquet")
+    pq.write_table(arrow_table("impressions", []), tmp_path / "impressions.parquet")
+
+    expected, loaded = list(enumerate(apps.values())), exchange_lines_ingest(spark, str(tmp_path))
+    assert rows_of(loaded.where("status = 'ok'"), "request_id", "app_id") == expected
+    refused = rows_of(loaded.where("status <> 'ok'"), "line_id", "status")
+    assert refused == [(9, "bad_type"), (10, "malformed")]
+    assert rows_of(stream_lines_dedup(spark, str(tmp_path)), "request_id", "app_id") == expected
+    assert rows_of(late_lines_merge(spark, str(tmp_path))) == [("1970-01-01", 0, 9, 9, 7)]
+
+
+def test_repeats_do_not_spoil_a_valid_document(spark, tmp_path):
+    texts = {
+        "odd time": _document('{"1":2}')[:-1] + ',"updated_at":{"a":1,"a":2}}',
+        "overruled": _document('{"1":{"a":1,"a":2},"1":3}'),
+        "respelled": _document('{"1":2,"01":3}'),
+        "respelled twice": _document('{"1":2,"01":3,"1":4}', escaped=[0]),
+    }
+    rows = [(ifa, 0, None, text) for ifa, text in texts.items()]
+    pq.write_table(arrow_table("store_records", rows), tmp_path / "store_records.parquet")
+    flat = store_documents_flatten(spark, str(tmp_path))
+    assert rows_of(flat, "ifa", "day_start", "impressions", "updated_at") == [
+        (ifa, 1, count, None) for ifa, count in zip(texts, [2, 3, 3, 4])
+    ]
+
+
 def test_documents_are_usable_whole_or_not_at_all(spark):
     days = ['{"1":2,"-3":4}', "{}", '{"1":"x","1":5}', '{"1":5,"1":"x"}', '{"1":1,"2":"2"}']
     days += ['{"1":1.0}', '{"1":null}', '{"x":1}', '{"1.0":1}', '{"1":{}}', "[]", "null", "{} x"]
