@@ -2,75 +2,50 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.metrics import Metric, MetricError, stack_metrics
+from adtally.operators.metrics import COLUMNAR, NESTED, SETTINGS, Metric, stack_metrics
 from adtally.sources.tables import IMPRESSION_COLUMNS
 
-logger = logging.getLogger(__name__)
-
 # What a definition in the table may use. Metrics written in code have no such limits.
 TABLE_AGGREGATES = ("count", "max", "min", "sum")
 TABLE_MEASURES = ("price_micros", "request_unixtime")
-
-# Definitions become part of the query plan, so a larger table is refused as a mistake.
-MAX_DEFINITIONS = 10_000
-
-
-@dataclass(frozen=True)
-class Definitions:
-    """The usable metrics of a table, and for each other one the reason why it is not."""
-
-    usable: list[Metric]
-    refused: dict[str, str]
+TABLE_GROUPS = tuple(name for name, kind in IMPRESSION_COLUMNS.items() if kind == "string")
 
 
-def read_definitions(configs: DataFrame) -> Definitions:
-    """Validate every row of a ``metric_configs`` table. A faulty row does not stop the others."""
-    rows = configs.take(MAX_DEFINITIONS + 1)
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} metric definitions")
-    definitions = Definitions(usable=[], refused={})
-    for row in sorted(rows, key=lambda row: row.metric_name):
-        try:
-            metric = Metric(
-                row.metric_name, row.agg_type, row.agg_func, row.group_cols, row.metric_cols
-            )
-            _check_table_limits(metric)
-        except MetricError as error:
-            logger.warning("skipping %s", error)
-            definitions.refused[row.metric_name] = error.reason
-        else:
-            definitions.usable.append(metric)
-    return definitions
+def read_definitions(configs: DataFrame) -> list[Metric]:
+    """The usable rows of a ``metric_configs`` table. Faulty ones are never fetched."""
+    usable = configs.where(_refusal().isNull()).select("metric_name", *SETTINGS)
+    return [Metric(*row) for row in sorted(usable.collect())]
 
 
-def refused_definitions(configs: DataFrame, definitions: Definitions) -> DataFrame:
+def refused_definitions(configs: DataFrame) -> DataFrame:
     """The rows of ``configs`` that cannot be used, each with its ``reason``."""
-    names, reasons = list(definitions.refused), list(definitions.refused.values())
-    reason = F.map_from_arrays(*(F.lit(texts).cast("array<string>") for texts in (names, reasons)))
-    return configs.withColumn("reason", reason[F.col("metric_name")]).dropna(subset="reason")
+    return configs.withColumn("reason", _refusal()).dropna(subset="reason")
 
 
-def defined_metrics(eligible: DataFrame, definitions: Definitions) -> DataFrame:
-    """``metric_name``, ``ifa`` and ``value`` for every usable definition and device."""
-    if definitions.usable:
-        return stack_metrics(eligible, definitions.usable)
+def defined_metrics(eligible: DataFrame, definitions: list[Metric]) -> DataFrame:
+    """``metric_name``, ``ifa`` and ``value`` for every definition and device."""
+    if definitions:
+        return stack_metrics(eligible, definitions)
     text = F.lit(None).cast("string")
     return eligible.select(text.alias("metric_name"), "ifa", text.alias("value")).limit(0)
 
 
-def _check_table_limits(metric: Metric) -> None:
-    if metric.agg_func not in TABLE_AGGREGATES:
-        raise MetricError(metric.name, f"the aggregate must be one of {TABLE_AGGREGATES}")
-    if len(metric.metric_cols) > 1 or metric.metric_cols[0] not in TABLE_MEASURES:
-        raise MetricError(metric.name, f"the value column must be one of {TABLE_MEASURES}")
-    if metric.group_cols[0] != "ifa":
-        raise MetricError(metric.name, "the first group column must be 'ifa'")
-    for column in metric.group_cols:
-        if IMPRESSION_COLUMNS.get(column) != "string":
-            raise MetricError(metric.name, f"{column!r} is not a text column of impressions")
+def _refusal() -> Column:
+    """The first requirement that a definition does not meet; null if it meets all."""
+    kind, aggregate, groups, values = map(F.col, SETTINGS)
+    one_measure = (F.size(values) == 1) & F.get(values, 0).isin(*TABLE_MEASURES)
+    all_text = F.forall(groups, lambda name: name.isin(*TABLE_GROUPS))
+    requirements = {
+        f"unknown kind, expected {COLUMNAR!r} or {NESTED!r}": kind.isin(COLUMNAR, NESTED),
+        f"the aggregate must be one of {TABLE_AGGREGATES}": aggregate.isin(*TABLE_AGGREGATES),
+        f"the value column must be one of {TABLE_MEASURES}": one_measure,
+        "the first group column must be 'ifa'": F.get(groups, 0) == "ifa",
+        "each group column must be a text column of impressions": all_text,
+        "a group column is repeated": F.array_distinct(groups) == groups,
+        "a plain metric can be grouped by the key only": (kind == NESTED) | (F.size(groups) == 1),
+        "a nested metric needs a second group column": (kind == COLUMNAR) | (F.size(groups) > 1),
+    }
+    return F.coalesce(*(F.when(~met.eqNullSafe(True), text) for text, met in requirements.items()))

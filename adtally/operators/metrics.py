@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from adtally.functions.columns import as_column
 from adtally.operators.joins import merge_by_key, union_all
 from adtally.operators.nesting import nest_json
 from adtally.operators.ranking import pick_per_group
+from adtally.sinks.scratch import materialize
 
 COLUMNAR = "columnar"
 NESTED = "struct_json"
@@ -100,6 +103,11 @@ class Metric:
         """Whether the value comes from one chosen row of each group."""
         return self.function in (F.max_by, F.min_by)
 
+    @property
+    def aggregates(self) -> bool:
+        """Whether the value is computed from all rows of each group."""
+        return self.function is not None and not self.picks_a_row
+
 
 def parse_metrics(configuration: Mapping[str, Mapping[str, Any]]) -> list[Metric]:
     """Validate a configuration; the ``MetricError`` for a faulty entry names it."""
@@ -119,18 +127,18 @@ def compute_metrics(rows: DataFrame, metrics: Sequence[Metric], key: str = "ifa"
         if names.count(name) > 1:
             raise MetricError(name, "the name is already in use")
     slots = _slots(metrics, rows.columns, key)
-    merged = merge_by_key([_compute(rows, batch) for batch in _passes(slots)], key)
+    merged = merge_by_key(_compute(rows, _passes(slots)), key)
     return merged.select(as_column(key), *slots).toDF(*names)
 
 
 def stack_metrics(rows: DataFrame, metrics: Sequence[Metric], key: str = "ifa") -> DataFrame:
     """One row per metric and ``key``: ``metric_name``, the key, and the ``value`` as text."""
-    stacked = []
-    for batch in _passes(_slots(metrics, rows.columns, key)):
+    stacked, passes = [], _passes(_slots(metrics, rows.columns, key))
+    for batch, table in zip(passes, _compute(rows, passes)):
         names = F.lit([metric.name for metric in batch.values()])
         values = F.array(*(F.col(slot).cast("string") for slot in batch))
         one_row_each = F.explode(F.map_from_arrays(names, values)).alias("metric_name", "value")
-        stacked.append(_compute(rows, batch).select(as_column(key), one_row_each))
+        stacked.append(table.select(as_column(key), one_row_each))
     return union_all(stacked).select("metric_name", as_column(key), "value")
 
 
@@ -151,26 +159,69 @@ def _passes(slots: Mapping[str, Metric]) -> list[dict[str, Metric]]:
     """Group the metrics into as few passes as possible: one for all aggregates of a grouping."""
     passes = defaultdict(dict)
     for slot, metric in slots.items():
-        aggregates = metric.function is not None and not metric.picks_a_row
-        passes[tuple(metric.group_cols) if aggregates else slot][slot] = metric
+        passes[tuple(metric.group_cols) if metric.aggregates else slot][slot] = metric
     return list(passes.values())
 
 
-def _compute(rows: DataFrame, batch: Mapping[str, Metric]) -> DataFrame:
-    """One pass: the key, and a column for each slot."""
+def _compute(rows: DataFrame, passes: Sequence[Mapping[str, Metric]]) -> list[DataFrame]:
+    """For each pass, the key and a column for each slot. ``rows`` is scanned once for all."""
+    if len(passes) > 1:
+        return list(map(_finish, _grouping_sets(rows, passes), passes))
+    (batch,) = passes
+    first = next(iter(batch.values()))
+    if first.aggregates:
+        rows = rows.groupBy(*map(as_column, first.group_cols)).agg(*_aggregates(batch, as_column))
+    return [_finish(rows, batch)]
+
+
+def _aggregates(batch: Mapping[str, Metric], value: Callable[[str], Column]) -> list[Column]:
+    return [
+        metric.function(*map(value, metric.metric_cols)).alias(slot)
+        for slot, metric in batch.items()
+        if metric.aggregates
+    ]
+
+
+def _grouping_sets(rows: DataFrame, passes: Sequence[Mapping[str, Metric]]) -> list[DataFrame]:
+    """The groups of each pass, from one stored aggregate with a grouping set per pass.
+
+    An aggregate sees values in its own set only. A pass without aggregates gets its distinct rows;
+    where they must be unique, a repeated one stays repeated, so that nesting still refuses it.
+    """
+    firsts = [next(iter(batch.values())) for batch in passes]
+    sets = [
+        list(dict.fromkeys([*first.group_cols, *(() if first.aggregates else first.metric_cols)]))
+        for first in firsts
+    ]
+
+    def only_in(numbers: list[int], name: str) -> Column:
+        return F.when(F.col("_set").isin(numbers), as_column(name))
+
+    keys = [
+        only_in([number for number, names in enumerate(sets) if name in names], name).alias(name)
+        for name in dict.fromkeys(chain(*sets))
+    ]
+    values = [_aggregates(batch, partial(only_in, [number])) for number, batch in enumerate(passes)]
+    expanded = rows.withColumn("_set", F.explode(F.lit(list(range(len(passes))))))
+    stored = materialize(
+        expanded.groupBy("_set", *keys).agg(F.count("*").alias("_rows"), *chain(*values))
+    )
+    tables = [stored.where(F.col("_set") == number) for number in range(len(passes))]
+    return [
+        table if first.function else table.union(table.where("_rows > 1"))
+        for first, table in zip(firsts, tables)
+    ]
+
+
+def _finish(groups: DataFrame, batch: Mapping[str, Metric]) -> DataFrame:
+    """Choose the rows that a pass picks, and nest its values below the key."""
     first_slot, first = next(iter(batch.items()))
-    groups = [as_column(name) for name in first.group_cols]
-    if first.picks_a_row or first.function is None:
+    if not first.aggregates:
         value, *order = first.metric_cols
         if first.picks_a_row:
             latest = first.function is F.max_by
-            rows = pick_per_group(rows, first.group_cols, value, order[::-1], latest=latest)
-        table = rows.select(*groups, as_column(value).alias(first_slot))
-    else:
-        aggregates = [
-            metric.function(*map(as_column, metric.metric_cols)).alias(slot)
-            for slot, metric in batch.items()
-        ]
-        table = rows.groupBy(*groups).agg(*aggregates)
+            groups = pick_per_group(groups, first.group_cols, value, order[::-1], latest=latest)
+        groups = groups.withColumn(first_slot, as_column(value))
+    table = groups.select(*map(as_column, first.group_cols), *batch)
     key, *levels = first.group_cols
     return nest_json(table, [key], levels, list(batch)) if levels else table

@@ -52,12 +52,11 @@ def configured_metrics_by_device(
 def metrics_from_config_table(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
 ) -> DataFrame:
-    """Every usable metric of the definitions table per device; the others are logged and saved."""
+    """Every usable metric of the definitions table per device; the others are set aside."""
     configs = read_table(spark, data_dir, "metric_configs")
-    definitions = read_definitions(configs)
-    Workspace(spark, "metrics").save(refused_definitions(configs, definitions), "refused")
+    Workspace(spark, "metrics").save(refused_definitions(configs), "refused")
     eligible = keep_eligible(read_table(spark, data_dir, "impressions"), run)
-    return defined_metrics(eligible, definitions)
+    return defined_metrics(eligible, read_definitions(configs))
 
 
 def columnar_device_metrics(

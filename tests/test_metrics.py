@@ -94,13 +94,28 @@ def test_each_unusable_row_of_the_table_is_reported(spark):
         ],
     )
     definitions = read_definitions(configs)
-    reasons = rows_of(refused_definitions(configs, definitions), "metric_name", "reason")
+    reasons = rows_of(refused_definitions(configs), "metric_name", "reason")
     hints = ["text column", "unknown kind", "aggregate", "value column", "first group column"]
     assert all(hint in reason for hint, (_, reason) in zip(hints, reasons, strict=True))
     nothing = defined_metrics(frame(spark, "impressions", [impression()]), definitions)
     assert (nothing.columns, nothing.count()) == (["metric_name", "ifa", "value"], 0)
 
 
+def test_any_number_of_drafts_leaves_the_good_definition(spark):
+    drafts = [(f"draft {number}", NESTED, "sum", ["ifa", None], []) for number in range(20_000)]
+    good = ("spend", COLUMNAR, "sum", ["ifa"], ["price_micros"])
+    assert read_definitions(frame(spark, "metric_configs", [*drafts, good])) == [Metric(*good)]
+
+
+def test_rows_that_must_be_unique_are_checked_beside_other_metrics(purchases):
+    prices = Metric("prices", NESTED, None, ["ifa", "app.id", "time"], ["price"])
+    metrics = [prices, Metric("spend", **SPEND)]
+    nested = '{"x":{"1":10,"2":30},"y":{"2":20}}'
+    assert rows_of(compute_metrics(purchases, metrics)) == [("d", nested, 60), (None, "{}", None)]
+    with pytest.raises(Exception, match="repeat a key"):
+        compute_metrics(purchases.union(purchases), metrics).collect()
+
+
 def test_a_row_of_the_table_may_have_any_name(spark):
     names = ["", "SPEND", "ifa", "spend", "value"]
     rows = [(name, COLUMNAR, "sum", ["ifa"], ["price_micros"]) for name in names]
