@@ -37,18 +37,41 @@ def window_counts(
     runs: Sequence[RunInstant],
     exchanges: AllowList = ALLOWED_EXCHANGES,
 ) -> DataFrame:
-    """Counts and ``ttl`` of one or more runs, told apart by ``run_unixtime``, from one scan."""
+    """Counts and ``ttl`` of one or more runs, told apart by ``run_unixtime``, from one scan.
+
+    The ends of the windows cut time into panes whose rows the same runs see. Rows are counted once,
+    per pane, and only those counts are copied to the runs.
+    """
     in_any_window = reduce(operator.or_, (run.covers() for run in runs))
     rows = exposures(impressions.where(in_any_window), exchanges=exchanges)
     instants = [F.lit(run.unixtime).cast("long") for run in runs]
-    instant = F.col("run_unixtime")
-    per_run = rows.withColumn(
-        "run_unixtime", instants[0] if len(runs) == 1 else F.explode(F.array(*instants))
-    ).where(F.col("request_unixtime").between(instant - WEEK, instant))
-    counts = count_impressions(per_run, (*COUNT_KEYS, "run_unixtime"))
+    instant, latest = F.col("run_unixtime"), F.col("max_request_unixtime")
+    if len(runs) == 1:
+        counts = count_impressions(rows).withColumn("run_unixtime", instants[0])
+    else:
+        starts = sorted({start for run in runs for start in (run.window_start, run.unixtime + 1)})
+        counts = (
+            count_impressions(rows.withColumn("pane", _pane(starts)), (*COUNT_KEYS, "pane"))
+            .withColumn("run_unixtime", F.explode(F.array(*instants)))
+            .where(latest.between(instant - WEEK, instant))
+            .groupBy(*COUNT_KEYS, "run_unixtime")
+            .agg(
+                F.sum("impressions").alias("impressions"),
+                F.max(latest).alias("max_request_unixtime"),
+            )
+        )
     return with_device_ttl(counts, instant, keys=("ifa", "run_unixtime"))
 
 
+def _pane(starts: Sequence[int]) -> Column:
+    """The last of the ascending ``starts`` that is not after the request, by bisection."""
+    middle = len(starts) // 2
+    if not middle:
+        return F.lit(starts[0])
+    is_earlier = F.col("request_unixtime") < starts[middle]
+    return F.when(is_earlier, _pane(starts[:middle])).otherwise(_pane(starts[middle:]))
+
+
 def changed_devices(history: DataFrame, earlier: RunInstant, later: RunInstant) -> DataFrame:
     """The devices whose counts differ between two runs, and how.
 

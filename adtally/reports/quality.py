@@ -164,6 +164,7 @@ def served_staleness(
 
     Each device's timeline gets a marker where a run that one of its requests saw became
     available. The marker works out what that run counted, and requests read it from there.
+    The timeline has one tick per second; the exchanges of that second ride along in a list.
     """
     time = F.col("request_unixtime")
     available = schedule.latest_run(time - load_delay) + load_delay
@@ -173,17 +174,24 @@ def served_staleness(
         history.select("ifa", F.inline(F.array(request, marker)))
         .groupBy("ifa", "time", "exchange")
         .agg(F.sum("shown").alias("shown"))
+        .groupBy("ifa", "time")
+        .agg(
+            F.sum("shown").alias("total"),
+            (F.min("shown") == 0).alias("is_marker"),
+            F.collect_list(F.struct("exchange", "shown")).alias("exchanges"),
+        )
     )
     shown, served, actual = F.col("shown"), F.col("served"), F.col("actual")
     lookback = Lookback("ifa", "time", reach=WEEK + load_delay + schedule.period)
     judged = lookback.apply(
         ticks,
-        actual=lookback.total(shown, WEEK, 1),
-        loaded=lookback.total(shown, WEEK + load_delay, load_delay),
-        served=lookback.latest(F.when(shown == 0, F.col("loaded"))),
+        actual=lookback.total("total", WEEK, 1),
+        loaded=lookback.total("total", WEEK + load_delay, load_delay),
+        served=lookback.latest(F.when(F.col("is_marker"), F.col("loaded"))),
     )
     return (
-        judged.where(shown > 0)
+        judged.select("time", served, actual, F.inline("exchanges"))
+        .where(shown > 0)
         .groupBy(day_start("time").alias("day_start"), "exchange")
         .agg(
             F.sum(shown).alias("impressions"),

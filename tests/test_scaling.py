@@ -9,11 +9,15 @@ from adtally.features import eligibility
 from adtally.features.counts import window_counts
 from adtally.jobs.ingest import impression_table
 from adtally.operators.joins import lookup, with_group_summary
+from adtally.operators.lookback import Lookback
 from adtally.plans import audience, devices, metrics, publishing, quality, store
+from adtally.reports.quality import served_staleness
+from adtally.schedule import Schedule
 from adtally.session import overridden
+from adtally.sinks.scratch import Workspace
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
-from tests.support import NOW, RUN, rows_of
+from tests.support import NOW, RUN, frame, impression, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,6 +52,40 @@ def test_five_levels_of_nesting_take_two_shuffles(spark, small_tables, runs):
     assert final_plan(outputs.build_documents(runs)).count("Exchange") == 2
 
 
+def test_rows_are_counted_before_they_are_copied_to_their_runs(spark, small_tables):
+    runs = [RUN.shifted(-900 * steps) for steps in range(4)]
+    plan = final_plan(window_counts(read_table(spark, small_tables, "impressions"), runs))
+    between_copying_and_scan = plan.split("FileScan")[0].split("Generate explode")[-1]
+    assert "partial_count(1)" in between_copying_and_scan
+
+
+@pytest.mark.parametrize(
+    "plan", [metrics.configured_metrics_by_device, metrics.metrics_from_config_table]
+)
+def test_configured_metrics_take_one_scan(spark, small_tables, plan, monkeypatch):
+    steps, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda *given: steps.append(given[1]) or save(*given))
+    steps.append(plan(spark, small_tables))
+    assert "".join(map(final_plan, steps)).count("impressions.parquet") == 1
+
+
+def test_a_timeline_has_one_tick_per_second_whatever_the_traffic(spark, monkeypatch):
+    timelines, apply = [], Lookback.apply
+
+    def recording(lookback, ticks, **columns):
+        timelines.append(ticks)
+        return apply(lookback, ticks, **columns)
+
+    monkeypatch.setattr(Lookback, "apply", recording)
+    rows = [
+        impression(exchange=exchange, request_unixtime=NOW + 120 + second)
+        for exchange in eligibility.ALLOWED_EXCHANGES * 3
+        for second in range(100)
+    ]
+    report = served_staleness(frame(spark, "impressions", rows), Schedule())
+    assert timelines[0].count() == 100 and rows_of(report, "impressions") == [(300,)] * 7
+
+
 def test_distant_arrival_days_are_not_read(spark, small_tables, tmp_path):
     history = impression_table(spark, str(tmp_path))
     history.append(read_table(spark, small_tables, "impressions"))
