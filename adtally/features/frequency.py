@@ -15,16 +15,21 @@ PRIOR_SPANS = {"prior_1h": HOUR, "prior_1d": DAY, "prior_7d": WEEK}
 
 
 def with_prior_exposure(
-    history: DataFrame, spans: Mapping[str, int] = PRIOR_SPANS, *, recency: bool = False
+    history: DataFrame,
+    spans: Mapping[str, int] = PRIOR_SPANS,
+    *,
+    recency: bool = False,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Add one column per span: the device's impressions in that many seconds before this one.
 
     Impressions of the same second never count each other. ``recency`` also adds
     ``seconds_since_previous``, however long ago that was; it is null for a device's first second.
+    ``weight`` is the number of impressions that a row stands for.
     """
     tick_keys = ["ifa", "request_unixtime"]
     lookback = Lookback(*tick_keys, reach=max(spans.values()))
-    ticks = history.groupBy(*tick_keys).agg(F.count("*").alias("shown"))
+    ticks = history.groupBy(*tick_keys).agg(F.sum(F.lit(weight)).alias("shown"))
     columns = {name: lookback.total("shown", span, 1) for name, span in spans.items()}
     is_real = F.col("shown") > 0
     if recency:

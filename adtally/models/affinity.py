@@ -1,24 +1,26 @@
 """In which further apps a device is likely to be reachable.
 
-The model is a set of ranked lists. Each *context* app has one: the apps used by the devices that
-count it among their favourites. One more list, with a null context, ranks apps for everyone. An
-app's score for a device is its best share in the lists that apply to the device.
+Devices and apps are grouped together into a fixed number of *tastes*. A device leans to the tastes
+of all its apps, and an app to the tastes of all its devices. Each taste ranks the apps by how much
+its devices use them, and a device is offered the list of its strongest taste.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import lookup, with_group_summary
-from adtally.operators.ranking import rank_by_count, top_per_group, top_with_totals
+from adtally.functions.columns import or_zero, using
+from adtally.operators.joins import lookup
+from adtally.operators.ranking import rank_by_count, top_per_group
 from adtally.sinks.scratch import materialize
 
-FAVOURITES = 3
-
-# Devices added to the denominator of every share, so that tiny contexts do not look certain.
+# Edges of average taste that are added to every taste, so that small ones do not look certain.
 SMOOTHING = 20
 
+# The places of a list that one row asks for, so that a device of many apps is spread over tasks.
+_PAGE = 1000
+
 
 def app_usage(week: DataFrame) -> DataFrame:
     """``impressions`` per device and app, computed once: the input of training and scoring."""
@@ -26,49 +28,68 @@ def app_usage(week: DataFrame) -> DataFrame:
     return materialize(known.groupBy("ifa", "app_id").agg(F.count("*").alias("impressions")))
 
 
-def train_affinity(usage: DataFrame, model_folder: str) -> None:
-    """Save the lists. Each app of a device is counted in a fixed number of them, never paired."""
-    counts = (
-        lookup(usage, _contexts(usage), ["ifa"])
-        .select(F.explode("contexts").alias("context"), "app_id")
-        .groupBy("context", "app_id")
-        .agg(F.count("*").alias("devices"))
-    )
-    # Every device of a context uses the context app, so its audience is the list's largest count.
-    audience = F.when(F.col("context").isNull(), F.sum("devices")).otherwise(F.max("devices"))
-    shares = with_group_summary(counts, ["context"], {"audience": audience})
-    ranked = rank_by_count(shares, ["context"], "devices", "app_id")
-    score = (F.col("devices") / (F.col("audience") + SMOOTHING)).alias("score")
-    ranked.select("context", "rank", "app_id", score).write.parquet(model_folder)
+def train_affinity(usage: DataFrame, model_folder: str, tastes: int = 16, steps: int = 3) -> None:
+    """Save how each app leans, and the list of each taste. The most popular apps are the seeds.
+
+    Every edge counts in every step, at a cost of ``tastes`` numbers. Apps are never paired.
+    """
+    popular = usage.groupBy("app_id").count().orderBy(F.desc("count"), "app_id").limit(tastes)
+    seeds = F.lit([row.app_id for row in popular.collect()]).cast("array<string>")
+    own_seed = F.transform(seeds, lambda seed: (seed == F.col("app_id")).cast("double"))
+    apps, edges = popular.select("app_id", own_seed.alias("leaning")), usage.count()
+
+    for _ in range(steps):
+        # Squaring favours a device's main tastes, which drives the tastes apart.
+        mix = _as_shares(F.transform("leaning", lambda pull: pull * pull))
+        devices = _device_leanings(usage, apps, tastes).select("ifa", mix.alias("mix"))
+        users = [F.sum(F.col("mix")[taste] + F.lit(SMOOTHING) / edges) for taste in range(tastes)]
+        per_app = lookup(usage, devices, ["ifa"]).groupBy("app_id")
+        counted = materialize(per_app.agg(F.array(*users).alias("users")))
+        totals = counted.agg(*(F.sum(F.col("users")[taste]) for taste in range(tastes))).first()
+        sizes = F.lit(list(totals)).cast("array<double>")
+        shares = F.zip_with("users", sizes, lambda own, size: own / size)
+        apps = counted.select("app_id", _as_shares(shares).alias("leaning"))
+
+    apps.write.parquet(f"{model_folder}/apps")
+    entries = counted.select("app_id", F.posexplode("users").alias("taste", "users"))
+    rounded = entries.withColumn("users", F.round("users", 2))
+    ranked = rank_by_count(rounded, ["taste"], "users", "app_id")
+    score = (F.col("users") / sizes[F.col("taste")]).alias("score")
+    ranked.select("taste", "rank", "app_id", score).write.parquet(f"{model_folder}/lists")
 
 
 def recommend_apps(usage: DataFrame, model_folder: str, count: int = 5) -> DataFrame:
     """The ``count`` best-scoring apps that each device has not been seen in.
 
-    A device with n apps finds them within the first n + ``count`` places of its lists, so the
+    A device with n apps finds them within the first n + ``count`` places of its list, so the
     result is exact although only those places are fetched.
     """
-    lists = usage.sparkSession.read.parquet(model_folder)
+    read = usage.sparkSession.read.parquet
+    apps, lists = read(f"{model_folder}/apps"), read(f"{model_folder}/lists")
+    tastes = max((len(row.leaning) for row in apps.take(1)), default=1)
+    strongest = F.array_position("leaning", F.array_max("leaning")) - 1
+    last, page = F.col("apps") + count, F.col("page")
     places = (
-        _contexts(usage)
-        .withColumn("context", F.explode("contexts"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("apps") + count)))
-    )
-    candidates = (
-        lookup(places, lists, ["context", "rank"])
-        .groupBy("ifa", "app_id")
-        .agg(F.max("score").alias("score"))
-        .join(usage, ["ifa", "app_id"], "left_anti")
+        _device_leanings(usage, apps, tastes)
+        .select("ifa", "apps", strongest.alias("taste"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+        .repartition("ifa", "page")
+        .withColumn("rank", F.explode(F.sequence(page, F.least(page + _PAGE - 1, last))))
     )
-    best = top_per_group(candidates, ["ifa"], [F.desc("score"), F.asc("app_id")], count, "app_rank")
+    candidates = lookup(places, lists, ["taste", "rank"]).join(usage, ["ifa", "app_id"], "anti")
+    best = top_per_group(candidates, ["ifa"], [F.col("rank")], count, "app_rank")
     return best.select("ifa", "app_rank", "app_id", "score")
 
 
-def _contexts(usage: DataFrame) -> DataFrame:
-    """Per device, its number of ``apps`` and the ``contexts`` whose lists apply to it."""
-    order = [F.desc("impressions"), F.asc("app_id")]
-    favourites = top_with_totals(usage, ["ifa"], order, FAVOURITES, totals={"apps": F.lit(1)})
-    everyone = F.lit(None).cast("string")
-    return favourites.groupBy("ifa", "apps").agg(
-        F.array_append(F.collect_list("app_id"), everyone).alias("contexts")
-    )
+def _device_leanings(usage: DataFrame, apps: DataFrame, tastes: int) -> DataFrame:
+    """Per device, its number of ``apps`` and the sum of their leanings, weighted by use."""
+    weight = F.log1p("impressions")
+    pulls = [or_zero(F.sum(weight * F.get("leaning", taste))) for taste in range(tastes)]
+    edges = lookup(usage, apps, ["app_id"], "left")
+    return edges.groupBy("ifa").agg(F.count("*").alias("apps"), F.array(*pulls).alias("leaning"))
+
+
+def _as_shares(amounts: Column) -> Column:
+    """An array scaled to a sum of 1; zeros stay zeros."""
+    total = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
+    return using(total, lambda by: F.transform(amounts, lambda x: or_zero(F.try_divide(x, by))))

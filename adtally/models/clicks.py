@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.features.frequency import frequency_bucket, with_prior_exposure
@@ -13,35 +13,49 @@ from adtally.models.logistic import fit_logistic, with_probability
 from adtally.schedule import WEEK, RunInstant
 from adtally.sinks.scratch import materialize
 
+CONTEXT = ["exchange", "adunit", "activity", "app_id"]
+
 # "weeks_ago" gives each past week a level of its own. Scoring uses that of the latest, so neither
 # drift nor the first week of a history, whose frequencies are too low, shifts the probabilities.
-FEATURES = ["exchange", "adunit", "activity", "app_id", "frequency", "weeks_ago"]
-
-# Bounds the size of the model, which every task holds.
-MAX_HASH_SLOTS = 2**22
+FEATURES = [*CONTEXT, "frequency", "weeks_ago"]
 
 
 def train_click_model(
-    history: DataFrame, responses: DataFrame, run: RunInstant, model_folder: str
+    history: DataFrame,
+    responses: DataFrame,
+    run: RunInstant,
+    model_folder: str,
+    hash_slots: int = 2**18,
 ) -> None:
     """Learn from the impressions whose time to be clicked was over by ``run``, and save the model.
 
     All features are categories, so impressions collapse into one weighted example per context
     and outcome. The optimiser's passes then cost the same whatever the traffic.
+
+    Categories are hashed to ``hash_slots`` coefficients, which every task holds. With c categories,
+    about c / ``hash_slots`` of them share a coefficient, so keep it well above the number of apps.
     """
     settled = history.where(F.col("request_unixtime") <= run.unixtime - CLICK_WINDOW)
     known_responses = responses.where(F.col("response_unixtime") <= run.unixtime)
+    # An impression that no click can name has no label, but it adds to the device's frequency.
+    label = F.when(F.col("request_id").isNotNull(), F.col("is_clicked").cast("double"))
+    moments = materialize(
+        with_clicked(settled, known_responses)
+        .groupBy("ifa", "request_unixtime", *CONTEXT, label.alias("label"))
+        .count()
+    )
     examples = materialize(
-        with_clicked(_requests(settled), known_responses)
+        _with_frequency(moments, F.col("count"))
+        .dropna(subset="label")
         .withColumn("weeks_ago", period_number(run.unixtime - F.col("request_unixtime"), WEEK))
-        .groupBy(*FEATURES, F.col("is_clicked").cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
+        .groupBy(*FEATURES, "label")
+        .agg(F.sum("count").cast("double").alias("weight"))
     )
     hasher = FeatureHasher(
         inputCols=FEATURES,
         categoricalCols=FEATURES,
         outputCol="features",
-        numFeatures=_hash_slots(examples),
+        numFeatures=hash_slots,
     )
     fit_logistic(examples, hasher).save(model_folder)
 
@@ -53,7 +67,8 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     still to come when the request was made.
     """
     time = F.col("request_unixtime")
-    requests = _requests(history.where(time.between(after - WEEK, until))).where(time > after)
+    recent = _with_frequency(history.where(time.between(after - WEEK, until)))
+    requests = recent.where(time > after).dropna(subset="request_id")
     first_showing = F.min(F.struct("request_unixtime", "probability"))
     return (
         with_probability(requests.withColumn("weeks_ago", F.lit(0)), model_folder)
@@ -62,13 +77,7 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     )
 
 
-def _hash_slots(examples: DataFrame) -> int:
-    """A power of two that is many times the number of categories, so that few share a slot."""
-    categories = sum(examples.agg(*map(F.approx_count_distinct, FEATURES)).first())
-    return min(16 << categories.bit_length(), MAX_HASH_SLOTS)
-
-
-def _requests(history: DataFrame) -> DataFrame:
-    """The impressions that a click can name, with the device's ``frequency`` among them all."""
-    exposed = with_prior_exposure(history, {"frequency": WEEK}).dropna(subset="request_id")
+def _with_frequency(history: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Add the bucket of the device's impressions in the week before, as ``frequency``."""
+    exposed = with_prior_exposure(history, {"frequency": WEEK}, weight=weight)
     return exposed.withColumn("frequency", frequency_bucket(F.col("frequency")))

@@ -20,6 +20,9 @@ def train_forecast(
 ) -> None:
     """Learn from earlier instants, whose outcome is known by ``run``, and save the model.
 
+    ``snapshots`` is the number of those instants, ``horizon`` seconds apart. Each gives an example
+    for every device of its week; older history is not used.
+
     The model is linear in recent counts, so it holds for devices far busier than any it has seen.
     Examples are weighted by the inverse of their volume, as the variance of a count grows with
     it; that also makes the fitted values add up to the observed total.

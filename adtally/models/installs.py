@@ -27,7 +27,11 @@ def train_install_model(
     horizon: int = HORIZON,
     snapshots: int = 3,
 ) -> None:
-    """Learn from earlier instants, whose outcome is known by ``run``, and save the model."""
+    """Learn from earlier instants, whose outcome is known by ``run``, and save the model.
+
+    ``snapshots`` is the number of those instants, ``horizon`` seconds apart. Each gives an example
+    for every device of its week; older history is not used.
+    """
     examples = _features(history, responses, training_instants(run, horizon, snapshots), horizon)
     inputs = ["quiet_days", *(f"log_{name}" for name in _AMOUNTS)]
     labelled = examples.select(

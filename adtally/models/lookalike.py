@@ -10,6 +10,8 @@ from adtally.operators.joins import fits_broadcast, lookup, with_group_summary
 from adtally.schedule import RunInstant
 from adtally.sinks.scratch import materialize
 
+_EDGES_PER_SLICE = 256
+
 
 def lookalike_devices(
     usage: DataFrame,
@@ -24,23 +26,22 @@ def lookalike_devices(
     their apps and apps pass it back, in proportion to impressions; ``damping`` of the result is
     kept and the rest returns to the installers.
 
-    Only one number per app is carried from step to step. If the apps fit a broadcast, which also
-    bounds the edges of any one device, the edges are laid out by device once and never move.
-    Otherwise they are shuffled in each step, with large apps and devices split.
+    Only one number per app is carried from step to step, and broadcast if the apps fit. The edges
+    are laid out once, by device, with those of a busy device split into slices.
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
     apps_fit = fits_broadcast(usage.select("app_id").distinct())
-    edges = _edges(usage, responses, run)
-    edges = (edges.repartition("ifa").sortWithinPartitions("ifa") if apps_fit else edges).persist()
+    layout = ["ifa", "slice"]
+    edges = _edges(usage, responses, run).repartition(*layout).sortWithinPartitions(*layout)
+    edges.persist()
 
     def with_offers(offers: DataFrame) -> DataFrame:
         return lookup(edges, F.broadcast(offers) if apps_fit else offers, ["app_id"])
 
-    def with_scores(scores: DataFrame) -> DataFrame:
-        if apps_fit:
-            return edges.join(scores.hint("merge"), "ifa")
-        return lookup(edges, scores, ["ifa"])
+    def with_scores(devices: DataFrame) -> DataFrame:
+        slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        return edges.join(devices.select("ifa", slices, "score").hint("merge"), layout)
 
     try:
         installers = edges.where("is_installer").select("ifa").distinct().count()
@@ -53,15 +54,19 @@ def lookalike_devices(
         scored_edges = edges.withColumn("score", base)
         for _ in range(steps):
             offers = materialize(scored_edges.groupBy("app_id").agg(offer))
-            devices = with_offers(offers).groupBy("ifa", "is_installer").agg(score)
-            scored_edges = with_scores(devices.drop("is_installer"))
-        return materialize(devices)
+            devices = with_offers(offers).groupBy("ifa", "slices", "is_installer").agg(score)
+            scored_edges = with_scores(devices)
+        return materialize(devices.drop("slices"))
     finally:
         edges.unpersist()
 
 
 def _edges(usage: DataFrame, responses: DataFrame, run: RunInstant) -> DataFrame:
     installers = installs(responses).where(run.covers("response_unixtime")).select("ifa").distinct()
-    totalled = with_group_summary(usage, ["ifa"], {"device_impressions": F.sum("impressions")})
+    totals = {
+        "device_impressions": F.sum("impressions"),
+        "slices": F.ceil(F.count("*") / _EDGES_PER_SLICE),
+    }
+    totalled = with_group_summary(usage, ["ifa"], totals)
     marked = lookup(totalled, installers.withColumn("is_installer", F.lit(True)), ["ifa"], "left")
-    return marked.fillna(False)
+    return marked.fillna(False).withColumn("slice", F.pmod(F.xxhash64("app_id"), F.col("slices")))

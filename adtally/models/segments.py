@@ -1,72 +1,100 @@
-"""Audience segments: devices clustered by the mix of ad units that they see."""
+"""Audience segments: devices clustered by the mix of ad units that they see.
+
+Ad units are free text, so there may be any number of them. A mix is therefore held as rows of
+device, ad unit and share, and so are the means of the segments.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import or_zero
+from adtally.functions.columns import or_zero, sum_if
+from adtally.operators.joins import lookup, with_group_summary
+from adtally.operators.ranking import rank_by_count
 from adtally.sinks.scratch import materialize
 
-# Each ad unit is a dimension of every vector. More than this means the column is not a taxonomy.
-MAX_AD_UNITS = 10_000
+# The width of the sketches from which the first segments are found.
+_SKETCH_WIDTH = 64
 
 _SCHEMA = "ifa string, impressions bigint, segment int, distance double"
 
 
 def segment_devices(
-    week: DataFrame, centres_folder: str, segments: int = 6, seed: int = 1
+    week: DataFrame, centres_folder: str, segments: int = 6, seed: int = 1, unsettled: float = 0.01
 ) -> DataFrame:
     """Give each device a ``segment`` by k-means, and its ``distance`` from the segment's mean.
 
-    The means are saved to ``centres_folder`` as ``segment``, ``adunit`` and ``share``.
+    K-means on short sketches gives a start. Steps on the exact mixes follow until at most the share
+    ``unsettled`` of the devices is nearer to another mean than to its own. The means are saved to
+    ``centres_folder`` as ``segment``, ``adunit`` and ``share``.
     """
-    spark = week.sparkSession
-    counts = materialize(week.groupBy("ifa", "adunit").count())
-    found = counts.select("adunit").distinct().take(MAX_AD_UNITS + 1)
-    adunits = sorted(row.adunit for row in found)
-    if len(adunits) > MAX_AD_UNITS:
-        raise ValueError(f"more than {MAX_AD_UNITS} distinct ad units")
-    if not adunits:
-        return spark.createDataFrame([], _SCHEMA)
-
-    devices = _mixes(counts, adunits)
-    assigned = materialize(_cluster(devices, segments, seed))
-    mean = vector_to_array(Summarizer.mean(array_to_vector("mix")))
-    centres = materialize(assigned.groupBy("segment").agg(mean.alias("centre")))
-    shares = F.explode(F.map_from_arrays(F.lit(adunits), "centre")).alias("adunit", "share")
-    centres.select("segment", shares).write.parquet(centres_folder)
-
-    squares = F.zip_with("mix", "centre", lambda own, typical: (own - typical) * (own - typical))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # The centres are one row per segment, of at most MAX_AD_UNITS numbers.
-    return assigned.join(F.broadcast(centres), "segment").select(
-        "ifa", "impressions", "segment", distance.alias("distance")
-    )
+    counts = week.groupBy("ifa", "adunit").count()
+    mixes = materialize(with_group_summary(counts, ["ifa"], {"impressions": F.sum("count")}))
+    if mixes.isEmpty():
+        return week.sparkSession.createDataFrame([], _SCHEMA)
+
+    assigned = materialize(_cluster(_sketches(mixes), segments, seed))
+    own, nearest = F.col("squares")[F.col("segment")], F.array_min("squares")
+    while True:
+        centres, measured = _measure(mixes, assigned, segments)
+        if measured.agg(F.avg((own > nearest).cast("int"))).first()[0] <= unsettled:
+            break
+        moved = (F.array_position("squares", nearest) - 1).cast("int")
+        assigned = measured.select("ifa", moved.alias("segment"))
 
+    shares = centres.select(F.posexplode("centre").alias("segment", "share"), "adunit")
+    shares.dropna(subset="share").select("segment", "adunit", "share").write.parquet(centres_folder)
+    return measured.select("ifa", "impressions", "segment", F.sqrt(own).alias("distance"))
 
-def _mixes(counts: DataFrame, adunits: list[str]) -> DataFrame:
-    """Per device, the share of its impressions in each of ``adunits``."""
-    seen, impressions = F.col("seen"), F.col("impressions")
-    mix = F.transform(F.lit(adunits), lambda adunit: or_zero(seen[adunit]) / impressions)
+
+def _sketches(mixes: DataFrame) -> DataFrame:
+    """Each mix as a count sketch, in which the most common ad units never share a coordinate."""
+    ranked = rank_by_count(mixes.groupBy("adunit").count(), [], "count", "adunit").drop("count")
+    sign = F.hash("adunit").bitwiseAND(1) * 2 - 1
+    coordinates = F.sequence(F.lit(0), F.lit(_SKETCH_WIDTH - 1))
+    sketch = F.transform(coordinates, lambda at: or_zero(F.col("sums")[at]) / F.col("impressions"))
     return (
-        counts.groupBy("ifa")
-        .agg(
-            F.sum("count").alias("impressions"),
-            F.map_from_entries(F.collect_list(F.struct("adunit", "count"))).alias("seen"),
-        )
-        .select("ifa", "impressions", mix.alias("mix"))
+        lookup(mixes, ranked, ["adunit"])
+        .groupBy("ifa", "impressions", (F.col("rank") % _SKETCH_WIDTH).cast("int").alias("at"))
+        .agg(F.sum(sign * F.col("count")).alias("sum"))
+        .groupBy("ifa", "impressions")
+        .agg(F.map_from_entries(F.collect_list(F.struct("at", "sum"))).alias("sums"))
+        .select("ifa", sketch.alias("sketch"))
+        .transform(materialize)
     )
 
 
 def _cluster(devices: DataFrame, segments: int, seed: int) -> DataFrame:
     # Light devices share a few mixes, so distinct mixes with weights are far fewer to iterate on.
-    features = array_to_vector("mix").alias("features")
-    mixes = materialize(devices.groupBy("mix").count()).select(features, "count")
+    features = array_to_vector("sketch").alias("features")
+    distinct = materialize(devices.groupBy("sketch").count()).select(features, "count")
     kmeans = KMeans(
         k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=1e-3
     )
-    return kmeans.fit(mixes).transform(devices.select("*", features)).drop("features")
+    # The block solver fails when there are fewer distinct mixes than segments.
+    model = kmeans.setSolver("row").fit(distinct)
+    return model.transform(devices.select("ifa", features)).drop("features")
+
+
+def _measure(mixes: DataFrame, assigned: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
+    """Per ad unit the ``centre`` of each segment, and per device its ``squares`` of distance.
+
+    Both are arrays by segment, with null for a segment that has no device.
+    """
+    sizes = dict(assigned.groupBy("segment").count().collect())
+    members, share = lookup(mixes, assigned, ["ifa"]), F.col("count") / F.col("impressions")
+    means = [sum_if(F.col("segment") == s, share) / F.lit(sizes.get(s)) for s in range(segments)]
+    centres = materialize(members.groupBy("adunit").agg(F.array(*means).alias("centre")))
+
+    # Ad units that a device has not seen add what they add to the distance from the origin.
+    typical = [F.col("centre")[s] for s in range(segments)]
+    from_origin = centres.agg(*(F.sum(mean * mean) for mean in typical)).first()
+    squares = [
+        F.abs(F.round(F.sum(share * (share - 2 * mean)) + F.lit(base), 13))
+        for mean, base in zip(typical, from_origin)
+    ]
+    devices = lookup(members, centres, ["adunit"]).groupBy("ifa", "impressions", "segment")
+    return centres, materialize(devices.agg(F.array(*squares).alias("squares")))

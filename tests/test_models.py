@@ -1,12 +1,13 @@
 """Models against what happened after their run, and their independence from it."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.features.eligibility import exposures
 from adtally.models import anomalies, lookalike
@@ -111,32 +112,43 @@ def test_recommended_apps_beat_the_most_popular_ones(spark, large_tables):
 
 
 def test_recommendations_equal_scoring_every_app_for_every_device(spark, awkward_tables):
-    usage = defaultdict(Counter)
     rows = truth(awkward_tables, f"SELECT ifa, app_id FROM {WEEK} WHERE app_id NOTNULL")
-    for ifa, app in rows.itertuples(index=False):
-        usage[ifa][app] += 1
-    contexts = {
-        ifa: [None, *sorted(sorted(apps), key=apps.get, reverse=True)[:3]]
-        for ifa, apps in usage.items()
-    }
-    lists = defaultdict(Counter)
-    for ifa, apps in usage.items():
-        for context in contexts[ifa]:
-            lists[context].update(apps.keys())
-    audience = {context: apps[context] for context, apps in lists.items()}
-    audience[None] = lists[None].total()
-
-    expected = []
-    for ifa, apps in usage.items():
-        scores = [
-            max(lists[context][app] / (audience[context] + 20) for context in contexts[ifa])
-            for app in lists[None].keys() - apps.keys()
-        ]
-        expected += [(ifa, *ranked) for ranked in enumerate(sorted(scores, reverse=True)[:5], 1)]
+    usage = Counter(rows.itertuples(index=False))
+    devices, apps = sorted(set(rows.ifa)), sorted(set(rows.app_id))
+    weights = np.log1p([[usage[ifa, app] for app in apps] for ifa in devices])
+    edges = weights > 0
+
+    def as_shares(amounts):
+        return amounts / amounts.sum(axis=1, keepdims=True).clip(1e-300)
+
+    leanings = np.eye(len(apps))[:, np.argsort(-edges.sum(axis=0), kind="stable")[:16]]
+    for _ in range(3):
+        users = edges.T @ (as_shares((weights @ leanings) ** 2) + 20 / edges.sum())
+        leanings = as_shares(users / users.sum(axis=0))
+    scores = (users.round(2) / users.sum(axis=0)).T[(weights @ leanings).argmax(axis=1)]
+    expected = [
+        (ifa, *ranked)
+        for ifa, own, seen in zip(devices, scores, edges)
+        for ranked in enumerate(sorted(own[~seen].tolist(), reverse=True)[:5], 1)
+    ]
     named = learning.app_affinity(spark, awkward_tables)
     assert_same_rows(named.drop("app_id").collect(), expected)
 
 
+def test_a_taste_follows_all_apps_of_a_device_and_not_just_its_favourites(spark, tmp_path):
+    edges = [
+        (f"{kind}{user}", f"{kind}{app}", 1)
+        for kind in ("game", "news")
+        for user in range(30)
+        for app in range(8)
+    ]
+    edges += [("mixed", f"game{app}", 2) for app in range(3)]
+    edges += [("mixed", f"news{app}", 1) for app in range(7)]
+    usage = frame(spark, "ifa string, app_id string, impressions bigint", edges)
+    train_affinity(usage, str(tmp_path))
+    assert recommend_apps(usage, str(tmp_path), 1).where("ifa = 'mixed'").first().app_id == "news7"
+
+
 def test_recommendations_last_until_the_apps_run_out(spark, tmp_path):
     apps = {"all": range(40), "nearly all": range(38), "one": [0], "another": [1]}
     rows = [impression(ifa=device(who), app_id=str(app)) for who in apps for app in apps[who]]
@@ -169,6 +181,18 @@ def test_segments_are_tight_and_their_centres_are_saved(spark, tables, request,
     assert (own**2).sum() <= 0.65 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_allow_any_number_of_ad_units(spark, tmp_path):
+    own_unit, shared_unit = F.col("id") + 6, F.col("id") % 3000 % 6
+    week = spark.range(20_000).select(
+        (F.col("id") % 3000).cast("string").alias("ifa"),
+        F.explode(F.array(own_unit, shared_unit).cast("array<string>")).alias("adunit"),
+    )
+    found = segment_devices(week, str(tmp_path / "centres")).collect()
+    assert len(found) == 3000 and {row.segment for row in found} == set(range(6))
+    # A single segment would give 0.245, and the best six 0.038.
+    assert 0.037 < np.mean([row.distance**2 for row in found]) < 0.5 * 0.245
+
+
 def test_a_slow_robot_that_passes_every_threshold_scores_highest(spark, tmp_path):
     chance = random.Random(4)
     rows = [
@@ -204,11 +228,12 @@ def test_anomaly_signals_equal_their_sql(spark, awkward_tables):
     assert_same_rows(rows_of(scored, "ifa", *anomalies.SIGNALS), expected.itertuples(index=False))
 
 
-def test_lookalike_scores_do_not_depend_on_the_broadcast(spark, monkeypatch):
+def test_lookalike_scores_do_not_depend_on_the_broadcast_or_the_slices(spark, monkeypatch):
     edges = [("a", "x", 1), ("b", "x", 3), ("b", "y", 1), ("c", "z", 1)]
     usage = frame(spark, "ifa string, app_id string, impressions bigint", edges)
     responses = frame(spark, "ad_responses", [(1, None, "a", "install", NOW)])
     monkeypatch.setattr(lookalike, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(lookalike, "_EDGES_PER_SLICE", 1)
     scores = dict(rows_of(lookalike.lookalike_devices(usage, responses, RUN, 1), "ifa", "score"))
     assert scores == pytest.approx({"a": 0.15 + 0.85 / 4, "b": 0.85 * 3 / 4, "c": 0})
 
