@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,35 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """Bytes in all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def data_folders(spark: SparkSession, root: str, folder: str = ".") -> Iterator[str]:
+    """Relative paths of the folders that hold data files, passing over hidden ones as Spark does.
+
+    The files of an innermost folder are not fetched beyond the first.
+    """
+    file_system, hadoop_path = _resolve(spark, f"{root}/{folder}")
+    if not file_system.exists(hadoop_path):
+        return
+    entries, has_data = file_system.listStatusIterator(hadoop_path), False
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        if entry.isDirectory():
+            yield from data_folders(spark, root, f"{folder}/{name}".removeprefix("./"))
+        elif not has_data:
+            has_data = True
+            yield folder
+            if file_system.getContentSummary(hadoop_path).getDirectoryCount() == 1:
+                return
+
+
 def children(spark: SparkSession, folder: str) -> dict[str, int]:
     """Name and modification time, in milliseconds, of what a folder holds, if it exists."""
     file_system, hadoop_path = _resolve(spark, folder)
@@ -37,11 +67,33 @@ def children(spark: SparkSession, folder: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getModificationTime() for status in found}
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder."""
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.exists(hadoop_path) or not file_system.mkdirs(hadoop_path):
         raise OSError(f"cannot create {path} as a new folder")
+
+
+class OwnFolder:
+    """A folder that is created new. The library removes nothing outside such folders."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        make_folder(spark, path)
+        self._spark = spark
+        self.path = qualified(spark, path)
+
+    def remove(self, path: str) -> None:
+        """Remove this folder or something inside it. Any other path is refused."""
+        if not f"{qualified(self._spark, path)}/".startswith(f"{self.path}/"):
+            raise PermissionError(f"{path} is not inside {self.path}")
+        file_system, hadoop_path = _resolve(self._spark, path)
+        file_system.delete(hadoop_path, True)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    make_folder(spark, path)
+    file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
@@ -13,6 +14,7 @@ from adtally.sinks import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_BUCKETS = 4096
 
 
 class VersionedTable:
@@ -22,8 +24,11 @@ class VersionedTable:
     So a stop midway leaves the version before it readable, and writing a version a second time,
     as a replayed micro-batch does, has no effect. There must be one writer at a time.
 
-    An upsert writes only its own rows; every ``compact_every``-th one writes a snapshot, to keep
-    reads short. Versions before the latest snapshot are not read again and may be expired.
+    An upsert writes only its own rows. Once ``compact_every`` folders are in use, it takes in the
+    newest of them, as far as they are of like size. So the whole table is written again only when
+    the changes have grown to half of it, and versions before that snapshot may then be expired.
+
+    Files are sorted by a hash bucket of the first key, so reading a few keys skips most pages.
     """
 
     def __init__(
@@ -44,13 +49,16 @@ class VersionedTable:
         return latest is not None and latest >= version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; if ``only`` is given, those that match it on its key columns."""
+        """The current rows; if ``only`` is given, those that match it on its leading keys."""
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"{self.location} has no complete version")
         rows = self._read(folders)
         if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
+            buckets = only.agg(F.array_join(F.collect_set(self._bucket()), ",")).first()[0]
+            nearby = rows.where(f"_bucket IN ({buckets or 'NULL'})")
+            rows = lookup(nearby, only, only.columns, "left_semi")
+        rows = rows.drop("_bucket")
         return self._newest_per_key(rows) if len(folders) > 1 else rows.drop("version")
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -63,28 +71,43 @@ class VersionedTable:
         if self.has_reached(version):
             return
         folders = self._live_folders()
-        if not folders:
-            self._write(rows, version, _SNAPSHOT)
-        elif len(folders) < self.compact_every:
-            self._write(rows, version, _CHANGES)
-        else:
-            history = self._read(folders).unionByName(rows.withColumn("version", F.lit(version)))
-            self._write(self._newest_per_key(history), version, _SNAPSHOT)
+        merged = self._newest_of_like_size(folders) if len(folders) >= self.compact_every else {}
+        if merged:
+            current = rows.withColumn("version", F.lit(version))
+            rows = self._newest_per_key(self._read(merged).drop("_bucket").unionByName(current))
+        # Changes are named after the version that they apply to.
+        base = max(folders.keys() - merged.keys(), default=None)
+        self._write(rows, version, _SNAPSHOT if base is None else f"{_CHANGES}-{base}")
 
     def _live_folders(self) -> dict[int, str]:
-        """The latest snapshot and the changes after it."""
+        """Newest first: the changes that no later ones include, and the latest snapshot."""
         names = files.children(self.spark, self.location)
         started = [int(name.split("=")[1]) for name in names if name.startswith("version=")]
-        folders = {}
+        folders, base = {}, math.inf
         for version in sorted(started, reverse=True):
             attempts = f"{self.location}/version={version}"
-            for attempt in files.children(self.spark, attempts):
+            for attempt in files.children(self.spark, attempts) if version <= base else ():
                 if files.exists(self.spark, f"{attempts}/{attempt}/_SUCCESS"):
                     folders[version] = f"{attempts}/{attempt}"
                     if attempt.startswith(f"content={_SNAPSHOT}"):
                         return folders
+                    base = int(attempt.split("-")[1])
         return folders
 
+    def _newest_of_like_size(self, folders: dict[int, str]) -> dict[int, str]:
+        """The newest folders, up to one that is more than twice as large as they are together."""
+        taken, total = {}, 0
+        for version, folder in folders.items():
+            size = files.folder_size(self.spark, folder)
+            if len(taken) >= self.compact_every // 2 and size > 2 * total > 0:
+                break
+            taken[version] = folder
+            total += size
+        return taken
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(_BUCKETS))
+
     def _read(self, folders: dict[int, str]) -> DataFrame:
         rows = self.spark.read.option("basePath", self.location).parquet(*folders.values())
         return rows.withColumn("version", F.col("version").cast("long")).drop("content")
@@ -95,6 +118,7 @@ class VersionedTable:
         return ranked.where(F.col("_age") == 1).drop("_age", "version")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        ordered = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         # Every attempt has a folder of its own, so none can mix with the remains of another.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.location}/version={version}/content={kind}-{uuid.uuid4().hex}")

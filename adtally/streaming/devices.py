@@ -18,13 +18,17 @@ from adtally.features.eligibility import exposures
 from adtally.operators.spells import merge_slots, time_slots
 from adtally.operators.ttl import full_lifetime
 from adtally.schedule import RunInstant
-from adtally.streaming.job import StreamJob
+from adtally.streaming.job import AD_COLUMNS, StreamJob
+
+_NOT_COUNTED = ("os", "partition_date", "request_id", "price_micros")
 
 
 @dataclass
 class WindowCounts(StreamJob):
     """The flat counts of the window of ``run``. Each batch writes the groups it changed."""
 
+    unused_columns = _NOT_COUNTED
+
     run: RunInstant
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
@@ -39,6 +43,8 @@ class WindowCounts(StreamJob):
 class DocumentUpserts(StreamJob):
     """The documents of ``run``. Each batch rebuilds those of the devices it touched."""
 
+    unused_columns = _NOT_COUNTED
+
     run: RunInstant
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
@@ -62,6 +68,8 @@ class DeviceLifetimes(StreamJob):
     Each batch replaces all lifetimes of the devices it touched, so a late row can join two.
     """
 
+    unused_columns = (*AD_COLUMNS, *_NOT_COUNTED)
+
     lifetime: int = full_lifetime()
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:

@@ -20,7 +20,7 @@ from adtally.features.responses import CLICK_WINDOW, clicks
 from adtally.functions.times import period_number
 from adtally.sources.exchange_lines import OK, parse_lines, require_request_id
 from adtally.sources.tables import IMPRESSION_COLUMNS, SCHEMAS, ddl
-from adtally.streaming.job import StreamJob
+from adtally.streaming.job import AD_COLUMNS, StreamJob
 
 # Two messages that agree in these members are deliveries of the same impression.
 IDENTITY = ("request_id", "request_unixtime", "ifa", "exchange", "app_id")
@@ -59,6 +59,7 @@ class ClickMatches(StreamJob):
     """
 
     inputs = ("impressions", "ad_responses")
+    unused_columns = (*AD_COLUMNS, "partition_date", "price_micros")
 
     remember_for: str | None = None
     within: int = CLICK_WINDOW

@@ -14,6 +14,9 @@ from adtally.session import overridden, state_settings
 from adtally.sinks.versioned_table import VersionedTable
 from adtally.sources.tables import SCHEMAS
 
+# The columns of an impression that say where and why it was shown.
+AD_COLUMNS = ("ad_placement", "ad_format_type", "app_id", "activity", "traffic_type", "os")
+
 
 def arriving_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -37,6 +40,8 @@ class StreamJob(ABC):
     # The input tables, in the order in which ``start`` takes their streams.
     inputs: ClassVar[tuple[str, ...]] = ("impressions",)
     needs_arrival_order: ClassVar[bool] = False
+    # Columns that the input files may lack.
+    unused_columns: ClassVar[tuple[str, ...]] = ()
 
     spark: SparkSession
     folder: str

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import day_number
 from adtally.sinks import files
 from adtally.sinks.scratch import Workspace
-from adtally.sources.tables import read_table, table_path
+from adtally.sources.tables import read_table
 from adtally.streaming.job import StreamJob, arriving_files
 
 BATCHES = 3
@@ -17,34 +17,22 @@ BATCHES = 3
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run a new ``job`` over all rows of its input tables, in batches, and return its result.
 
-    Tables of many files are read where they lie. If there are too few files, or the job needs
-    its rows in order of arrival, they are delivered unchanged to a landing folder. The job then
-    ends after each delivery and resumes from its checkpoint, as it does under a scheduler.
+    However a table is laid out, the columns that the job uses are delivered to a landing folder,
+    without a shuffle. The job ends after each delivery and resumes from its checkpoint, as it does
+    under a scheduler. Files that are in order already can be given to ``job.process`` directly.
     """
     spark = job.spark
-    tables = {name: read_table(spark, data_dir, name) for name in job.inputs}
-    files_per_batch = {name: len(rows.inputFiles()) // batches for name, rows in tables.items()}
-    if all(files_per_batch.values()) and not job.needs_arrival_order:
-        streams = [
-            arriving_files(spark, table_path(data_dir, name), name, count)
-            for name, count in files_per_batch.items()
-        ]
-        job.process(*streams)
-    else:
-        _deliver(job, tables, batches)
-    return job.read()
-
-
-def _deliver(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
-    spark = job.spark
+    tables = {
+        name: read_table(spark, data_dir, name).drop(*job.unused_columns) for name in job.inputs
+    }
     landing = Workspace(spark, "landing")
     files.make_temporary_folder(spark, landing.root)
     split = _by_arrival if job.needs_arrival_order else _evenly
     for name, rows in tables.items():
-        numbered = rows.withColumn("waiting", split(rows, count))
+        numbered = rows.withColumn("waiting", split(rows, batches))
         numbered.write.parquet(landing.path(name), partitionBy="waiting")
 
-    for number in range(count):
+    for number in range(batches):
         for name, rows in tables.items():
             waiting = landing.path(f"{name}/waiting={number}")
             if not files.exists(spark, waiting):
@@ -52,6 +40,7 @@ def _deliver(job: StreamJob, tables: dict[str, DataFrame], count: int) -> None:
             files.move(spark, waiting, landing.path(f"{name}/arrived-{number}"))
         folders = {name: landing.path(f"{name}/arrived-*") for name in tables}
         job.process(*(arriving_files(spark, folder, name) for name, folder in folders.items()))
+    return job.read()
 
 
 def _evenly(rows: DataFrame, count: int) -> Column:

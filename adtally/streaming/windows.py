@@ -11,8 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.features.eligibility import keep_eligible
 from adtally.functions.columns import or_zero
 from adtally.functions.times import arrival_delay_days
-from adtally.schedule import WEEK, RunInstant, Schedule
-from adtally.streaming.job import StreamJob
+from adtally.schedule import DAY, WEEK, RunInstant, Schedule
+from adtally.streaming.job import AD_COLUMNS, StreamJob
+
+# A watermark starts at the epoch and would drop all that is earlier. Event time is therefore
+# counted from a whole number of days before any date.
+_EPOCH_SHIFT = 720_000 * DAY
 
 
 @dataclass
@@ -23,6 +27,8 @@ class SlidingExchangeCounts(StreamJob):
     leave with the same runs. The state is bounded by the schedule, whatever the traffic.
     """
 
+    unused_columns = (*AD_COLUMNS, "partition_date", "request_id")
+
     first_run: RunInstant
     last_run: RunInstant
     period: int = Schedule.period
@@ -75,21 +81,23 @@ class ClosedDayCounts(StreamJob):
     """
 
     needs_arrival_order = True
+    unused_columns = (*AD_COLUMNS, "request_id", "price_micros")
 
     lateness_days: int = 2
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
+        event_time = F.greatest("request_unixtime", F.lit(-_EPOCH_SHIFT)) + _EPOCH_SHIFT
         counts = (
             keep_eligible(impressions)
             .withColumn("days_late", arrival_delay_days())
-            .where((F.col("days_late") >= 0) & (F.col("request_unixtime") >= 0))
-            .withColumn("requested", F.timestamp_seconds("request_unixtime"))
+            .where(F.col("days_late") >= 0)
+            .withColumn("requested", F.timestamp_seconds(event_time))
             .select("ifa", "exchange", "requested", "days_late")
             .withWatermark("requested", f"{self.lateness_days} days")
             .groupBy("ifa", "exchange", F.window("requested", "1 day"))
             .agg(F.count_if(F.col("days_late") <= self.lateness_days).alias("impressions"))
             .where(F.col("impressions") > 0)
-            .withColumn("day_start", F.unix_seconds("window.start"))
+            .withColumn("day_start", F.unix_seconds("window.start") - _EPOCH_SHIFT)
         )
         return [self._append(counts.select("ifa", "exchange", "day_start", "impressions"), "days")]
 

@@ -61,13 +61,24 @@ def test_only_touched_documents_are_written_and_a_replayed_batch_changes_nothing
     assert files_in(second_batch) == written
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    for _ in range(3):
-        land(tmp_path / "impressions.parquet", "impressions", [impression()])
+@pytest.mark.parametrize("file_count", [1, 12])
+def test_a_table_is_replayed_in_batches_however_many_files_it_has(spark, tmp_path, file_count):
+    rows = [impression(request_unixtime=NOW - second) for second in range(60)]
+    for first in range(file_count):
+        land(tmp_path / "impressions.parquet", "impressions", rows[first::file_count])
     counts = replay(WindowCounts(spark, str(tmp_path / "job"), RUN), str(tmp_path))
-    assert rows_of(counts, "impressions") == [(3,)]
+    assert rows_of(counts, "impressions") == [(60,)]
     history = spark.read.parquet(str(tmp_path / "job/counts"))
-    assert rows_of(history, "version", "impressions") == [(0, 1), (1, 2), (2, 3)]
+    versions, so_far = zip(*rows_of(history, "version", "impressions"))
+    assert versions == (0, 1, 2) and so_far[0] < so_far[1] < so_far[2]
+
+
+def test_a_day_before_the_epoch_is_counted_and_closed(spark, tmp_path):
+    times = {-1: "1970-01-01", -(2**63): "1970-01-01", NOW: RUN.date}
+    rows = [impression(request_unixtime=time, partition_date=day) for time, day in times.items()]
+    land(tmp_path / "impressions.parquet", "impressions", rows)
+    counts = replay(ClosedDayCounts(spark, str(tmp_path / "job")), str(tmp_path))
+    assert rows_of(counts, "day_start", "impressions") == [(-DAY, 1)]
 
 
 def test_state_is_kept_on_disk_on_a_cluster(spark, tmp_path, monkeypatch):
