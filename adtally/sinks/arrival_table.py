@@ -19,11 +19,15 @@ class ArrivalTable:
     location: str
     schema: str
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first append. Filters on the date prune folders."""
-        if not files.exists(self.spark, self.location):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.location)
+    def read(self, file_column: str | None = None) -> DataFrame:
+        """All rows; none before the first append. Filters on the date prune folders.
+
+        ``file_column`` names a further column for the file that holds each row.
+        """
+        folders = [self.location] if files.exists(self.spark, self.location) else []
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if file_column:
+            rows = rows.withColumn(file_column, F.col("_metadata.file_path"))
         # Folder names cannot tell an empty date from a null one, and the date is never null.
         return rows.withColumn("partition_date", F.coalesce("partition_date", F.lit("")))
 

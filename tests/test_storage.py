@@ -1,12 +1,16 @@
 """Loading, the store and the tables beneath them: repeats add nothing, stops lose nothing."""
 
+from collections import defaultdict
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.jobs import ingest
+from adtally.jobs.compaction import compact, read_with_file_numbers
 from adtally.jobs.store import FeatureStore
+from adtally.sinks import files
 from adtally.sinks.scratch import materialize, shared_folder
 from adtally.sinks.versioned_table import VersionedTable
 from tests.support import NOW, RUN, files_in, frame, impression, rows_of
@@ -53,6 +57,52 @@ def test_merging_inserts_each_unknown_request_once(spark, loaded, quarantine):
     assert refused == [(4, "no_request_id"), (5, "malformed")]
 
 
+@pytest.mark.parametrize("moves_before_stop", [2, 3])
+def test_compaction_orders_files_and_survives_a_stop(spark, loaded, monkeypatch, moves_before_stop):
+    folder, limit = files.OwnFolder(spark, loaded.location), 50
+    assert compact(loaded, limit, folder.remove) == []
+    times = [None, 0, 0, *range(-3, 4)]
+    rows = [
+        impression(partition_date=day, request_unixtime=time and time * repeat)
+        for day, repeats in {"": 2, "2025-01-04": 90, "a/b ": 7}.items()
+        for repeat in range(repeats)
+        for time in times
+    ]
+    loaded.append(frame(spark, "impressions", rows).repartition(8))
+    before, move, moves = rows_of(loaded.read()), files.move, count()
+
+    def move_until_stopped(*arguments):
+        if next(moves) == moves_before_stop:
+            raise InterruptedError
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move", move_until_stopped)
+    with pytest.raises(InterruptedError):
+        compact(loaded, limit, folder.remove)
+    assert len(compact(loaded, limit, folder.remove)) == 2
+    assert rows_of(loaded.read()) == before
+
+    days = defaultdict(lambda: defaultdict(list))
+    for row in read_with_file_numbers(loaded).orderBy("request_unixtime", "file_number").collect():
+        assert row.file_number >= max(days[row.partition_date], default=1)
+        days[row.partition_date][row.file_number].append(row)
+    for day in days.values():
+        sizes = [len(day[number + 1]) for number in range(len(day))]
+        assert 0 < min(sizes) and max(sizes) <= limit and len(sizes) <= 2 + 2 * sum(sizes) / limit
+    compacted = files_in(loaded.location)
+    assert sum(path.suffix == ".parquet" for path in compacted) == sum(map(len, days.values()))
+    assert compact(loaded, limit, folder.remove) == [] and files_in(loaded.location) == compacted
+
+
+def test_only_a_folder_that_was_made_new_can_be_removed(spark, tmp_path):
+    own = files.OwnFolder(spark, str(tmp_path / "own"))
+    for outside in (str(tmp_path), f"{own.path}-other", f"{own.path}/.."):
+        with pytest.raises(PermissionError):
+            own.remove(outside)
+    with pytest.raises(OSError, match="new folder"):
+        files.OwnFolder(spark, str(tmp_path))
+
+
 def test_staging_quarantines_the_rejects_of_the_window(spark, tmp_path):
     faults = [{"publisher_type": ""}, {"ifa": None}, {"exchange": None}, {"request_unixtime": 0}]
     rows = frame(spark, "impressions", [impression(), *(impression(**fault) for fault in faults)])
@@ -107,6 +157,24 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path):
     assert all("version=3" in path or "version=4" in path for path in table.read().inputFiles())
 
 
+def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], compact_every=3)
+    many = spark.range(400_000, numPartitions=1)
+    table.upsert(many.select(F.col("id").cast("string").alias("key"), F.expr("id AS value")), 0)
+
+    found = table.read(only=frame(spark, "key string", [("7",)]))
+    assert [tuple(row) for row in found.collect()] == [("7", 7)]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+    for version in range(1, 6):
+        table.upsert(frame(spark, PAIRS, [("7", -version), (f"new{version}", -1)]), version)
+    assert [path.parent.name for path in tmp_path.glob("*/content=snapshot*")] == ["version=0"]
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 3
+    changed = table.read().where("value < 0 OR key = '7'")
+    assert rows_of(changed) == [("7", -5), *((f"new{version}", -1) for version in range(1, 6))]
+
+
 def test_an_unfinished_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.upsert(frame(spark, PAIRS, [("a", 1)]), 0)
