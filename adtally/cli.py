@@ -12,16 +12,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.features.eligibility import ALLOWED_EXCHANGES
+from adtally.features.eligibility import ALLOWED_EXCHANGES, OptOuts
 from adtally.jobs import ingest
 from adtally.jobs.backfill import backfill
+from adtally.jobs.compaction import compact
 from adtally.jobs.erasure import erase_devices
-from adtally.jobs.incremental import publish_advance
+from adtally.jobs.incremental import WindowState, publish_advance
 from adtally.jobs.publish import FeatureOutputs, read_source, run_features
 from adtally.jobs.reconcile import reconcile
+from adtally.jobs.retention import retire_runs
 from adtally.jobs.store import FeatureStore
 from adtally.plans import AREAS
-from adtally.schedule import RunInstant
+from adtally.schedule import HOUR, RunInstant
 from adtally.session import build_session
 from adtally.sinks.run_table import DEFAULT_MAX_FILES
 from adtally.streaming.devices import DeviceLifetimes, DocumentUpserts, WindowCounts
@@ -77,7 +79,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _advance(spark: SparkSession, args: Namespace) -> None:
     """Like run, but from the state of the previous run instead of the whole week."""
     outputs = FeatureOutputs(spark, exchanges=args.exchanges, **_output_options(args))
-    publish_advance(outputs, spark.table(args.source_table), args.instant, args.state)
+    opt_outs = args.opt_outs_table and OptOuts(spark.table(args.opt_outs_table))
+    publish_advance(outputs, spark.table(args.source_table), args.instant, args.state, opt_outs)
 
 
 def _store(spark: SparkSession, args: Namespace) -> None:
@@ -107,9 +110,22 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove opted-out devices from every partition of both outputs."""
+    """Remove opted-out devices from both outputs, and from the state and the store if named."""
     outputs = FeatureOutputs(spark, **_output_options(args))
-    print(erase_devices(outputs, spark.table(args.opt_outs_table)), "partitions rewritten")
+    named = {WindowState: args.state, FeatureStore: args.store}
+    others = [kind(spark, folder) for kind, folder in named.items() if folder]
+    print(erase_devices(outputs, spark.table(args.opt_outs_table), others), "partitions rewritten")
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Unregister old runs but each day's last; print the folders that can then be removed."""
+    outputs = FeatureOutputs(spark, **_output_options(args))
+    retire_runs(outputs, args.instant, print, args.recent_hours * HOUR)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite small impression files as few in time order; print the folders of replaced files."""
+    compact(ingest.impression_table(spark, args.impressions), args.max_rows, print)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -135,8 +151,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{args.job} needs {needed}")
     if len(args.inputs) != len(job_type.inputs):
         raise SystemExit(f"{args.job} needs --inputs for {' and '.join(job_type.inputs)}")
-    job = job_type(spark, args.folder, interval=args.interval, **instants)
-    job.process(*(arriving_files(spark, *source) for source in zip(args.inputs, job.inputs)))
+    memory = {"remember_for": args.remember_for} if args.remember_for else {}
+    if memory and not hasattr(job_type, "remember_for"):
+        raise SystemExit(f"{args.job} does not take --remember-for")
+    if args.opt_outs_table and job_type.inputs[0] != "impressions":
+        raise SystemExit(f"{args.job} does not take --opt-outs-table")
+    job = job_type(spark, args.folder, interval=args.interval, **instants, **memory)
+    first, *others = (arriving_files(spark, *source) for source in zip(args.inputs, job.inputs))
+    if args.opt_outs_table:
+        first = OptOuts(spark.table(args.opt_outs_table)).remove_from(first)
+    job.process(first, *others)
 
 
 def _plan(spark: SparkSession, args: Namespace) -> None:
@@ -159,6 +183,7 @@ def _output_options(args: Namespace) -> dict:
         "documents_table": args.documents_table,
         "max_files": args.max_files,
         "stored_names": dict(args.stored_name),
+        "create": not args.existing_tables,
     }
 
 
@@ -184,6 +209,7 @@ def _output_arguments() -> ArgumentParser:
     outputs.add_argument("--target", required=True, help="folder that holds both outputs")
     outputs.add_argument("--counts-table", required=True)
     outputs.add_argument("--documents-table", required=True)
+    outputs.add_argument("--existing-tables", action="store_true", help="never create a table")
     outputs.add_argument(
         "--max-files",
         type=int,
@@ -222,6 +248,7 @@ def _parser() -> ArgumentParser:
     advance.add_argument("--instant", required=True, **instant)
     advance.add_argument("--source-table", required=True, help="catalog table of impressions")
     advance.add_argument("--exchanges", nargs="+", default=ALLOWED_EXCHANGES, help="allow-list")
+    advance.add_argument("--opt-outs-table", help="devices to leave out")
     advance.add_argument("--state", required=True, metavar="FOLDER")
 
     store = command("store", _store, outputs)
@@ -232,9 +259,21 @@ def _parser() -> ArgumentParser:
     requests.add_argument("--requests-table", required=True)
 
     command("repair", _repair, outputs)
-    command("erase", _erase, outputs).add_argument("--opt-outs-table", required=True)
     command("reconcile", _reconcile, outputs).add_argument("--instant", required=True, **instant)
 
+    erase = command("erase", _erase, outputs)
+    erase.add_argument("--opt-outs-table", required=True)
+    erase.add_argument("--state", metavar="FOLDER", help="the state of advance")
+    erase.add_argument("--store", metavar="FOLDER")
+
+    retire = command("retire", _retire, outputs)
+    retire.add_argument("--instant", required=True, **instant)
+    retire.add_argument("--recent-hours", type=int, default=24, help="keep all runs this recent")
+
+    compaction = command("compact", _compact)
+    compaction.add_argument("--impressions", required=True, metavar="FOLDER")
+    compaction.add_argument("--max-rows", type=int, default=5_000_000, help="rows per file")
+
     load = command("load", _load)
     for folder in ("--lines", "--impressions", "--quarantine"):
         load.add_argument(folder, required=True, metavar="FOLDER")
@@ -247,6 +286,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
     stream.add_argument("--instant", **instant)
     stream.add_argument("--last-instant", **instant)
+    stream.add_argument("--remember-for", help='such as "7 days"; bounds the state of event jobs')
+    stream.add_argument("--opt-outs-table", help="devices to leave out")
 
     plan = command("plan", _plan)
     plan.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")

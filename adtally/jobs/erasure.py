@@ -3,33 +3,64 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from adtally.features.eligibility import OptOuts
+from adtally.jobs.incremental import WindowState
 from adtally.jobs.publish import FeatureOutputs
+from adtally.jobs.store import FeatureStore
 from adtally.schedule import RunInstant
+from adtally.sinks import files
 from adtally.sinks.run_table import RunTable, in_passes
 
 logger = logging.getLogger(__name__)
 
 
-def erase_devices(outputs: FeatureOutputs, opt_outs: DataFrame) -> int:
+class ErasureIncomplete(RuntimeError):
+    """Erased devices are left in folders that the job has no right to rewrite."""
+
+
+def erase_devices(
+    outputs: FeatureOutputs, opt_outs: DataFrame, others: Sequence[FeatureStore | WindowState] = ()
+) -> int:
     """Erase the devices, however their ids are spelled; return how many partitions changed.
 
     Partitions are found in storage, so those that never reached the catalog are cleaned too. Only
-    their id column is read at first, and those without an erased device are left untouched.
-    Stray folders, which belong to no run, are logged for an operator to deal with.
+    their id column is read at first, and those without an erased device are left untouched. The
+    stores and states in ``others`` get a new version without the devices.
+
+    Stray folders, which belong to no run, and partitions that are registered outside the outputs
+    are searched last. If they hold an erased device, ``ErasureIncomplete`` names them.
     """
-    erased = OptOuts(opt_outs)
+    erased, tables = OptOuts(opt_outs), (outputs.counts, outputs.documents)
     rewritten = 0
-    for table in (outputs.counts, outputs.documents):
-        stored_runs, _ = table.list_storage()
-        for runs in in_passes(stored_runs):
+    for table in tables:
+        table.finish_rewrites()
+        for runs in in_passes(table.list_storage()[0]):
             rewritten += _erase(table, runs, erased)
+    for other in others:
+        other.erase(erased)
+
+    unclean = [
+        folder
+        for table in tables
+        for folder in _foreign_folders(table)
+        if not erased.among(table.read_column("ifa", folder)).isEmpty()
+    ]
+    if unclean:
+        raise ErasureIncomplete(f"erased devices are still in {unclean}")
     return rewritten
 
 
+def _foreign_folders(table: RunTable) -> list[str]:
+    stored, strays = table.list_storage()
+    elsewhere = map(table.registered_folder, sorted(table.registered_runs().difference(stored)))
+    folders = [*(f"{table.location}/{stray}" for stray in strays), *elsewhere]
+    return [folder for folder in folders if files.exists(table.spark, folder)]
+
+
 def _erase(table: RunTable, runs: list[RunInstant], erased: OptOuts) -> int:
     devices = table.read_files(runs).select("ifa", "run_unixtime")
     hits = erased.among(devices).select("run_unixtime").distinct().collect()

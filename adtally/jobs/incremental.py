@@ -2,54 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.features.counts import COUNT_KEYS, count_impressions, with_device_ttl
-from adtally.features.eligibility import ALLOWED_EXCHANGES, AllowList, exposures
+from adtally.features.eligibility import ALLOWED_EXCHANGES, AllowList, OptOuts, exposures
 from adtally.jobs.publish import FeatureOutputs
 from adtally.operators.joins import union_all
 from adtally.schedule import DAY, RunInstant
 from adtally.sinks.versioned_table import VersionedTable
 
+logger = logging.getLogger(__name__)
+
+
+class WindowState:
+    """Saved counts, and under the same version their *basis*: what they were counted from."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._counts = VersionedTable(spark, f"{folder}/counts", COUNT_KEYS)
+        self._basis = VersionedTable(spark, f"{folder}/basis", ["basis"])
+
+    def counts(self) -> DataFrame:
+        """The counts that were saved last."""
+        return self._counts.read()
+
+    def basis(self) -> dict | None:
+        """What was saved with the counts; ``None`` if there are none or the saving stopped."""
+        version = self._counts.latest_version()
+        if version is None or version != self._basis.latest_version():
+            return None
+        return json.loads(self._basis.read().first().basis)
+
+    def save(self, counts: DataFrame, basis: dict | None) -> None:
+        """Add a version."""
+        version = (self._counts.latest_version() or 0) + 1
+        self._counts.replace(counts, version)
+        one_row = counts.sparkSession.range(1, numPartitions=1)
+        self._basis.replace(one_row.select(F.lit(json.dumps(basis)).alias("basis")), version)
+
+    def erase(self, opt_outs: OptOuts) -> None:
+        """Drop the counts of these devices, if there are any."""
+        if self._counts.latest_version() and not opt_outs.among(self.counts()).isEmpty():
+            self.save(opt_outs.remove_from(self.counts()), self.basis())
+
 
 def advance_window(
     impressions: DataFrame,
     run: RunInstant,
     state_folder: str,
     exchanges: AllowList = ALLOWED_EXCHANGES,
+    opt_outs: OptOuts | None = None,
 ) -> DataFrame:
     """The flat counts and ``ttl`` of ``run``, equal to a full count, saving state for the next.
 
     The state of a run holds the counts of its window from *closed* arrival days, those before the
     run's own date; rows of days that are still open are added to the result only. An advance
     reads the previous state, the days closed since, and the two thin slices of time at which the
-    window moved. What was counted must not change: use a new folder after loading rows into a
-    closed day or changing ``exchanges``.
+    window moved. If ``exchanges`` or the number of rows of a closed day has changed, the window is
+    counted afresh. The devices of ``opt_outs`` are left out of the result and of the state.
     """
-    state = VersionedTable(impressions.sparkSession, state_folder, COUNT_KEYS)
-    history = exposures(impressions, exchanges=exchanges)
-    saved = state.latest_version()
-    if saved is None:
-        state.replace(count_impressions(history.where(run.covers() & _closed(run))), run.unixtime)
-    elif saved < run.unixtime:
-        state.replace(_advance(state.read(), history, RunInstant(saved), run), run.unixtime)
-    elif saved > run.unixtime:
-        raise ValueError(f"the state is at {RunInstant(saved)} and cannot go back to {run}")
+
+    def permitted(counts: DataFrame) -> DataFrame:
+        return opt_outs.remove_from(counts) if opt_outs else counts
+
+    # One row per arrival day. A table that is partitioned by them is counted from its footers.
+    day_sizes = dict(impressions.where(_closed(run)).groupBy("partition_date").count().collect())
+
+    def basis_of(instant: RunInstant) -> dict:
+        closed = {day: rows for day, rows in day_sizes.items() if day <= _last_closed(instant)}
+        return {"run": instant.unixtime, "days": closed, "exchanges": sorted(exchanges or [])}
+
+    state = WindowState(impressions.sparkSession, state_folder)
+    history, saved = exposures(impressions, exchanges=exchanges), state.basis()
+    previous = RunInstant(saved["run"]) if saved else run
+    if previous > run:
+        raise ValueError(f"the state is at {previous} and cannot go back to {run}")
+    if saved != basis_of(previous):
+        logger.info("no saved state fits the source; counting the window of %s in full", run)
+        afresh = count_impressions(history.where(run.covers() & _closed(run)))
+        state.save(permitted(afresh), basis_of(run))
+    elif previous < run:
+        state.save(permitted(_advance(state.counts(), history, previous, run)), basis_of(run))
     still_open = _changes(history.where(run.covers() & ~_closed(run)), +1)
-    return with_device_ttl(_add_up(state.read(), still_open), run.unixtime)
+    return with_device_ttl(permitted(_add_up(state.counts(), still_open)), run.unixtime)
 
 
 def publish_advance(
-    outputs: FeatureOutputs, impressions: DataFrame, run: RunInstant, state_folder: str
+    outputs: FeatureOutputs,
+    impressions: DataFrame,
+    run: RunInstant,
+    state_folder: str,
+    opt_outs: OptOuts | None = None,
 ) -> None:
     """Publish both outputs of ``run`` like the full job does, at the cost of an advance."""
-    outputs.counts.publish(advance_window(impressions, run, state_folder, outputs.exchanges), [run])
+    outputs.check()
+    counts = advance_window(impressions, run, state_folder, outputs.exchanges, opt_outs)
+    outputs.counts.publish(counts, [run])
     outputs.publish_documents([run])
 
 
+def _last_closed(run: RunInstant) -> str:
+    return run.shifted(-DAY).date
+
+
 def _closed(run: RunInstant) -> Column:
-    return F.col("partition_date") <= run.shifted(-DAY).date
+    return F.col("partition_date") <= _last_closed(run)
 
 
 def _advance(counts: DataFrame, history: DataFrame, old: RunInstant, new: RunInstant) -> DataFrame:

@@ -45,7 +45,7 @@ class FeatureOutputs:
 
     Documents are built from the counts as published, never from the impressions. The source is
     scanned once, nothing has to stay in executor memory, and the two outputs cannot disagree.
-    See ``RunTable`` for ``max_files`` and ``stored_names``.
+    See ``RunTable`` for ``max_files``, ``stored_names`` and ``create``.
     """
 
     def __init__(
@@ -58,16 +58,24 @@ class FeatureOutputs:
         exchanges: AllowList = ALLOWED_EXCHANGES,
         max_files: int | None = DEFAULT_MAX_FILES,
         stored_names: Mapping[str, str] | None = None,
+        create: bool = True,
     ) -> None:
         def table(name: str, folder: str, columns: Mapping[str, str]) -> RunTable:
-            return RunTable(spark, name, f"{target}/{folder}", columns, max_files, stored_names)
+            options = (max_files, stored_names, create, ["imp_data"])
+            return RunTable(spark, name, f"{target}/{folder}", columns, *options)
 
         self.exchanges = exchanges
         self.counts = table(counts_table, COUNTS_FOLDER, COUNTS_COLUMNS)
         self.documents = table(documents_table, DOCUMENTS_FOLDER, DOCUMENTS_COLUMNS)
 
+    def check(self) -> None:
+        """Refuse a table that is missing or does not fit, before either output is written."""
+        self.counts.check()
+        self.documents.check()
+
     def publish(self, impressions: DataFrame, runs: Sequence[RunInstant]) -> None:
         """Write and register both outputs of each run, replacing what the run had published."""
+        self.check()
         for group in in_passes(runs):
             self.publish_counts(impressions, group)
             self.publish_documents(group)

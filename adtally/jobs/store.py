@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.features.eligibility import OptOuts
 from adtally.functions.columns import or_zero
 from adtally.functions.times import period_number
 from adtally.operators.ttl import LOAD_INTERVAL_MINUTES, full_lifetime
@@ -34,6 +35,11 @@ class FeatureStore:
         """Apply the documents of a run; see ``merge_documents``."""
         self.load(merge_documents(self.read(), documents, run))
 
+    def erase(self, opt_outs: OptOuts) -> None:
+        """Drop the records of these devices, if there are any."""
+        if not opt_outs.among(self.read()).isEmpty():
+            self.load(opt_outs.remove_from(self.read()))
+
 
 def is_live(run: RunInstant) -> Column:
     """Whether a record still exists at the time of the run. A null expiry means never."""

@@ -16,12 +16,26 @@ from adtally.jobs.incremental import advance_window
 from adtally.jobs.ingest import impression_table
 from adtally.jobs.publish import FeatureOutputs, run_features
 from adtally.jobs.reconcile import reconcile
+from adtally.jobs.retention import retire_runs
+from adtally.operators.joins import merge_by_key
 from adtally.plans.inputs import DEFAULT_RUN, read_history, read_week
 from adtally.schedule import DAY, RunInstant, Schedule
+from adtally.sinks.files import OwnFolder
 from adtally.sinks.run_table import DEFAULT_MAX_FILES, run_partition
-from adtally.sinks.scratch import Workspace
+from adtally.sinks.scratch import Workspace, materialize
 from adtally.sources.tables import read_table, register_table
 
+RETENTION_RUNS = tuple(
+    RunInstant.parse(instant)
+    for instant in (
+        "2024-12-31T23:35:00",
+        "2024-12-31T23:50:00",
+        "2025-01-04T07:35:00",
+        "2025-01-04T07:50:00",
+        "2025-01-05T07:50:00",
+    )
+)
+
 
 def fresh_outputs(spark: SparkSession, max_files: int | None = None) -> FeatureOutputs:
     """Both outputs, empty, in a workspace of their own. Files are sized by volume by default."""
@@ -103,6 +117,31 @@ def opt_out_erasure(spark: SparkSession, data_dir: str, run: RunInstant = DEFAUL
     )
 
 
+def run_retention(
+    spark: SparkSession, data_dir: str, runs: Sequence[RunInstant] = RETENTION_RUNS
+) -> DataFrame:
+    """Publish runs of several days and retire the old ones; what each held before and after."""
+    work = Workspace(spark, "features")
+    target = OwnFolder(spark, work.root)
+    tables = work.table("counts"), work.table("documents")
+    outputs = FeatureOutputs(spark, target.path, *tables, max_files=None)
+    outputs.publish(read_table(spark, data_dir, "impressions"), runs)
+
+    def impressions(name: str) -> DataFrame:
+        per_run = outputs.counts.read(runs).groupBy("run_unixtime")
+        return per_run.agg(F.sum("impressions").alias(name))
+
+    before = materialize(impressions("impressions_before"))
+    fates = retire_runs(outputs, max(runs), target.remove)
+    documents = outputs.documents.read(runs).groupBy("run_unixtime")
+    after = [impressions("impressions_after"), documents.agg(F.count("*").alias("devices_after"))]
+    actions = spark.createDataFrame(
+        [(run.unixtime, run.partition, fate) for run, fate in fates.items()],
+        "run_unixtime bigint, run_partition string, action string",
+    )
+    return merge_by_key([actions, before, *after], "run_unixtime").drop("run_unixtime").fillna(0)
+
+
 def incremental_window_advance(
     spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN
 ) -> DataFrame:

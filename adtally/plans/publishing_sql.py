@@ -11,6 +11,7 @@ from adtally.plans.shared_sql import (
     in_window,
     week,
 )
+from adtally.schedule import RunInstant
 
 _PARTITION_COLUMNS = "'2025' AS year, '01' AS month, '05' AS day, '07' AS hour, '50' AS minute"
 
@@ -86,3 +87,20 @@ CHANGED_DEVICES = f"""
             count(*) FILTER ({in_window()}) AS now
         FROM {HISTORY} GROUP BY {COUNT_KEYS})
     GROUP BY ifa HAVING changed_groups > 0"""
+
+_FATES = {
+    "2024-12-31T23:35:00": "removed",
+    "2024-12-31T23:50:00": "daily",
+    "2025-01-04T07:35:00": "removed",
+    "2025-01-04T07:50:00": "recent",
+    "2025-01-05T07:50:00": "recent",
+}
+
+RETAINED_RUNS = " UNION ALL ".join(
+    f"""SELECT '{run.partition}' AS run_partition, '{fate}' AS action,
+        count(*) AS impressions_before,
+        count(*) FILTER ('{fate}' <> 'removed') AS impressions_after,
+        count(DISTINCT ifa) FILTER ('{fate}' <> 'removed') AS devices_after
+    FROM {week(run.unixtime)}"""
+    for run, fate in zip(map(RunInstant.parse, _FATES), _FATES.values())
+)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,11 @@ DEFAULT_MAX_FILES = 4
 # Runs that one Spark job handles together. It keeps plans small; longer lists take several jobs.
 RUNS_PER_PASS = 96
 
+# The hidden folder that holds the new rows while stored runs are rewritten, and what it is called
+# once another job has finished that rewrite.
+_PENDING = "_rewrite-"
+_SPENT = "leftover-"
+
 _DATA_FILES_ONLY = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "parquet.summary.metadata.level": "NONE",
@@ -58,12 +62,15 @@ class RunTable:
     table see a new partition only after the second.
 
     Args:
-        name: catalog name, optionally qualified; the table is created if it does not exist.
+        name: catalog name, optionally qualified.
         location: folder that holds the partitions.
         columns: SQL type of each data column.
         max_files: most data files per partition. That many tasks write a run, so raise it for
             large outputs, or pass ``None`` to let Spark size the files.
         stored_names: other names that some of the columns have in the files and the catalog.
+        create: whether a missing table is created. An existing one is never redefined, and may
+            have another location and an integer year.
+        large_columns: columns that are too costly to hash when rows are dealt to files.
     """
 
     def __init__(
@@ -74,11 +81,15 @@ class RunTable:
         columns: Mapping[str, str],
         max_files: int | None = DEFAULT_MAX_FILES,
         stored_names: Mapping[str, str] | None = None,
+        create: bool = True,
+        large_columns: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.name = ".".join(map(quoted, name.split(".")))
         self.location = files.qualified(spark, location)
         self.max_files = max_files
+        self._may_create = create
+        self._dealt_by = [as_column(name) for name in columns if name not in large_columns]
         self._types = dict(columns)
         self._stored = {column: (stored_names or {}).get(column, column) for column in columns}
 
@@ -86,6 +97,20 @@ class RunTable:
         """Where the files of a run lie."""
         return f"{self.location}/{run.partition}"
 
+    def check(self) -> bool:
+        """Whether the table exists. Raises ``ValueError`` if this output cannot go into it."""
+        if self.spark.catalog.tableExists(self.name):
+            table = self.spark.table(self.name)
+            self._require_own_columns(table, self.name)
+            fitting = {(self._stored[column], kind) for column, kind in self._types.items()}
+            fitting |= {("year", "int"), *((key, "string") for key in PARTITION_KEYS)}
+            if mistyped := sorted(set(table.dtypes) - fitting):
+                raise ValueError(f"{self.name} differs from this output in the types {mistyped}")
+            return True
+        if not self._may_create:
+            raise ValueError(f"the table {self.name} does not exist")
+        return False
+
     def write(self, rows: DataFrame, runs: Sequence[RunInstant]) -> None:
         """Replace the partitions of ``runs``, and no others, by ``rows``.
 
@@ -94,9 +119,11 @@ class RunTable:
         """
         if len({run.partition for run in runs}) < len(runs):
             raise ValueError("two runs in the same minute cannot be written together")
-        in_catalog = self.spark.catalog.tableExists(self.name)
-        if in_catalog:
-            self._require_own_columns(self.spark.table(self.name), self.name)
+        self.finish_rewrites()
+        self._overwrite(rows, runs)
+
+    def _overwrite(self, rows: DataFrame, runs: Sequence[RunInstant]) -> None:
+        in_catalog = self.check()
         partition = _by_run({run: F.lit(list(run.partition_values.values())) for run in runs})
         stored = self._spread_over_files(rows, runs).select(
             *(as_column(column).alias(name) for column, name in self._stored.items()),
@@ -116,14 +143,42 @@ class RunTable:
             self.spark.catalog.refreshTable(self.name)
 
     def rewrite(self, runs: Sequence[RunInstant], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace stored runs by ``change`` of their rows, unless that would lose a column."""
+        """Replace stored runs by ``change`` of their rows, unless that would lose a column.
+
+        The stored rows may be the only copy, so the new ones are first saved in a folder of their
+        own. If the job stops while the partitions are switched, ``finish_rewrites`` completes it.
+        """
+        self.finish_rewrites()
         reader = self.spark.read.options(basePath=self.location, mergeSchema="true")
         self._require_own_columns(reader.parquet(*map(self.folder, runs)), self.location)
-        self.write(change(self.read_files(runs)), runs)
+        pending = files.OwnFolder(self.spark, f"{self.location}/{_PENDING}{uuid.uuid4().hex}")
+        change(self.read_files(runs)).write.parquet(f"{pending.path}/rows")
+        for run in runs:
+            files.make_folder(self.spark, f"{pending.path}/runs/{run.unixtime}")
+        self._switch_to(pending.path)
+        pending.remove(pending.path)
+
+    def finish_rewrites(self) -> None:
+        """Complete rewrites that stopped. Their folders stay, for an operator to remove."""
+        for name in files.children(self.spark, self.location):
+            if name.startswith(_PENDING):
+                self._switch_to(f"{self.location}/{name}")
+                spent = f"{self.location}/{name.replace(_PENDING, _SPENT)}"
+                files.move(self.spark, f"{self.location}/{name}", spent)
+                logger.warning("%s is left from a stopped rewrite and no longer needed", spent)
+
+    def _switch_to(self, pending: str) -> None:
+        """Overwrite the runs that a pending folder names, which it does once its rows are whole."""
+        instants = [int(name) for name in files.children(self.spark, f"{pending}/runs")]
+        if instants:
+            rows = self.spark.read.parquet(f"{pending}/rows")
+            runs = [RunInstant(instant) for instant in instants]
+            self._overwrite(rows.where(F.col("run_unixtime").isin(instants)), runs)
 
     def register(self, runs: Sequence[RunInstant]) -> None:
         """Add the partitions to the catalog. Known ones are skipped; other failures are raised."""
-        self._create()
+        if self._may_create:
+            self._create()
         for group in in_passes(runs):
             partitions = " ".join(
                 f"PARTITION ({', '.join(_key_values(run))}) LOCATION {_literal(self.folder(run))}"
@@ -131,6 +186,12 @@ class RunTable:
             )
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
+    def unregister(self, runs: Sequence[RunInstant]) -> None:
+        """Take the partitions out of the catalog. Unknown ones are skipped."""
+        for group in in_passes(runs):
+            partitions = ", ".join(f"PARTITION ({', '.join(_key_values(run))})" for run in group)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+
     def publish(self, rows: DataFrame, runs: Sequence[RunInstant]) -> None:
         """Write, then register."""
         self.write(rows, runs)
@@ -154,23 +215,30 @@ class RunTable:
             return set()
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
+    def registered_runs(self) -> set[RunInstant]:
+        """The runs that the catalog knows, each as the first second of its minute."""
+        return set(map(RunInstant.from_partition, self.registered_partitions()))
+
+    def registered_folder(self, run: RunInstant) -> str:
+        """Where the catalog looks for a run, which need not be below ``location``."""
+        partition = ", ".join(_key_values(run))
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.name} PARTITION ({partition})").collect()
+        return files.qualified(self.spark, next(row[1] for row in facts if row[0] == "Location"))
+
+    def read_column(self, column: str, folder: str) -> DataFrame:
+        """One column of the files in any folder; null where they lack it."""
+        schema = f"{quoted(self._stored[column])} {self._types[column]}"
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(folder).toDF(column)
+
     def written_at(self, run: RunInstant) -> int:
         """When a run's newest file was written, in epoch milliseconds; 0 if it has none."""
         return max(self._files(run).values(), default=0)
 
     def list_storage(self) -> tuple[list[RunInstant], list[str]]:
         """The runs that have data files, and the other folders that have some."""
-        if not files.exists(self.spark, self.location):
-            return [], []
-        # Spark lists in parallel and passes over the hidden folders of unfinished writes.
-        reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", "true")
-        root = urlsplit(self.location).path
-        folders = {
-            str(PurePosixPath(unquote(urlsplit(uri).path)).parent.relative_to(root))
-            for uri in reader.parquet(self.location).inputFiles()
-        }
         runs, strays = [], []
-        for folder in sorted(folders):
+        for folder in sorted(files.data_folders(self.spark, self.location)):
             try:
                 runs.append(RunInstant.from_partition(folder))
             except ValueError as problem:
@@ -214,8 +282,8 @@ class RunTable:
             return rows
         slices = self.max_files or DEFAULT_MAX_FILES
         first_slice = _by_run({run: F.lit(index * slices) for index, run in enumerate(runs)})
-        # Hashing whole rows keeps the slices even when one device has a large share of them.
-        row_hash = F.hash(*map(as_column, self._types))
+        # Hashing more than the key keeps the slices even when one device has many of the rows.
+        row_hash = F.hash(*self._dealt_by)
         sliced = rows.withColumn("_slice", first_slice + F.pmod(row_hash, F.lit(slices)))
         if self.max_files:
             return sliced.repartitionById(len(runs) * slices, "_slice")

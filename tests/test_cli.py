@@ -3,7 +3,9 @@
 import pytest
 
 from adtally.cli import main
+from adtally.jobs.incremental import WindowState
 from adtally.jobs.store import FeatureStore
+from adtally.schedule import DAY
 from adtally.sinks.scratch import Workspace
 from adtally.streaming.devices import WindowCounts
 from tests.support import RUN, device, frame, impression, rows_of
@@ -39,17 +41,56 @@ def test_the_life_of_two_outputs(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="not published"):
         command(f"store --instant {RUN.shifted(60)} --store {tmp_path}/store")
 
+    assert len(command(f"retire --instant {RUN.shifted(2 * DAY)}").splitlines()) == 4
+    assert rows_of(spark.table(work.table("docs")), "minute") == [("20",)]
+
+
+def test_an_erased_device_does_not_come_back(spark, tmp_path):
+    work, gone = Workspace(spark, "cli"), device(1)
+    rows = [
+        impression(ifa=ifa, request_unixtime=day.unixtime, partition_date=day.date)
+        for ifa in (gone, device(2))
+        for day in (RUN.shifted(-2 * DAY), RUN)
+    ]
+    frame(spark, "impressions", rows).createOrReplaceTempView("impressions")
+    frame(spark, "opt_outs", [(gone, None)]).createOrReplaceTempView("opt_outs")
+    state, store = f"{tmp_path}/state", f"{tmp_path}/store"
+
+    def command(line):
+        outputs = f"--counts-table {work.table('counts')} --documents-table {work.table('docs')}"
+        main(f"{line} {outputs} --target {tmp_path}/out".split(), spark)
+
+    def advance(run, options=""):
+        command(f"advance --instant {run} --source-table impressions --state {state} {options}")
+        command(f"store --instant {run} --store {store}")
+
+    def devices_everywhere():
+        published = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/out")
+        tables = published, WindowState(spark, state).counts(), FeatureStore(spark, store).read()
+        return [{row.ifa for row in table.select("ifa").collect()} for table in tables]
+
+    advance(RUN)
+    assert devices_everywhere() == [{gone, device(2)}] * 3
+    command(f"erase --opt-outs-table opt_outs --state {state} --store {store}")
+    assert devices_everywhere() == [{device(2)}] * 3
+    advance(RUN.shifted(DAY), "--opt-outs-table opt_outs")
+    assert devices_everywhere() == [{device(2)}] * 3
+
 
 def test_loaded_lines_can_be_streamed(spark, small_tables, tmp_path):
     loaded, job = str(tmp_path / "impressions"), str(tmp_path / "job")
     lines = f"{small_tables}/exchange_lines.parquet"
     quarantine = str(tmp_path / "quarantine")
     main(["load", "--lines", lines, "--impressions", loaded, "--quarantine", quarantine], spark)
+    main(["compact", "--impressions", loaded, "--max-rows", "50"], spark)
     stream = ["stream", "window-counts", "--inputs", loaded, "--folder", job]
     with pytest.raises(SystemExit, match="needs --instant"):
         main(stream, spark)
-    main([*stream, "--instant", str(RUN)], spark)
-    assert WindowCounts(spark, job, RUN).read().count() > 0
+    with pytest.raises(SystemExit, match="does not take --remember-for"):
+        main([*stream, "--instant", str(RUN), "--remember-for", "1 day"], spark)
+    spark.read.parquet(loaded).where("ifa < '4'").createOrReplaceTempView("opt_outs")
+    main([*stream, "--instant", str(RUN), "--opt-outs-table", "opt_outs"], spark)
+    assert min(rows_of(WindowCounts(spark, job, RUN).read(), "ifa")) > ("4",)
 
 
 def test_a_plan_runs_by_name_at_any_instant(spark, small_tables, tmp_path):

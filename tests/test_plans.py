@@ -33,6 +33,7 @@ STATEMENTS = {
     publishing.backfill_requested_runs: publishing_sql.BACKFILL_REPORT,
     publishing.outputs_reconciliation: publishing_sql.RECONCILED_OUTPUTS,
     publishing.opt_out_erasure: publishing_sql.TOTALS_AFTER_ERASURE,
+    publishing.run_retention: publishing_sql.RETAINED_RUNS,
     publishing.incremental_window_advance: publishing_sql.WINDOW_COUNTS_WITH_TTL,
     publishing.recent_partitions_counts: publishing_sql.COUNTS_OF_RECENT_ARRIVALS,
     publishing.run_change_feed: publishing_sql.CHANGED_DEVICES,

@@ -7,18 +7,22 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from adtally.features.counts import window_counts
+from adtally.features.counts import COUNT_KEYS, window_counts
 from adtally.features.eligibility import arrived_by
 from adtally.jobs.backfill import backfill
-from adtally.jobs.erasure import erase_devices
+from adtally.jobs.erasure import ErasureIncomplete, erase_devices
 from adtally.jobs.incremental import advance_window
-from adtally.jobs.publish import COUNTS_COLUMNS, FeatureOutputs, run_features
+from adtally.jobs.publish import COUNTS_COLUMNS, DOCUMENTS_COLUMNS, FeatureOutputs, run_features
 from adtally.jobs.reconcile import OutputsDisagree, reconcile
 from adtally.jobs.repair import repair_counts
+from adtally.jobs.retention import retire_runs
+from adtally.plans.shared_sql import HISTORY
 from adtally.schedule import DAY, PARTITION_KEYS, WEEK
+from adtally.sinks.files import OwnFolder
+from adtally.sinks.run_table import RunTable
 from adtally.sinks.scratch import Workspace
 from adtally.sources.tables import ddl, read_table
-from tests.support import NOW, RUN, device, files_in, frame, impression, rows_of
+from tests.support import NOW, RUN, assert_matches_sql, device, files_in, frame, impression, rows_of
 
 YESTERDAY = RUN.shifted(-DAY)
 
@@ -193,6 +197,100 @@ def test_erasure_reaches_every_file_and_can_be_repeated(spark, traffic, outputs,
     assert erase_devices(outputs, opt_outs) == 0 and files_in(names[0]) == after
 
 
+def test_erasure_fails_while_a_stray_folder_holds_the_device(spark, traffic, outputs):
+    outputs.publish(traffic, [RUN])
+    traffic.write.parquet(f"{outputs.counts.location}/year=2025/month=01/day=05/hour=09")
+    with pytest.raises(ErasureIncomplete, match="hour=09"):
+        erase_devices(outputs, frame(spark, "opt_outs", [(device(1), None)]))
+    assert outputs.documents.read([RUN]).count() == 30
+    assert erase_devices(outputs, frame(spark, "opt_outs", [(device("unseen"), None)])) == 0
+
+
+def test_a_stop_during_erasure_loses_no_other_device(spark, traffic, names, monkeypatch):
+    target, outputs = OwnFolder(spark, names[0]), FeatureOutputs(spark, *names)
+    outputs.publish(traffic, [RUN])
+    opt_outs = frame(spark, "opt_outs", [(device(1), None)])
+
+    def stop_with_the_old_files_gone(table, *_):
+        target.remove(table.folder(RUN))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunTable, "_overwrite", stop_with_the_old_files_gone)
+        erase_devices(outputs, opt_outs)
+    erase_devices(outputs, opt_outs)
+    assert reconcile(outputs, RUN).count() == 30
+
+
+def test_retiring_keeps_whole_runs_and_finishes_after_a_stop(spark, traffic, names):
+    target, outputs = OwnFolder(spark, names[0]), FeatureOutputs(spark, *names)
+    old, daily, unfinished = (YESTERDAY.shifted(seconds) for seconds in (-120, -60, 0))
+    outputs.publish(traffic, [old, daily, RUN.shifted(-60), RUN])
+    outputs.publish_counts(traffic, [unfinished])
+    before = files_in(names[0])
+
+    def stop(_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        retire_runs(outputs, RUN, stop, recent=60)
+    assert files_in(names[0]) == before and old not in outputs.counts.registered_runs()
+    fates = retire_runs(outputs, RUN, target.remove, recent=60)
+    assert list(fates.values()) == ["removed", "daily", "daily", "recent", "recent"]
+    assert files_in(names[0]) == {p: at for p, at in before.items() if old.partition not in str(p)}
+    assert old not in retire_runs(outputs, RUN, stop, recent=60)
+
+
+def test_a_run_goes_from_a_partitioned_table_into_existing_tables(spark, traffic, names, tmp_path):
+    target, counts, documents = names
+    source = Workspace(spark, "test").table("source")
+    traffic.write.saveAsTable(source, "parquet", partitionBy="partition_date")
+
+    def create(name, columns):
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION '{tmp_path}/{name}' "
+            "PARTITIONED BY (year int, month string, day string, hour string, minute string)"
+        )
+
+    create(counts, COUNTS_COLUMNS)
+    create(f"{documents}_text", DOCUMENTS_COLUMNS | {"ttl": "string"})
+    for unfit, complaint in {documents: "does not exist", f"{documents}_text": "ttl"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            run_features(spark, str(RUN), source, target, counts, unfit, create=False)
+    assert not Path(target).exists()
+
+    create(documents, DOCUMENTS_COLUMNS)
+    for _ in range(2):
+        outputs = run_features(spark, str(RUN), source, *names, create=False, slack_days=0)
+    assert rows_of(spark.table(documents).groupBy("year", "month").count()) == [(2025, "01", 31)]
+    assert outputs.counts.registered_folder(RUN) == outputs.counts.folder(RUN)
+
+
+def test_a_day_of_runs_together_equals_each_run_alone(spark, awkward_tables):
+    runs = [RUN.shifted(-900 * steps) for steps in range(96)]
+    together = window_counts(read_table(spark, awkward_tables, "impressions"), runs)
+    instants = f"(SELECT unnest({[run.unixtime for run in runs]})::BIGINT AS run_unixtime)"
+    each_alone = f"""
+        SELECT *, 605820 - run_unixtime
+            + max(max_request_unixtime) OVER (PARTITION BY ifa, run_unixtime) AS ttl
+        FROM (SELECT {", ".join(COUNT_KEYS)}, run_unixtime, count(*) AS impressions,
+                max(request_unixtime) AS max_request_unixtime
+            FROM {HISTORY} JOIN {instants}
+                ON request_unixtime BETWEEN run_unixtime - {WEEK} AND run_unixtime GROUP BY ALL)"""
+    assert_matches_sql(together, each_alone, awkward_tables)
+
+
+def test_a_row_loaded_into_a_closed_day_is_noticed(spark, tmp_path):
+    def shown(time):
+        return impression(request_unixtime=time, partition_date=RUN.shifted(-WEEK).date)
+
+    rows, later = [shown(RUN.window_start + 1000)], RUN.shifted(900)
+    advance_window(frame(spark, "impressions", rows), RUN, str(tmp_path))
+    grown = frame(spark, "impressions", [*rows, shown(RUN.window_start)])
+    assert rows_of(advance_window(grown, later, str(tmp_path)), "impressions") == [(1,)]
+    assert advance_window(grown, later, str(tmp_path), exchanges=["adx"]).isEmpty()
+
+
 def test_reconciliation_names_every_kind_of_disagreement(traffic, outputs):
     outputs.publish(traffic, [RUN])
 
@@ -219,7 +317,8 @@ def test_advancing_by_any_step_equals_counting_afresh(spark, awkward_tables, tmp
         assert rows_of(advance_window(arrived, run, str(tmp_path))) == afresh
 
     state = files_in(tmp_path)
-    open_day = impressions.where(F.col("partition_date") == RUN.date)
+    # The closed days keep their sizes but lose their devices, so only the state can supply them.
+    open_day = arrived.withColumn("ifa", F.when(F.col("partition_date") == RUN.date, F.col("ifa")))
     assert rows_of(advance_window(open_day, RUN, str(tmp_path))) == afresh
     assert files_in(tmp_path) == state
     with pytest.raises(ValueError, match="cannot go back"):
