@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from adtally.llm.frames import with_fields
 from adtally.llm.tasks import PerWorker, cut_bytes, flat_bytes, map_values, offsets_of
 
 ID_BYTES = 4
@@ -70,6 +71,20 @@ def decode_texts(rows: DataFrame, tokenizer_file: str | None = None) -> DataFram
     return rows.withColumn("decoded", text)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``encode_texts`` and then ``decode_texts``, in one Python worker per task, not two."""
+    tokenizer_json = read_tokenizer(tokenizer_file)
+    encoder = PerWorker(docs.sparkSession, partial(Encoder, merger=Backtracker), tokenizer_json)
+    decoder = PerWorker(docs.sparkSession, Decoder, tokenizer_json)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.get().encode(texts)
+        decoded = decoder.get().decode(ids)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return with_fields(docs, map_values(F.col("text"), both, "token_ids binary, decoded string"))
+
+
 def count_ids(token_ids: Column) -> Column:
     """The number of ids in a packed value."""
     return (F.length(token_ids) / ID_BYTES).cast("long")

@@ -90,7 +90,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; its number of tokens and the digests of both results."""
-    return bpe.decode_texts(bpe.encode_texts(_documents(spark, data_dir))).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
         bpe.count_ids(F.col("token_ids")).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -119,6 +119,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out, "lang_pred", "score")
 
 
+PLANS = (
+    quality_scores,
+    near_duplicate_vectors,
+    packed_pieces,
+    nearest_vectors,
+    secret_findings,
+    near_duplicate_texts,
+    archived_pages,
+    token_round_trip,
+    document_shards,
+    document_languages,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 

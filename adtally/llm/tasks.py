@@ -38,8 +38,9 @@ def map_values(values: Column, function: Callable[[pa.Array], pa.Array], returns
     Values are never cut: a longer one makes its slice longer.
     """
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _slices(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, _slices(batch))
 
     # The mark only keeps the planner from running the function once for each use of its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
