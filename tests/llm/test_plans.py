@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from adtally.llm import plans, plans_sql
+from adtally.llm.__main__ import main
 from tests.support import assert_same_rows
 
 EXTRA_ROWS = {
@@ -42,3 +43,9 @@ def test_plans_equal_their_sql(spark, tables, plan, sql):
     result, expected = plan(spark, folder), connection.sql(sql)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def test_a_plan_runs_from_the_command_line(spark, small_tables, tmp_path):
+    output = str(tmp_path / "result")
+    main(["document_shards", "--data-dir", small_tables, "--output", output], spark)
+    assert spark.read.parquet(output).count() == 200
