@@ -37,7 +37,8 @@ class UniqueLines(StreamJob):
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         parsed = require_request_id(parse_lines(lines, IDENTITY))
         accepted = parsed.where(F.col("status") == OK).select(*IDENTITY)
-        unique = _first_deliveries(accepted, self.remember_for, "read_at").select(*IDENTITY)
+        thinned = _thinned(accepted, self.remember_for, "read_at")
+        unique = _first_deliveries(thinned, "read_at").select(*IDENTITY)
         refused = parsed.where(F.col("status") != OK).select(*lines.columns, "status")
         return [self._append(unique, "impressions"), self._append(refused, "quarantine")]
 
@@ -54,8 +55,10 @@ class UniqueLines(StreamJob):
 class ClickMatches(StreamJob):
     """Clicks joined to the impressions they answer, whichever of the two arrives first.
 
-    Both sides are made distinct before the join, so no match can be emitted twice. The join key
-    includes a slot of time, which splits a request id that is reused without end.
+    Impressions, by far the larger side, are held in the state of the join only. Their repeats are
+    removed from the few matches instead. Clicks are made distinct first, so that two rows resent in
+    a loop do not multiply. The join key includes a slot of time, which splits a request id that is
+    reused without end.
     """
 
     inputs = ("impressions", "ad_responses")
@@ -69,23 +72,26 @@ class ClickMatches(StreamJob):
             keep_eligible(impressions)
             .where(F.col("request_id").isNotNull())
             .select("request_id", "request_unixtime", "ifa", "exchange")
-            .transform(_first_deliveries, self.remember_for, "shown_read_at")
+            .transform(_thinned, self.remember_for, "shown_read_at")
             .withColumn("slot", period_number("request_unixtime", self.within))
         )
         click_slot = period_number("response_unixtime", self.within)
         clicked = (
             clicks(responses)
             .select("response_id", "request_id", "response_unixtime")
-            .transform(_first_deliveries, self.remember_for, "click_read_at")
+            .transform(_thinned, self.remember_for, "click_read_at")
+            .transform(_first_deliveries, "click_read_at")
             .withColumn("slot", F.explode(F.array(click_slot, click_slot - 1)))
         )
         delay = F.col("response_unixtime") - F.col("request_unixtime")
         matches = shown.join(clicked, ["request_id", "slot"]).where(delay.between(0, self.within))
+        columns = ["response_id", "request_id", "ifa", "exchange", delay.alias("delay_seconds")]
         if self.remember_for:
             span, read_at = F.expr(f"INTERVAL {self.remember_for}"), F.col("shown_read_at")
             matches = matches.where(F.col("click_read_at").between(read_at - span, read_at + span))
-        columns = ["response_id", "request_id", "ifa", "exchange", delay.alias("delay_seconds")]
-        return [self._append(matches.select(*columns), "matches")]
+            columns.append(read_at)
+        unique = _first_deliveries(matches.select(*columns), "shown_read_at")
+        return [self._append(unique.drop("shown_read_at"), "matches")]
 
     def read(self) -> DataFrame:
         return self._appended(
@@ -95,11 +101,11 @@ class ClickMatches(StreamJob):
         )
 
 
-def _first_deliveries(rows: DataFrame, remember_for: str | None, clock: str) -> DataFrame:
-    """Each distinct row once. With ``remember_for``, column ``clock`` tells when it was read.
+def _thinned(rows: DataFrame, remember_for: str | None, clock: str) -> DataFrame:
+    """Drop repeats within each Arrow batch. With ``remember_for``, add the time as ``clock``.
 
-    On a stream, ``dropDuplicates`` has no map-side step, so a message resent in a loop would bring
-    all its copies to one task. Repeats within each Arrow batch are therefore dropped first.
+    On a stream, joins and ``dropDuplicates`` have no map-side step, and every aggregate keeps
+    state. Without this, a message resent in a loop would bring all its copies to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +115,12 @@ def _first_deliveries(rows: DataFrame, remember_for: str | None, clock: str) ->
 
     thinned = rows.mapInArrow(thin, rows.schema)
     if not remember_for:
-        return thinned.dropDuplicates()
-    timed = thinned.withColumn(clock, F.current_timestamp()).withWatermark(clock, remember_for)
-    return timed.dropDuplicatesWithinWatermark(rows.columns)
+        return thinned
+    return thinned.withColumn(clock, F.current_timestamp()).withWatermark(clock, remember_for)
+
+
+def _first_deliveries(rows: DataFrame, clock: str) -> DataFrame:
+    """Each distinct row once: for ever, or within the watermark if the rows have a ``clock``."""
+    if clock not in rows.columns:
+        return rows.dropDuplicates()
+    return rows.dropDuplicatesWithinWatermark(rows.drop(clock).columns)

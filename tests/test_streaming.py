@@ -142,6 +142,14 @@ def test_a_click_may_come_before_its_impression_and_both_may_repeat(spark, tmp_p
     assert rows_of(job.read(), "response_id", "delay_seconds") == [(0, 0), (HOUR, HOUR)]
 
 
+def test_an_impression_is_held_once_even_if_it_is_resent_in_a_loop(spark, tmp_path):
+    job = ClickMatches(spark, str(tmp_path))
+    shown = [impression(request_id=request) for request in [*range(100), *[7] * 5000]]
+    (query,) = job.start(*streams_with(job, shown, []))
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 100
+
+
 def test_the_state_of_the_click_join_can_be_bounded(spark, tmp_path):
     job = ClickMatches(spark, str(tmp_path), remember_for="1 millisecond")
 
