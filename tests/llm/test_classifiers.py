@@ -71,6 +71,28 @@ def test_held_out_languages_are_predicted(spark, medium_tables):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
+def test_with_every_example_as_a_landmark_the_model_is_exact_kernel_ridge_regression(spark):
+    def grams(word):
+        return {f" {word} "[start:][:n] for n in range(1, 5) for start in range(len(word) + 2)}
+
+    def kernel(left, right):
+        sets = [list(map(grams, words)) for words in (left, right)]
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets[1]] for a in sets[0]])
+
+    known, asked = {"kalo": "aa", "loten": "aa", "schen": "bb", "ensch": "bb"}, ["tenka", "schlo"]
+    rows = [(0, word, name) for word, name in known.items()]
+    model = language.fit_languages(table(spark, LABELLED, rows), ridge=0.5)
+    found = language.identify_languages(documents(spark, asked), model)
+
+    # A text of one word is also its own excerpt, so it counts twice.
+    words, targets = [*known] * 2, np.eye(2)[[0, 0, 1, 1] * 2]
+    values = kernel(asked, words) @ np.linalg.solve(kernel(words, words) + 0.5 * np.eye(8), targets)
+    assert rows_of(found, "lang_pred", "score") == [
+        ("aa", pytest.approx(values[0, 0])),
+        ("bb", pytest.approx(values[1, 1])),
+    ]
+
+
 def test_odd_rows_get_a_language(spark):
     rows = [(n, prose(n, 30, parts), name) for name, parts in SYLLABLES.items() for n in range(20)]
     rows += [(1, None, "dd"), (2, "123", "dd"), (3, "no language", None)]
