@@ -64,9 +64,9 @@ class JaccardJoin:
         Shingles are compared by 64-bit hashes.
         """
         docs = docs.select("doc_id", "text")
-        verdicts = materialize(self._find_loners(docs))
-        loners = verdicts.where("alone").select("doc_id", "size", F.col("doc_id"))
-        rest = materialize(filter_by_id(docs, verdicts.where("NOT alone").select("doc_id"), "semi"))
+        screened = materialize(self._find_loners(docs))
+        loners = screened.where("alone").select("doc_id", "size", F.col("doc_id"))
+        rest = materialize(filter_by_id(docs, screened.where("NOT alone").select("doc_id"), "semi"))
 
         sets = materialize(self._distinct_sets(rest))
         firsts = sets.select("digest", "size", F.col("doc_id").alias("first_id"))
