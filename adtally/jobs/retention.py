@@ -24,8 +24,6 @@ def retire_runs(
     after a stop is released again.
     """
     tables = (outputs.counts, outputs.documents)
-    for table in tables:
-        table.finish_rewrites()
     registered = [table.registered_runs() for table in tables]
     stored = [set(table.list_storage()[0]) for table in tables]
     last_of_day = {run.date: run for run in sorted(set.intersection(*registered))}
@@ -38,6 +36,7 @@ def retire_runs(
     fates = {run: fate(run) for run in sorted(set.union(*registered, *stored))}
     removed = {run for run, outcome in fates.items() if outcome == REMOVED}
     for table, in_catalog, in_storage in zip(tables, registered, stored):
+        table.finish_rewrites(of=removed)
         folders = {*map(table.registered_folder, removed & in_catalog)}
         table.unregister(sorted(removed & in_catalog))
         for folder in sorted(folders.union(map(table.folder, removed & in_storage))):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +119,7 @@ class RunTable:
         """
         if len({run.partition for run in runs}) < len(runs):
             raise ValueError("two runs in the same minute cannot be written together")
-        self.finish_rewrites()
+        self.finish_rewrites(of=runs)
         self._overwrite(rows, runs)
 
     def _overwrite(self, rows: DataFrame, runs: Sequence[RunInstant]) -> None:
@@ -147,6 +147,7 @@ class RunTable:
 
         The stored rows may be the only copy, so the new ones are first saved in a folder of their
         own. If the job stops while the partitions are switched, ``finish_rewrites`` completes it.
+        There must be one rewrite at a time; other runs may be written meanwhile.
         """
         self.finish_rewrites()
         reader = self.spark.read.options(basePath=self.location, mergeSchema="true")
@@ -155,25 +156,30 @@ class RunTable:
         change(self.read_files(runs)).write.parquet(f"{pending.path}/rows")
         for run in runs:
             files.make_folder(self.spark, f"{pending.path}/runs/{run.unixtime}")
-        self._switch_to(pending.path)
+        self._switch_to(pending.path, runs)
         pending.remove(pending.path)
 
-    def finish_rewrites(self) -> None:
-        """Complete rewrites that stopped. Their folders stay, for an operator to remove."""
+    def finish_rewrites(self, of: Collection[RunInstant] | None = None) -> None:
+        """Complete the rewrites that stopped, or those that concern one of some runs.
+
+        Their folders stay, as strays, for an operator to remove.
+        """
         for name in files.children(self.spark, self.location):
-            if name.startswith(_PENDING):
-                self._switch_to(f"{self.location}/{name}")
+            if not name.startswith(_PENDING):
+                continue
+            pending = f"{self.location}/{name}"
+            runs = [RunInstant(int(run)) for run in files.children(self.spark, f"{pending}/runs")]
+            if of is None or {run.partition for run in runs} & {run.partition for run in of}:
+                # The runs are named only once the rows are whole.
+                if runs:
+                    self._switch_to(pending, runs)
                 spent = f"{self.location}/{name.replace(_PENDING, _SPENT)}"
-                files.move(self.spark, f"{self.location}/{name}", spent)
+                files.move(self.spark, pending, spent)
                 logger.warning("%s is left from a stopped rewrite and no longer needed", spent)
 
-    def _switch_to(self, pending: str) -> None:
-        """Overwrite the runs that a pending folder names, which it does once its rows are whole."""
-        instants = [int(name) for name in files.children(self.spark, f"{pending}/runs")]
-        if instants:
-            rows = self.spark.read.parquet(f"{pending}/rows")
-            runs = [RunInstant(instant) for instant in instants]
-            self._overwrite(rows.where(F.col("run_unixtime").isin(instants)), runs)
+    def _switch_to(self, pending: str, runs: Sequence[RunInstant]) -> None:
+        is_named = F.col("run_unixtime").isin([run.unixtime for run in runs])
+        self._overwrite(self.spark.read.parquet(f"{pending}/rows").where(is_named), runs)
 
     def register(self, runs: Sequence[RunInstant]) -> None:
         """Add the partitions to the catalog. Known ones are skipped; other failures are raised."""
@@ -189,6 +195,8 @@ class RunTable:
     def unregister(self, runs: Sequence[RunInstant]) -> None:
         """Take the partitions out of the catalog. Unknown ones are skipped."""
         for group in in_passes(runs):
+            if self.spark.catalog.getTable(self.name).tableType == "MANAGED":
+                raise ValueError(f"{self.name} is managed, so the catalog would delete its files")
             partitions = ", ".join(f"PARTITION ({', '.join(_key_values(run))})" for run in group)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 

@@ -218,6 +218,9 @@ def test_a_stop_during_erasure_loses_no_other_device(spark, traffic, names, monk
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(RunTable, "_overwrite", stop_with_the_old_files_gone)
         erase_devices(outputs, opt_outs)
+    saved = files_in(outputs.counts.location)
+    outputs.publish_counts(traffic, [RUN.shifted(900)])
+    assert saved.items() < files_in(outputs.counts.location).items()
     erase_devices(outputs, opt_outs)
     assert reconcile(outputs, RUN).count() == 30
 
