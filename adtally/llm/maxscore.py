@@ -9,10 +9,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import hash_slot, is_finite, spread
+from adtally.llm.frames import hash_slot, is_finite
 from adtally.llm.tasks import flat_lists
 from adtally.operators.ranking import top_per_group
 from adtally.sinks.scratch import materialize
@@ -20,6 +20,8 @@ from adtally.sinks.scratch import materialize
 _LONG = np.iinfo(np.int64)
 # Non-essential terms are probed so many at a time, with a pruning step after each batch.
 _PROBE_TERMS = 3
+# With more tiles than this, each task takes several, one after the other.
+_MOST_TASKS = 100_000
 
 
 def quantised_terms(vector: Column, scale: int = 256) -> Column:
@@ -49,9 +51,12 @@ def top_matches(
     items, shards = _deal(_postings(items), shard_size, "shard")
     queries, blocks = _deal(_postings(queries).distinct(), block_size, "block")
 
-    def meeting_all(rows: DataFrame, name: str, count: int):
-        others = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-        return spread(rows.withColumn(name, others), "shard", "block")
+    def meeting_all(rows: DataFrame, name: str, count: int) -> GroupedData:
+        copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        tile = F.col("shard").cast("long") * blocks + F.col("block")
+        tasks = min(shards * blocks, _MOST_TASKS)
+        dealt = copies.withColumns({"task": (tile % tasks).cast("int"), "tile": tile})
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
     tiles = meeting_all(queries, "shard", shards).cogroup(meeting_all(items, "block", blocks))
     hits = tiles.applyInArrow(
