@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import with_group_summary
 from adtally.operators.ranking import top_per_group
 
 
@@ -38,7 +39,12 @@ def draw_sample(docs: DataFrame, candidates: DataFrame, bound: SampleBound) -> d
     """
     usable = candidates.dropna(subset="label").where(F.col("size").between(1, bound.text_bytes))
     distinct = usable.select("label", "fingerprint", "size").distinct()
-    leading = top_per_group(distinct, ["label"], [F.col("fingerprint")], bound.texts_per_label)
+    # Hashes are uniform, so the smallest lie within a known share of their range. Only that share,
+    # with a wide margin, goes to the one task that ranks a label.
+    counted = with_group_summary(distinct, ["label"], {"texts": F.count("*")})
+    expected_rank = (F.col("fingerprint") / 2.0**64 + 0.5) * F.col("texts")
+    likely = counted.where(expected_rank <= 1.2 * bound.texts_per_label + 50)
+    leading = top_per_group(likely, ["label"], [F.col("fingerprint")], bound.texts_per_label)
     chosen, room = [], bound.total_bytes
     for row in leading.orderBy("rank", "label").limit(bound.texts).collect():
         if row.size <= room:
