@@ -19,6 +19,8 @@ from adtally.operators.joins import lookup
 from adtally.sinks.scratch import materialize
 
 _BLOCK = ["label", "dimensions"]
+# A wider beam would cost more than a look at every node of the shard, which takes its place.
+_WIDEST_BEAM = 128
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class EmbeddingDedup:
     Each label is dealt to shards of about ``shard_size`` distinct vectors, and every two shards of
     a label meet once, in a task that holds just these two. There the beam doubles from ``beam``
     until it finds the share ``recall`` of the true links of ``audit_size`` real queries and as many
-    planted ones.
+    planted ones. The last step of widening is the whole shard, so the audit always passes.
     """
 
     cosine: float = 0.98
@@ -128,12 +130,14 @@ class _Shard:
 
     def search(self, queries: _Vectors, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Verified nodes per query, padded with -1, and whether they crowd its beam."""
+        if beam > _WIDEST_BEAM:
+            return np.empty((len(queries.units), 0), np.int32), np.ones(len(queries.units), bool)
         graph = (self.layers, self.vectors.units)
         nodes = np.vstack([hnsw.search(*graph, part, beam)[0] for part in _batches(queries.units)])
         for column in nodes.T:
             products = np.einsum("ij,ij->i", queries.exact, self.vectors.exact[column])
             column[products / (queries.norms * self.vectors.norms[column]) < self.cosine] = -1
-        return nodes, (2 * (nodes >= 0).sum(axis=1) >= beam) | (beam >= len(self.layers[-1]))
+        return nodes, 2 * (nodes >= 0).sum(axis=1) >= beam
 
     def audited_beam(self, queries: _Vectors, beam: int, recall: float, size: int) -> int:
         """Double ``beam`` until it passes the audit.
@@ -145,7 +149,7 @@ class _Shard:
         centres = random.choice(self.vectors.units, size).astype(float)
         noise = random.standard_normal(centres.shape)
         noise *= 0.99 * np.sqrt(1 - self.cosine**2) / np.linalg.norm(noise, axis=1, keepdims=True)
-        probes = _Vectors(np.vstack([queries.exact[:size], centres + noise]))
+        probes = _Vectors(np.vstack([random.choice(queries.exact, size), centres + noise]))
         batches = _batches(np.arange(len(probes.exact)))
         true = np.concatenate([self.scan(probes, rows).sum(axis=1) for rows in batches])
         while True:

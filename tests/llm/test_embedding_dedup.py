@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm import hnsw
 from adtally.llm.embedding_dedup import EmbeddingDedup
+from adtally.llm.hnsw import WIDTH, layer_sizes
 from tests.llm import brute_force
 from tests.llm.builders import table
 from tests.support import in_order, rows_of
@@ -58,6 +59,18 @@ def test_links_are_never_invented_and_almost_all_found(spark, shard_size):
     assert sum(row[1] for row in found) > 0.99 * sum(row[1] for row in expected)
 
 
+def test_a_graph_that_leads_nowhere_fails_its_audit_and_loses_no_link(spark, monkeypatch):
+    def unlinked(vectors):
+        return [np.full((n, WIDTH), -1, np.int32) for n in layer_sizes(len(vectors))]
+
+    monkeypatch.setattr(hnsw, "build", unlinked)
+    random = np.random.default_rng(3)
+    pairs = _near(random, _units(random.standard_normal((150, 16))).repeat(2, axis=0), 0.1)
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(pairs.tolist())]
+    found = EmbeddingDedup(shard_size=200).groups(table(spark, SCHEMA, rows))
+    assert rows_of(found) == brute_force.cosine_groups(rows)
+
+
 def test_odd_rows_have_defined_results(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = [*useless, *useless, [3.0, 4.0], [3e200, 4e200], [3e-200, 4e-200], [-3.0, -4.0]]
