@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from adtally.llm.frames import with_fields
-from adtally.llm.tasks import PerWorker, cut_bytes, flat_bytes, map_values, offsets_of
+from adtally.llm.tasks import PerWorker, T, cut_bytes, flat_bytes, map_values, offsets_of
 
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -43,6 +43,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + index): byte for index, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
 }
+_SPACE = chr(0x100 + ord(" "))
 
 
 def encode_texts(
@@ -122,21 +123,56 @@ def read_tokenizer(path: str | None = None) -> str:
     return text
 
 
+class PairTable(dict):
+    """For a pair of tokens, whether BPE gives just these two for their joined text.
+
+    A token is its rank: the bytes first, then the merges in their order. The whole table would have
+    billions of cells, so it is filled as pairs are looked up.
+    """
+
+    def __init__(self) -> None:
+        self._halves: list[tuple[int, int] | None] = [None] * len(_BYTE_OF)
+        self._merged: dict[tuple[int, int], int] = {}
+
+    def add_merge(self, left: int, right: int) -> int:
+        """Append a merge, before any lookup, and give the rank of its token."""
+        self._merged[left, right] = len(self._halves)
+        self._halves.append((left, right))
+        return self._merged[left, right]
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Work out one cell by undoing the merges of both tokens, latest first.
+
+        At no point may the two parts that touch have a merge of their own that comes before the one
+        just undone; in a tie the left one wins.
+        """
+        limit = len(self._halves)
+        while self._merged.get((left, right), limit) >= limit:
+            if self._halves[max(left, right)] is None:
+                return True
+            if left > right:
+                limit, left = left, self._halves[left][1]
+            else:
+                limit, right = right + 1, self._halves[right][0]
+        return False
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        return _remember(self, pair, self.stay_apart(*pair))
+
+
 class Backtracker:
-    """Gives the packed ids of a word. Inside, a token is its rank: bytes, then merges in order."""
+    """Gives the packed ids of a word that is spelled as in the vocabulary."""
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
-        self._halves: list[tuple[int, int] | None] = [None] * len(_BYTE_OF)
-        self._merged: dict[tuple[int, int], int] = {}
+        self._compatible = PairTable()
         ranks = {character: rank for rank, character in enumerate(_BYTE_OF)}
         for merge in spec["model"]["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
+            pair = ranks.get(left), ranks.get(right)
             # A merge whose halves never end up side by side makes a token that no text gives.
-            if left in ranks and right in ranks and self._stay_apart(ranks[left], ranks[right]):
-                pair = ranks[left], ranks[right]
-                ranks[left + right] = self._merged[pair] = len(self._halves)
-                self._halves.append(pair)
+            if None not in pair and self._compatible.stay_apart(*pair):
+                ranks[left + right] = self._compatible.add_merge(*pair)
 
         self._lengths = [len(token) for token in ranks]
         self._packed = [pack_id(spec["model"]["vocab"][token]) for token in ranks]
@@ -149,8 +185,6 @@ class Backtracker:
         for token, rank in ranks.items():
             self._automaton.add_word(token[::-1], rank)
         self._automaton.make_automaton()
-        # The table of all pairs would have billions of cells, so it is filled as pairs occur.
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
 
     def __call__(self, word: str) -> bytes:
         """Backtrack through ``word``. A dead end is entered only once, which keeps this linear."""
@@ -165,7 +199,7 @@ class Backtracker:
                 dead_ends.add(place)
                 place += lengths[tokens[-1]]
                 token = shorter[tokens.pop()]
-            elif place - lengths[token] in dead_ends or (tokens and not fits(tokens[-1], token)):
+            elif place - lengths[token] in dead_ends or (tokens and not fits[tokens[-1], token]):
                 token = shorter[token]
             else:
                 tokens.append(token)
@@ -173,22 +207,6 @@ class Backtracker:
                 token = longest.get(place)
         return b"".join([self._packed[rank] for rank in tokens])
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether BPE gives these two tokens for their joined text.
-
-        Their merges are undone, latest first. At no point may the two parts that touch have a
-        merge of their own that comes before the one just undone; in a tie the left one wins.
-        """
-        limit = len(self._halves)
-        while self._merged.get((left, right), limit) >= limit:
-            if self._halves[max(left, right)] is None:
-                return True
-            if left > right:
-                limit, left = left, self._halves[left][1]
-            else:
-                limit, right = right + 1, self._halves[right][0]
-        return False
-
 
 def library_merger(tokenizer_json: str) -> Callable[[str], bytes]:
     """Like ``Backtracker``, with the merge loop of the tokenizers library. The ids are the same."""
@@ -206,17 +224,16 @@ class Encoder:
         self._special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._merge = merger(tokenizer_json)
-        self._recall_chunk = lru_cache(_MEMO_ENTRIES)(self._encode_chunk)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A chunk that occurs many times is encoded once."""
         data, offsets = flat_bytes(texts)
         cuts = self._chunk_offsets(data, offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        encoded = [
-            (self._recall_chunk if len(chunk) <= _MEMO_CHUNK_BYTES else self._encode_chunk)(chunk)
-            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        recalled = list(map(self._known.get, distinct))
+        encoded = [ids or self._learn(chunk) for chunk, ids in zip(distinct, recalled)]
         ids, starts = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
         return cut_bytes(ids, starts[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
@@ -243,9 +260,16 @@ class Encoder:
         cut[borders] = True
         return np.flatnonzero(cut)
 
+    def _learn(self, chunk: bytes) -> bytes:
+        ids = self._encode_chunk(chunk)
+        return _remember(self._known, chunk, ids) if len(chunk) <= _MEMO_CHUNK_BYTES else ids
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         if chunk in self._special:
             return self._special[chunk]
+        if chunk.removeprefix(b" ").isalpha():
+            # A run of ASCII letters is one word, and only the space before it is spelled otherwise.
+            return self._merge(chunk.decode().replace(" ", _SPACE))
         words = self._split(chunk.decode(errors="replace"))
         return b"".join([self._merge(word) for word, _ in words])
 
@@ -270,3 +294,11 @@ class Decoder:
         text, starts = flat_bytes(self._table.take(ids))
         raw = cut_bytes(text, starts[offsets // ID_BYTES]).to_numpy(zero_copy_only=False)
         return pa.array([value.decode(errors="replace") for value in raw], pa.string())
+
+
+def _remember(memo: dict, key: object, value: T) -> T:
+    """Store and return ``value``. A full memo starts afresh."""
+    if len(memo) >= _MEMO_ENTRIES:
+        memo.clear()
+    memo[key] = value
+    return value
