@@ -22,6 +22,7 @@ DICTIONARY_BYTES = 110 * 1024
 
 _LEVEL = 3
 _FOLDS = 4
+_RARE = 0.02
 # Sizes are divided by the text's length plus this, which damps the noise of very short texts.
 _DAMPING_BYTES = 64
 _BAD_AND_GOOD = (0, 1)
@@ -29,15 +30,22 @@ _BAD_AND_GOOD = (0, 1)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and good text, and the logistic weights that calibrate them."""
+    """The dictionaries of bad and good text, and the logistic weights that calibrate them.
+
+    ``usual_ratio`` is the compression ratio below which good text rarely falls. A fitted model has
+    no ``bias``: a long text that both dictionaries shrink alike has even odds.
+    """
 
     dictionaries: tuple[bytes, ...]
     weights: tuple[float, ...]
+    usual_ratio: float = 0.0
+    bias: float = 0.0
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good."""
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        return pa.array(_sigmoid((_evidence(self.dictionaries, raw) * self.weights).sum(axis=1)))
+        evidence = _evidence(_sizes(self.dictionaries, raw), self.usual_ratio)
+        return pa.array(_sigmoid((evidence * self.weights).sum(axis=1) + self.bias))
 
 
 def fit_quality(
@@ -58,17 +66,20 @@ def fit_quality(
     shares = np.array([counts.get(label, 0) + 1 for label in _BAD_AND_GOOD], float)
     shares /= shares.sum()
     if min(map(len, classes)) < 2:
-        return QualityModel((b"", b""), (np.log(shares[1] / shares[0]), 0.0, 0.0, 0.0))
+        return QualityModel((b"", b""), (0.0, 0.0, 0.0), bias=np.log(shares[1] / shares[0]))
 
-    evidence, outcomes = [], []
+    measured, outcomes = [], []
     for fold in range(_FOLDS):
         rest = [[text for i, text in enumerate(texts) if i % _FOLDS != fold] for texts in classes]
         dictionaries = _build_dictionaries(rest)
         for label, texts in enumerate(classes):
-            evidence.append(_evidence(dictionaries, texts[fold::_FOLDS]))
-            outcomes += [label] * len(evidence[-1])
-    weights = _calibrate(np.concatenate(evidence), np.array(outcomes), shares)
-    return QualityModel(_build_dictionaries(classes), tuple(weights))
+            measured.append(_sizes(dictionaries, texts[fold::_FOLDS]))
+            outcomes += [label] * len(measured[-1])
+    sizes, outcomes = np.concatenate(measured), np.array(outcomes)
+    plain, _, compressed = sizes[outcomes == 1].T
+    usual_ratio = float(np.quantile(compressed / plain, _RARE))
+    weights = _calibrate(_evidence(sizes, usual_ratio), outcomes, shares)
+    return QualityModel(_build_dictionaries(classes), tuple(weights), usual_ratio)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -110,22 +121,27 @@ def _build_dictionary(blocks: list[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _evidence(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
-    """Per text: 1, the normalised size difference, and two terms that say how to read it.
-
-    The difference is near 0 both for a short text and for one that only repeats itself. Shortness
-    and the better of the two compression ratios let the calibration tell these apart.
-    """
-    sizes = []
+def _sizes(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
+    """Per text: its bytes, and its compressed bytes under each dictionary."""
+    sizes = [list(map(len, texts))]
     for dictionary in dictionaries:
         compress = zstandard.ZstdCompressor(
             level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
         ).compress
         sizes.append([sum(map(len, map(compress, _blocks(text)))) for text in texts])
-    bad, good = np.array(sizes, float)
-    length = np.array([len(text) + _DAMPING_BYTES for text in texts], float)
-    terms = [length, bad - good, np.full_like(length, _DAMPING_BYTES), np.minimum(bad, good)]
-    return np.stack(terms, axis=1) / length[:, None]
+    return np.array(sizes, float).T
+
+
+def _evidence(sizes: np.ndarray, usual_ratio: float) -> np.ndarray:
+    """Per text: the normalised size difference, and two terms that say how to read it.
+
+    The difference is near 0 for a short text, for one that only repeats itself, and for one unlike
+    both classes. Its shortness, and how much better than usual it compresses, tell these apart.
+    """
+    plain, bad, good = sizes.T
+    length = plain + _DAMPING_BYTES
+    repetition = (usual_ratio * plain - np.minimum(bad, good)).clip(0)
+    return np.stack([bad - good, length - plain, repetition], axis=1) / length[:, None]
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:

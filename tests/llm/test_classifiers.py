@@ -1,5 +1,7 @@
 """The quality and language classifiers on held-out documents and on made-up odd rows."""
 
+import base64
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,12 @@ def test_held_out_quality_is_predicted_and_calibrated(spark, large_tables):
     assert abs(scores.mean() - good.mean()) < 0.02 and np.mean((scores - good) ** 2) < 0.01
 
 
+def test_text_unlike_both_classes_is_not_called_certainly_good(spark, medium_tables):
+    noise = documents(spark, [base64.b64encode(np.random.default_rng(1).bytes(3000)).decode()])
+    scored = quality.score_quality(noise, plans.quality_model(spark, medium_tables))
+    assert scored.first().score < 0.9
+
+
 def test_odd_rows_get_a_quality_score(spark):
     texts = [prose(n, 80).replace(" ", " " if n % 2 else "$$$ ") for n in range(40)]
     labels = [(n, n % 2) for n in range(40)] * 2 + [(None, 1), (3, None), (4, 7), (99, 0)]
