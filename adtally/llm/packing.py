@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import as_column, or_zero
+from adtally.functions.columns import as_column, or_zero, using
 from adtally.llm.bpe import ID_BYTES, count_ids, encode_texts, library_merger, pack_id
 from adtally.llm.frames import hash_slot, unused_name
 from adtally.sinks.scratch import materialize
@@ -39,14 +39,16 @@ def cut_pieces(
     closed = encoded.select("doc_id", F.concat("token_ids", F.lit(pack_id(separator))).alias("ids"))
     total = count_ids(F.col("ids"))
 
-    def piece(end: Column, index: Column) -> Column:
+    def piece(ids: Column, end: Column, index: Column) -> Column:
         length = F.least(end, F.lit(capacity))
         start = end - length
-        ids = F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES).alias("token_ids")
-        return F.struct(index.alias("piece"), start.alias("start"), length.alias("length"), ids)
+        own = F.substring(ids, start * ID_BYTES + 1, length * ID_BYTES).alias("token_ids")
+        return F.struct(index.alias("piece"), start.alias("start"), length.alias("length"), own)
 
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
-    return closed.select("doc_id", F.inline(F.transform(ends, piece)))
+    # Reading a binary column copies it, which must not happen once per piece.
+    pieces = using(F.col("ids"), lambda ids: F.transform(ends, lambda end, i: piece(ids, end, i)))
+    return closed.select("doc_id", F.inline(pieces))
 
 
 def place_pieces(
