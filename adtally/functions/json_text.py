@@ -57,11 +57,25 @@ def parse_struct(text: Column | str, members: Sequence[str]) -> Column:
 def parse_map(text: Column | str, depth: int = 1) -> Column:
     """All members of JSON objects nested ``depth`` deep, repeated keys included; else null.
 
-    The innermost values are like the members of ``parse_struct``.
+    The innermost values are like the members of ``parse_struct``. This is the quick way, which also
+    gives null for a name of over 50,000 characters.
     """
     return _parse_object(as_column(text), "map<string, " * depth + "string" + ">" * depth)
 
 
+def parse_entries(text: Column) -> Column:
+    """The (``key``, ``value``) entries of one valid JSON object, with names of any length."""
+
+    def rejoined(entries: Column) -> Column:
+        def whole(entry: Column, at: Column) -> Column:
+            long_name = F.when(entry["key"] == f"{_MARK}value", F.get(entries, at - 1)["value"])
+            return entry.withField("key", F.coalesce(long_name, entry["key"]))
+
+        return F.filter(F.transform(entries, whole), lambda entry: entry["key"] != f"{_MARK}name")
+
+    return using(F.map_entries(parse_map(_shorten_names(text))), rejoined)
+
+
 def as_integer(member: Column) -> Column:
     """The value of a member that is a 64-bit integer literal; null for any other."""
     return F.regexp_extract(member, rf"\A{_MARK}(-?\d+)\z", 1).try_cast("long")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.features.documents import LEVELS, METRIC_NAME
 from adtally.functions.columns import using
-from adtally.functions.json_text import as_integer, parse_map, parse_struct
+from adtally.functions.json_text import as_integer, parse_entries, parse_map, parse_struct
 
 _DAY_DEPTH = len(LEVELS) - 1
 
@@ -27,9 +27,9 @@ def decode_documents(records: DataFrame) -> DataFrame:
         text = document[METRIC_NAME]
         # Most documents are objects throughout and take one parse. The others take one per
         # object: read as a string, a member gives its object's text whichever way it was written.
-        in_one_parse = _leaves(parse_map(text, len(LEVELS)), [], lambda parsed: parsed)
+        in_one_parse = _leaves(parse_map(text, len(LEVELS)), [], F.map_entries)
         return F.struct(
-            F.coalesce(in_one_parse, _leaves(text, [], parse_map)).alias("leaves"),
+            F.coalesce(in_one_parse, _leaves(text, [], parse_entries)).alias("leaves"),
             as_integer(document["updated_at"]).alias("updated_at"),
         )
 
@@ -43,12 +43,12 @@ def flat_counts(decoded: DataFrame) -> DataFrame:
     return decoded.select("ifa", F.inline("leaves"), "updated_at")
 
 
-def _leaves(level: Column, path: list[Column], as_map: Callable[[Column], Column]) -> Column:
+def _leaves(level: Column, path: list[Column], entries: Callable[[Column], Column]) -> Column:
     """The leaves below the level at ``path``. A null from any depth makes the whole null."""
-    members = _last_of_each(F.map_entries(as_map(level)), "key")
+    members = _last_of_each(entries(level), "key")
     if len(path) < _DAY_DEPTH:
         below = F.transform(
-            members, lambda member: _leaves(member["value"], [*path, member["key"]], as_map)
+            members, lambda member: _leaves(member["value"], [*path, member["key"]], entries)
         )
         return F.flatten(below)
 

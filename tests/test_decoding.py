@@ -185,6 +185,13 @@ def test_a_repeated_key_in_a_very_large_object_is_resolved(spark):
     assert counts == dict.fromkeys(range(50_000), 1) | {7: 9}
 
 
+def test_a_very_long_key_is_decoded(spark):
+    texts = [_document('{"1":2}', escaped) for escaped in [(), range(5)]]
+    rows = [("a", text.replace('"unit', '"' + "u" * 60_000)) for text in texts]
+    decoded = flat_counts(decode_documents(frame(spark, "ifa string, imp_data string", rows)))
+    assert rows_of(decoded, "adunit", "impressions") == [("u" * 60_000, 2)] * 2
+
+
 def test_the_sample_store_is_flattened(spark, small_tables):
     expected = [
         (record["ifa"], *leaf, json.loads(record["imp_data"])["updated_at"])
