@@ -2,7 +2,7 @@
 
 Nothing else in the library imports this package. Its operators share these rules:
 
-- Documents have the columns ``doc_id`` and ``text``. Other columns are passed on or ignored, as
+- Documents have an integer ``doc_id`` and a ``text``. Other columns are passed on or ignored, as
   each operator says, and one that has the name of a result column is replaced.
 - An empty table gives an empty result with the usual columns.
 - Intermediate tables go to the folder in ``spark.checkpoint.dir``, so they outlive an executor.
