@@ -5,7 +5,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
@@ -43,15 +43,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node two hops downhill in a random order of the nodes."""
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("parent"),
-    )
-    lowest = F.min_by("parent", F.xxhash64(F.lit(seed), "parent"))
-    parents = offers.groupBy("node").agg(lowest.alias("parent"))
-    return _relabel(parents, "parent", parents)
+    """Send each node to the lower of its lowest neighbour and that one's, in a random order.
+
+    The second hop may lead back to the node, or on to a lower one. So a star takes a single step.
+    """
+
+    def height(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    offers = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("node", "near"))
+    lowest = offers.groupBy("node").agg(F.min_by("near", height("near")).alias("parent"))
+    hops = _relabel(lowest.withColumn("far", F.col("parent")), "far", lowest)
+    lower = F.when(height("far") < height("parent"), F.col("far")).otherwise(F.col("parent"))
+    return hops.select("node", lower.alias("parent"))
 
 
 def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

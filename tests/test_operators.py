@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from adtally.operators import components
 from adtally.operators.components import connected_components
 from adtally.operators.joins import fits_broadcast, merge_by_key, with_group_summary
 from adtally.operators.lookback import Lookback
@@ -167,6 +168,16 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert sorted(found.values()) == [[-1, *range(1000, 1400)], list(range(301)), [7000, 7001]]
 
 
+def test_stars_are_contracted_in_a_single_step(spark, monkeypatch):
+    steps, choose = [], components._choose_parents
+    monkeypatch.setattr(
+        components, "_choose_parents", lambda edges, seed: steps.append(seed) or choose(edges, seed)
+    )
+    stars = spark.range(20, 5000).select((F.col("id") % 20).alias("a"), F.col("id").alias("b"))
+    labels = connected_components(stars).select(F.col("node") % 20, "component").distinct()
+    assert [star == label % 20 for star, label in labels.collect()] == [True] * 20 and steps == [0]
+
+
 def _similarities(sets):
     pairs = combinations(sorted(sets.items()), 2)
     return {(a, b): len(one & other) / len(one | other) for (a, one), (b, other) in pairs}
