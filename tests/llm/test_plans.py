@@ -2,9 +2,11 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.llm import plans, plans_sql
 from adtally.llm.__main__ import main
+from tests.llm.builders import physical_plan
 from tests.support import assert_same_rows
 
 EXTRA_ROWS = {
@@ -45,6 +47,31 @@ def test_plans_equal_their_sql(spark, tables, plan, sql):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    "plan", [plans.quality_scores, plans.document_languages, plans.token_round_trip]
+)
+def test_texts_are_read_alone_and_visit_python_once(spark, small_tables, plan, monkeypatch):
+    monkeypatch.setattr(plans, "on_all_cores", lambda rows: rows)
+    steps = physical_plan(plan(spark, small_tables))
+    assert steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in steps
+
+
+@pytest.mark.parametrize(
+    "plan, name, column",
+    [(plans.quality_scores, "labels", "quality"), (plans.document_languages, "documents", "lang")],
+)
+def test_held_out_labels_have_no_influence(spark, small_tables, tmp_path, plan, name, column):
+    honest = sorted(plan(spark, small_tables).collect())
+    is_held_out = F.col("doc_id").isin([row.doc_id for row in honest if row.held_out])
+    for table in ("documents", "labels"):
+        rows = spark.read.parquet(f"{small_tables}/{table}.parquet")
+        if table == name:
+            rows = rows.withColumn(column, F.when(is_held_out, "0").otherwise(F.col(column)))
+        rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same_rows(plan(spark, str(tmp_path)).collect(), honest)
+
+
 def test_a_plan_runs_from_the_command_line(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     main(["document_shards", "--data-dir", small_tables, "--output", output], spark)
