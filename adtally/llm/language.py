@@ -48,7 +48,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit on a sample, within ``bound``, of the rows that have a ``lang`` and a letter in ``text``.
 
-    The languages take turns in giving ``landmarks``, and each gives at least one.
+    The languages take turns in giving ``landmarks``, and each gives at least one. The model, which
+    every task holds, takes half a megabyte per language.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     candidates = lettered.select(*text_summary(), F.col("lang").alias("label"))
