@@ -56,7 +56,8 @@ def erase_devices(
 
 def _foreign_folders(table: RunTable) -> list[str]:
     stored, strays = table.list_storage()
-    elsewhere = map(table.registered_folder, sorted(table.registered_runs().difference(stored)))
+    registered = set(map(table.registered_folder, table.registered_runs()))
+    elsewhere = sorted(registered.difference(map(table.folder, stored)))
     folders = [*(f"{table.location}/{stray}" for stray in strays), *elsewhere]
     return [folder for folder in folders if files.exists(table.spark, folder)]
 

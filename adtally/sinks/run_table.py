@@ -182,7 +182,7 @@ class RunTable:
         self._overwrite(self.spark.read.parquet(f"{pending}/rows").where(is_named), runs)
 
     def register(self, runs: Sequence[RunInstant]) -> None:
-        """Add the partitions to the catalog. Known ones are skipped; other failures are raised."""
+        """Add the partitions to the catalog. A known one is no error; other failures are."""
         if self._may_create:
             self._create()
         for group in in_passes(runs):

@@ -206,6 +206,23 @@ def test_erasure_fails_while_a_stray_folder_holds_the_device(spark, traffic, out
     assert erase_devices(outputs, frame(spark, "opt_outs", [(device("unseen"), None)])) == 0
 
 
+def test_erasure_fails_while_a_partition_elsewhere_holds_the_device(spark, traffic, names, outputs):
+    FeatureOutputs(spark, f"{names[0]}-theirs", *names[1:]).publish(traffic, [RUN])
+    outputs.write_counts(traffic, [RUN])
+    with pytest.raises(ErasureIncomplete, match="theirs/sliding_window/"):
+        erase_devices(outputs, frame(spark, "opt_outs", [(device(1), None)]))
+
+
+def test_runs_of_a_managed_table_are_not_unregistered(spark, traffic, outputs):
+    partitions = ddl(dict.fromkeys(PARTITION_KEYS, "string"))
+    layout = f"({ddl(COUNTS_COLUMNS)}) USING parquet PARTITIONED BY ({partitions})"
+    spark.sql(f"CREATE TABLE {outputs.counts.name} {layout}")
+    outputs.publish_counts(traffic, [RUN])
+    with pytest.raises(ValueError, match="managed"):
+        outputs.counts.unregister([RUN])
+    assert outputs.counts.read([RUN]).count() == 31
+
+
 def test_a_stop_during_erasure_loses_no_other_device(spark, traffic, names, monkeypatch):
     target, outputs = OwnFolder(spark, names[0]), FeatureOutputs(spark, *names)
     outputs.publish(traffic, [RUN])
