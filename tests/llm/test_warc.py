@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from adtally.llm import warc
+from adtally.llm import warc, warc_format
 from adtally.sinks import files
 from tests.llm.builders import ODD_TEXTS, prose, table
 from tests.support import in_order, rows_of
@@ -76,6 +76,25 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path, monke
         WRITER.write(pages, str(tmp_path))
 
 
+def test_a_file_that_a_lost_task_began_never_gets_its_name(spark, tmp_path, monkeypatch):
+    pack, packed = warc_format.pack_record, []
+
+    def fail_midway(fields, block):
+        packed.append(fields)
+        if len(packed) > 3:
+            raise OSError("lost on purpose")
+        return pack(fields, block)
+
+    pages = table(spark, SCHEMA, PAGES)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost on purpose"):
+        patch.setattr(warc_format, "pack_record", fail_midway)
+        WRITER.write(pages, str(tmp_path / "a"))
+    assert any((tmp_path / "a").glob(".pages-*")) and not _archives(tmp_path / "a")
+    for folder in "ab":
+        WRITER.write(pages, str(tmp_path / folder))
+    assert _archives(tmp_path / "a") == _archives(tmp_path / "b")
+
+
 @pytest.mark.parametrize(
     "damage, complaint",
     [
