@@ -15,20 +15,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.columns import or_zero
 from adtally.llm.frames import (
     filter_by_id,
     hash_slot,
     smallest_reachable,
+    spread,
     unused_name,
     with_component,
 )
+from adtally.llm.jaccard_tiles import count_tile, span_tile
 from adtally.llm.shingles import shingle_set
-from adtally.llm.tasks import flat_lists
 from adtally.operators.joins import lookup
 from adtally.operators.ranking import top_per_group
 from adtally.sinks.scratch import materialize
@@ -56,12 +56,16 @@ class JaccardJoin:
         if not 0 < self.percent <= 100 or min(self.width, self.tile_size) < 1:
             raise ValueError(f"the settings of {self} are out of range")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
+    def groups(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it can reach.
 
+        ``count_links`` adds ``n_links``, the exact number of other rows linked directly. Pairs are
+        counted where they are found and never written out, but unlike the groups, the counts of
+        n different near copies of one text take n * n comparisons.
+
         Texts that are null or have no word link with nothing. Rows that share an id are one node,
-        whatever their texts. A row without an id links with nothing and has no component.
-        Shingles are compared by 64-bit hashes.
+        whatever their texts, but each has its own links. A row without an id links with nothing and
+        has no component. Shingles are compared by 64-bit hashes.
         """
         docs = docs.select("doc_id", "text")
         screened = materialize(self._find_loners(docs))
@@ -69,14 +73,24 @@ class JaccardJoin:
         rest = materialize(filter_by_id(docs, screened.where("NOT alone").select("doc_id"), "semi"))
 
         sets = materialize(self._distinct_sets(rest))
-        firsts = sets.select("digest", "size", F.col("doc_id").alias("first_id"))
-        members = materialize(lookup(rest.select("doc_id", _digest()), firsts, ["digest"]))
+        firsts = sets.drop("shingles").withColumnRenamed("doc_id", "first_id")
+        members = lookup(rest.select("doc_id", _digest()), firsts, ["digest"])
+        members = materialize(members.drop("digest"))
         copies = members.where("size > 0").select("doc_id", "first_id").toDF("a", "b")
 
-        links = self._spanning_links(sets.where("size > 0 AND doc_id IS NOT NULL"))
+        can_link = (F.col("size") > 0) & F.col("doc_id").isNotNull()
+        sets = sets.where(can_link)
+        pools = self._shared_pools(sets)
+        links = self._spanning_links(pools, sets)
         labelled = with_component(members, "doc_id", smallest_reachable(links.union(copies)))
-        found = labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
-        return found.union(loners)
+        columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id"]
+        if not count_links:
+            return labelled.select(*columns).union(loners)
+
+        counted = lookup(labelled, self._link_counts(pools, sets), ["set_id"], "left")
+        n_links = F.when(can_link, F.col("copies") - 1 + or_zero("links")).otherwise(0)
+        found = counted.select(*columns, n_links.alias("n_links"))
+        return found.union(loners.select("*", F.lit(0)))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each group, that with the smallest id, with its columns unchanged.
@@ -115,11 +129,13 @@ class JaccardJoin:
         return ids.join(own, "doc_id", "left").select("doc_id", "size", alone.alias("alone"))
 
     def _distinct_sets(self, docs: DataFrame) -> DataFrame:
-        """Each distinct text once, as a numbered set with the smallest id that has it."""
-        texts = docs.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+        """Each distinct text once, as a numbered set with its smallest id and its ``copies``."""
+        texts = docs.groupBy("text").agg(
+            F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("copies")
+        )
         sets = texts.withColumn("set", shingle_set(F.col("text"), self.width))
         number = F.monotonically_increasing_id().alias("set_id")
-        return sets.select(number, "doc_id", _digest(), "set.size", "set.shingles")
+        return sets.select(number, "doc_id", "copies", _digest(), "set.size", "set.shingles")
 
     def _pools(self, sets: DataFrame) -> DataFrame:
         """Rows of (``leader``, ``band``, set) such that two similar sets share a pool.
@@ -150,20 +166,22 @@ class JaccardJoin:
         bands = F.sequence(_band(F.ceil(size * self.percent / 100)), _band(size))
         return members.distinct().withColumn("band", F.explode(bands))
 
-    def _spanning_links(self, sets: DataFrame) -> DataFrame:
-        """Verified links (``a``, ``b``) between ids that connect all that all links connect."""
+    def _shared_pools(self, sets: DataFrame) -> DataFrame:
+        """The rows of the pools that hold several sets, with the ``blocks`` that each fills."""
         pools = materialize(self._pools(sets))
         sizes = pools.groupBy(*_POOL).agg(
             F.count("*").alias("sets"), self._blocks().alias("blocks")
         )
-        pools = lookup(pools, sizes.where("sets > 1"), _POOL)
+        return lookup(pools, sizes.where("sets > 1"), _POOL)
 
+    def _spanning_links(self, pools: DataFrame, sets: DataFrame) -> DataFrame:
+        """Verified links (``a``, ``b``) between ids that connect all that all links connect."""
         # A pool of one block is done in one tile. A larger one is dealt out twice, which is enough
         # to connect a mass of near copies at a cost that is linear in their number.
         deals = F.array(*(hash_slot(F.col("blocks"), F.lit(deal), "set_id") for deal in range(2)))
         dealt = pools.select(*_POOL, "set_id", F.array_distinct(deals).alias("tiles"))
         links = materialize(self._compare(dealt, sets.withColumn("component_id", F.col("doc_id"))))
-        if sizes.where("sets > 1 AND blocks > 1").isEmpty():
+        if pools.where("blocks > 1").isEmpty():
             return links
 
         crowded = pools.where("blocks > 1").join(sets.select("set_id", "doc_id"), "set_id")
@@ -183,10 +201,8 @@ class JaccardJoin:
         opens, mains = F.col("open_blocks"), F.col("main_blocks")
         block = F.when(F.col("open"), hash_slot(opens, "set_id"))
         block = block.otherwise(opens + hash_slot(mains, "set_id"))
-        others = F.sequence(F.lit(0), F.when(F.col("open"), opens + mains).otherwise(opens) - 1)
-        tiles = F.transform(
-            others, lambda other: F.least(block, other) * (opens + mains) + F.greatest(block, other)
-        )
+        partners = F.when(F.col("open"), opens + mains).otherwise(opens)
+        tiles = _tiles(block, partners, opens + mains)
         placed = lookup(marked, layout.dropna(), _POOL)
         return placed.select(*_POOL, "set_id", "component_id", tiles.alias("tiles"))
 
@@ -201,7 +217,30 @@ class JaccardJoin:
         )
         percent = self.percent
         tiles = rows.groupBy(*_POOL, "tile")
-        return tiles.applyInArrow(lambda table: _link_tile(table, percent), "a long, b long")
+        return tiles.applyInArrow(lambda table: span_tile(table, percent), "a long, b long")
+
+    def _link_counts(self, pools: DataFrame, sets: DataFrame) -> DataFrame:
+        """Per linked set, its ``links`` to rows with other texts. All blocks of a pool meet."""
+        # A set is in no more pools than it has shingles.
+        leaders = F.collect_set("leader").over(Window.partitionBy("set_id"))
+        earlier = F.sort_array(F.filter("leaders", lambda leader: leader < F.col("leader")))
+        blocks = F.col("blocks")
+        block = hash_slot(blocks, "set_id")
+        placed = pools.withColumn("leaders", leaders).select(
+            *_POOL,
+            "set_id",
+            block.alias("block"),
+            _tiles(block, blocks, blocks).alias("tiles"),
+            earlier.alias("earlier_pools"),
+            (_band(F.col("size")) == F.col("band")).alias("in_band"),
+        )
+        rows = placed.join(sets.select("set_id", "copies", "shingles"), "set_id")
+        tiles = spread(rows.withColumn("tile", F.explode("tiles")).drop("tiles"), *_POOL, "tile")
+        percent = self.percent
+        counts = tiles.applyInArrow(
+            lambda table: count_tile(table, percent), "set_id long, links long"
+        )
+        return counts.groupBy("set_id").agg(F.sum("links").alias("links"))
 
 
 def _digest() -> Column:
@@ -212,41 +251,9 @@ def _band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """The links of a tile that join two components. Pairs within a component are not compared."""
-    hashes, offsets = flat_lists(tile["shingles"])
-    order = np.argsort(np.diff(offsets), kind="stable")
-    starts, sizes = offsets[order], np.diff(offsets)[order]
-    bitmaps = _bitmaps(hashes, offsets)[order]
-    ids, components = (tile[name].to_numpy()[order] for name in ("doc_id", "component_id"))
-    smallest_partner = np.searchsorted(100 * sizes, percent * sizes)
-
-    links = []
-    for this, first in enumerate(smallest_partner):
-        others = first + np.flatnonzero(components[first:this] != components[this])
-        # Each bit in which two bitmaps differ stands for a shingle that only one of the sets has.
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[this]).sum(axis=1, dtype=np.int64)
-        totals = sizes[others] + sizes[this]
-        mine = hashes[starts[this] :][: sizes[this]]
-        others = others[_similar((totals - differing) // 2, totals, percent)]
-        while len(others):
-            other, others = others[0], others[1:]
-            theirs = hashes[starts[other] :][: sizes[other]]
-            overlap = np.count_nonzero(mine.take(mine.searchsorted(theirs), mode="clip") == theirs)
-            if _similar(overlap, sizes[this] + sizes[other], percent):
-                links.append((ids[other], ids[this]))
-                components[components == components[this]] = components[other]
-                others = others[components[others] != components[this]]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
-
-
-def _similar(overlap: np.ndarray | int, total: np.ndarray | int, percent: int) -> np.ndarray | bool:
-    return 100 * overlap >= percent * (total - overlap)
-
-
-def _bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of 64-bit words per set, with at least four bits for each of its shingles."""
-    sizes = np.diff(offsets)
-    bits = np.zeros((len(sizes), 64 * (sizes.max() // 16 + 1)), bool)
-    bits[np.repeat(np.arange(len(sizes)), sizes), hashes % bits.shape[1]] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def _tiles(block: Column, partners: Column, blocks: Column) -> Column:
+    """The numbers of the tiles in which ``block`` meets the first ``partners`` of ``blocks``."""
+    others = F.sequence(F.lit(0), partners - 1)
+    return F.transform(
+        others, lambda other: F.least(block, other) * blocks + F.greatest(block, other)
+    )

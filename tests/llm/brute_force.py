@@ -33,7 +33,7 @@ def shingles(text, width=5):
     return {tuple(words[start : start + width]) for start in starts}
 
 
-def jaccard_groups(docs, percent=75, width=5):
+def jaccard_links(docs, percent=75, width=5):
     sets = [shingles(text, width) for _, text in docs]
     holders = defaultdict(list)
     for row, (doc_id, _) in enumerate(docs):
@@ -42,13 +42,17 @@ def jaccard_groups(docs, percent=75, width=5):
     overlaps = Counter()
     for rows, shared in Counter(map(tuple, holders.values())).items():
         overlaps.update(dict.fromkeys(combinations(rows, 2), shared))
-    links = [
-        (docs[a][0], docs[b][0])
+    return [
+        (a, b)
         for (a, b), shared in overlaps.items()
         if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     ]
+
+
+def jaccard_groups(docs, percent=75, width=5):
+    links = [(docs[a][0], docs[b][0]) for a, b in jaccard_links(docs, percent, width)]
     components = smallest_reachable([doc_id for doc_id, _ in docs], links)
-    return [(doc_id, len(own), components[doc_id]) for (doc_id, _), own in zip(docs, sets)]
+    return [(doc_id, len(shingles(text, width)), components[doc_id]) for doc_id, text in docs]
 
 
 def is_finite(vector):

@@ -1,6 +1,8 @@
 """The Jaccard join against all pairs compared one by one, on made-up texts."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,12 @@ from tests.support import in_order, rows_of
 
 
 def _assert_exact(spark, docs, join):
-    found = join.groups(table(spark, "doc_id long, text string", docs))
-    assert rows_of(found) == in_order(brute_force.jaccard_groups(docs, join.percent, join.width))
+    groups = brute_force.jaccard_groups(docs, join.percent, join.width)
+    links = Counter(chain.from_iterable(brute_force.jaccard_links(docs, join.percent, join.width)))
+    counted = [(*group, links[row]) for row, group in enumerate(groups)]
+    rows = table(spark, "doc_id long, text string", docs)
+    assert rows_of(join.groups(rows)) == in_order(groups)
+    assert rows_of(join.groups(rows, count_links=True)) == in_order(counted)
 
 
 def test_odd_rows_chains_and_the_threshold(spark):
@@ -59,3 +65,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_no_documents_give_no_groups(spark):
     found = JaccardJoin().groups(documents(spark, []))
     assert found.columns == ["doc_id", "n_shingles", "component_id"] and found.collect() == []
+
+
+def test_no_documents_give_no_link_counts(spark):
+    found = JaccardJoin().groups(documents(spark, []), count_links=True)
+    assert found.dtypes[-1] == ("n_links", "bigint") and found.collect() == []
