@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,18 +62,18 @@ def advance_window(
     The state of a run holds the counts of its window from *closed* arrival days, those before the
     run's own date; rows of days that are still open are added to the result only. An advance
     reads the previous state, the days closed since, and the two thin slices of time at which the
-    window moved. If ``exchanges`` or the number of rows of a closed day has changed, the window is
-    counted afresh. The devices of ``opt_outs`` are left out of the result and of the state.
+    window moved. The window is counted afresh if ``exchanges`` have changed, or if a closed day has
+    another number of rows or a newer file. The devices of ``opt_outs`` are left out of the result
+    and of the state.
     """
 
     def permitted(counts: DataFrame) -> DataFrame:
         return opt_outs.remove_from(counts) if opt_outs else counts
 
-    # One row per arrival day. A table that is partitioned by them is counted from its footers.
-    day_sizes = dict(impressions.where(_closed(run)).groupBy("partition_date").count().collect())
+    stamps = _day_stamps(impressions.where(_closed(run)))
 
     def basis_of(instant: RunInstant) -> dict:
-        closed = {day: rows for day, rows in day_sizes.items() if day <= _last_closed(instant)}
+        closed = {day: stamp for day, stamp in stamps.items() if day <= _last_closed(instant)}
         return {"run": instant.unixtime, "days": closed, "exchanges": sorted(exchanges or [])}
 
     state = WindowState(impressions.sparkSession, state_folder)
@@ -104,6 +105,19 @@ def publish_advance(
     outputs.publish_documents([run])
 
 
+def _day_stamps(impressions: DataFrame) -> dict[str, list]:
+    """Per arrival day: its number of rows and, if they come straight from files, the last write.
+
+    A table that is partitioned by arrival day gives both from its listing and its footers.
+    """
+    try:
+        written = F.unix_millis(impressions.metadataColumn("_metadata")["file_modification_time"])
+    except AnalysisException:
+        written = F.lit(0)
+    days = impressions.select("partition_date", written.alias("written")).groupBy("partition_date")
+    return {day: stamp for day, *stamp in days.agg(F.count("*"), F.max("written")).collect()}
+
+
 def _last_closed(run: RunInstant) -> str:
     return run.shifted(-DAY).date
 

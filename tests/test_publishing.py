@@ -21,7 +21,7 @@ from adtally.schedule import DAY, PARTITION_KEYS, WEEK
 from adtally.sinks.files import OwnFolder
 from adtally.sinks.run_table import RunTable
 from adtally.sinks.scratch import Workspace
-from adtally.sources.tables import ddl, read_table
+from adtally.sources.tables import SCHEMAS, ddl, read_table
 from tests.support import NOW, RUN, assert_matches_sql, device, files_in, frame, impression, rows_of
 
 YESTERDAY = RUN.shifted(-DAY)
@@ -311,6 +311,15 @@ def test_a_row_loaded_into_a_closed_day_is_noticed(spark, tmp_path):
     assert advance_window(grown, later, str(tmp_path), exchanges=["adx"]).isEmpty()
 
 
+def test_advance_notices_a_closed_day_rewritten_with_as_many_rows(spark, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    for run, app in ((RUN, "misspelt"), (RUN.shifted(900), "corrected")):
+        row = impression(app_id=app, request_unixtime=NOW - DAY, partition_date=YESTERDAY.date)
+        frame(spark, "impressions", [row]).write.parquet(source, "overwrite", "partition_date")
+        stored = spark.read.schema(SCHEMAS["impressions"]).parquet(source)
+        assert rows_of(advance_window(stored, run, state), "app_id", "impressions") == [(app, 1)]
+
+
 def test_reconciliation_names_every_kind_of_disagreement(traffic, outputs):
     outputs.publish(traffic, [RUN])
 
