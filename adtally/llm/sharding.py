@@ -90,3 +90,26 @@ def assign_shards(rows: DataFrame, key: str, shards: int, ties: Sequence[str] =
     placed = numbered.join(F.broadcast(shifts), ["shard", part])
     kept = [as_column(name) for name in numbered.drop(part, position, "slot").columns]
     return placed.select(*kept, (F.col(position) + F.col(shift)).alias("slot"))
+
+
+def write_shards(
+    rows: DataFrame, folder: str, key: str, shards: int, ties: Sequence[str] = ()
+) -> None:
+    """Write the rows of ``assign_shards`` as Parquet under ``shard=N`` of a new ``folder``.
+
+    Each file is in slot order, and a large shard is written by many tasks. A shard without rows has
+    no folder.
+    """
+    placed = assign_shards(rows, key, shards, ties).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(folder)
+
+
+def rows_to_move(rows: DataFrame, key: str, shards: int, grown: int) -> DataFrame:
+    """The rows that leave their ``old_shard`` for a new ``shard`` when ``shards`` become ``grown``.
+
+    They are the share 1 - ``shards`` / ``grown`` of the keys, and all go to the appended shards.
+    """
+    if grown < shards:
+        raise ValueError(f"{shards} shards cannot grow to {grown}")
+    placed = rows.withColumns({"old_shard": shard_of(key, shards), "shard": shard_of(key, grown)})
+    return placed.where(F.col("shard") >= shards)

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,27 @@ def test_slots_are_gapless_and_do_not_depend_on_the_layout(spark):
     _assert_gapless(results[0].collect())
 
 
+def test_written_shards_and_their_moves_give_the_grown_layout(spark, tmp_path):
+    rows = table(spark, "doc_id long, text string", [(n, "a") for n in [*range(600), 7, None]])
+    folder = tmp_path / "shards"
+    with overridden(spark, MANY_RANGES):
+        sharding.write_shards(rows, str(folder), "doc_id", 4)
+    stored = spark.read.parquet(str(folder))
+    assert rows_of(stored, "doc_id", "text") == rows_of(rows)
+    _assert_gapless(stored.collect())
+    for file in folder.glob("*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+    layout = dict(rows_of(stored, "doc_id", "shard"))
+    moves = sharding.rows_to_move(stored, "doc_id", 4, 6).collect()
+    assert 160 < len(moves) < 240 and all(layout[row.doc_id] == row.old_shard for row in moves)
+    layout |= {row.doc_id: row.shard for row in moves}
+    assert layout == dict(rows.select("doc_id", sharding.shard_of("doc_id", 6)).collect())
+    with pytest.raises(ValueError, match="cannot grow"):
+        sharding.rows_to_move(stored, "doc_id", 4, 3)
+
+
 def test_an_empty_table_has_no_slots_and_no_shards_are_refused(spark):
     assert sharding.assign_shards(spark.range(0), "id", 3).collect() == []
     with pytest.raises(ValueError, match="positive"):
