@@ -14,12 +14,12 @@ from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import unused_name, with_fields
 from adtally.llm.sampling import SampleBound, draw_sample, text_summary
-from adtally.llm.tasks import map_values
+from adtally.llm.tasks import flat_lists, map_values
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
@@ -42,6 +42,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a Parquet table with one row per language."""
+        names = pa.array(self.languages, pa.string())
+        weights = pa.array(list(self.weights.T), pa.list_(pa.float64()))
+        spark.createDataFrame(pa.table({"lang": names, "weights": weights})).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """A saved model, which gives the same predictions as before."""
+        saved = spark.read.parquet(folder).toArrow().sort_by("lang")
+        weights = flat_lists(saved["weights"])[0].reshape(len(saved), 1 << SLOT_BITS)
+        return cls(tuple(saved["lang"].to_pylist()), weights.T.copy())
+
 
 def fit_languages(
     docs: DataFrame, bound: SampleBound = SampleBound(), landmarks: int = 384, ridge: float = 0.1

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.sampling import SampleBound, draw_sample, text_summary
@@ -47,6 +47,17 @@ class QualityModel:
         evidence = _evidence(_sizes(self.dictionaries, raw), self.usual_ratio)
         return pa.array(_sigmoid((evidence * self.weights).sum(axis=1) + self.bias))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        spark.createDataFrame(pa.Table.from_pylist([asdict(self)])).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """A saved model, which gives the same scores as before."""
+        row = spark.read.parquet(folder).first()
+        dictionaries = tuple(map(bytes, row.dictionaries))
+        return cls(dictionaries, tuple(row.weights), row.usual_ratio, row.bias)
+
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()

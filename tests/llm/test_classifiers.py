@@ -123,3 +123,18 @@ def test_a_model_without_examples_knows_no_language(spark):
     assert language.identify_languages(nothing, model).collect() == []
     found = language.identify_languages(documents(spark, ["text"]), model)
     assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
+
+
+@pytest.mark.parametrize("examples", [0, 12])
+def test_saved_models_come_back_unchanged(spark, tmp_path, examples):
+    names = [*SYLLABLES] * examples
+    docs = table(spark, LABELLED, [(n, prose(n, 30, SYLLABLES[x]), x) for n, x in enumerate(names)])
+    labels = docs.select("doc_id", (F.col("lang") == "aa").cast("int").alias("quality"))
+    rater, identifier = quality.fit_quality(docs, labels), language.fit_languages(docs)
+    rater.save(spark, str(tmp_path / "quality"))
+    identifier.save(spark, str(tmp_path / "language"))
+
+    assert quality.QualityModel.load(spark, str(tmp_path / "quality")) == rater
+    loaded = language.LanguageModel.load(spark, str(tmp_path / "language"))
+    assert loaded.languages == identifier.languages
+    assert np.array_equal(loaded.weights, identifier.weights)
