@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import lookup
+from adtally.operators.joins import fits_broadcast, lookup
+from adtally.session import small_scans
 from adtally.sinks import files
 from adtally.sinks.arrival_table import ArrivalTable
 
@@ -43,7 +44,7 @@ def compact(table: ArrivalTable, max_rows: int, release: Callable[[str], None])
         work = f"{table.location}/{_WORK}{uuid.uuid4().hex}"
         order = ["partition_date", "request_unixtime"]
         tasks = math.ceil(sum(sizes.values()) / (_FILES_PER_TASK * max_rows))
-        (
+        ordered = (
             table.read()
             .where(F.col("partition_date").isin(list(sizes)))
             # A row's place in its file splits a second that holds much of the traffic.
@@ -51,9 +52,10 @@ def compact(table: ArrivalTable, max_rows: int, release: Callable[[str], None])
             .repartitionByRange(tasks, *order, "_place")
             .drop("_place")
             .sortWithinPartitions(*order)
-            .write.option("maxRecordsPerFile", max_rows)
-            .parquet(f"{work}/new", partitionBy="partition_date")
         )
+        with small_scans(spark):
+            writer = ordered.write.option("maxRecordsPerFile", max_rows)
+            writer.parquet(f"{work}/new", partitionBy="partition_date")
         files.make_folder(spark, f"{work}/old")
         for day in sorted(files.data_folders(spark, f"{work}/new")):
             files.move(spark, f"{table.location}/{day}", f"{work}/old/{day}")
@@ -65,16 +67,21 @@ def compact(table: ArrivalTable, max_rows: int, release: Callable[[str], None])
 def read_with_file_numbers(table: ArrivalTable) -> DataFrame:
     """All rows, each with the ``file_number`` of its file: from 1 per day, in order of time."""
     numbers = _describe_files(table).select("_file", "file_number")
+    # Spark would learn how few the files are only after it has shuffled all rows for the join.
+    if fits_broadcast(numbers):
+        numbers = F.broadcast(numbers)
     return lookup(table.read(file_column="_file"), numbers, ["_file"]).drop("_file")
 
 
 def _describe_files(table: ArrivalTable) -> DataFrame:
-    # Inside a struct, a null time is the smallest instead of being skipped.
-    time = F.struct("request_unixtime")
+    time = F.col("request_unixtime")
+    # Inside a struct, a null time is the smallest. Aggregating structs would sort all rows.
+    first = F.struct(F.when(F.count(time) == F.count("*"), F.min(time)).alias("time"))
+    last = F.struct(F.max(time).alias("time"))
     spans = (
         table.read(file_column="_file")
         .groupBy("partition_date", "_file")
-        .agg(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
+        .agg(F.count("*").alias("rows"), first.alias("first"), last.alias("last"))
     )
     in_order = Window.partitionBy("partition_date").orderBy("first", "last", "_file")
     overlaps = (F.col("first") < F.lag("last").over(in_order)).eqNullSafe(True)

@@ -23,6 +23,20 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Parquet grows some fifteen times when it becomes rows, so Spark's 128 MB a task are 2 GB to sort.
+_SCAN_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 512 * 1024,
+}
+
+# Files that one task may write side by side. Each holds a row group in memory.
+OPEN_FILES = 32
+
+_DIRECT_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES),
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
+
 _LOCAL_SETTINGS = {
     # Small inputs: split them over the cores, and do not clear 64 MB of memory for every sort.
     "spark.sql.files.openCostInBytes": "512k",
@@ -83,3 +97,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, more input makes more scan tasks instead of larger ones.
+
+    A task reads at most 16 MB, or one larger row group. A session that asks for less keeps that.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(as_bytes(spark.conf.get(key)), most) for key, most in _SCAN_BYTES.items()}
+    with overridden(spark, {key: str(size) for key, size in sizes.items()}):
+        yield
+
+
+@contextmanager
+def direct_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a partitioned write sends rows to their folders without sorting them.
+
+    A task that meets ``OPEN_FILES`` folders does sort its remaining rows, so scans are small too.
+    """
+    with small_scans(spark), overridden(spark, _DIRECT_WRITE_SETTINGS):
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.session import direct_writes
 from adtally.sinks import files
 
 
@@ -32,9 +33,10 @@ class ArrivalTable:
         return rows.withColumn("partition_date", F.coalesce("partition_date", F.lit("")))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as they are partitioned, so that copying a history needs no shuffle."""
+        """Add rows as they are partitioned, so that copying a history needs no shuffle or sort."""
         typed = rows.to(StructType.fromDDL(self.schema))
-        typed.write.parquet(self.location, mode="append", partitionBy="partition_date")
+        with direct_writes(rows.sparkSession):
+            typed.write.parquet(self.location, mode="append", partitionBy="partition_date")
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose unique ``key`` is not stored yet, so that a load can be repeated.

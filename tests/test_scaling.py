@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.features import eligibility
 from adtally.features.counts import window_counts
+from adtally.jobs.compaction import read_with_file_numbers
 from adtally.jobs.ingest import impression_table
 from adtally.operators.joins import lookup, with_group_summary
 from adtally.operators.lookback import Lookback
@@ -17,6 +18,7 @@ from adtally.session import overridden
 from adtally.sinks.scratch import Workspace
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
+from tests.costs import recorded_tasks, shuffled
 from tests.support import NOW, RUN, frame, impression, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -158,3 +160,15 @@ def test_rules_too_large_to_broadcast_give_the_same_rulings(spark, small_tables,
         shuffled = quality.exchange_rules_filter(spark, small_tables)
         assert "Broadcast" in final_plan(broadcast) and "Broadcast" not in final_plan(shuffled)
         assert rows_of(shuffled) == rows_of(broadcast)
+
+
+def test_files_are_numbered_without_shuffling_or_sorting_their_rows(spark, tmp_path):
+    table = impression_table(spark, str(tmp_path / "table"))
+    for times in ([5, 6], [None, 9], [None]):
+        rows = [impression(request_unixtime=time) for time in times * 100]
+        table.append(frame(spark, "impressions", rows).coalesce(1))
+    with overridden(spark, NO_BROADCAST), recorded_tasks(spark, tmp_path) as tasks:
+        numbered = read_with_file_numbers(table).select("file_number", "request_unixtime")
+        plan = final_plan(numbered)
+    assert shuffled(tasks) < 20 and "SortAggregate" not in plan
+    assert rows_of(numbered.distinct()) == [(1, None), (2, 9), (2, None), (3, 5), (3, 6)]
