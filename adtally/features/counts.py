@@ -16,6 +16,9 @@ from adtally.schedule import WEEK, RunInstant
 
 COUNT_KEYS = ("ifa", "exchange", "adunit", "activity", "app_id", "day_start")
 
+# Counts in this order compress well, in their files and when they are shuffled into documents.
+_STORAGE_ORDER = ("exchange", "adunit", "ifa", "activity", "app_id", "day_start")
+
 
 def count_impressions(rows: DataFrame, keys: Sequence[str] = COUNT_KEYS) -> DataFrame:
     """``impressions`` and ``max_request_unixtime`` per key. Works on streams too."""
@@ -25,10 +28,23 @@ def count_impressions(rows: DataFrame, keys: Sequence[str] = COUNT_KEYS) -> Data
 
 
 def with_device_ttl(
-    counts: DataFrame, now: Column | int, keys: Sequence[str] = ("ifa",)
+    counts: DataFrame, now: Column | int | Sequence[RunInstant], keys: Sequence[str] = ("ifa",)
 ) -> DataFrame:
-    """Add the device's remaining lifetime to counts that all lie in the window ending ``now``."""
-    ttl = remaining_lifetime(F.max("max_request_unixtime"), now)
+    """Add the device's remaining lifetime to counts that all lie in the window ending ``now``.
+
+    If ``now`` lists runs, ``ttl`` is an array with one lifetime for each, taken from the counts
+    in that run's window. A count must then lie wholly inside or outside each window.
+    """
+    latest = F.col("max_request_unixtime")
+
+    def at_run(run: RunInstant) -> Column:
+        in_window = latest.between(run.window_start, run.unixtime)
+        return remaining_lifetime(F.max(F.when(in_window, latest)), run.unixtime)
+
+    if isinstance(now, Sequence):
+        ttl = F.array(*map(at_run, now))
+    else:
+        ttl = remaining_lifetime(F.max(latest), now)
     return with_group_summary(counts, keys, {"ttl": ttl})
 
 
@@ -40,27 +56,36 @@ def window_counts(
     """Counts and ``ttl`` of one or more runs, told apart by ``run_unixtime``, from one scan.
 
     The ends of the windows cut time into panes whose rows the same runs see. Rows are counted once,
-    per pane, and only those counts are copied to the runs.
+    per pane, and those counts are copied to the runs only after the last shuffle.
     """
     in_any_window = reduce(operator.or_, (run.covers() for run in runs))
     rows = exposures(impressions.where(in_any_window), exchanges=exchanges)
-    instants = [F.lit(run.unixtime).cast("long") for run in runs]
-    instant, latest = F.col("run_unixtime"), F.col("max_request_unixtime")
     if len(runs) == 1:
-        counts = count_impressions(rows).withColumn("run_unixtime", instants[0])
-    else:
-        starts = sorted({start for run in runs for start in (run.window_start, run.unixtime + 1)})
-        counts = (
-            count_impressions(rows.withColumn("pane", _pane(starts)), (*COUNT_KEYS, "pane"))
-            .withColumn("run_unixtime", F.explode(F.array(*instants)))
-            .where(latest.between(instant - WEEK, instant))
-            .groupBy(*COUNT_KEYS, "run_unixtime")
-            .agg(
-                F.sum("impressions").alias("impressions"),
-                F.max(latest).alias("max_request_unixtime"),
-            )
-        )
-    return with_device_ttl(counts, instant, keys=("ifa", "run_unixtime"))
+        instant = F.lit(runs[0].unixtime).cast("long")
+        return with_device_ttl(count_impressions(rows).withColumn("run_unixtime", instant), instant)
+    starts = sorted({start for run in runs for start in (run.window_start, run.unixtime + 1)})
+    panes = count_impressions(rows.withColumn("pane", _pane(starts)), (*COUNT_KEYS, "pane"))
+    return _add_up_panes(with_device_ttl(panes.drop("pane"), runs), runs)
+
+
+def _add_up_panes(panes: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
+    """Gather the panes of each count in one row, then add up those that each run sees."""
+    instant, latest = F.col("run_unixtime"), "max_request_unixtime"
+    instants = F.array(*(F.lit(run.unixtime).cast("long") for run in runs)).alias("run_unixtime")
+    gathered = panes.groupBy(*_STORAGE_ORDER).agg(
+        F.collect_list(F.struct("impressions", latest)).alias("panes"), F.first("ttl").alias("ttl")
+    )
+    seen = F.filter("panes", lambda pane: pane[latest].between(instant - WEEK, instant))
+    total = F.aggregate("seen.impressions", F.lit(0).cast("long"), lambda left, right: left + right)
+    return (
+        gathered.sortWithinPartitions(*_STORAGE_ORDER)
+        .withColumn("run", F.explode(F.arrays_zip(instants, "ttl")))
+        .select(*COUNT_KEYS, "panes", "run.*")
+        .withColumn("seen", seen)
+        .where(F.size("seen") > 0)
+        .withColumns({"impressions": total, latest: F.array_max(f"seen.{latest}")})
+        .select(*COUNT_KEYS, instant, "impressions", latest, "ttl")
+    )
 
 
 def _pane(starts: Sequence[int]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.columns import as_column, quoted
 from adtally.schedule import PARTITION_KEYS, RunInstant
+from adtally.session import OPEN_FILES, direct_writes
 from adtally.sinks import files
 
 logger = logging.getLogger(__name__)
@@ -130,9 +131,10 @@ class RunTable:
             *(partition[index].alias(key) for index, key in enumerate(PARTITION_KEYS)),
         )
         before = {run: self._files(run).keys() for run in runs}
-        stored.write.options(partitionOverwriteMode="dynamic", **_DATA_FILES_ONLY).parquet(
-            self.location, mode="overwrite", partitionBy=list(PARTITION_KEYS)
-        )
+        with direct_writes(rows.sparkSession):
+            stored.write.options(partitionOverwriteMode="dynamic", **_DATA_FILES_ONLY).parquet(
+                self.location, mode="overwrite", partitionBy=list(PARTITION_KEYS)
+            )
         # A dynamic overwrite skips runs without rows, which would keep their old content. Every
         # write names its files anew, so those are the runs whose listing has not changed.
         nothing = stored.drop(*PARTITION_KEYS).limit(0)
@@ -286,7 +288,7 @@ class RunTable:
         )
 
     def _spread_over_files(self, rows: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
-        if not self.max_files and len(runs) == 1:
+        if not self.max_files and len(runs) < OPEN_FILES:
             return rows
         slices = self.max_files or DEFAULT_MAX_FILES
         first_slice = _by_run({run: F.lit(index * slices) for index, run in enumerate(runs)})

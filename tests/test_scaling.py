@@ -18,7 +18,7 @@ from adtally.session import overridden
 from adtally.sinks.scratch import Workspace
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
-from tests.costs import recorded_tasks, shuffled
+from tests.costs import recorded_tasks, shuffled, write_traffic
 from tests.support import NOW, RUN, frame, impression, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -172,3 +172,16 @@ def test_files_are_numbered_without_shuffling_or_sorting_their_rows(spark, tmp_p
         plan = final_plan(numbered)
     assert shuffled(tasks) < 20 and "SortAggregate" not in plan
     assert rows_of(numbered.distinct()) == [(1, None), (2, 9), (2, None), (3, 5), (3, 6)]
+
+
+def test_more_runs_over_the_same_rows_shuffle_no_more_counts(spark, tmp_path):
+    impressions = read_table(spark, write_traffic(tmp_path, 500), "impressions")
+
+    def shuffled_for(count):
+        outputs, runs = publishing.fresh_outputs(spark), [RUN.shifted(60 * n) for n in range(count)]
+        with overridden(spark, NO_BROADCAST), recorded_tasks(spark, tmp_path) as tasks:
+            outputs.write_counts(impressions, runs)
+        assert outputs.counts.read_files(runs).count() == 500 * count
+        return shuffled(tasks)
+
+    assert shuffled_for(6) == shuffled_for(2)
