@@ -16,8 +16,9 @@ from adtally.schedule import WEEK, RunInstant
 
 COUNT_KEYS = ("ifa", "exchange", "adunit", "activity", "app_id", "day_start")
 
-# Counts in this order compress well, in their files and when they are shuffled into documents.
-_STORAGE_ORDER = ("exchange", "adunit", "ifa", "activity", "app_id", "day_start")
+# Counts that lie together by branch of a document compress well, in files and in later shuffles.
+_BRANCH = ("exchange", "adunit", "ifa")
+_STORAGE_ORDER = (*_BRANCH, "app_id", "activity", "day_start")
 
 
 def count_impressions(rows: DataFrame, keys: Sequence[str] = COUNT_KEYS) -> DataFrame:
@@ -72,7 +73,8 @@ def _add_up_panes(panes: DataFrame, runs: Sequence[RunInstant]) -> DataFrame:
     """Gather the panes of each count in one row, then add up those that each run sees."""
     instant, latest = F.col("run_unixtime"), "max_request_unixtime"
     instants = F.array(*(F.lit(run.unixtime).cast("long") for run in runs)).alias("run_unixtime")
-    gathered = panes.groupBy(*_STORAGE_ORDER).agg(
+    by_count = panes.repartition(*_BRANCH).groupBy(*_STORAGE_ORDER)
+    gathered = by_count.agg(
         F.collect_list(F.struct("impressions", latest)).alias("panes"), F.first("ttl").alias("ttl")
     )
     seen = F.filter("panes", lambda pane: pane[latest].between(instant - WEEK, instant))

@@ -26,7 +26,8 @@ def device_documents(counts: DataFrame, run: RunInstant | None = None) -> DataFr
     """
     keys = ["ifa"] if run else ["ifa", "run_unixtime"]
     instant = F.lit(run.unixtime) if run else F.col("run_unixtime")
-    nested = nest_json(counts, keys, LEVELS, ["impressions"], {"max_request_unixtime": F.max})
+    latest = {"max_request_unixtime": F.max}
+    nested = nest_json(counts, keys, LEVELS, ["impressions"], latest, alike=keys[1:])
     return nested.select(
         *keys,
         remaining_lifetime(F.col("max_request_unixtime"), instant).alias("ttl"),

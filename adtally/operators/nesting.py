@@ -23,6 +23,7 @@ def nest_json(
     carry: Mapping[str, Callable[[Column], Column]] | None = None,
     *,
     small: bool = False,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each ``leaves`` column by a JSON object nested along ``levels``, per ``keys``.
 
@@ -36,6 +37,9 @@ def nest_json(
     The inner levels of a large document are rendered branch by branch in different tasks, so the
     task that owns a key only puts finished text together. Documents that are known to be
     ``small`` can do without that, which saves a shuffle.
+
+    ``alike`` names some of the keys, such as a version, across which documents differ little.
+    Those are built in the same tasks, so that their repeated text compresses when it is shuffled.
     """
     carried = [merge(as_column(name)).alias(name) for name, merge in (carry or {}).items()]
 
@@ -46,7 +50,7 @@ def nest_json(
         return table.withColumns(members).groupBy(*parents).agg(*objects, *carried)
 
     texts = rows.withColumns({leaf: _leaf_text(rows.schema[leaf]) for leaf in leaves})
-    return _fold(texts, keys, levels, close_level, small)
+    return _fold(texts, keys, levels, close_level, small, alike)
 
 
 def nested_size(
@@ -69,19 +73,20 @@ def _fold(
     levels: Sequence[str],
     close_level: Callable[[DataFrame, list[Column], str], DataFrame],
     small: bool,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """Close the levels from the innermost outwards: first within branches, then per key."""
     if not levels:
         raise ValueError("nesting needs at least one level")
 
-    def parents(depth: int) -> list[Column]:
-        return [as_column(name) for name in (*keys, *levels[:depth])]
+    def parents(depth: int, without: Sequence[str] = ()) -> list[Column]:
+        return [as_column(name) for name in (*keys, *levels[:depth]) if name not in without]
 
     branch_depth = 0 if small else min(_BRANCH_LEVELS, len(levels) - 1)
     for depths in (range(branch_depth, len(levels)), range(branch_depth)):
         if len(depths) > 1:
             # One shuffle on the common parents serves all these levels.
-            table = table.repartition(*parents(depths.start))
+            table = table.repartition(*parents(depths.start, without=alike))
         for depth in reversed(depths):
             table = close_level(table, parents(depth), levels[depth])
     return table

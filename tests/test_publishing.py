@@ -18,10 +18,12 @@ from adtally.jobs.repair import repair_counts
 from adtally.jobs.retention import retire_runs
 from adtally.plans.shared_sql import HISTORY
 from adtally.schedule import DAY, PARTITION_KEYS, WEEK
+from adtally.session import overridden
 from adtally.sinks.files import OwnFolder
 from adtally.sinks.run_table import RunTable
 from adtally.sinks.scratch import Workspace
 from adtally.sources.tables import SCHEMAS, ddl, read_table
+from tests.costs import recorded_tasks, shuffled, write_traffic
 from tests.support import NOW, RUN, assert_matches_sql, device, files_in, frame, impression, rows_of
 
 YESTERDAY = RUN.shifted(-DAY)
@@ -352,3 +354,21 @@ def test_advancing_by_any_step_equals_counting_afresh(spark, awkward_tables, tmp
     assert files_in(tmp_path) == state
     with pytest.raises(ValueError, match="cannot go back"):
         advance_window(impressions, YESTERDAY, str(tmp_path))
+
+
+def test_a_backfill_shuffles_what_its_documents_share_compactly(spark, names, tmp_path):
+    outputs = FeatureOutputs(spark, *names, max_files=None)
+    runs = [RUN.shifted(60 * number) for number in range(4)]
+    requests = frame(spark, "run_requests", list(enumerate(map(str, runs))))
+    impressions = read_table(spark, write_traffic(tmp_path, 2000), "impressions")
+    report = backfill(outputs, impressions, requests)
+    assert rows_of(report, "devices", "impressions") == [(2000, 2000)] * 4
+
+    def bytes_of_branches(of_runs):
+        many_tasks = overridden(spark, {"spark.sql.shuffle.partitions": "32"})
+        with many_tasks, recorded_tasks(spark, tmp_path) as tasks:
+            outputs.build_documents(of_runs).collect()
+        rendering = [task for task in tasks if not task["Input Metrics"]["Records Read"]]
+        return shuffled(rendering, "Bytes")
+
+    assert bytes_of_branches(runs) < 2.5 * bytes_of_branches(runs[:1])
