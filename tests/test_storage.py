@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from adtally.jobs import ingest
 from adtally.jobs.compaction import compact, read_with_file_numbers
 from adtally.jobs.store import FeatureStore
+from adtally.schedule import DAY
 from adtally.sinks import files
 from adtally.sinks.scratch import materialize, shared_folder
 from adtally.sinks.versioned_table import VersionedTable
+from tests.costs import recorded_tasks
 from tests.support import NOW, RUN, files_in, frame, impression, rows_of
 
 PAIRS = "key string, value bigint"
@@ -196,3 +198,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def days_in_one_task(spark, days):
+    rows = [impression(partition_date=RUN.shifted(-DAY * day).date) for day in range(days)]
+    return frame(spark, "impressions", rows * 3).coalesce(1)
+
+
+def test_a_history_is_stored_without_holding_it_in_a_sort(spark, loaded, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        loaded.append(days_in_one_task(spark, 20))
+    assert [task["Peak Execution Memory"] for task in tasks] == [0]
+    assert loaded.read().count() == 60
+
+
+def test_a_task_may_meet_more_days_than_it_keeps_files_open(spark, loaded):
+    history = days_in_one_task(spark, 40)
+    loaded.append(history)
+    assert rows_of(loaded.read(), *history.columns) == rows_of(history)
