@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.devices import packed_device
 from adtally.operators.joins import lookup, union_all
 from adtally.operators.lookback import Lookback
 from adtally.schedule import DAY, HOUR, WEEK
@@ -27,9 +28,11 @@ def with_prior_exposure(
     ``seconds_since_previous``, however long ago that was; it is null for a device's first second.
     ``weight`` is the number of impressions that a row stands for.
     """
-    tick_keys = ["ifa", "request_unixtime"]
+    # The device id is most of a tick's size, and does not compress in a shuffle.
+    keyed = history.withColumn("_device", packed_device())
+    tick_keys = ["_device", "request_unixtime"]
     lookback = Lookback(*tick_keys, reach=max(spans.values()))
-    ticks = history.groupBy(*tick_keys).agg(F.sum(F.lit(weight)).alias("shown"))
+    ticks = keyed.groupBy(*tick_keys).agg(F.sum(F.lit(weight)).alias("shown"))
     columns = {name: lookback.total("shown", span, 1) for name, span in spans.items()}
     is_real = F.col("shown") > 0
     if recency:
@@ -40,7 +43,7 @@ def with_prior_exposure(
         )
         columns["seconds_since_previous"] = F.col("request_unixtime") - previous
     prior = lookback.apply(ticks, **columns).where(is_real).select(*tick_keys, *columns)
-    return lookup(history, prior, tick_keys)
+    return lookup(keyed, prior, tick_keys).drop("_device")
 
 
 def frequency_bucket(frequency: Column) -> Column:

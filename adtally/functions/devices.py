@@ -29,3 +29,11 @@ def canonical_device(ifa: Column | str = "ifa") -> Column:
 def is_hex_device(device: Column | str) -> Column:
     """Whether a canonical id is valid and made of hexadecimal digits only."""
     return is_valid_device(device) & ~as_column(device).rlike("[^0-9a-f]")
+
+
+def packed_device(ifa: Column | str = "ifa") -> Column:
+    """A binary key that is equal exactly where ids are, and half as long for a well-formed id."""
+    ifa = as_column(ifa)
+    # The padding makes any other id longer than the 16 bytes of a packed one.
+    padded = F.concat(ifa, F.lit(ZERO_ID)).cast("binary")
+    return F.when(ifa.rlike(rf"\A[0-9a-f]{{{ID_LENGTH}}}\z"), F.unhex(ifa)).otherwise(padded)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.features.frequency import frequency_bucket, with_prior_exposure
@@ -39,17 +39,14 @@ def train_click_model(
     known_responses = responses.where(F.col("response_unixtime") <= run.unixtime)
     # An impression that no click can name has no label, but it adds to the device's frequency.
     label = F.when(F.col("request_id").isNotNull(), F.col("is_clicked").cast("double"))
-    moments = materialize(
-        with_clicked(settled, known_responses)
-        .groupBy("ifa", "request_unixtime", *CONTEXT, label.alias("label"))
-        .count()
-    )
+    # The frequency comes first, so that the join with the clicks need not carry the device.
     examples = materialize(
-        _with_frequency(moments, F.col("count"))
+        with_clicked(_with_frequency(settled), known_responses)
+        .withColumn("label", label)
         .dropna(subset="label")
         .withColumn("weeks_ago", period_number(run.unixtime - F.col("request_unixtime"), WEEK))
         .groupBy(*FEATURES, "label")
-        .agg(F.sum("count").cast("double").alias("weight"))
+        .agg(F.count("*").cast("double").alias("weight"))
     )
     hasher = FeatureHasher(
         inputCols=FEATURES,
@@ -67,8 +64,10 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     still to come when the request was made.
     """
     time = F.col("request_unixtime")
-    recent = _with_frequency(history.where(time.between(after - WEEK, until)))
-    requests = recent.where(time > after).dropna(subset="request_id")
+    # Impressions that lie in the week before every request count alike, so one moment serves all.
+    moment = F.when(time.between(until - WEEK, after), after).otherwise(time)
+    recent = history.where(time.between(after - WEEK, until)).withColumn("request_unixtime", moment)
+    requests = _with_frequency(recent).where(time > after).dropna(subset="request_id")
     first_showing = F.min(F.struct("request_unixtime", "probability"))
     return (
         with_probability(requests.withColumn("weeks_ago", F.lit(0)), model_folder)
@@ -77,7 +76,7 @@ def score_requests(history: DataFrame, after: int, until: int, model_folder: str
     )
 
 
-def _with_frequency(history: DataFrame, weight: Column | int = 1) -> DataFrame:
+def _with_frequency(history: DataFrame) -> DataFrame:
     """Add the bucket of the device's impressions in the week before, as ``frequency``."""
-    exposed = with_prior_exposure(history, {"frequency": WEEK}, weight=weight)
+    exposed = with_prior_exposure(history, {"frequency": WEEK})
     return exposed.withColumn("frequency", frequency_bucket(F.col("frequency")))

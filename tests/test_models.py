@@ -10,14 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.features.eligibility import exposures
-from adtally.models import anomalies, lookalike
+from adtally.features.frequency import with_prior_exposure
+from adtally.models import anomalies, clicks, lookalike
 from adtally.models.affinity import app_usage, recommend_apps, train_affinity
 from adtally.models.segments import segment_devices
 from adtally.plans import learning
-from adtally.plans.inputs import read_week
+from adtally.plans.inputs import read_history, read_week
 from adtally.plans.shared_sql import HISTORY, WEEK
 from adtally.reports.quality import suspicious_devices
 from adtally.schedule import DAY, HOUR
+from adtally.session import overridden
+from tests.costs import recorded_tasks, shuffled, write_traffic
 from tests.support import (
     NOW,
     RUN,
@@ -65,6 +68,29 @@ def test_click_probabilities_rank_and_add_up(spark, large_tables):
     assert both.probability.mean() == pytest.approx(both.clicked.mean(), rel=0.1)
 
 
+def test_click_examples_take_six_shuffled_rows_for_each_impression(spark, tmp_path, monkeypatch):
+    def stop_before_fitting(examples, _):
+        raise InterruptedError(sorted(rows_of(examples, "frequency", "label", "weight")))
+
+    monkeypatch.setattr(clicks, "fit_logistic", stop_before_fitting)
+    history = read_history(spark, write_traffic(tmp_path, 1000))
+    responses = frame(spark, "ad_responses", [(1, 0, None, "click", NOW - HOUR)])
+    no_broadcast = overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, recorded_tasks(spark, tmp_path) as tasks:
+        with pytest.raises(InterruptedError) as stop:
+            clicks.train_click_model(history, responses, RUN, str(tmp_path / "model"))
+    assert stop.value.args[0] == [(0, 0.0, 999.0), (0, 1.0, 1.0)]
+    assert shuffled(tasks) < 6100
+
+
+def test_other_spellings_of_an_id_do_not_add_to_its_frequency(spark):
+    # Made-up ids; the last is the text that the digits of the first stand for.
+    ids = ["6a" * 16, "6A" * 16, "6a" * 16 + "\n", "z" * 32, "", None, "j" * 16]
+    rows = [impression(ifa=ifa, request_unixtime=time) for ifa in ids for time in (1, 2)]
+    exposed = with_prior_exposure(frame(spark, "impressions", rows))
+    assert rows_of(exposed, "request_unixtime", "prior_1h") == [(1, 0)] * 7 + [(2, 1)] * 7
+
+
 def test_install_propensity_ranks_installers_first(spark, large_tables):
     outcomes = truth(
         large_tables,
