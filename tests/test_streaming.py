@@ -14,6 +14,7 @@ from adtally.streaming.events import ClickMatches, UniqueLines
 from adtally.streaming.job import arriving_files
 from adtally.streaming.replay import replay
 from adtally.streaming.windows import ClosedDayCounts
+from tests.costs import recorded_tasks, write_traffic
 from tests.support import NOW, RUN, arrow_table, device, files_in, impression, rows_of
 
 TODAY = NOW // DAY * DAY
@@ -162,3 +163,11 @@ def test_the_state_of_the_click_join_can_be_bounded(spark, tmp_path):
     query.awaitTermination()
     assert job.read().count() == 51
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 10
+
+
+def test_a_replay_deals_rows_into_deliveries_without_sorting_them(spark, tmp_path):
+    job = DocumentUpserts(spark, str(tmp_path / "job"), RUN)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        documents = replay(job, write_traffic(tmp_path, 100), batches=2)
+    (dealing,) = [task for task in tasks if task["Output Metrics"]["Records Written"] == 100]
+    assert dealing["Peak Execution Memory"] == 0 and documents.count() == 100
