@@ -10,7 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adtally.session import overridden, state_settings
+from adtally.session import overridden, small_scans, state_settings
 from adtally.sinks.versioned_table import VersionedTable
 from adtally.sources.tables import SCHEMAS
 
@@ -58,13 +58,15 @@ class StreamJob(ABC):
 
     def process(self, *streams: DataFrame) -> None:
         """Start processing and wait for the end. If one query fails, all are stopped."""
-        queries = self.start(*streams)
-        try:
-            while not all([query.awaitTermination(timeout=10) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        # A scan task holds the groups of all rows it reads, so a large batch needs many tasks.
+        with small_scans(self.spark):
+            queries = self.start(*streams)
+            try:
+                while not all([query.awaitTermination(timeout=10) for query in queries]):
+                    continue
+            finally:
+                for query in queries:
+                    query.stop()
 
     def _table(self, name: str, *keys: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", keys)

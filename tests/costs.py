@@ -45,3 +45,17 @@ def write_traffic(folder, count):
     ]
     pq.write_table(arrow_table("impressions", rows), folder / "impressions.parquet")
     return str(folder)
+
+
+def write_bulky_traffic(folder):
+    """A made-up table of 400 impressions that a padded ``os`` swells to 40 MB, in 40 row groups."""
+    table = folder / "impressions.parquet"
+    table.mkdir()
+    rows = arrow_table("impressions", [impression(os="x" * 100_000)] * 400)
+    layout = {"row_group_size": 10, "compression": "none", "use_dictionary": False}
+    pq.write_table(rows, table / "rows.parquet", **layout)
+    return str(table)
+
+
+def rows_read(tasks):
+    return [task["Input Metrics"]["Records Read"] for task in tasks]

@@ -18,7 +18,9 @@ from adtally.session import overridden
 from adtally.sinks.scratch import Workspace
 from adtally.sources.exchange_lines import parse_lines
 from adtally.sources.tables import read_table
-from tests.costs import recorded_tasks, shuffled, write_traffic
+from adtally.streaming.devices import WindowCounts
+from adtally.streaming.job import arriving_files
+from tests.costs import recorded_tasks, rows_read, shuffled, write_bulky_traffic, write_traffic
 from tests.support import NOW, RUN, frame, impression, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -185,3 +187,11 @@ def test_more_runs_over_the_same_rows_shuffle_no_more_counts(spark, tmp_path):
         return shuffled(tasks)
 
     assert shuffled_for(6) == shuffled_for(2)
+
+
+def test_a_large_batch_is_counted_in_tasks_of_bounded_size(spark, tmp_path):
+    job = WindowCounts(spark, str(tmp_path / "job"), RUN)
+    one_core = overridden(spark, {"spark.sql.files.minPartitionNum": "1"})
+    with one_core, recorded_tasks(spark, tmp_path) as tasks:
+        job.process(arriving_files(spark, write_bulky_traffic(tmp_path), "impressions"))
+    assert 0 < max(rows_read(tasks)) < 200 and rows_of(job.read(), "impressions") == [(400,)]
