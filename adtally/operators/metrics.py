@@ -22,6 +22,7 @@ from adtally.functions.columns import as_column
 from adtally.operators.joins import merge_by_key, union_all
 from adtally.operators.nesting import nest_json
 from adtally.operators.ranking import pick_per_group
+from adtally.session import small_scans
 from adtally.sinks.scratch import materialize
 
 COLUMNAR = "columnar"
@@ -203,9 +204,11 @@ def _grouping_sets(rows: DataFrame, passes: Sequence[Mapping[str, Metric]]) -> l
     ]
     values = [_aggregates(batch, partial(only_in, [number])) for number, batch in enumerate(passes)]
     expanded = rows.withColumn("_set", F.explode(F.lit(list(range(len(passes))))))
-    stored = materialize(
-        expanded.groupBy("_set", *keys).agg(F.count("*").alias("_rows"), *chain(*values))
-    )
+    # A scan task holds up to one group per pass for every row that it reads.
+    with small_scans(rows.sparkSession):
+        stored = materialize(
+            expanded.groupBy("_set", *keys).agg(F.count("*").alias("_rows"), *chain(*values))
+        )
     tables = [stored.where(F.col("_set") == number) for number in range(len(passes))]
     return [
         table if first.function else table.union(table.where("_rows > 1"))

@@ -13,7 +13,9 @@ from adtally.operators.metrics import (
     parse_metrics,
 )
 from adtally.plans import shared_sql
-from adtally.plans.metrics import metrics_from_config_table
+from adtally.plans.metrics import configured_metrics_by_device, metrics_from_config_table
+from adtally.session import overridden
+from tests.costs import recorded_tasks, rows_read, write_bulky_traffic
 from tests.support import assert_matches_sql, frame, impression, rows_of
 
 SPEND = {"agg_type": COLUMNAR, "agg_func": "sum", "group_cols": ["ifa"], "metric_cols": ["price"]}
@@ -141,3 +143,11 @@ def test_the_usable_rows_of_the_table_are_computed(spark, awkward_tables):
         for name, (aggregate, levels) in usable.items()
     )
     assert_matches_sql(metrics_from_config_table(spark, awkward_tables), sql, awkward_tables)
+
+
+def test_a_large_table_is_grouped_in_tasks_of_bounded_size(spark, tmp_path):
+    write_bulky_traffic(tmp_path)
+    one_core = overridden(spark, {"spark.sql.files.minPartitionNum": "1"})
+    with one_core, recorded_tasks(spark, tmp_path) as tasks:
+        result = rows_of(configured_metrics_by_device(spark, str(tmp_path)), "spend")
+    assert 0 < max(rows_read(tasks)) < 200 and result == [(40_000,)]
