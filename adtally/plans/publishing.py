@@ -20,6 +20,7 @@ from adtally.jobs.retention import retire_runs
 from adtally.operators.joins import merge_by_key
 from adtally.plans.inputs import DEFAULT_RUN, read_history, read_week
 from adtally.schedule import DAY, RunInstant, Schedule
+from adtally.session import small_tasks
 from adtally.sinks.files import OwnFolder
 from adtally.sinks.run_table import DEFAULT_MAX_FILES, run_partition
 from adtally.sinks.scratch import Workspace, materialize
@@ -158,7 +159,10 @@ def recent_partitions_counts(
     """The counts of a run from a history stored by arrival day, reading only nearby days."""
     history = impression_table(spark, Workspace(spark, "history").path("impressions"))
     history.append(read_table(spark, data_dir, "impressions"))
-    return window_counts(arrived_near(history.read(), run, slack_days), [run]).drop("run_unixtime")
+    recent = arrived_near(history.read(), run, slack_days)
+    # Tasks are sized when they run, so the counts are computed within the block.
+    with small_tasks(recent):
+        return materialize(window_counts(recent, [run]).drop("run_unixtime"))
 
 
 def run_change_feed(spark: SparkSession, data_dir: str, run: RunInstant = DEFAULT_RUN) -> DataFrame:

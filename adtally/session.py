@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +29,10 @@ _SCAN_BYTES = {
     "spark.sql.files.openCostInBytes": 512 * 1024,
 }
 
+# Adaptive execution merges shuffle partitions up to this compressed size, but splits no aggregate.
+_SHUFFLE_BYTES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024}
+_PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Files that one task may write side by side. Each holds a row group in memory.
 OPEN_FILES = 32
 
@@ -105,12 +109,28 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
 
     A task reads at most 16 MB, or one larger row group. A session that asks for less keeps that.
     """
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: min(as_bytes(spark.conf.get(key)), most) for key, most in _SCAN_BYTES.items()}
-    with overridden(spark, {key: str(size) for key, size in sizes.items()}):
+    with overridden(spark, _at_most(spark, _SCAN_BYTES)):
         yield
 
 
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """Like ``small_scans``, and also for the tasks after the shuffles of a job that reads ``scan``.
+
+    Shuffles get at least one partition for each scan task, so that a task receives about as much
+    as one scan task sends. ``scan`` may filter its files, but must not join or group them.
+    """
+    spark = scan.sparkSession
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    least = int(spark.conf.get(_PARTITIONS_BEFORE_MERGING, usual))
+    with small_scans(spark):
+        # A new frame, as one that was already planned keeps its earlier splits.
+        partitions = max(least, scan.select("*").rdd.getNumPartitions())
+        settings = _at_most(spark, _SHUFFLE_BYTES) | {_PARTITIONS_BEFORE_MERGING: str(partitions)}
+        with overridden(spark, settings):
+            yield
+
+
 @contextmanager
 def direct_writes(spark: SparkSession) -> Iterator[None]:
     """Within the block, a partitioned write sends rows to their folders without sorting them.
@@ -119,3 +139,9 @@ def direct_writes(spark: SparkSession) -> Iterator[None]:
     """
     with small_scans(spark), overridden(spark, _DIRECT_WRITE_SETTINGS):
         yield
+
+
+def _at_most(spark: SparkSession, limits: Mapping[str, int]) -> dict[str, str]:
+    """The session's values of some byte sizes, each lowered to its limit."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {key: str(min(as_bytes(spark.conf.get(key)), most)) for key, most in limits.items()}

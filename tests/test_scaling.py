@@ -195,3 +195,21 @@ def test_a_large_batch_is_counted_in_tasks_of_bounded_size(spark, tmp_path):
     with one_core, recorded_tasks(spark, tmp_path) as tasks:
         job.process(arriving_files(spark, write_bulky_traffic(tmp_path), "impressions"))
     assert 0 < max(rows_read(tasks)) < 200 and rows_of(job.read(), "impressions") == [(400,)]
+
+
+def test_a_larger_history_is_counted_in_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    tables = write_traffic(tmp_path, 6000)
+    two_partitions_and_small_files = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.files.maxRecordsPerFile": "500",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with overridden(spark, two_partitions_and_small_files):
+        settings = spark.conf.getAll
+        with recorded_tasks(spark, tmp_path) as tasks:
+            counts = publishing.recent_partitions_counts(spark, tables).collect()
+        assert spark.conf.getAll == settings
+    assert [row.impressions for row in counts] == [1] * 6000
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1500
