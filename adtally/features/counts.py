@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.features.eligibility import ALLOWED_EXCHANGES, AllowList, exposures
-from adtally.operators.joins import with_group_summary
+from adtally.functions.columns import as_column
+from adtally.operators.joins import lookup
 from adtally.operators.ttl import remaining_lifetime
 from adtally.schedule import WEEK, RunInstant
 
 COUNT_KEYS = ("ifa", "exchange", "adunit", "activity", "app_id", "day_start")
 
+# The counts of a device with more impressions than this are not brought into one task.
+BUSY_IMPRESSIONS = 5000
+
 # Counts that lie together by branch of a document compress well, in files and in later shuffles.
 _BRANCH = ("exchange", "adunit", "ifa")
 _STORAGE_ORDER = (*_BRANCH, "app_id", "activity", "day_start")
@@ -35,18 +39,35 @@ def with_device_ttl(
 
     If ``now`` lists runs, ``ttl`` is an array with one lifetime for each, taken from the counts
     in that run's window. A count must then lie wholly inside or outside each window.
-    """
-    latest = F.col("max_request_unixtime")
 
-    def at_run(run: RunInstant) -> Column:
-        in_window = latest.between(run.window_start, run.unixtime)
-        return remaining_lifetime(F.max(F.when(in_window, latest)), run.unixtime)
-
-    if isinstance(now, Sequence):
-        ttl = F.array(*map(at_run, now))
-    else:
-        ttl = remaining_lifetime(F.max(latest), now)
-    return with_group_summary(counts, keys, {"ttl": ttl})
+    The counts of an ordinary device meet in one task and leave it side by side, so that they
+    compress in files and later shuffles. Those of a busy device stay spread over all tasks, and
+    its lifetime is broadcast: one row for ``BUSY_IMPRESSIONS`` impressions at the very most.
+    """
+    device, latest = [as_column(key) for key in keys], F.col("max_request_unixtime")
+
+    def ttl(last_of: Callable[[Column], Column]) -> Column:
+        def at_run(run: RunInstant) -> Column:
+            in_window = latest.between(run.window_start, run.unixtime)
+            return remaining_lifetime(last_of(F.when(in_window, latest)), run.unixtime)
+
+        if isinstance(now, Sequence):
+            return F.array(*map(at_run, now))
+        return remaining_lifetime(last_of(latest), now)
+
+    # Both uses of the counts read all their columns, so Spark scans and shuffles for them once.
+    busy = (
+        counts.groupBy(*device)
+        .agg(F.sum("impressions").alias("_total"), ttl(F.max).alias("_busy_ttl"))
+        .where(F.col("_total") > BUSY_IMPRESSIONS)
+    )
+    salt = F.when(F.col("_total").isNotNull(), F.hash(*map(as_column, counts.columns)))
+    together = Window.partitionBy(*device, salt)
+    return (
+        lookup(counts, F.broadcast(busy), keys, "left")
+        .withColumn("ttl", F.coalesce("_busy_ttl", ttl(lambda time: F.max(time).over(together))))
+        .drop("_total", "_busy_ttl")
+    )
 
 
 def window_counts(

@@ -61,7 +61,7 @@ class FeatureOutputs:
         create: bool = True,
     ) -> None:
         def table(name: str, folder: str, columns: Mapping[str, str]) -> RunTable:
-            options = (max_files, stored_names, create, ["imp_data"])
+            options = (max_files, stored_names, create)
             return RunTable(spark, name, f"{target}/{folder}", columns, *options)
 
         self.exchanges = exchanges

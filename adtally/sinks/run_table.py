@@ -71,7 +71,6 @@ class RunTable:
         stored_names: other names that some of the columns have in the files and the catalog.
         create: whether a missing table is created. An existing one is never redefined, and may
             have another location and an integer year.
-        large_columns: columns that are too costly to hash when rows are dealt to files.
     """
 
     def __init__(
@@ -83,14 +82,12 @@ class RunTable:
         max_files: int | None = DEFAULT_MAX_FILES,
         stored_names: Mapping[str, str] | None = None,
         create: bool = True,
-        large_columns: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.name = ".".join(map(quoted, name.split(".")))
         self.location = files.qualified(spark, location)
         self.max_files = max_files
         self._may_create = create
-        self._dealt_by = [as_column(name) for name in columns if name not in large_columns]
         self._types = dict(columns)
         self._stored = {column: (stored_names or {}).get(column, column) for column in columns}
 
@@ -292,9 +289,8 @@ class RunTable:
             return rows
         slices = self.max_files or DEFAULT_MAX_FILES
         first_slice = _by_run({run: F.lit(index * slices) for index, run in enumerate(runs)})
-        # Hashing more than the key keeps the slices even when one device has many of the rows.
-        row_hash = F.hash(*self._dealt_by)
-        sliced = rows.withColumn("_slice", first_slice + F.pmod(row_hash, F.lit(slices)))
+        # Whole tasks are dealt out, as rows that stay side by side compress far better.
+        sliced = rows.withColumn("_slice", first_slice + F.spark_partition_id() % slices)
         if self.max_files:
             return sliced.repartitionById(len(runs) * slices, "_slice")
         # Each task gets few runs, and adaptive execution splits large slices further.

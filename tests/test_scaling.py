@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether jobs hold up on large, skewed data."""
 
 import re
+from collections import Counter
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.features import eligibility
-from adtally.features.counts import window_counts
+from adtally.features.counts import BUSY_IMPRESSIONS, window_counts
 from adtally.jobs.compaction import read_with_file_numbers
 from adtally.jobs.ingest import impression_table
+from adtally.jobs.publish import FeatureOutputs
 from adtally.operators.joins import lookup, with_group_summary
 from adtally.operators.lookback import Lookback
 from adtally.plans import audience, devices, metrics, publishing, quality, store
@@ -21,9 +25,13 @@ from adtally.sources.tables import read_table
 from adtally.streaming.devices import WindowCounts
 from adtally.streaming.job import arriving_files
 from tests.costs import recorded_tasks, rows_read, shuffled, write_bulky_traffic, write_traffic
-from tests.support import NOW, RUN, frame, impression, rows_of
+from tests.support import NOW, RUN, device, files_in, frame, impression, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EIGHT_TASKS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def final_plan(rows):
@@ -213,3 +221,36 @@ def test_a_larger_history_is_counted_in_more_tasks_instead_of_larger_ones(spark,
         assert spark.conf.getAll == settings
     assert [row.impressions for row in counts] == [1] * 6000
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1500
+
+
+def test_the_counts_of_a_device_are_published_side_by_side(spark, tmp_path):
+    rows = [impression(ifa=device(row % 100), app_id=f"app{row // 100}") for row in range(3000)]
+    work, target = Workspace(spark, "test"), tmp_path / "target"
+    outputs = FeatureOutputs(spark, str(target), work.table("counts"), work.table("documents"))
+    with overridden(spark, NO_BROADCAST | EIGHT_TASKS), recorded_tasks(spark, tmp_path) as tasks:
+        outputs.write_counts(frame(spark, "impressions", rows), [RUN])
+    stored = [pq.ParquetFile(path).read()["ifa"].to_pylist() for path in files_in(target)]
+    assert len(stored) == 4
+    assert [len(list(same)) for ids in stored for _, same in groupby(ids)] == [30] * 100
+    # A count moves three times, and each task sends one total for each of its devices.
+    assert shuffled(tasks) <= 3 * 3000 + 8 * 100
+
+
+@pytest.mark.parametrize("runs", [[RUN], [RUN.shifted(-900), RUN]])
+def test_a_busy_device_stays_spread_over_tasks_and_has_one_lifetime(spark, runs):
+    sizes = {device("busy"): BUSY_IMPRESSIONS + 1, device("ordinary"): BUSY_IMPRESSIONS}
+    rows = [
+        impression(ifa=ifa, app_id=f"app{row}", request_unixtime=NOW - 10 - row)
+        for ifa, size in sizes.items()
+        for row in range(size)
+    ]
+    with overridden(spark, NO_BROADCAST | EIGHT_TASKS):
+        counts = window_counts(frame(spark, "impressions", rows), runs)
+        counts = counts.withColumn("task", F.spark_partition_id()).collect()
+    assert {(row.ifa, row.run_unixtime, row.ttl) for row in counts} == {
+        (ifa, run.unixtime, 605_810 if run == RUN else 605_820) for ifa in sizes for run in runs
+    }
+    assert Counter(row.ifa for row in counts if row.run_unixtime == NOW) == sizes
+    if len(runs) == 1:
+        tasks = Counter(row.task for row in counts if row.ifa == device("busy"))
+        assert max(tasks.values()) < BUSY_IMPRESSIONS / 4
