run_retention: hold a task's rows once while publishing

Symptom: Publishing the runs spilled to disk when memory was short, in the stages that gather counts and nest documents.
Evidence: Each collect_list step fell back to its own sorter, six in one task, over a fixed number of partitions; on 4 million impressions the largest task held 252 MB.
Fix: Collect the lists from one sort per task, and let the number of partitions follow the size of the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1279 -> 1144 s, shuffle 4.68 -> 4.92 GB, spill 0.05 -> 0.00 GB, read 1.28 -> 1.31 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 285 -> 113 MB; at 6 GB of input CPU 5485 -> 5405 s, shuffle 28.89 -> 31.06 GB, spill 1.09 -> 0.00 GB, read 7.69 -> 7.89 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 268 -> 147 MB; with hot keys, at 1 GB of input CPU 1354 -> 1349 s, shuffle 4.81 -> 5.07 GB, spill 0.47 -> 0.00 GB, read 1.25 -> 1.27 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 285 -> 151 MB.

@@ -17,6 +17,7 @@ from adtally.features.eligibility import (
     with_exchange_ruling,
 )
 from adtally.schedule import RunInstant
+from adtally.session import small_tasks, sorted_groups
 from adtally.sinks.run_table import DEFAULT_MAX_FILES, RunTable, in_passes
 from adtally.sources.tables import CORE_IMPRESSION_COLUMNS, require_columns
 
@@ -39,6 +40,10 @@ COUNTS_COLUMNS = {
 }
 DOCUMENTS_COLUMNS = {"ifa": "string", "ttl": "bigint", "imp_data": "string"}
 
+# Tasks that nest the counts of one scan task. No count is filtered or combined on the way to them,
+# and the text of documents is far larger in memory than in a shuffle.
+_NESTING_SPLIT = 4
+
 
 class FeatureOutputs:
     """The flat ``counts`` and the per-device ``documents`` below one target folder.
@@ -83,7 +88,8 @@ class FeatureOutputs:
     def write_counts(self, impressions: DataFrame, runs: Sequence[RunInstant]) -> None:
         """Store the counts without telling the catalog."""
         require_columns(impressions, CORE_IMPRESSION_COLUMNS)
-        self.counts.write(window_counts(impressions, runs, self.exchanges), runs)
+        with sorted_groups(impressions.sparkSession):
+            self.counts.write(window_counts(impressions, runs, self.exchanges), runs)
 
     def publish_counts(self, impressions: DataFrame, runs: Sequence[RunInstant]) -> None:
         """The first half of a run."""
@@ -98,7 +104,9 @@ class FeatureOutputs:
 
     def publish_documents(self, runs: Sequence[RunInstant]) -> None:
         """The second half of a run."""
-        self.documents.publish(self.build_documents(runs), runs)
+        counts = self.counts.read_files(runs)
+        with small_tasks(counts, _NESTING_SPLIT), sorted_groups(counts.sparkSession):
+            self.documents.publish(self.build_documents(runs), runs)
         logger.info("published the documents of %s", ", ".join(map(str, runs)))
 
     def resume(self, impressions: DataFrame, run: RunInstant) -> None:

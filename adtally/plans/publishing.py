@@ -126,7 +126,9 @@ def run_retention(
     target = OwnFolder(spark, work.root)
     tables = work.table("counts"), work.table("documents")
     outputs = FeatureOutputs(spark, target.path, *tables, max_files=None)
-    outputs.publish(read_table(spark, data_dir, "impressions"), runs)
+    source = read_table(spark, data_dir, "impressions")
+    with small_tasks(source):
+        outputs.publish(source, runs)
 
     def impressions(name: str) -> DataFrame:
         per_run = outputs.counts.read(runs).groupBy("run_unixtime")

@@ -114,23 +114,36 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(scan: DataFrame) -> Iterator[None]:
+def small_tasks(scan: DataFrame, split: int = 1) -> Iterator[None]:
     """Like ``small_scans``, and also for the tasks after the shuffles of a job that reads ``scan``.
 
     Shuffles get at least one partition for each scan task, so that a task receives about as much
-    as one scan task sends. ``scan`` may filter its files, but must not join or group them.
+    as one scan task sends; with ``split``, that many tasks share it. ``scan`` may filter its
+    files, but must not join or group them.
     """
     spark = scan.sparkSession
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     least = int(spark.conf.get(_PARTITIONS_BEFORE_MERGING, usual))
+    sizes = {key: most // split for key, most in _SHUFFLE_BYTES.items()}
     with small_scans(spark):
         # A new frame, as one that was already planned keeps its earlier splits.
-        partitions = max(least, scan.select("*").rdd.getNumPartitions())
-        settings = _at_most(spark, _SHUFFLE_BYTES) | {_PARTITIONS_BEFORE_MERGING: str(partitions)}
+        partitions = max(least, split * scan.select("*").rdd.getNumPartitions())
+        settings = _at_most(spark, sizes) | {_PARTITIONS_BEFORE_MERGING: str(partitions)}
         with overridden(spark, settings):
             yield
 
 
+@contextmanager
+def sorted_groups(spark: SparkSession) -> Iterator[None]:
+    """Within the block, lists are collected from sorted rows, one group after the other.
+
+    One sort then serves all groupings by the same leading keys. Otherwise both halves of every
+    ``collect_list`` start a sort of their own at 128 groups, and a task holds its rows in each.
+    """
+    with overridden(spark, {"spark.sql.execution.useObjectHashAggregateExec": "false"}):
+        yield
+
+
 @contextmanager
 def direct_writes(spark: SparkSession) -> Iterator[None]:
     """Within the block, a partitioned write sends rows to their folders without sorting them.

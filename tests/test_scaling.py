@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.features import eligibility
 from adtally.features.counts import BUSY_IMPRESSIONS, window_counts
+from adtally.features.documents import device_documents
 from adtally.jobs.compaction import read_with_file_numbers
 from adtally.jobs.ingest import impression_table
 from adtally.jobs.publish import FeatureOutputs
@@ -17,7 +18,7 @@ from adtally.operators.joins import lookup, with_group_summary
 from adtally.operators.lookback import Lookback
 from adtally.plans import audience, devices, metrics, publishing, quality, store
 from adtally.reports.quality import served_staleness
-from adtally.schedule import Schedule
+from adtally.schedule import WEEK, Schedule
 from adtally.session import overridden
 from adtally.sinks.scratch import Workspace
 from adtally.sources.exchange_lines import parse_lines
@@ -254,3 +255,62 @@ def test_a_busy_device_stays_spread_over_tasks_and_has_one_lifetime(spark, runs)
     if len(runs) == 1:
         tasks = Counter(row.task for row in counts if row.ifa == device("busy"))
         assert max(tasks.values()) < BUSY_IMPRESSIONS / 4
+
+
+@pytest.mark.parametrize("runs", [[RUN], [RUN.shifted(-900), RUN]])
+def test_a_task_that_builds_documents_holds_its_rows_once(spark, tmp_path, runs):
+    outputs = publishing.fresh_outputs(spark)
+    outputs.publish_counts(read_table(spark, write_traffic(tmp_path, 3000), "impressions"), runs)
+    with recorded_tasks(spark, tmp_path) as one_sort:
+        outputs.counts.read_files(runs).coalesce(1).sortWithinPartitions("ifa").collect()
+    with recorded_tasks(spark, tmp_path) as tasks:
+        outputs.publish_documents(runs)
+    held, held_by_one_sort = (
+        max(task["Peak On Heap Execution Memory"] for task in job) for job in (tasks, one_sort)
+    )
+    assert 0 < held < 2 * held_by_one_sort
+    assert outputs.documents.read(runs).count() == 3000 * len(runs)
+
+
+def test_larger_runs_are_published_in_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    traffic = read_table(spark, write_traffic(tmp_path, 6000), "impressions")
+    traffic.repartition(8).write.parquet(str(tmp_path / "tables/impressions.parquet"))
+    two_partitions_and_small_scans = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.files.maxPartitionBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with overridden(spark, two_partitions_and_small_scans):
+        settings, runs = spark.conf.getAll, [RUN.shifted(-900), RUN]
+        with recorded_tasks(spark, tmp_path) as tasks:
+            report = publishing.run_retention(spark, str(tmp_path / "tables"), runs)
+        assert spark.conf.getAll == settings
+    assert rows_of(report, "impressions_after", "devices_after") == [(6000, 6000)] * 2
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1500
+
+
+def test_documents_from_sorted_groups_keep_nulls_repeats_and_empty_runs(spark):
+    oddities = [
+        {},
+        {"app_id": None},
+        {"app_id": ""},
+        {"app_id": None, "exchange": "adx"},
+        {"ad_placement": None, "ad_format_type": None, "activity": None},
+        {"ifa": None},
+        {"request_unixtime": None},
+    ]
+    rows = [
+        impression(ifa=device(row), request_unixtime=time) | oddity
+        for row in range(200)
+        for time in (NOW, NOW, NOW - 1000)
+        for oddity in oddities
+    ]
+    impressions, outputs = frame(spark, "impressions", rows), publishing.fresh_outputs(spark)
+    runs = [RUN.shifted(-WEEK), RUN.shifted(-900), RUN]
+    outputs.publish(impressions, runs)
+    counts = window_counts(impressions, runs)
+    for table, hashed in ((outputs.counts, counts), (outputs.documents, device_documents(counts))):
+        assert rows_of(table.read(runs), *hashed.columns) == rows_of(hashed)
+        assert table.registered_runs() == set(runs)
+    assert outputs.documents.read(runs).count() == 400
