@@ -87,6 +87,16 @@ def state_settings(spark: SparkSession) -> dict[str, str]:
     return {key: spark.conf.get(key, value) for key, value in DISK_STATE_SETTINGS.items()}
 
 
+def in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A cached micro-batch as a table of ``spark``, read from that cache.
+
+    The session of its stream has no adaptive execution. And a plan that names the batch itself
+    twice finds its cache only once, so it would run the stream's aggregate again.
+    """
+    rows, schema = batch.select("*")._jdf.queryExecution().toRdd(), batch._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

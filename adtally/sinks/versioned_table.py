@@ -48,17 +48,26 @@ class VersionedTable:
         latest = self.latest_version()
         return latest is not None and latest >= version
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; if ``only`` is given, those that match it on its leading keys."""
+    def read(self, only: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
+        """The current rows; if ``only`` is given, those that match it on its leading keys.
+
+        ``pending`` are rows about to be upserted. All of them are returned, in place of the stored
+        rows of their keys, so that a writer need not read back what it has at hand.
+        """
         folders = self._live_folders()
         if not folders:
-            raise FileNotFoundError(f"{self.location} has no complete version")
+            if pending is None:
+                raise FileNotFoundError(f"{self.location} has no complete version")
+            return pending
         rows = self._read(folders)
         if only is not None:
             buckets = only.agg(F.array_join(F.collect_set(self._bucket()), ",")).first()[0]
             nearby = rows.where(f"_bucket IN ({buckets or 'NULL'})")
             rows = lookup(nearby, only, only.columns, "left_semi")
         rows = rows.drop("_bucket")
+        if pending is not None:
+            newest = pending.withColumn("version", F.lit(max(folders) + 1))
+            return self._newest_per_key(rows.unionByName(newest))
         return self._newest_per_key(rows) if len(folders) > 1 else rows.drop("version")
 
     def replace(self, rows: DataFrame, version: int) -> None:

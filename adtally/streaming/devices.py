@@ -18,6 +18,7 @@ from adtally.features.eligibility import exposures
 from adtally.operators.spells import merge_slots, time_slots
 from adtally.operators.ttl import full_lifetime
 from adtally.schedule import RunInstant
+from adtally.session import in_session
 from adtally.streaming.job import AD_COLUMNS, StreamJob
 
 _NOT_COUNTED = ("os", "partition_date", "request_id", "price_micros")
@@ -49,16 +50,18 @@ class DocumentUpserts(StreamJob):
 
     def start(self, impressions: DataFrame) -> list[StreamingQuery]:
         counts = count_impressions(exposures(impressions, self.run))
-        return [self._each_batch(counts, "update", self._store)]
+        return [self._each_batch(counts, "update", self._store, reads_replays=True)]
 
     def read(self) -> DataFrame:
         return self._table("documents", "ifa").read()
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         counts = self._table("counts", *COUNT_KEYS)
-        counts.upsert(changed, batch)
-        touched = counts.read(only=changed.select("ifa").distinct())
+        # Looking up the devices reads the whole batch, also one that was written before.
+        devices = changed.select("ifa").distinct()
+        touched = counts.read(only=devices, pending=in_session(self.spark, changed))
         self._table("documents", "ifa").upsert(device_documents(touched, self.run), batch)
+        counts.upsert(changed, batch)
 
 
 @dataclass

@@ -86,16 +86,23 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _each_batch(
-        self, aggregate: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
+        self,
+        aggregate: DataFrame,
+        mode: str,
+        store: Callable[[DataFrame, int], None],
+        reads_replays: bool = False,
     ) -> StreamingQuery:
-        """Call ``store`` with the rows and the number of each batch of a streaming aggregate."""
+        """Call ``store`` with the rows and the number of each batch of a streaming aggregate.
+
+        The aggregate's state advances only when the batch is read to its end. That takes a pass of
+        its own, unless ``store`` also ``reads_replays`` of batches that it has already written.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             batch.persist()
             try:
-                # The aggregate's state advances only when the batch is read to its end, which
-                # ``store`` does not do for a replayed batch that it has already written.
-                batch.write.format("noop").mode("append").save()
+                if not reads_replays:
+                    batch.write.format("noop").mode("append").save()
                 store(batch, number)
             finally:
                 batch.unpersist()

@@ -8,14 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally import session
+from adtally.features.counts import count_impressions
+from adtally.features.documents import device_documents
+from adtally.features.eligibility import exposures
 from adtally.schedule import DAY, HOUR, RunInstant
+from adtally.sinks.versioned_table import VersionedTable
 from adtally.streaming.devices import DeviceLifetimes, DocumentUpserts, WindowCounts
 from adtally.streaming.events import ClickMatches, UniqueLines
 from adtally.streaming.job import arriving_files
 from adtally.streaming.replay import replay
 from adtally.streaming.windows import ClosedDayCounts
-from tests.costs import recorded_tasks, write_traffic
-from tests.support import NOW, RUN, arrow_table, device, files_in, impression, rows_of
+from tests.costs import recorded_tasks, rows_read, shuffled, write_traffic
+from tests.support import NOW, RUN, arrow_table, device, files_in, frame, impression, rows_of
 
 TODAY = NOW // DAY * DAY
 
@@ -171,3 +175,39 @@ def test_a_replay_deals_rows_into_deliveries_without_sorting_them(spark, tmp_pat
         documents = replay(job, write_traffic(tmp_path, 100), batches=2)
     (dealing,) = [task for task in tasks if task["Output Metrics"]["Records Written"] == 100]
     assert dealing["Peak Execution Memory"] == 0 and documents.count() == 100
+
+
+def test_a_batch_does_not_read_back_the_counts_that_it_writes(spark, tmp_path):
+    job = DocumentUpserts(spark, str(tmp_path / "job"), RUN)
+    for stored in (0, 300):
+        with recorded_tasks(spark, tmp_path) as tasks:
+            deliver(job, [impression(ifa=device(row)) for row in range(300)])
+        # Each block of the cached batch counts as one more row.
+        assert 300 + stored <= sum(rows_read(tasks)) < 320 + stored
+        fetched = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        assert fetched <= shuffled(tasks), "a stage ran twice"
+    assert all(f'"{TODAY}":2' in text for (text,) in rows_of(job.read(), "imp_data"))
+
+
+@pytest.mark.parametrize("stopped_batch", [0, 1])
+def test_odd_rows_survive_a_stop_between_the_tables(spark, tmp_path, monkeypatch, stopped_batch):
+    job, upsert, stops = DocumentUpserts(spark, str(tmp_path), RUN), VersionedTable.upsert, []
+
+    def upsert_unless_stopped(table, rows, version):
+        if table.location.endswith("counts") and version == stopped_batch and not stops:
+            stops.append(version)
+            raise RuntimeError("stopped on purpose")
+        upsert(table, rows, version)
+
+    monkeypatch.setattr(VersionedTable, "upsert", upsert_unless_stopped)
+    oddities = [{}, {}, {"app_id": None}, {"app_id": ""}, {"activity": None}, {"ifa": None}]
+    odd = [impression(**oddity) for oddity in oddities]
+    batches = [[*odd, impression(ifa=device(1), app_id=None)], odd[1:], [], odd[:4]]
+    for number, rows in enumerate(batches):
+        streams = streams_with(job, rows)
+        if number == stopped_batch:
+            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                job.process(*streams)
+        job.process(*streams)
+    whole = count_impressions(exposures(frame(spark, "impressions", sum(batches, [])), RUN))
+    assert rows_of(job.read()) == rows_of(device_documents(whole, RUN))
