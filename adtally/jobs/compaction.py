@@ -9,6 +9,7 @@ import math
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,11 +67,14 @@ def compact(table: ArrivalTable, max_rows: int, release: Callable[[str], None])
 
 def read_with_file_numbers(table: ArrivalTable) -> DataFrame:
     """All rows, each with the ``file_number`` of its file: from 1 per day, in order of time."""
+    rows = table.read(file_column="_file")
     numbers = _describe_files(table).select("_file", "file_number")
     # Spark would learn how few the files are only after it has shuffled all rows for the join.
-    if fits_broadcast(numbers):
+    # The listing is as large as the numbers, and can be measured without scanning the table.
+    listing = pa.table({"_file": pa.array(rows.inputFiles(), pa.string())})
+    if fits_broadcast(table.spark.createDataFrame(listing).withColumn("file_number", F.lit(1))):
         numbers = F.broadcast(numbers)
-    return lookup(table.read(file_column="_file"), numbers, ["_file"]).drop("_file")
+    return lookup(rows, numbers, ["_file"]).drop("_file")
 
 
 def _describe_files(table: ArrivalTable) -> DataFrame:

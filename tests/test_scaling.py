@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.features import eligibility
 from adtally.features.counts import BUSY_IMPRESSIONS, window_counts
 from adtally.features.documents import device_documents
+from adtally.jobs import compaction
 from adtally.jobs.compaction import read_with_file_numbers
 from adtally.jobs.ingest import impression_table
 from adtally.jobs.publish import FeatureOutputs
@@ -185,6 +186,24 @@ def test_files_are_numbered_without_shuffling_or_sorting_their_rows(spark, tmp_p
     assert rows_of(numbered.distinct()) == [(1, None), (2, 9), (2, None), (3, 5), (3, 6)]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_files_are_numbered_from_one_scan_of_their_times(spark, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(compaction, "fits_broadcast", lambda _: False)
+    table = impression_table(spark, str(tmp_path / "table"))
+    assert read_with_file_numbers(table).collect() == []
+    files = {("", None): 1, ("", 5): 2, ("a/b ", 5): 1}
+    for day, time in files:
+        rows = [impression(ifa=None, partition_date=day, request_unixtime=time)] * 100
+        table.append(frame(spark, "impressions", rows).coalesce(1))
+    with overridden(spark, NO_BROADCAST), recorded_tasks(spark, tmp_path) as tasks:
+        numbered = read_with_file_numbers(table)
+        found = rows_of(numbered, "partition_date", "request_unixtime", "file_number")
+    assert Counter(found) == {(*file, number): 100 for file, number in files.items()}
+    # One scan orders the files, and one returns their rows.
+    assert sum(rows_read(tasks)) == 2 * 300
+
+
 def test_more_runs_over_the_same_rows_shuffle_no_more_counts(spark, tmp_path):
     impressions = read_table(spark, write_traffic(tmp_path, 500), "impressions")
 
